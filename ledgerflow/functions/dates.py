@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -43,13 +44,13 @@ MONTH_NAME = DateFormat(
     "month_name", r"\d\d?-[A-Za-z]{3}-\d\d", lambda text: F.try_to_date(text, "d-MMM-yy").cast("string")
 )
 STATEMENT_FORMATS = (ISO, MONTH_FIRST, MONTH_NAME)
+FORMAT_BY_NAME = {form.name: form for form in (*STATEMENT_FORMATS, DAY_FIRST)}
 
 
 def parse_date(text: Column, formats: Sequence[DateFormat] = STATEMENT_FORMATS) -> Column:
     """The instant that `text` names in the first format that fits; null for other or impossible dates."""
     iso = F.coalesce(*[F.when(form.matches(text), form.to_iso(F.trim(text))) for form in formats])
-    with_time = F.regexp_replace(iso, r"^[^:]++\z", "$0 00:00:00")
-    return F.concat(with_time, F.lit("Z")).try_cast("timestamp")
+    return _read_as_utc(F.regexp_replace(iso, r"^[^:]++\z", "$0 00:00:00"))
 
 
 def epoch() -> Column:
@@ -82,7 +83,16 @@ def valid_epoch_ms(epoch_ms: Column) -> Column:
 
 def wall_clock(epoch_ms: Column) -> Column:
     """Valid epoch milliseconds as the zone-less UTC timestamp that stream sinks store."""
-    return F.timestamp_add("MILLISECOND", epoch_ms, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", epoch_ms, _wall_clock_epoch())
+
+
+def cast_in_utc(value: Column, source: DataType, target: DataType) -> Column:
+    """A cast that takes zone-less timestamps to be in UTC, where Spark's takes the zone of the session."""
+    if (source, target) == (TimestampType(), TimestampNTZType()):
+        return F.timestamp_add("MICROSECOND", F.unix_micros(value), _wall_clock_epoch())
+    if (source, target) == (TimestampNTZType(), TimestampType()):
+        return _read_as_utc(value.cast("string"))
+    return value.cast(target)
 
 
 def floor_ms(epoch_ms: Column, step_ms: int) -> Column:
@@ -102,3 +112,11 @@ def utc_month(instant: Column) -> Column:
 def month_number(day: Column) -> Column:
     """Months since January 1970."""
     return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def _read_as_utc(date_and_time: Column) -> Column:
+    return F.concat(date_and_time, F.lit("Z")).try_cast("timestamp")
+
+
+def _wall_clock_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -10,11 +12,34 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
 from ledgerflow.operators.ledger import deposited, turnover
+from ledgerflow.session import materialize, scratch_copy
+
+log = logging.getLogger(__name__)
 
 # Ids are random hex, so these last digits hold out 3 in 16 labelled rows.
 _TEST_ID_ENDINGS = ("0", "1", "2")
 
 
+def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
+    """Train on the labels, save the model, log its test accuracy, and give every row a category.
+
+    A row's `split` is `train`, `test` or `unlabelled`. Without train rows nothing is predicted.
+    """
+    resolved = materialize(resolve_labels(labels))
+    with scratch_copy(ledger.join(resolved, "transaction_id")) as labelled:
+        if model := train(labelled):
+            model.save(model_path)
+            log.info("Saved %s with a test accuracy of %s", model_path, held_out_accuracy(labelled, model))
+    predicted = predict(ledger, model).select("transaction_id", "predicted")
+    compared = predicted.join(resolved, "transaction_id", "left").fillna({"split": "unlabelled"})
+    return compared.select("transaction_id", "split", "label", "predicted")
+
+
+def assign_categories(ledger: DataFrame, model_path: str) -> DataFrame:
+    """Add the `predicted` category of a saved model to the rows of a later load."""
+    return predict(ledger, PipelineModel.load(model_path))
+
+
 def resolve_labels(labels: DataFrame) -> DataFrame:
     """The commonest category of each transaction as its `label`, and whether its `split` is test or train."""
     votes = labels.dropna(subset=["category"]).groupBy("transaction_id", "category").count()
@@ -23,11 +48,6 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
     return winners.select("transaction_id", split.alias("split"), F.col("vote.category").alias("label"))
 
 
-def with_labels(ledger: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Every ledger row with its `label` and its `split`, which is `unlabelled` if it has none."""
-    return ledger.join(resolved, "transaction_id", "left").fillna({"split": "unlabelled"})
-
-
 def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01) -> PipelineModel | None:
     """Fit naive Bayes to the train rows, which takes a single aggregation. None if there are no such rows."""
     examples = _with_tokens(labelled.where(F.col("split") == "train"))
@@ -43,7 +63,6 @@ def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01)
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the `predicted` category to ledger rows. A saved model is loaded with `PipelineModel.load`."""
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
     return model.transform(_with_tokens(rows)).select(*rows.columns, "predicted")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import dates
@@ -22,18 +22,21 @@ def backtest_risk(ledger: DataFrame, regularization: float = 0.01) -> DataFrame:
     A logistic regression learns from the earlier months how an account's past foretells its next month.
     Nothing from the latest month reaches the model or the features.
     """
-    examples = materialize(monthly_examples(ledger)).withColumn("features", array_to_vector("features"))
-    training = examples.where(~F.col("is_test")).withColumn("label", F.col("overdrawn").cast("double"))
-    tested = examples.where("is_test")
+    examples = materialize(monthly_examples(ledger))
+    risk = _learn_risk(examples.where(~F.col("is_test")), regularization)
+    return examples.where("is_test").select("account_number", "overdrawn", risk.alias("risk"))
 
-    months, overdrawn = training.agg(F.count("*"), F.count_if("overdrawn")).first()
-    if 0 < overdrawn < months:
-        tested = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(training).transform(tested)
-        risk = vector_to_array("probability")[1]
-    else:
+
+def _learn_risk(examples: DataFrame, regularization: float) -> Column:
+    """The fitted model as a plain expression over `features`."""
+    months, overdrawn = examples.agg(F.count("*"), F.count_if("overdrawn")).first()
+    if overdrawn in (0, months):
         # With one outcome only, all that can be learned is its smoothed frequency.
-        risk = F.lit((overdrawn + 1) / (months + 2))
-    return tested.select("account_number", "overdrawn", risk.alias("risk"))
+        return F.lit((overdrawn + 1) / (months + 2))
+    labelled = examples.select(array_to_vector("features"), F.col("overdrawn").cast("double"))
+    model = LogisticRegression(regParam=regularization, maxIter=30, tol=1e-4).fit(labelled.toDF("features", "label"))
+    terms = [F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def monthly_examples(ledger: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def monthly_examples(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _history(so_far) -> list[Column]:
+def _history(so_far: WindowSpec) -> list[Column]:
     """Bounded features of an account up to a month. Balances are measured in its usual monthly outflow."""
     usual_outflow = F.avg("outflow").over(so_far) + 1
     closing = amount_or_zero(F.last("closing", ignorenulls=True).over(so_far))

@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.models import anomalies, categories, outflow, overdraft, segments
-from ledgerflow.session import materialize, scratch_copy
 from ledgerflow.sources.snapshot import read_table, read_warehouse
 from ledgerflow.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 
 def categorize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every transaction. The model is saved, and its accuracy on held-out labels is logged."""
-    ledger = read_warehouse(spark, data_dir)
-    labels = materialize(categories.resolve_labels(read_table(spark, data_dir, "transaction_labels")))
-    with scratch_copy(ledger.join(labels, "transaction_id")) as labelled:
-        if model := categories.train(labelled):
-            path = Workspace(spark, data_dir, "categorize").path("model")
-            model.save(path)
-            log.info("Saved %s, test accuracy %s", path, categories.held_out_accuracy(labelled, model))
-    scored = categories.predict(categories.with_labels(ledger, labels), model)
-    return scored.select("transaction_id", "split", "label", "predicted")
+    labels = read_table(spark, data_dir, "transaction_labels")
+    model_path = Workspace(spark, data_dir, "categorize").path("model")
+    return categories.learn_categories(read_warehouse(spark, data_dir), labels, model_path)
 
 
 def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

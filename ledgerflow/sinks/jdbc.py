@@ -1,7 +1,7 @@
 """A table in a relational database. Executors read and write the rows over JDBC.
 
 A plain append goes straight into the table. Every other write fills a work table first and moves its
-rows over in one transaction, together with the name of the load.
+rows over in one transaction, together with the name of the load. Zone-less timestamps hold UTC.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZType, TimestampType
 
-from ledgerflow.sinks.table import DELETED, Table
+from ledgerflow.functions.dates import cast_in_utc
+from ledgerflow.sinks.table import DELETED, Table, align_to_target
 
 _ROW_NO = "_row_no"
 
@@ -38,12 +39,16 @@ class Dialect:
     text: str
     key_text: str
     max_precision: int
+    compares_text: bool = True
 
     def column_type(self, data_type: DataType, is_key: bool) -> str:
         if isinstance(data_type, DecimalType):
             return f"NUMERIC({min(data_type.precision, self.max_precision)}, {data_type.scale})"
         return SQL_TYPES.get(data_type.simpleString(), self.key_text if is_key else self.text)
 
+    def comparable(self, column: str) -> str:
+        return _quoted(column) if self.compares_text else f"CAST({_quoted(column)} AS {self.key_text})"
+
     def create_table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> str:
         """Spark can create a table too, but not with a primary key."""
         parts = [f"{_quoted(c.name)} {self.column_type(c.dataType, c.name in key)}" for c in schema]
@@ -53,21 +58,22 @@ class Dialect:
 
 
 POSTGRESQL = Dialect(text="TEXT", key_text="TEXT", max_precision=38)
-# Spark writes a null text to Derby only as a CLOB, and Derby cannot index one.
-DERBY = Dialect(text="CLOB", key_text="VARCHAR(1000)", max_precision=31)
+# Spark writes a null text to Derby only as a CLOB, and Derby can neither index nor compare one.
+DERBY = Dialect(text="CLOB", key_text="VARCHAR(1000)", max_precision=31, compares_text=False)
 
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
     """`options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and `numPartitions`.
 
-    `uuid_column` names a column of UUIDs by whose ranges `read_tasks` tasks share a read.
+    If the table has the `uuid_column`, `read_tasks` tasks share a read by its ranges. Keys become
+    primary keys, so they cannot be null.
     """
 
-    url: str
+    url: str = field(repr=False)
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    uuid_column: str | None = None
+    uuid_column: str = "transaction_id"
     read_tasks: int = 16
 
     @property
@@ -75,11 +81,17 @@ class JdbcTable(Table):
         return DERBY if self.url.startswith("jdbc:derby:") else POSTGRESQL
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
-        return self.read(spark).schema if self._has_table(spark, self.name) else None
+        return self._scan(spark, self.name).schema if self._has_table(spark, self.name) else None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        ranges = uuid_ranges(self.uuid_column, self.read_tasks) if self.uuid_column else None
-        return spark.read.jdbc(self.url, self.name, predicates=ranges, properties=self._properties())
+        rows = self._scan(spark, self.name)
+        if self.uuid_column in rows.columns and "partitionColumn" not in self.options:
+            ranges = _uuid_ranges(self.dialect.comparable(self.uuid_column), self.read_tasks)
+            rows = self._scan(spark, self.name, ranges)
+        zone_less = [column.name for column in rows.schema if column.dataType == TimestampNTZType()]
+        return rows.withColumns(
+            {name: cast_in_utc(F.col(name), TimestampNTZType(), TimestampType()) for name in zone_less}
+        )
 
     def has_load(self, spark: SparkSession, load: str) -> bool:
         lookup = f"SELECT 1 FROM {self._loads} WHERE load_name = {_literal(load)}"
@@ -114,19 +126,19 @@ class JdbcTable(Table):
         return f"{self.name}_loads"
 
     def _properties(self) -> dict[str, str]:
-        return {"batchsize": "10000", "fetchsize": "10000", **self.options}
+        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+        return {**defaults, "pushDownPredicate": str(self.dialect.compares_text), **self.options}
+
+    def _scan(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties())
 
     def _create_if_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         if not self._has_table(rows.sparkSession, self.name):
             self._execute(rows.sparkSession, [self.dialect.create_table(self.name, rows.schema, key)])
 
     def _insert(self, rows: DataFrame, table: str) -> None:
-        as_text = {
-            column.name: F.col(f"`{column.name}`").cast("string")
-            for column in rows.schema
-            if self.dialect.column_type(column.dataType, is_key=False) == self.dialect.text
-        }
-        rows.withColumns(as_text).write.jdbc(self.url, table, "append", self._properties())
+        typed = align_to_target(rows, self._scan(rows.sparkSession, table).schema)
+        typed.write.jdbc(self.url, table, "append", self._properties())
 
     def _copy(self, work: str, rows: DataFrame) -> str:
         columns = _name_list(rows.columns)
@@ -191,9 +203,8 @@ class JdbcTable(Table):
             connection.close()
 
 
-def uuid_ranges(column: str, count: int) -> list[str]:
+def _uuid_ranges(name: str, count: int) -> list[str]:
     """`count` conditions that divide UUIDs evenly. Any other value, null too, meets exactly one."""
-    name = _quoted(column)
     cuts = [f"'{part * 0x10000 // count:04x}0000-0000-0000-0000-000000000000'" for part in range(1, count)]
     if not cuts:
         return ["1 = 1"]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from ledgerflow.functions.dates import cast_in_utc
 
 DELETED = "_deleted"
 
@@ -77,12 +79,11 @@ class Table(ABC):
 
 def align_to_target(rows: DataFrame, target: StructType) -> DataFrame:
     """Keep the columns that the target has, matched by name. Those that `rows` lacks are null."""
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *[
-            (F.col(f"`{column.name}`") if column.name.lower() in present else F.lit(None))
-            .cast(column.dataType)
-            .alias(column.name)
-            for column in target
-        ]
-    )
+    present = {column.name.lower(): column for column in rows.schema}
+
+    def value(column: StructField) -> Column:
+        if (source := present.get(column.name.lower())) is None:
+            return F.lit(None).cast(column.dataType)
+        return cast_in_utc(F.col(f"`{source.name}`"), source.dataType, column.dataType)
+
+    return rows.select(*[value(column).alias(column.name) for column in target])

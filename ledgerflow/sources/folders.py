@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.filesystem import hadoop_path, literal_path
 
 WORKBOOK_PATTERN = "*.xlsx"
+RECORD_FILE_PATTERN = "*.json"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -29,7 +29,8 @@ def is_positive(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+    """The remainder keeps a finite number and makes NaN of any other, and names a costly `number` only once."""
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def amount_or_zero(amount: Column) -> Column:
@@ -92,16 +93,14 @@ def legacy_scrub(amount: Column) -> Column:
     The sign is lost and an exponent joins the fraction: 10,000,000 prints as `1.0E7` and becomes 1.07.
     """
     size = F.abs(amount)
-    return F.when(~prints_with_exponent(amount), size).when(
-        is_finite(amount), legacy_scrub_text(_shortest_scientific(size))
-    )
+    digits = F.regexp_replace(_shortest_scientific(size), r"(\.\d+?)0*e[+-]0*", "$1")
+    return finite_or_null(F.when(prints_with_exponent(amount), digits.try_cast("double")).otherwise(size))
 
 
 def _shortest_scientific(size: Column) -> Column:
-    """The fewest digits that identify a double. A cast to string gives surplus ones before Java 19."""
+    """The fewest digits that identify a double, padded with zeros. A cast gives more before Java 19."""
     forms = [F.format_string(f"%.{decimals}e", size) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms[:-1]], forms[-1])
-    return F.regexp_replace(shortest, r"(\.\d+?)0*e[+-]0*", "$1E")
+    return F.coalesce(*[F.when(form.try_cast("double") == size, form) for form in forms[:-1]], forms[-1])
 
 
 def cents(amount: Column) -> Column:

@@ -42,9 +42,9 @@ def narration(details: Column) -> Column:
 
 
 def payee(details: Column) -> Column:
-    """Who was paid: the other account of a transfer, or else the first three words of the narration."""
+    """Who was paid: the other account of a transfer, or else the narration."""
     other_account = empty_as_null(transfer_partner(details, "(?:TO|FROM)"))
-    return F.coalesce(other_account, F.substring_index(narration(details), " ", 3))
+    return F.coalesce(other_account, narration(details))
 
 
 def transfer_partner(details: Column, direction: str) -> Column:

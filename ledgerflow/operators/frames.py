@@ -13,7 +13,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 
     Catalyst copies the expression of an ordinary column into each later filter on it, which would parse
-    a message several times. It moves no filter below the generator that this column comes from.
+    a message several times. It does not look past the generator that this column comes from.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.frames import null_safe_join
+from ledgerflow.operators.frames import null_safe_join, with_costly_column
 from ledgerflow.operators.skew import probe_count, probes
 
 _BLOCK = ("_is_cut", "_block")
@@ -113,14 +113,15 @@ def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         rows = rows.join(F.broadcast(cuts_by_group), _group_hash(keys) == F.col("_group"), "left")
     else:
         rows = rows.withColumn("_cuts", drawn.agg(cuts).scalar())
-    rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_block": F.lit(0)})
+    rows = rows.withColumns({"_is_cut": F.col("_cuts").isNotNull(), "_place": place, "_passed": F.lit(0)})
 
     # A binary search, unrolled into projections so that it stays in generated code.
     for bit in reversed(range(probe_count(rows.sparkSession).bit_length())):
-        further = F.col("_block") + (1 << bit)
-        reached = F.get("_cuts", further - 1) <= place
-        rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
-    return rows.drop("_group", "_cuts")
+        step = 1 << bit
+        reached = F.get("_cuts", F.col("_passed") + (step - 1)) <= F.col("_place")
+        rows = rows.withColumn("_passed", F.col("_passed") + F.when(reached, step).otherwise(0))
+    # Tracing a join key back through these steps would double its expression at each of them.
+    return with_costly_column(rows.drop("_group", "_cuts", "_place"), "_block", F.col("_passed")).drop("_passed")
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

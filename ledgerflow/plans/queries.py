@@ -163,11 +163,9 @@ def reload_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a repair moves from the quarantine of a statement load into staging."""
     run = Workspace(spark, data_dir, "repair")
     table, rejects, repair_log = run.table("staging"), run.table("rejects"), run.table("repair_log")
-    cells = read_table(spark, data_dir, "statement_rows")
-    staging.load_rows(cells, table)
-    staging.quarantine_rows(cells, rejects)
+    staging.quarantine_rows(read_table(spark, data_dir, "statement_rows"), rejects)
     repairs.reload_rejects(spark, rejects, table, repair_log)
-    return repair_log.read(spark).drop("transaction_id")
+    return table.read(spark).join(repair_log.read(spark), "transaction_id").drop("transaction_id")
 
 
 def remove_staging_rerun_copies(spark: SparkSession, data_dir: str) -> DataFrame:

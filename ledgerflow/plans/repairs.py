@@ -15,12 +15,12 @@ from ledgerflow.sinks import Table
 def reload_rejects(spark: SparkSession, rejects: Table, staging: Table, repair_log: Table) -> int:
     """Move quarantined rows whose amounts are only badly formatted into staging, and return how many.
 
-    `repair_log` keeps each repaired row with its count of repaired cells. The rows leave the quarantine
-    last, so that a stop in between loses none.
+    `repair_log` keeps the id of each with its count of repaired cells. The rows leave the quarantine last,
+    so that a stop in between loses none.
     """
     quarantined = rejects.read(spark)
     with scratch_copy(statements.repair_rows(quarantined)) as repaired:
-        repair_log.append(repaired, LEDGER_KEY)
+        repair_log.append(repaired.select(*LEDGER_KEY, "repaired_cells"), LEDGER_KEY)
         written = staging.append(repaired.drop("repaired_cells"), LEDGER_KEY)
     rejects.replace(quarantined.where(~statements.is_repairable()))
     return written

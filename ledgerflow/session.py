@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | No
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -54,9 +57,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder.
 
     Unlike a checkpoint, the copy has a measured size for choosing joins, and its readers prune columns
-    and split large outputs of a single task.
+    and split large outputs of a single task. It is removed when the program ends.
     """
-    return _copy_to(rows, new_folder(rows.sparkSession, "step"))
+    folder, remove = _scratch_folder(rows.sparkSession)
+    atexit.register(remove)
+    return _copy_to(rows, folder)
 
 
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -68,12 +73,11 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are not needed after the block; their folder is then removed."""
-    folder = new_folder(rows.sparkSession, "scratch")
+    folder, remove = _scratch_folder(rows.sparkSession)
     try:
         yield _copy_to(rows, folder)
     finally:
-        file_system, location = hadoop_path(rows.sparkSession, folder)
-        file_system.delete(location, True)
+        remove()
 
 
 @contextmanager
@@ -86,6 +90,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scratch_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    """A folder of this run's own making, and the function that removes it. Nothing else is ever deleted."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = hadoop_path(spark, folder)
+
+    def remove() -> None:
+        # A folder that is left behind must not fail a job that has done its work.
+        with suppress(Py4JError, OSError):
+            file_system.delete(location, True)
+
+    return folder, remove
+
+
 def _copy_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -64,17 +64,17 @@ DERBY = Dialect(text="CLOB", key_text="VARCHAR(1000)", max_precision=31, compare
 
 @dataclass(frozen=True)
 class JdbcTable(Table):
-    """`options` are Spark's JDBC options, such as `user`, `password`, `batchsize` and `numPartitions`.
+    """`options` are Spark's JDBC options, such as `user`, `password` and `batchsize`.
 
-    If the table has the `uuid_column`, `read_tasks` tasks share a read by its ranges. Keys become
-    primary keys, so they cannot be null.
+    At most `connections` tasks write at a time, and as many share a read by ranges of the `uuid_column`
+    if the table has it. Keys become primary keys, so they cannot be null.
     """
 
     url: str = field(repr=False)
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     uuid_column: str = "transaction_id"
-    read_tasks: int = 16
+    connections: int = 16
 
     @property
     def dialect(self) -> Dialect:
@@ -86,7 +86,7 @@ class JdbcTable(Table):
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self._scan(spark, self.name)
         if self.uuid_column in rows.columns and "partitionColumn" not in self.options:
-            ranges = _uuid_ranges(self.dialect.comparable(self.uuid_column), self.read_tasks)
+            ranges = _uuid_ranges(self.dialect.comparable(self.uuid_column), self.connections)
             rows = self._scan(spark, self.name, ranges)
         zone_less = [column.name for column in rows.schema if column.dataType == TimestampNTZType()]
         return rows.withColumns(
@@ -138,7 +138,7 @@ class JdbcTable(Table):
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         typed = align_to_target(rows, self._scan(rows.sparkSession, table).schema)
-        typed.write.jdbc(self.url, table, "append", self._properties())
+        typed.write.option("numPartitions", self.connections).jdbc(self.url, table, "append", self._properties())
 
     def _copy(self, work: str, rows: DataFrame) -> str:
         columns = _name_list(rows.columns)

@@ -19,16 +19,22 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a stream saves its progress, and how often. With `drain` it reads all there is and ends."""
+    """Where a stream saves its progress, and how often. With `drain` it reads all there is and ends.
+
+    State is divided into the session's shuffle partitions, or into `state_partitions` if the session
+    names none. The first start fixes that number for the life of the checkpoint.
+    """
 
     checkpoint: str
     interval: str = "10 seconds"
     drain: bool = False
+    state_partitions: int = 200
 
     def state_table(self, name: str) -> ParquetTable:
         """A table for what a job must remember between batches, which lives and dies with the checkpoint."""
@@ -39,6 +45,7 @@ def start_stream(
     rows: DataFrame, write: BatchWriter, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """Call `write` with each batch and a name for its load, which is the same if the batch is replayed."""
+    spark = rows.sparkSession
 
     def write_named(batch: DataFrame, batch_id: int) -> None:
         # The stream's id is kept in its checkpoint, so streams that share a table do not share names.
@@ -47,7 +54,12 @@ def start_stream(
 
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    sizing = {
+        "spark.sql.shuffle.partitions": settings.state_partitions,
+        # A file stream looks up each file of a batch, by default in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    with _defaults(spark, {**_STATE_SETTINGS, **sizing}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
@@ -74,7 +86,7 @@ def _once(sink: Table, write: BatchWriter) -> BatchWriter:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those that it starts with."""
     applied = [name for name in settings if spark.conf.get(name, None) is None]
     for name in applied:

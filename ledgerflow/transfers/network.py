@@ -13,6 +13,7 @@ from ledgerflow.session import cached, checkpoint, materialize, materialize_coun
 from ledgerflow.transfers.legs import outgoing_transfers
 
 _PAIR = ("payer", "payee")
+_LINKS_PER_TASK = 250_000
 
 
 def linked_groups(ledger: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def flow_ranks(ledger: DataFrame, iterations: int = 20, damping: float = 0.85) -
     # A score is what the account `received` along links plus an `even` part of all that no link carried.
     nothing_received = accounts.select("payer", "lanes", F.lit(0.0).alias("received"))
     scores, even = nothing_received, 1 / max(account_count, 1)
-    with cached(links.repartition("payer", "lane")) as placed_links:
+    with cached(links.repartition(pair_count // _LINKS_PER_TASK + 2, "payer", "lane")) as placed_links:
         for _ in range(iterations if account_count else 0):
             sending = scores.where(F.col("lanes") > 0).select(
                 "payer", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), (F.col("received") + even).alias("score")

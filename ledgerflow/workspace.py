@@ -33,8 +33,9 @@ class Workspace:
         return FolderTopic(self.path("topic"))
 
     def stream_settings(self) -> StreamSettings:
-        """Settings for a stream that ends when it has read all there is."""
-        return StreamSettings(self.path("checkpoint"), drain=True)
+        """Settings for a stream that ends when it has read all there is, so its state needs no room to grow."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return StreamSettings(self.path("checkpoint"), drain=True, state_partitions=cores)
 
     def source(self, name: str) -> ParquetTable:
         """The snapshot's own table, for a job that only reads it."""

@@ -40,7 +40,7 @@ TEXT_CASES = {
     text.digits_only: {" 0012-34'": "001234", "none": "", "１２3": "3"},
     text.cheque_digits: {"000873": "873", " 873.0 ": "873", "000": "0", "873.00": None, "N/A": None, "873\n": None},
     text.narration: {" card  Shop/12-é x": "CARD SHOP X", "NaN 1": None, "nan bread": "NAN BREAD", "123": None},
-    text.payee: {"CARD Corner Shop Northtown 12": "CARD CORNER SHOP", " xfer  from 007 REF 1": "007"},
+    text.payee: {"CARD Corner Shop Northtown 12": "CARD CORNER SHOP NORTHTOWN", " xfer  from 007 REF 1": "007"},
     text.statement_name: {"landing/1/a.xlsx": "a.xlsx", "a.xlsx": "a.xlsx"},
 }
 

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -15,9 +16,9 @@ from ledgerflow.operators.frames import null_safe_join
 from ledgerflow.operators.quantiles import exact_medians
 from ledgerflow.operators.similarity import similar_texts
 from ledgerflow.reports import queries as reports
+from ledgerflow.sources.snapshot import read_warehouse
 from ledgerflow.transfers import network
 from ledgerflow.transfers.legs import outgoing_transfers
-from ledgerflow.sources.snapshot import read_warehouse
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, trigram_similarity, utc
 
 
@@ -80,6 +81,16 @@ def test_a_hot_group_is_cut_into_small_blocks(skewed):
     assert blocks.groupBy("key", "_block").count().agg(F.max("count")).first()[0] < 30_000 / 8
 
 
+def test_running_values_are_planned_quickly_for_the_partitions_of_a_large_cluster(spark):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 1000)
+    rows = large.range(10).selectExpr("id", "id % 2 AS key")
+    running = ordered.with_running(rows, ["key"], ["id"], earlier=ordered.sum_before(F.lit(1)))
+    start = time.monotonic()
+    physical_plan(running)
+    assert time.monotonic() - start < 5
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(skewed, no_broadcast, how):
     lookup = skewed.groupBy("key").count().where("key IS NULL OR key < 500")

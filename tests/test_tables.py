@@ -133,7 +133,7 @@ def test_unknown_types_are_stored_as_text(spark, database):
 
 def test_tasks_share_the_read_of_a_jdbc_table(spark, database):
     ids = [(str(uuid.uuid5(uuid.NAMESPACE_OID, str(n))),) for n in range(200)] + [(None,), ("",), ("zz",)]
-    table = JdbcTable(database, "shared_read", read_tasks=5)
+    table = JdbcTable(database, "shared_read", connections=5)
     table.append(spark.createDataFrame(ids, "transaction_id string"))
     assert_same_rows(table.read(spark), ids)
     sizes = table.read(spark).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()

@@ -9,8 +9,9 @@ from ledgerflow.functions.text import statement_name
 from ledgerflow.operators.frames import count_true
 from ledgerflow.operators.ordered import last_before, with_running
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.schemas import CELL_COLUMNS, SHEET_POSITION
+from ledgerflow.schemas import CELL_COLUMN_BY_HEADER, CELL_COLUMNS, SHEET_POSITION
 from ledgerflow.session import materialize
+from ledgerflow.sources import workbooks
 
 
 def file_inventory(files: DataFrame) -> DataFrame:
@@ -30,6 +31,24 @@ def file_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def header_usage(files: DataFrame) -> DataFrame:
+    """Each header of the workbooks with data: whether loads read it, and how many files have and lack it.
+
+    Loads take a missing column for blank and ignore an unknown one, so a renamed header would go unnoticed.
+    """
+    cells = workbooks.sheet_rows(workbooks.decode_workbooks(files)).select(
+        "source_file", F.explode("cells").alias("header", "cell")
+    )
+    columns = materialize(cells.groupBy("source_file", "header").agg(F.count("cell").alias("filled_cells")))
+    headers = columns.groupBy("header").agg(
+        F.col("header").isin(*CELL_COLUMN_BY_HEADER).alias("is_read"),
+        F.count("*").alias("files"),
+        F.sum("filled_cells").alias("filled_cells"),
+        F.min("source_file").alias("example_file"),
+    )
+    return headers.withColumn("files_without", columns.agg(F.count_distinct("source_file")).scalar() - F.col("files"))
+
+
 def redelivery_changes(cells: DataFrame) -> DataFrame:
     """The rows that were `added`, `removed` or `changed` since the previous delivery of the same statement."""
     deliveries = cells.select("source_file").distinct().withColumn("name", statement_name(F.col("source_file")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.audits import cells, continuity, deliveries, routes, staging, topics
 from ledgerflow.sources import records
-from ledgerflow.sources.snapshot import read_table, read_warehouse
+from ledgerflow.sources.snapshot import archived_workbooks, read_table, read_warehouse
 from ledgerflow.workspace import Workspace
 
 _TOPICS = ("transaction_messages", "statement_messages", "event_messages")
@@ -20,6 +20,11 @@ def scan_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_inventory(Workspace(spark, data_dir, "scan").landed_workbooks().read(spark))
 
 
+def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers that the landed workbooks really carry, to catch renamed, missing and unknown columns."""
+    return deliveries.header_usage(archived_workbooks(spark, data_dir))
+
+
 def validate_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON export is a well-formed array, and how many records it holds."""
     return records.validate_record_files(read_table(spark, data_dir, "record_files"))
@@ -106,6 +111,11 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.delivery_delays(_messages(spark, data_dir, _TIME_KEYS), _TIME_KEYS)
 
 
+def keyed_ledger_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions and the money that each account loses in a ledger keyed on date and account."""
+    return topics.overwritten_writes(read_table(spark, data_dir, "statement_messages"))
+
+
 def _statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "statement_rows")
 

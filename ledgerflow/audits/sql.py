@@ -1,12 +1,14 @@
 """What the audits must return, in DuckDB SQL over the snapshot's tables."""
 
+from collections.abc import Iterable
+
 from ledgerflow.operators import sql
 from ledgerflow.schemas import AMOUNT_CELLS, CELL_COLUMNS, LEDGER_AMOUNTS, LEDGER_VALUES
 
 _TOPICS = ("transaction_messages", "statement_messages", "event_messages")
 
 
-def _union(selects) -> str:
+def _union(selects: Iterable[str]) -> str:
     return "(" + " UNION ALL ".join(selects) + ")"
 
 
@@ -205,3 +207,10 @@ SELECT topic, topic_partition, topic_offset + 1 AS first_missing,
 FROM {_union(f"SELECT '{topic}' AS topic, * FROM {topic}" for topic in _TOPICS)}
 WINDOW log AS (PARTITION BY topic, topic_partition ORDER BY topic_offset)
 QUALIFY missing_offsets > 0"""
+
+OVERWRITTEN_WRITES = f"""
+SELECT account_number, count(*) AS writes, count(*) FILTER (is_lost) AS overwritten,
+       sum(if(is_lost, {sql.cents("withdrawal_amt")}, 0)) AS lost_withdrawals,
+       sum(if(is_lost, {sql.cents("deposit_amt")}, 0)) AS lost_deposits
+FROM (SELECT * EXCLUDE (is_last), NOT bool_or(is_last) AS is_lost FROM {sql.KEYED_WRITES} GROUP BY ALL)
+GROUP BY 1"""

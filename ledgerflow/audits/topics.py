@@ -1,4 +1,4 @@
-"""The health of topics: their real schema, their missing offsets and their delays."""
+"""The health of topics: their real schema, their missing offsets, their delays and their colliding keys."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import json_text
+from ledgerflow.functions.amounts import total
 from ledgerflow.operators import decoding
 from ledgerflow.operators.frames import union_named
+from ledgerflow.operators.keyed_writes import accepted_writes, decode_with_keys
+from ledgerflow.operators.ledger import deposited, withdrawn
 from ledgerflow.operators.ordered import last_before, with_running
 from ledgerflow.operators.quantiles import estimate_quantiles
-from ledgerflow.schemas import TOPIC_POSITION
+from ledgerflow.schemas import KEYED_LEDGER_KEY, TOPIC_POSITION
 
 
 def field_types(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,6 +77,27 @@ def delivery_delays(topics: Mapping[str, DataFrame], time_keys: Mapping[str, str
     )
 
 
+def overwritten_writes(messages: DataFrame) -> DataFrame:
+    """Per account, the statement messages and the money that the keyed ledger loses to later writes.
+
+    That ledger keeps one row per date and account, and statement dates are whole days. Resent copies of a
+    write count once.
+    """
+    writes = accepted_writes(decode_with_keys(messages))
+    values = [name for name in writes.columns if name not in decoding.ARRIVAL_ORDER]
+    distinct = writes.groupBy(*values).agg(F.max(F.struct(*decoding.ARRIVAL_ORDER)).alias("arrival"))
+    sides = {"lost_withdrawals": withdrawn(), "lost_deposits": deposited()}
+    keys = distinct.groupBy(*KEYED_LEDGER_KEY).agg(
+        F.count("*").alias("writes"),
+        *[(total(money) - F.max_by(money, "arrival")).alias(name) for name, money in sides.items()],
+    )
+    return keys.groupBy("account_number").agg(
+        F.sum("writes").alias("writes"),
+        F.sum(F.col("writes") - 1).alias("overwritten"),
+        *[total(F.col(name)).alias(name) for name in sides],
+    )
+
+
 def _last_per_key(members: Column) -> Column:
     """Of a repeated key only the last value counts, as in decoding."""
     keys, size = members["key"], F.size(members)

@@ -91,7 +91,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         choices = FORMAT_BY_NAME if kind == Sequence[DateFormat] else None
         command.add_argument(flag, required=required, nargs="+", choices=choices)
     elif kind is not SparkSession:
-        command.add_argument(flag, required=required, type=kind, help=None if required else f"default: {parameter.default}")
+        default = None if required else f"default: {parameter.default}"
+        command.add_argument(flag, required=required, type=kind, help=default)
 
 
 def _value(spark: SparkSession, places: locations.Locations, arguments: argparse.Namespace, name: str, kind: type):

@@ -19,7 +19,7 @@ from ledgerflow.sources.folders import FileFolder
 from ledgerflow.streaming import alerts, lateness, live_tables, loads, reversals, routes, sessions
 from ledgerflow.streaming.landing import watch_landing_folder
 from ledgerflow.streaming.runtime import StreamSettings
-from ledgerflow.transfers import legs, network
+from ledgerflow.transfers import legs, network, ranking
 
 
 def list_landing_folder(spark: SparkSession, landing: FileFolder) -> DataFrame:
@@ -27,6 +27,11 @@ def list_landing_folder(spark: SparkSession, landing: FileFolder) -> DataFrame:
     return deliveries.file_inventory(landing.read(spark))
 
 
+def list_headers(spark: SparkSession, landing: FileFolder) -> DataFrame:
+    """The headers that the workbooks of a landing folder carry, and how many files have and lack each."""
+    return deliveries.header_usage(landing.read(spark))
+
+
 def validate_exports(spark: SparkSession, exports: FileFolder) -> DataFrame:
     """Whether each JSON export is a well-formed array, and how many records it holds."""
     return records.validate_record_files(exports.read(spark))
@@ -99,6 +104,7 @@ COMMANDS = {
     "pair-reversals": reversals.pair_reversals,
     # Audits
     "list-landing-folder": list_landing_folder,
+    "list-headers": list_headers,
     "validate-exports": validate_exports,
     "load-audit": cells.load_audit,
     "column-profile": cells.column_profile,
@@ -116,6 +122,7 @@ COMMANDS = {
     "field-types": field_types,
     "offset-gaps": offset_gaps,
     "delivery-delays": delivery_delays,
+    "overwritten-writes": topics.overwritten_writes,
     # Reports
     "monthly-totals": cash_flow.monthly_totals,
     "period-rollup": cash_flow.period_rollup,
@@ -139,7 +146,7 @@ COMMANDS = {
     "pair-legs": legs.pair_legs,
     "linked-groups": network.linked_groups,
     "circles": network.circles,
-    "flow-ranks": network.flow_ranks,
+    "flow-ranks": ranking.flow_ranks,
     "trace": network.trace,
     # Models
     "learn-categories": categories.learn_categories,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -133,7 +133,7 @@ def _parse_with_end(text: Column, element: DataType, end: object) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]")), ArrayType(element), _STRICT)
 
 
-def _reaches_end(parsed: Column, end_mark) -> Column:
+def _reaches_end(parsed: Column, end_mark: Callable[[Column], Column]) -> Column:
     return end_mark(F.get(parsed, 1)).eqNullSafe(_END) & (F.size(parsed) == 2)
 
 

@@ -43,13 +43,13 @@ def narration(details: Column) -> Column:
 
 def payee(details: Column) -> Column:
     """Who was paid: the other account of a transfer, or else the narration."""
-    other_account = empty_as_null(transfer_partner(details, "(?:TO|FROM)"))
+    other_account = empty_as_null(transfer_partner(details))
     return F.coalesce(other_account, narration(details))
 
 
-def transfer_partner(details: Column, direction: str) -> Column:
-    """The account after `XFER TO` or `XFER FROM`, as `direction` says; "" for other details."""
-    return F.regexp_extract(details, rf"(?i)^ *+XFER ++{direction} ++(\d+)", 1)
+def transfer_partner(details: Column, direction: str = "TO|FROM") -> Column:
+    """The account after `XFER TO` or `XFER FROM`, or after one `direction` only; "" for other details."""
+    return F.regexp_extract(details, rf"(?i)^ *+XFER ++(?:{direction}) ++(\d+)", 1)
 
 
 def statement_name(path: Column) -> Column:

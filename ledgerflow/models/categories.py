@@ -92,4 +92,5 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
         token("habit", kind, F.col("account_number")),
     )
     narration = F.coalesce(text.narration(F.col("transaction_details")), F.lit(""))
-    return rows.withColumn("words", F.split(narration, " ")).withColumn("tokens", F.concat(traits, F.array_distinct(words)))
+    tokens = F.concat(traits, F.array_distinct(words))
+    return rows.withColumn("words", F.split(narration, " ")).withColumn("tokens", tokens)

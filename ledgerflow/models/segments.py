@@ -25,7 +25,7 @@ def account_features(ledger: DataFrame) -> DataFrame:
 
 def assign_segments(ledger: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Each account's features and its `segment`, found by k-means on the standardized features."""
-    accounts, account_count = materialize_counting(account_features(ledger), F.lit(True))
+    accounts, account_count = materialize_counting(account_features(ledger))
     if account_count < 2:
         return accounts.withColumn("segment", F.lit(0))
     stages = [

@@ -54,7 +54,7 @@ def strong_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFr
     found = []
     for seed in count():
         large = edges.groupBy("piece").count().where(F.col("count") > edges_per_task)
-        large, large_pieces = materialize_counting(large, F.lit(True))
+        large, large_pieces = materialize_counting(large)
         found.append(_solve_pieces(lookup_join(edges, large, ["piece"], EDGE, "left_anti")))
         if not large_pieces:
             break
@@ -90,7 +90,8 @@ def _roots_per_task(edges: DataFrame, seed: int) -> DataFrame:
         roots = least_connected(len(nodes), *np.split(np.argsort(by_draw)[codes], 2))
         yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})
 
-    both_ways = edges.select(F.inline(F.array(F.struct(*EDGE), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))))
+    reversed_edge = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both_ways = edges.select(F.inline(F.array(F.struct(*EDGE), reversed_edge)))
     # Rebalancing brings a node's edges together, but splits those of a hub and bounds each task's share.
     gathered = both_ways.hint("rebalance", "src")
     drawn = gathered.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in EDGE})
@@ -119,7 +120,8 @@ def _least_reaching(edges: DataFrame, seed: int) -> DataFrame:
     while changes:
         # What reaches a node's label reaches the node, and these shortcuts cross a long path in few steps.
         paths = edges.union(labels.select("label.node", "node"))
-        offers = lookup_join(paths, labels.toDF("src", "label"), ["src"], EDGE).select(F.col("dst").alias("node"), "label")
+        offers = lookup_join(paths, labels.toDF("src", "label"), ["src"], EDGE)
+        offers = offers.select(F.col("dst").alias("node"), "label")
         pooled = offers.unionByName(labels.withColumn("before", F.col("label")), allowMissingColumns=True)
         best = pooled.groupBy("node").agg(F.min("label").alias("label"), F.min("before").alias("before"))
         best, changes = materialize_counting(best, F.col("label") != F.col("before"))

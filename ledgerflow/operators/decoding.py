@@ -115,6 +115,11 @@ def faulty_messages(decoded: DataFrame) -> DataFrame:
     return faulty.select(*TOPIC_POSITION, "appended_at", "payload", "reason", "bad_fields")
 
 
+def bad_messages(decoded: DataFrame) -> DataFrame:
+    """The faulty messages that strict decoding would fail on, which are all but the empty ones."""
+    return faulty_messages(decoded).where(F.col("reason") != "empty")
+
+
 def drop_sound_payloads(decoded: DataFrame) -> DataFrame:
     """Halve the rows of `decode_with_faults` before storing them: only faulty ones need their payload."""
     return decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,14 +25,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """The last row in `order` for each key, with `extra` aggregates. Tasks reduce before the shuffle."""
-    return _pick_row(rows, keys, order, F.max_by, extra)
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row in `order` for each key. Tasks reduce before the shuffle."""
+    return _pick_row(rows, keys, order, F.max_by)
 
 
-def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
-    """The first row in `order` for each key, with `extra` aggregates."""
-    return _pick_row(rows, keys, order, F.min_by, extra)
+def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row in `order` for each key."""
+    return _pick_row(rows, keys, order, F.min_by)
 
 
 def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -51,8 +51,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])
 
 
-def _pick_row(rows, keys, order, pick, extra) -> DataFrame:
+def _pick_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"), *extra)
-    columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
-    return picked.select(*columns, *picked.columns[len(keys) + 1 :])
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
+    return picked.select(*[name if name in keys else F.col("_row")[name].alias(name) for name in rows.columns])

@@ -41,11 +41,9 @@ def similar_texts(texts: DataFrame, min_similarity: float, crowded_above: int =
         pairs = lookup_join(pairs, named, [f"id_{side}"], ["id_a", "id_b"])
     a, b = _trigrams(F.col("text_a")), _trigrams(F.col("text_b"))
     similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return (
-        with_costly_column(pairs, "similarity", similarity)
-        .where(F.col("similarity") >= min_similarity)
-        .select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"), "similarity")
-    )
+    similar = with_costly_column(pairs, "similarity", similarity).where(F.col("similarity") >= min_similarity)
+    both = ("text_a", "text_b")
+    return similar.select(F.least(*both), F.greatest(*both), "similarity").toDF(*both, "similarity")
 
 
 def _trigrams(text: Column) -> Column:
@@ -80,7 +78,8 @@ def _blocks(numbered: DataFrame, min_similarity: float, crowded_above: int) -> D
 def _rarest_trigrams(numbered: DataFrame, min_similarity: float) -> DataFrame:
     """So many of each text's rarest trigrams that a similar text must have one of them among its own."""
     occurrences = numbered.select("id", F.explode(_trigrams(F.col("text"))).alias("trigram"))
-    counted = lookup_join(occurrences, materialize(occurrences.groupBy("trigram").count()), ["trigram"], ["id", "trigram"])
+    frequencies = materialize(occurrences.groupBy("trigram").count())
+    counted = lookup_join(occurrences, frequencies, ["trigram"], ["id", "trigram"])
     ranked = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "trigram"))).alias("ranked"))
     size = F.size("ranked")
     prefix_length = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1

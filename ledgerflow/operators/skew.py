@@ -9,6 +9,7 @@ other side are copied to each lane. Other keys have one lane and are not copied.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,8 @@ def lookup_join(
     """
     if will_broadcast(lookup):
         return null_safe_join(rows, lookup, keys, how)
-    lanes = _lanes_by_key(rows, keys, identity)
-    dealt, copied = _deal(rows, lanes, keys, identity, "_lane"), _copy(lookup, lanes, keys, "_lane")
-    return null_safe_join(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+    lanes = _Lanes.measure(rows, keys, identity, "_lane")
+    return null_safe_join(lanes.deal(rows), lanes.copy(lookup), [*keys, lanes.name], how).drop(lanes.name)
 
 
 def grid_join(
@@ -65,27 +65,35 @@ def grid_join(
     right_identity: Sequence[str],
 ) -> DataFrame:
     """An inner join in which a key may be hot on either side or on both. Nulls match."""
-    left_lanes = _lanes_by_key(left, keys, left_identity)
-    right_lanes = _lanes_by_key(right, keys, right_identity)
-    left = _copy(_deal(left, left_lanes, keys, left_identity, "_lane"), right_lanes, keys, "_other_lane")
-    right = _copy(_deal(right, right_lanes, keys, right_identity, "_other_lane"), left_lanes, keys, "_lane")
-    return null_safe_join(left, right, [*keys, "_lane", "_other_lane"]).drop("_lane", "_other_lane")
-
-
-def _lanes_by_key(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
-    """One lane for each probe that hit a key: at most `probe_count` rows of two numbers."""
-    hits = probes(rows, identity, F.xxhash64(*keys)).groupBy("_probe").agg(F.count("*").alias("_lanes"))
-    return F.broadcast(hits.where(F.col("_lanes") > 1))
-
-
-def _with_lane(rows: DataFrame, lanes: DataFrame, keys: Sequence[str], name: str, lane: Column) -> DataFrame:
-    sized = rows.join(lanes, F.xxhash64(*keys) == F.col("_probe"), "left").fillna({"_lanes": 1})
-    return sized.withColumn(name, lane).drop("_probe", "_lanes")
-
-
-def _deal(rows, lanes, keys, identity, name) -> DataFrame:
-    return _with_lane(rows, lanes, keys, name, F.pmod(F.xxhash64(*identity), "_lanes"))
-
-
-def _copy(rows, lanes, keys, name) -> DataFrame:
-    return _with_lane(rows, lanes, keys, name, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    across = _Lanes.measure(left, keys, left_identity, "_left_lane")
+    down = _Lanes.measure(right, keys, right_identity, "_right_lane")
+    cell = [across.name, down.name]
+    return null_safe_join(down.copy(across.deal(left)), across.copy(down.deal(right)), [*keys, *cell]).drop(*cell)
+
+
+@dataclass(frozen=True)
+class _Lanes:
+    """How many lanes each hot key of one side has: one for each probe that hit it."""
+
+    counts: DataFrame
+    keys: Sequence[str]
+    identity: Sequence[str]
+    name: str
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str) -> _Lanes:
+        hits = probes(rows, identity, F.xxhash64(*keys)).groupBy("_probe").agg(F.count("*").alias("_lanes"))
+        # These are at most `probe_count` rows of two numbers.
+        return cls(F.broadcast(hits.where(F.col("_lanes") > 1)), keys, identity, name)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Put each row of the measured side into one lane of its key."""
+        return self._with_lane(rows, F.pmod(F.xxhash64(*self.identity), "_lanes"))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Put each row of the other side into all lanes of its key."""
+        return self._with_lane(rows, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+
+    def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
+        sized = rows.join(self.counts, F.xxhash64(*self.keys) == F.col("_probe"), "left").fillna({"_lanes": 1})
+        return sized.withColumn(self.name, lane).drop("_probe", "_lanes")

@@ -40,7 +40,7 @@ def scrubbed(amount: str) -> str:
     forms = f"list_transform(range(1, 17), lambda n: format('{{:.' || n || 'e}}', abs({amount})))"
     shortest = f"list_filter({forms}, lambda form: CAST(form AS DOUBLE) = abs({amount}))[1]"
     return f"""CASE WHEN {amount} = 0 OR (abs({amount}) >= 0.001 AND abs({amount}) < 1e7) THEN abs({amount})
-        ELSE CAST(regexp_replace({shortest}, 'e[+-]0*', '') AS DOUBLE) END"""
+        WHEN isfinite({amount}) THEN CAST(regexp_replace({shortest}, 'e[+-]0*', '') AS DOUBLE) END"""
 
 
 def utc(instant: str) -> str:
@@ -123,6 +123,14 @@ GOOD_STATEMENTS = f"""(
       AND (f['DEPOSIT AMT'] IS NULL) = (deposit_amt IS NULL)
       AND (f['BALANCE AMT'] IS NULL) = (balance_amt IS NULL))"""
 
+KEYED_WRITES = f"""(
+    SELECT strftime({field_time("DATE")}, '%Y-%m-%d %H:%M:%S') AS transaction_date,
+           trim(account_no, ' ') AS account_number, transaction_details, chq_no, withdrawal_amt, deposit_amt,
+           balance_amt, row_number() OVER (
+               PARTITION BY transaction_date, account_number
+               ORDER BY appended_at DESC, topic_partition DESC, topic_offset DESC) = 1 AS is_last
+    FROM {GOOD_STATEMENTS} WHERE transaction_date IS NOT NULL AND account_number <> '')"""
+
 JUDGED_ROWS = f"""(
     SELECT *, {parsed_date("transaction_date")} AS parsed_at,
            list_filter([

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, TimestampNTZType, TimestampType
 
 from ledgerflow import schemas
 from ledgerflow.functions import amounts, dates, text
@@ -21,13 +22,26 @@ from ledgerflow.schemas import AMOUNT_CELLS, LEDGER_AMOUNT_BY_CELL, LEDGER_AMOUN
 REJECT_REASON = "amount is not a decimal number"
 
 
-def rename_statement(sheet: DataFrame) -> DataFrame:
-    """Give columns that carry sheet headers, as from a CSV export, their cell names. Others pass through."""
+def as_statement_cells(sheet: DataFrame, legacy: bool = False) -> DataFrame:
+    """Raw cells from a sheet that another tool has read, under its headers and with inferred types.
+
+    Such tools read a numeric cheque column with gaps as floats. `legacy` keeps the `873.0` that comes of it.
+    """
     renamed = sheet.withColumnsRenamed(schemas.CELL_COLUMN_BY_HEADER)
-    present = set(renamed.columns)
-    return renamed.withColumns(
-        {name: (F.col(name) if name in present else F.lit(None)).cast("string") for name in schemas.CELL_COLUMNS}
-    )
+    types = {column.name: column.dataType for column in renamed.schema}
+
+    def as_text(name: str) -> Column:
+        if name not in types:
+            return F.lit(None).cast("string")
+        cell = F.col(name)
+        if types[name] == TimestampType():
+            cell = dates.cast_in_utc(cell, TimestampType(), TimestampNTZType())
+        if types[name] == DoubleType() and not legacy:
+            whole = cell.try_cast("bigint")
+            return F.when(whole == cell, whole.cast("string")).otherwise(cell.cast("string"))
+        return cell.cast("string")
+
+    return renamed.withColumns({name: as_text(name) for name in schemas.CELL_COLUMNS})
 
 
 def with_transaction_id(cells: DataFrame) -> DataFrame:

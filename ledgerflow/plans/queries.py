@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import decoding, statements
 from ledgerflow.plans import daily, publishing, repairs, staging, topic_loads, warehouse
-from ledgerflow.schemas import LEDGER_KEY, LEDGER_VALUES, SHEET_POSITION
+from ledgerflow.schemas import KEYED_LEDGER_KEY, LEDGER_KEY, LEDGER_VALUES, SHEET_POSITION
 from ledgerflow.session import materialize
 from ledgerflow.sources import workbooks
-from ledgerflow.sources.snapshot import read_table, read_warehouse
+from ledgerflow.sources.snapshot import archived_workbooks, read_table, read_warehouse
 from ledgerflow.sources.topics import Topic
 from ledgerflow.workspace import Workspace
 
@@ -25,8 +25,7 @@ def ingest_statement_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw cells of all readable workbooks. The others are listed in a side table."""
-    files = read_table(spark, data_dir, "statement_files").where(F.col("path").endswith(".xlsx"))
-    decoded = materialize(workbooks.decode_workbooks(files))
+    decoded = materialize(workbooks.decode_workbooks(archived_workbooks(spark, data_dir)))
     staging.report_unreadable(decoded, Workspace(spark, data_dir, "read-workbooks").table("unreadable"))
     return workbooks.statement_cells(decoded).drop("file_digest")
 
@@ -72,6 +71,14 @@ def publish_ledger_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     return target.read(spark)
 
 
+def legacy_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new warehouse as the legacy job would fill it from staging, to check a migrated one against."""
+    run = Workspace(spark, data_dir, "publish-legacy")
+    target = run.table("warehouse")
+    warehouse.publish_ledger(spark, run.source("staging_transactions"), target, legacy=True)
+    return target.read(spark)
+
+
 def daily_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after a daily run. `origin` tells where each row was before the run."""
     run = Workspace(spark, data_dir, "daily")
@@ -147,7 +154,7 @@ def upsert_keyed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, counts = run.copy_of("keyed_ledger"), run.table("write_counts")
     messages = read_table(spark, data_dir, "statement_messages")
     topic_loads.upsert_statements(messages, ledger, run.table("refused"), counts)
-    counted = ledger.read(spark).join(counts.read(spark), list(topic_loads.KEYED_LEDGER_KEY), "left")
+    counted = ledger.read(spark).join(counts.read(spark), list(KEYED_LEDGER_KEY), "left")
     return counted.fillna({"writes": 0})
 
 

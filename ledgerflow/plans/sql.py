@@ -26,13 +26,16 @@ WHERE len(bad) > 0 AND len(list_filter(bad, lambda cell: {sql.money("cell[2]")}
 
 CLEAN_LEDGER = f"SELECT * REPLACE ({sql.digits('account_number')} AS account_number) FROM ({STAGED_ROWS})"
 
-LEGACY_LEDGER = f"""
-SELECT * EXCLUDE (transaction_id) REPLACE (
+_LEGACY_DEFECTS = f"""REPLACE (
+    {sql.digits("account_number")} AS account_number,
     coalesce(transaction_details, 'nan') AS transaction_details,
     {sql.scrubbed("withdrawal_amount")} AS withdrawal_amount,
     {sql.scrubbed("deposit_amount")} AS deposit_amount,
-    {sql.scrubbed("balance_amount")} AS balance_amount)
-FROM ({CLEAN_LEDGER})"""
+    {sql.scrubbed("balance_amount")} AS balance_amount)"""
+
+LEGACY_LEDGER = f"SELECT * EXCLUDE (transaction_id) {_LEGACY_DEFECTS} FROM ({STAGED_ROWS})"
+
+LEGACY_WAREHOUSE = f"SELECT * {_LEGACY_DEFECTS} FROM staging_transactions"
 
 LATEST_DELIVERIES = f"""
 WITH in_force AS (
@@ -97,16 +100,9 @@ SELECT CAST(transaction_date AS DATE) AS transaction_day, count(*) AS transactio
 FROM {sql.DECODED_TRANSACTIONS} GROUP BY 1"""
 
 UPSERTED_KEYED_LEDGER = f"""
-WITH keyed AS (
-         SELECT *, strftime({sql.field_time("DATE")}, '%Y-%m-%d %H:%M:%S') AS transaction_date,
-                trim(account_no, ' ') AS account_number
-         FROM {sql.GOOD_STATEMENTS}),
-     last_writes AS (
-         SELECT transaction_date, account_number, transaction_details, chq_no, withdrawal_amt, deposit_amt,
-                balance_amt, count(*) OVER (PARTITION BY transaction_date, account_number)
-         FROM keyed WHERE transaction_date IS NOT NULL AND account_number <> ''
-         QUALIFY row_number() OVER (PARTITION BY transaction_date, account_number
-                                    ORDER BY appended_at DESC, topic_partition DESC, topic_offset DESC) = 1)
+WITH last_writes AS (
+    SELECT * EXCLUDE (is_last), count(*) OVER (PARTITION BY transaction_date, account_number)
+    FROM {sql.KEYED_WRITES} QUALIFY is_last)
 SELECT *, CAST(0 AS BIGINT) AS writes
 FROM keyed_ledger ANTI JOIN last_writes USING (transaction_date, account_number)
 UNION ALL FROM last_writes"""

@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.filesystem import literal_path
-from ledgerflow.functions import dates
-from ledgerflow.functions.text import empty_as_null
 from ledgerflow.operators import decoding
 from ledgerflow.operators.frames import greatest_row
+from ledgerflow.operators.keyed_writes import accepted_writes, decode_with_keys
 from ledgerflow.operators.ledger import flow_totals
-from ledgerflow.schemas import LEDGER_AMOUNT_BY_CELL, TOPIC_POSITION, TRANSACTION_SINK
+from ledgerflow.schemas import KEYED_LEDGER_KEY, TOPIC_POSITION, TRANSACTION_SINK
 from ledgerflow.session import scratch_copy
 from ledgerflow.sinks import Table
 
-KEYED_LEDGER_KEY = ("transaction_date", "account_number")
-
 
 def collect_dead_letters(messages: DataFrame, dead_letters: Table) -> int:
     """Keep the transaction messages that lenient decoding skips or blanks, each with its reason."""
@@ -49,22 +46,9 @@ def upsert_statements(messages: DataFrame, ledger: Table, refused: Table, write_
     That key lets transactions of one day overwrite each other, so `write_counts` records how many writes
     each key got. Bad messages and writes without a key go to `refused`.
     """
-    booked = F.timestamp_millis(dates.valid_epoch_ms(F.col("date_ms")))
-    keyed = decoding.decode_with_faults(messages, decoding.STATEMENT_FIELDS).withColumns(
-        {"transaction_date": dates.format_seconds(booked), "account_number": empty_as_null(F.trim("account_no"))}
-    )
-    lacks_key = F.col("transaction_date").isNull() | F.col("account_number").isNull()
-    judged = keyed.withColumn("reason", F.coalesce("reason", F.when(lacks_key, "no_key")))
-
-    with scratch_copy(decoding.drop_sound_payloads(judged)) as decoded:
-        refused.append(decoding.faulty_messages(decoded).where(F.col("reason") != "empty"), TOPIC_POSITION)
-        writes = decoding.sound_rows(decoded).select(
-            *KEYED_LEDGER_KEY,
-            *decoding.ARRIVAL_ORDER,
-            "transaction_details",
-            F.col("chq_no").alias("cheque_number"),
-            *[F.col(cell).alias(name) for cell, name in LEDGER_AMOUNT_BY_CELL.items()],
-        )
+    with scratch_copy(decoding.drop_sound_payloads(decode_with_keys(messages))) as decoded:
+        refused.append(decoding.bad_messages(decoded), TOPIC_POSITION)
+        writes = accepted_writes(decoded)
         last_writes = greatest_row(writes, KEYED_LEDGER_KEY, decoding.ARRIVAL_ORDER)
         ledger.upsert(last_writes.drop(*decoding.ARRIVAL_ORDER), KEYED_LEDGER_KEY)
         write_counts.upsert(writes.groupBy(*KEYED_LEDGER_KEY).agg(F.count("*").alias("writes")), KEYED_LEDGER_KEY)

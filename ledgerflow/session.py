@@ -59,15 +59,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy has a measured size for choosing joins, and its readers prune columns
     and split large outputs of a single task. It is removed when the program ends.
     """
-    folder, remove = _scratch_folder(rows.sparkSession)
-    atexit.register(remove)
-    return _copy_to(rows, folder)
+    folder = _folder_until_exit(rows.sparkSession)
+    rows.write.parquet(folder)
+    return _read_copy(rows, folder)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Materialize `rows`, and count those that meet `condition` in the same pass."""
+def count_while(rows: DataFrame, write: Callable[[DataFrame], object], condition: Column | None = None) -> int:
+    """Count `rows`, or those that meet `condition`, during the single Spark action that `write` runs on them."""
     observed = Observation()
-    return materialize(rows.observe(observed, F.count_if(condition).alias("rows"))), observed.get["rows"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    write(rows.observe(observed, count.alias("rows")))
+    return observed.get["rows"]
+
+
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize `rows`, and count them, or those that meet `condition`, in the same pass."""
+    folder = _folder_until_exit(rows.sparkSession)
+    count = count_while(rows, lambda counted: counted.write.parquet(folder), condition)
+    return _read_copy(rows, folder), count
 
 
 @contextmanager
@@ -75,7 +84,8 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are not needed after the block; their folder is then removed."""
     folder, remove = _scratch_folder(rows.sparkSession)
     try:
-        yield _copy_to(rows, folder)
+        rows.write.parquet(folder)
+        yield _read_copy(rows, folder)
     finally:
         remove()
 
@@ -103,6 +113,11 @@ def _scratch_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     return folder, remove
 
 
-def _copy_to(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _folder_until_exit(spark: SparkSession) -> str:
+    folder, remove = _scratch_folder(spark)
+    atexit.register(remove)
+    return folder
+
+
+def _read_copy(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

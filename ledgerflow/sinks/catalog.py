@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerflow.session import count_while
 from ledgerflow.sinks.table import DELETED, Table
 
 CASSANDRA = "cassandra"
@@ -38,7 +39,10 @@ class CatalogTable(Table):
     def replace(self, rows: DataFrame) -> None:
         raise NotImplementedError(f"{self.name} cannot be replaced in one step; use a Parquet or JDBC table.")
 
-    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> None:
+    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
+        return count_while(rows, lambda counted: self._insert(counted, key))
+
+    def _insert(self, rows: DataFrame, key: Sequence[str]) -> None:
         if self.exists(rows.sparkSession):
             rows.write.insertInto(self.name)
             return
@@ -52,4 +56,4 @@ class CatalogTable(Table):
         """In Cassandra an insert replaces the row with the same primary key."""
         if self.provider != CASSANDRA or not changes.where(DELETED).isEmpty():
             raise NotImplementedError(f"{self.name} cannot take these changes; use a Parquet or JDBC table.")
-        self._append(changes.drop(DELETED), key, load)
+        self._insert(changes.drop(DELETED), key)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZType, TimestampType
 
 from ledgerflow.functions.dates import cast_in_utc
+from ledgerflow.session import scratch_copy
 from ledgerflow.sinks.table import DELETED, Table, align_to_target
 
 _ROW_NO = "_row_no"
@@ -101,12 +102,11 @@ class JdbcTable(Table):
         self._create_if_absent(rows, ())
         self._move_in(rows, (), None, lambda work: [f"DELETE FROM {self.name}", self._copy(work, rows)])
 
-    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> None:
+    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
         self._create_if_absent(rows, key)
         if load:
-            self._move_in(rows, key, load, lambda work: [self._copy(work, rows)])
-        else:
-            self._insert(rows, self.name)
+            return self._move_in(rows, key, load, lambda work: [self._copy(work, rows)])
+        return self._insert(rows, self.name)
 
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None:
         rows = changes.drop(DELETED)
@@ -136,9 +136,11 @@ class JdbcTable(Table):
         if not self._has_table(rows.sparkSession, self.name):
             self._execute(rows.sparkSession, [self.dialect.create_table(self.name, rows.schema, key)])
 
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        typed = align_to_target(rows, self._scan(rows.sparkSession, table).schema)
-        typed.write.option("numPartitions", self.connections).jdbc(self.url, table, "append", self._properties())
+    def _insert(self, rows: DataFrame, table: str) -> int:
+        """The rows are computed first, by the whole cluster and before the table that they may read changes."""
+        with scratch_copy(align_to_target(rows, self._scan(rows.sparkSession, table).schema)) as ready:
+            ready.coalesce(self.connections).write.jdbc(self.url, table, "append", self._properties())
+            return ready.count()
 
     def _copy(self, work: str, rows: DataFrame) -> str:
         columns = _name_list(rows.columns)
@@ -146,7 +148,7 @@ class JdbcTable(Table):
 
     def _move_in(
         self, rows: DataFrame, key: Sequence[str], load: str | None, statements: Callable[[str], list[str]]
-    ) -> None:
+    ) -> int:
         spark = rows.sparkSession
         work = f"{self.name}_{uuid.uuid4().hex[:8]}"
         transaction = statements(work)
@@ -159,10 +161,11 @@ class JdbcTable(Table):
             rows, key = rows.withColumn(_ROW_NO, F.monotonically_increasing_id()), [_ROW_NO]
         self._execute(spark, [self.dialect.create_table(work, rows.schema, key)])
         try:
-            self._insert(rows, work)
+            count = self._insert(rows, work)
             self._execute(spark, transaction)
         finally:
             self._execute(spark, [f"DROP TABLE {work}"])
+        return count
 
     def _has_table(self, spark: SparkSession, name: str) -> bool:
         try:

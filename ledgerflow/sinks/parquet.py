@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.filesystem import child_names, is_file, literal_path, subfolders_holding
 from ledgerflow.operators.frames import greatest_row, null_safe_join
+from ledgerflow.session import count_while
 from ledgerflow.sinks.table import DELETED, Table
 
 _WRITE_NO = "_write_no"
@@ -75,8 +76,8 @@ class ParquetTable(Table):
         writes = self._writes(spark)
         return [write.path for write in writes[: len(writes) - len(_in_force(writes))]]
 
-    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> None:
-        self._write(rows, "append", load)
+    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
+        return count_while(rows, lambda counted: self._write(counted, "append", load))
 
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None:
         spark = changes.sparkSession

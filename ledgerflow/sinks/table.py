@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -55,9 +55,7 @@ class Table(ABC):
             if key and not (load and self.records_loads):
                 rows = rows.join(self.read(spark).select(*key), list(key), "left_anti")
             rows = align_to_target(rows, schema)
-        written = Observation()
-        self._append(rows.observe(written, F.count("*").alias("rows")), key, load)
-        return written.get["rows"]
+        return self._append(rows, key, load)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], load: str | None = None) -> None:
         """Insert or replace one row per `key`. A row with a true `DELETED` column removes its key."""
@@ -71,7 +69,7 @@ class Table(ABC):
         self._upsert(changes, key, load)
 
     @abstractmethod
-    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> None: ...
+    def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int: ...
 
     @abstractmethod
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None: ...

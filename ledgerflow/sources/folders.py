@@ -17,6 +17,7 @@ WORKBOOK_PATTERN = "*.xlsx"
 RECORD_FILE_PATTERN = "*.json"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,13 @@ class FileFolder:
         return files.where(F.col("path") == files.agg(F.min("path")).scalar()) if first_only else files
 
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files as they arrive, except those that `empty_files` lists."""
+        """The files as they arrive, except those that `empty_files` lists.
+
+        Spark would look up each file of a batch in a task of its own. Unless the session says how many
+        listing tasks to use, this sets a number that suits the cluster.
+        """
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, max(32, spark.sparkContext.defaultParallelism))
         reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**self._options())
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 from ledgerflow.filesystem import literal_path, stream_path
@@ -40,6 +41,11 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_transactions")
 
 
+def archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statement files that a scan of the landing folder would take."""
+    return read_table(spark, data_dir, "statement_files").where(F.col("path").endswith(".xlsx"))
+
+
 def archived_topic(data_dir: str, name: str) -> FolderTopic:
     """One of the message tables as a topic to read or stream."""
     return FolderTopic(table_path(data_dir, name))

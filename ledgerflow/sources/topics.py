@@ -9,12 +9,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 from ledgerflow.filesystem import child_names, literal_path, stream_path
+from ledgerflow.session import count_while
 
 # `monotonically_increasing_id` numbers the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -41,9 +42,7 @@ class Topic(ABC):
         if skip_published:
             published = self.read_published(messages.sparkSession, messages.schema)
             messages = messages.join(published, messages.columns, "left_anti")
-        sent = Observation()
-        self._send(messages.observe(sent, F.count("*").alias("messages")))
-        return sent.get["messages"]
+        return count_while(messages, self._send)
 
     @abstractmethod
     def _send(self, messages: DataFrame) -> None: ...

@@ -49,7 +49,7 @@ def load_statements(
             return
         checked = decoding.decode_with_faults(batch, decoding.STATEMENT_FIELDS)
         with cached(decoding.drop_sound_payloads(checked)) as decoded:
-            quarantine.append(decoding.faulty_messages(decoded).where(F.col("reason") != "empty"), key, load)
+            quarantine.append(decoding.bad_messages(decoded), key, load)
             sink.append(decoding.sound_rows(decoded).drop("appended_at"), key, load)
 
     return start_stream(topic.stream(spark), write, settings)

@@ -1,59 +1,90 @@
-"""Linking reversals to the withdrawals that they may undo."""
+"""Linking reversals to the withdrawals that they may undo.
+
+Either may arrive first and however late, so nothing can be forgotten. A stream-stream join would keep all
+withdrawals in its state store and all copies of a resent one in one task. Here earlier messages wait in
+Parquet, in a folder per period, and each batch is joined with its partners from the periods that it touches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.filesystem import child_names, literal_path
 from ledgerflow.functions.amounts import cents
 from ledgerflow.functions.dates import DAY_MS, floor_ms
 from ledgerflow.operators.decoding import booked_transactions
+from ledgerflow.operators.skew import grid_join, lookup_join
 from ledgerflow.schemas import TOPIC_POSITION
+from ledgerflow.session import scratch_copy
 from ledgerflow.sinks import Table
 from ledgerflow.sources.topics import Topic
-from ledgerflow.streaming.runtime import StreamSettings, append_stream
+from ledgerflow.streaming.runtime import StreamSettings, start_stream
 
 PAIR_KEY = ("reversal_partition", "reversal_offset", "original_partition", "original_offset")
 
+_MEETING_POINT = ("account_no", "amount", "period")
+
 
 def pair_reversals(
-    spark: SparkSession, topic: Topic, sink: Table, settings: StreamSettings, max_days: int = 7, lanes: int = 16
+    spark: SparkSession, topic: Topic, sink: Table, settings: StreamSettings, max_days: int = 7
 ) -> StreamingQuery:
     """Pair each reversal with its account's withdrawals of the same amount in the `max_days` before it.
 
-    Either may arrive first, and however late. The join is keyed on account, amount and a period of
-    `max_days`, so a reversal meets only the withdrawals of two periods. Equal withdrawals are further
-    spread over `lanes`, to each of which the far rarer reversals are copied. Keep both numbers for the
-    life of a checkpoint.
+    `max_days` is also the length of a period, so it must stay the same for the life of a checkpoint.
     """
     span_ms = max_days * DAY_MS
-    rows = booked_transactions(topic.stream(spark))
-    period = floor_ms(F.col("date_ms"), span_ms)
-    message = F.struct(*TOPIC_POSITION, "date_ms")
-
-    originals = rows.select(
-        "account_no",
-        cents(F.col("withdrawal_amt")).alias("amount"),
-        period.alias("period"),
-        F.pmod(F.hash(*TOPIC_POSITION), F.lit(lanes)).alias("lane"),
-        message.alias("original"),
-    )
-    reversals = rows.where(F.col("transaction_details").rlike("(?i)^ *REVERSAL")).select(
-        "account_no",
-        cents(F.col("deposit_amt")).alias("amount"),
-        F.explode(F.array(period, period - span_ms)).alias("period"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        message.alias("reversal"),
+    folder = settings.state_folder("candidates")
+
+    def write(batch: DataFrame, load: str) -> None:
+        with scratch_copy(batch.withColumn("load", F.lit(load))) as new:
+            sink.append(_new_pairs(_with_earlier_partners(new, folder, load), load, span_ms), PAIR_KEY, load)
+            new.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(folder)
+
+    return start_stream(_candidates(booked_transactions(topic.stream(spark)), span_ms), write, settings)
+
+
+def _candidates(transactions: DataFrame, span_ms: int) -> DataFrame:
+    """A withdrawal waits in its own period, and a reversal in its own and in the one before."""
+
+    def role(is_reversal: bool, amount: Column, period: Column) -> Column:
+        return F.struct(F.lit(is_reversal).alias("is_reversal"), amount.alias("amount"), period.alias("period"))
+
+    own_period = floor_ms(F.col("date_ms"), span_ms)
+    refund = F.when(F.col("transaction_details").rlike("(?i)^ *REVERSAL"), cents(F.col("deposit_amt")))
+    roles = F.array(
+        role(False, cents(F.col("withdrawal_amt")), own_period),
+        role(True, refund, own_period),
+        role(True, refund, own_period - span_ms),
     )
+    return transactions.select(*TOPIC_POSITION, "account_no", "date_ms", F.inline(roles)).where(F.col("amount") > 0)
+
+
+def _with_earlier_partners(new: DataFrame, folder: str, load: str) -> DataFrame:
+    """Add the stored candidates that wait for a new one. A replayed batch may have stored its own twice."""
+    spark = new.sparkSession
+    periods = set(child_names(spark, folder))
+    if periods:
+        periods &= {f"period={row.period}" for row in new.select("period").distinct().collect()}
+    if not periods:
+        return new
+    paths = [literal_path(f"{folder}/{period}") for period in periods]
+    stored = spark.read.schema(new.schema).option("basePath", folder).parquet(*paths).where(F.col("load") != load)
+    wanted = new.select(*_MEETING_POINT, (~F.col("is_reversal")).alias("is_reversal")).distinct()
+    return new.unionByName(lookup_join(stored, wanted, wanted.columns, TOPIC_POSITION, "left_semi").distinct())
+
+
+def _new_pairs(candidates: DataFrame, load: str, span_ms: int) -> DataFrame:
+    """The pairs in which at least one message came with this load."""
+    message = F.struct(*TOPIC_POSITION, "date_ms", (F.col("load") == load).alias("is_new"))
+    reversals = candidates.where(F.col("is_reversal")).select(*_MEETING_POINT, message.alias("reversal"))
+    originals = candidates.where(~F.col("is_reversal")).select(*_MEETING_POINT, message.alias("original"))
 
-    has_amount = F.col("amount") > 0
-    gap_ms = F.col("reversal.date_ms") - F.col("original.date_ms")
-    positions = [F.col(side)[name] for side in ("reversal", "original") for name in TOPIC_POSITION]
-    pairs = (
-        reversals.where(has_amount)
-        .join(originals.where(has_amount), ["account_no", "amount", "period", "lane"])
-        .where(gap_ms.between(0, span_ms) & (F.col("reversal") != F.col("original")))
-        .select(*[c.alias(name) for c, name in zip(positions, PAIR_KEY)], "account_no", "amount", gap_ms.alias("gap_ms"))
+    reversal, original = F.col("reversal"), F.col("original")
+    gap_ms = reversal["date_ms"] - original["date_ms"]
+    pairs = grid_join(reversals, originals, _MEETING_POINT, ["reversal"], ["original"]).where(
+        gap_ms.between(0, span_ms) & (reversal != original) & (reversal["is_new"] | original["is_new"])
     )
-    return append_stream(pairs, sink, settings, PAIR_KEY)
+    positions = [side[name] for side in (reversal, original) for name in TOPIC_POSITION]
+    return pairs.select(*positions, "account_no", "amount", gap_ms).toDF(*PAIR_KEY, "account_no", "amount", "gap_ms")

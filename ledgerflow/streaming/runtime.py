@@ -19,7 +19,6 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -36,9 +35,12 @@ class StreamSettings:
     drain: bool = False
     state_partitions: int = 200
 
+    def state_folder(self, name: str) -> str:
+        """A place for what a job must remember between batches, which lives and dies with the checkpoint."""
+        return f"{self.checkpoint}/tables/{name}"
+
     def state_table(self, name: str) -> ParquetTable:
-        """A table for what a job must remember between batches, which lives and dies with the checkpoint."""
-        return ParquetTable(f"{self.checkpoint}/tables/{name}", fold_after=16)
+        return ParquetTable(self.state_folder(name), fold_after=16)
 
 
 def start_stream(
@@ -54,12 +56,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
-    sizing = {
-        "spark.sql.shuffle.partitions": settings.state_partitions,
-        # A file stream looks up each file of a batch, by default in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    with _defaults(spark, {**_STATE_SETTINGS, **sizing}):
+    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 

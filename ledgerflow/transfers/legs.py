@@ -11,6 +11,8 @@ from ledgerflow.operators.ledger import POSTING_ORDER, deposited, with_account,
 from ledgerflow.operators.ordered import sum_before, with_running
 from ledgerflow.session import materialize
 
+PARTIES = ("payer", "payee")
+
 
 def outgoing_transfers(ledger: DataFrame) -> DataFrame:
     """`payer, payee, amount, transaction_date` of each outgoing leg to another account."""
@@ -32,7 +34,7 @@ def pair_legs(ledger: DataFrame) -> DataFrame:
     account, details = F.col("account_number"), F.col("transaction_details")
     paid_to, paid_by = transfer_partner(details, "TO"), transfer_partner(details, "FROM")
     outgoing = F.col("outgoing")
-    named = with_account(ledger).where(transfer_partner(details, "(?:TO|FROM)") != "")
+    named = with_account(ledger).where(transfer_partner(details) != "")
     legs = named.withColumn("outgoing", paid_to != "").select(
         F.when(outgoing, account).otherwise(paid_by).alias("payer"),
         F.when(outgoing, paid_to).otherwise(account).alias("payee"),
@@ -40,7 +42,7 @@ def pair_legs(ledger: DataFrame) -> DataFrame:
         outgoing,
         *POSTING_ORDER,
     )
-    transfer = ["payer", "payee", "amount"]
+    transfer = [*PARTIES, "amount"]
     legs = materialize(legs.where(F.col("amount") > 0))
     numbered = with_running(legs, [*transfer, "outgoing"], POSTING_ORDER, earlier=sum_before(F.lit(1)))
     return numbered.groupBy(*transfer, (F.col("earlier") + 1).alias("pair_no")).agg(

@@ -1,24 +1,22 @@
-"""Where transferred money goes: linked accounts, circles, importance and traces."""
+"""Where transferred money goes: linked accounts, circles and traces."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import dates
 from ledgerflow.operators.components import EDGE, connected_components, named_by_least_member, strong_components
 from ledgerflow.operators.ledger import with_account, with_date
-from ledgerflow.operators.skew import lookup_join, probe_count
-from ledgerflow.session import cached, checkpoint, materialize, materialize_counting
-from ledgerflow.transfers.legs import outgoing_transfers
+from ledgerflow.operators.skew import lookup_join
+from ledgerflow.session import materialize, materialize_counting
+from ledgerflow.transfers.legs import PARTIES, outgoing_transfers
 
-_PAIR = ("payer", "payee")
-_LINKS_PER_TASK = 250_000
+_TRACE_COLUMNS = ("account_number", "source_account", "reached_at")
 
 
 def linked_groups(ledger: DataFrame) -> DataFrame:
     """The group of each account and payee: all accounts that a chain of transfers in any direction joins."""
-    edges = outgoing_transfers(ledger).select(*_PAIR).toDF(*EDGE).distinct()
+    edges = outgoing_transfers(ledger).select(*PARTIES).toDF(*EDGE).distinct()
     linked = named_by_least_member(connected_components(edges)).withColumnRenamed("node", "account_number")
     accounts = with_account(ledger).select("account_number").distinct()
     return accounts.join(linked, "account_number", "full").select(
@@ -30,53 +28,16 @@ def linked_groups(ledger: DataFrame) -> DataFrame:
 
 def circles(ledger: DataFrame) -> DataFrame:
     """The accounts that money can leave and come back to, with their circle and their transfers within it."""
-    pairs = materialize(outgoing_transfers(ledger).groupBy(*_PAIR).count())
-    members = named_by_least_member(strong_components(pairs.select(*_PAIR).toDF(*EDGE)))
+    pairs = materialize(outgoing_transfers(ledger).groupBy(*PARTIES).count())
+    members = named_by_least_member(strong_components(pairs.select(*PARTIES).toDF(*EDGE)))
     members = materialize(members.where(F.col("size") > 1))
-    from_circle = lookup_join(pairs, members.withColumnRenamed("node", "payer"), ["payer"], _PAIR)
+    from_circle = lookup_join(pairs, members.withColumnRenamed("node", "payer"), ["payer"], PARTIES)
     payees = members.select(F.col("node").alias("payee"), "least")
-    within = lookup_join(from_circle, payees, ["payee", "least"], _PAIR, "left_semi")
+    within = lookup_join(from_circle, payees, ["payee", "least"], PARTIES, "left_semi")
     totals = within.groupBy("payer", "least", "size").agg(F.sum("count"))
     return totals.toDF("account_number", "circle_id", "circle_size", "transfers_within")
 
 
-def flow_ranks(ledger: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The PageRank of each account that pays or receives transfers, weighted by the amounts sent.
-
-    The links are partitioned once and stay where they are; each iteration moves only scores. The links
-    of a payer with very many payees lie in several lanes, to each of which its score is copied.
-    """
-    pairs = outgoing_transfers(ledger).groupBy(*_PAIR).agg(F.sum("amount").alias("amount"))
-    pairs, pair_count = materialize_counting(pairs, F.lit(True))
-    pairs_per_lane = pair_count // probe_count(ledger.sparkSession) + 1
-    ends = pairs.select("payer", "amount").union(pairs.select("payee", F.lit(None)))
-    accounts = ends.groupBy("payer").agg(
-        F.sum("amount").alias("sent"), F.ceil(F.count("amount") / pairs_per_lane).alias("lanes")
-    )
-    accounts, account_count = materialize_counting(accounts, F.lit(True))
-    links = lookup_join(pairs, accounts, ["payer"], _PAIR).select(
-        *_PAIR, (F.pmod(F.xxhash64("payee"), "lanes") + 1).alias("lane"), (F.col("amount") / F.col("sent")).alias("share")
-    )
-
-    # A score is what the account `received` along links plus an `even` part of all that no link carried.
-    nothing_received = accounts.select("payer", "lanes", F.lit(0.0).alias("received"))
-    scores, even = nothing_received, 1 / max(account_count, 1)
-    with cached(links.repartition(pair_count // _LINKS_PER_TASK + 2, "payer", "lane")) as placed_links:
-        for _ in range(iterations if account_count else 0):
-            sending = scores.where(F.col("lanes") > 0).select(
-                "payer", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), (F.col("received") + even).alias("score")
-            )
-            passed = placed_links.join(sending.hint("shuffle_hash"), ["payer", "lane"]).select(
-                "payee", F.lit(0), damping * F.col("share") * F.col("score")
-            )
-            summed = nothing_received.union(passed).groupBy("payer")
-            summed = summed.agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-            carried = Observation()
-            scores = checkpoint(summed.observe(carried, F.sum("received").alias("total")))
-            even = (1 - carried.get["total"]) / account_count
-    return scores.select(F.col("payer").alias("account_number"), (F.col("received") + even).alias("flow_rank"))
-
-
 def busiest_payer(ledger: DataFrame) -> str | None:
     """Of the accounts with a dated outgoing transfer, the one with most rows; None if there is none."""
     payers = with_date(outgoing_transfers(ledger)).select(F.col("payer").alias("account_number")).distinct()
@@ -90,20 +51,25 @@ def trace(ledger: DataFrame, source: str | None) -> DataFrame:
     Each step follows only the transfers of accounts that the step before reached earlier than was known.
     """
     date, reached_at = F.col("transaction_date"), F.col("reached_at")
-    transfers = materialize(with_date(outgoing_transfers(ledger)).drop("amount").distinct())
     source_account = F.lit(source).cast("string")
-    reached = ledger.sparkSession.range(1, numPartitions=1).select(
-        source_account.alias("payer"), dates.epoch().alias("reached_at"), F.lit(True).alias("improved")
-    )
-    improvements = 1
-    while improvements:
-        onward = lookup_join(transfers, reached.where("improved"), ["payer"], transfers.columns)
-        offers = onward.where(date >= reached_at).select("payee", date, F.lit(None))
-        pooled = reached.select("payer", reached_at, reached_at.alias("known")).union(offers)
+    transfers = with_date(outgoing_transfers(ledger)).where(F.col("payee") != source_account)
+    transfers = materialize(transfers.drop("amount").distinct())
+
+    pooled = _offers(transfers.where(F.col("payer") == source_account))
+    while True:
         earliest = pooled.groupBy("payer").agg(
             F.min(reached_at).alias("reached_at"), (~F.min(reached_at).eqNullSafe(F.min("known"))).alias("improved")
         )
         reached, improvements = materialize_counting(earliest, F.col("improved"))
-    return reached.where(F.col("payer") != source_account).select(
-        F.col("payer").alias("account_number"), source_account.alias("source_account"), reached_at
+        if not improvements:
+            return reached.select("payer", source_account, reached_at).toDF(*_TRACE_COLUMNS)
+        onward = lookup_join(transfers, reached.where("improved"), ["payer"], transfers.columns)
+        known = reached.select("payer", reached_at, reached_at.alias("known"))
+        pooled = known.unionByName(_offers(onward.where(date >= reached_at)))
+
+
+def _offers(transfers: DataFrame) -> DataFrame:
+    """The payees of `transfers` as the payers of the next step, with the time from which they hold the money."""
+    return transfers.select("payee", "transaction_date", F.lit(None).cast("timestamp")).toDF(
+        "payer", "reached_at", "known"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources.snapshot import read_warehouse
-from ledgerflow.transfers import legs, network
+from ledgerflow.transfers import legs, network, ranking
 
 
 def match_transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def circular_transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much transferred money tends to flow towards each account."""
-    return network.flow_ranks(read_warehouse(spark, data_dir))
+    return ranking.flow_ranks(read_warehouse(spark, data_dir))
 
 
 def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:

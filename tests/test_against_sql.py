@@ -24,6 +24,7 @@ SQL_BY_QUERY = {
     plans.clean_ledger_compat: plans_sql.LEGACY_LEDGER,
     plans.replace_redelivered_statements: plans_sql.LATEST_DELIVERIES,
     plans.publish_ledger_to_warehouse: plans_sql.PUBLISHED_WAREHOUSE,
+    plans.legacy_warehouse_load: plans_sql.LEGACY_WAREHOUSE,
     plans.unified_ledger: plans_sql.UNIFIED_LEDGER,
     plans.refresh_monthly_cash_flow: plans_sql.REFRESHED_MONTHLY_TOTALS,
     plans.transaction_dead_letters: plans_sql.DEAD_LETTERS,
@@ -62,6 +63,7 @@ SQL_BY_QUERY = {
     audits.account_spelling_map: audits_sql.ACCOUNT_SPELLINGS,
     audits.message_schema_drift: audits_sql.FIELD_TYPES,
     audits.topic_offset_gaps: audits_sql.OFFSET_GAPS,
+    audits.keyed_ledger_overwrites: audits_sql.OVERWRITTEN_WRITES,
     reports.monthly_cash_flow: reports_sql.MONTHLY_TOTALS,
     reports.cash_flow_rollup: reports_sql.PERIOD_ROLLUP,
     reports.rolling_cash_flow: reports_sql.TRAILING_FLOWS,

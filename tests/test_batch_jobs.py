@@ -84,10 +84,12 @@ def test_an_older_staging_table_stays_without_its_cheque_column(spark, new_table
 
 
 def test_a_sheet_with_headers_and_typed_columns_is_staged_too(spark):
-    columns = "source_file string, source_row long, `Account No` string, `CHQ.NO.` double, `DEPOSIT AMT` double"
-    sheet = spark.createDataFrame([("a.csv", 2, "7'", 873.0, float("nan"))], columns)
-    legacy = statements.clean_ledger_as_legacy(statements.stage_rows(statements.rename_statement(sheet)))
-    assert rows_of(legacy.select(*LEDGER_COLUMNS[1:])) == [("7", utc(1970, 1, 1), "nan", "873.0", 0.0, 0.0, 0.0)]
+    headers = ["source_file", "source_row", "Account No", "DATE", "CHQ.NO.", "DEPOSIT AMT", "BALANCE AMT"]
+    sheet = spark.createDataFrame([("a.csv", 2, "7'", utc(2025, 3, 9, 2), 873.0, float("nan"), -2.5)], headers)
+    cleaned = statements.clean_ledger(statements.stage_rows(statements.as_statement_cells(sheet)))
+    legacy = statements.clean_ledger_as_legacy(statements.stage_rows(statements.as_statement_cells(sheet, legacy=True)))
+    assert rows_of(cleaned)[0][3:] == ("7", utc(2025, 3, 9, 2), None, "873", 0.0, 0.0, -2.5)
+    assert rows_of(legacy)[0][3:] == ("7", utc(2025, 3, 9, 2), "nan", "873.0", 0.0, 0.0, 2.5)
 
 
 def test_amounts_held_as_text_are_cleaned_either_way(spark):
@@ -158,7 +160,8 @@ def test_repaired_rows_move_from_the_quarantine_to_staging(spark, parquet_table)
 
 
 def test_each_removed_copy_names_the_row_that_was_kept(spark, parquet_table, no_broadcast):
-    staged = ledger_of(spark, ("c", None, None, 0.0), ("a", None, None, -0.0), ("b", None, None, 0.0), ("d", "", None, 0.0))
+    copies = [("c", None, None, 0.0), ("a", None, None, -0.0), ("b", None, None, 0.0)]
+    staged = ledger_of(spark, *copies, ("d", "", None, 0.0))
     repaired, removed = parquet_table(), parquet_table()
     repairs.remove_rerun_copies(staged, repaired, removed)
     assert_same_rows(repaired.read(spark).select("transaction_id", "copies"), [("a", 3), ("d", 1)])
@@ -207,7 +210,8 @@ def test_refused_and_missing_exports_are_reported(spark, tmp_path, parquet_table
     folder.mkdir()
     for name, content in {"good": b"[{}, 1, {}]", "object": b"{}", "empty": b"", "latin": b'[{"a": "\xe9"}]'}.items():
         (folder / f"{name}.json").write_bytes(content)
-    exports, topic, refused = FileFolder(str(folder), RECORD_FILE_PATTERN), FolderTopic(f"{tmp_path}/t"), parquet_table()
+    exports = FileFolder(str(folder), RECORD_FILE_PATTERN)
+    topic, refused = FolderTopic(f"{tmp_path}/t"), parquet_table()
     counts = publishing.publish_record_files(spark, exports, topic, refused, expected=["good.json", "late.json"])
     assert counts == publishing.PublishCounts(files_refused=4, rows_read=2, messages_sent=2)
     assert dict(rows_of(refused.read(spark))) == {

@@ -57,7 +57,7 @@ def test_from_a_landing_folder_to_the_stream_sink(spark, run, tmp_path):
 def test_locations_name_every_kind_of_table_and_topic():
     places = Locations(jdbc={"user": "loader"})
     assert places.table("s3a://bank/staging") == ParquetTable("s3a://bank/staging")
-    assert places.table("jdbc:postgresql://db/bank#t") == JdbcTable("jdbc:postgresql://db/bank", "t", {"user": "loader"})
+    assert places.table("jdbc:postgresql://db/bank#t") == JdbcTable("jdbc:postgresql://db/bank", "t", places.jdbc)
     assert places.table("cassandra:ring.bank.staging") == CatalogTable("ring.bank.staging", "cassandra")
     assert places.topic("kafka://a:9092,b:9092/payments") == KafkaTopic("a:9092,b:9092", "payments")
     assert places.topic("/data/topic") == FolderTopic("/data/topic")

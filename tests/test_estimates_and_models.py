@@ -143,7 +143,7 @@ def test_the_tested_month_has_no_say_in_the_risks(spark, sample_dir):
     [(latest,)] = rows_of(ledger.agg(F.max("transaction_date")))
     flip = F.when(F.col("transaction_date") >= utc(latest.year, latest.month, 1), -7).otherwise(1)
     changed = ledger.withColumns({name: F.col(name) * flip for name in ledger.columns if name.endswith("_amount")})
-    assert_same_rows(overdraft.backtest_risk(changed).drop("overdrawn"), overdraft.backtest_risk(ledger).drop("overdrawn"))
+    assert_same_rows(*[overdraft.backtest_risk(rows).drop("overdrawn") for rows in (changed, ledger)])
 
 
 def test_planted_anomalies_get_the_highest_scores_and_their_reasons(spark):

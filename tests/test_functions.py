@@ -44,8 +44,9 @@ TEXT_CASES = {
     text.statement_name: {"landing/1/a.xlsx": "a.xlsx", "a.xlsx": "a.xlsx"},
 }
 
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a1."\\|:,é😀\n '),
+    st.none() | st.booleans() | NUMBERS | st.text('a1."\\|:,é😀\n '),
     lambda values: st.lists(values, max_size=4) | st.dictionaries(st.text('a1"\\|:'), values, max_size=4),
     max_leaves=12,
 )
@@ -89,7 +90,8 @@ def test_epochs_outside_the_calendar_are_null(spark):
 
 def test_times_are_cut_downwards_in_utc(spark):
     instants = [utc(1969, 12, 31, 23, 59, 59, 500_000), utc(2024, 3, 1, 0, 0, 0, 999_999)]
-    assert evaluate(spark, dates.format_seconds, instants, "timestamp") == ["1969-12-31 23:59:59", "2024-03-01 00:00:00"]
+    texts = evaluate(spark, dates.format_seconds, instants, "timestamp")
+    assert texts == ["1969-12-31 23:59:59", "2024-03-01 00:00:00"]
     assert evaluate(spark, dates.utc_day, instants, "timestamp") == [date(1969, 12, 31), date(2024, 3, 1)]
     assert evaluate(spark, dates.utc_month, instants, "timestamp") == [None, date(2024, 3, 1)]
 
@@ -112,7 +114,8 @@ def test_tagged_json_comes_back_unchanged(spark, values):
 def test_well_formedness_agrees_with_a_strict_parser_on_damaged_json(spark):
     sound = '{"DATE": 1.50, "a\\"": [true, null, -0.5e+3, "x\\\\"], "b": {"DATE": "\\u00e9"}}'
     places = range(len(sound) + 1)
-    texts = [sound[:at] + insert + sound[at + cut :] for at in places for cut in (0, 1) for insert in ["", *'"\\,:1}] ']]
+    inserts = ["", *'"\\,:1}] ']
+    texts = [sound[:at] + insert + sound[at + cut :] for at in places for cut in (0, 1) for insert in inserts]
     texts += [sound[:at] for at in places] + [sound[at:] for at in places] + ["NaN", "[Infinity]", "'a'"]
 
     def kind(candidate):

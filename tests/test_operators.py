@@ -17,7 +17,7 @@ from ledgerflow.operators.quantiles import exact_medians
 from ledgerflow.operators.similarity import similar_texts
 from ledgerflow.reports import queries as reports
 from ledgerflow.sources.snapshot import read_warehouse
-from ledgerflow.transfers import network
+from ledgerflow.transfers import network, ranking
 from ledgerflow.transfers.legs import outgoing_transfers
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, trigram_similarity, utc
 
@@ -94,7 +94,8 @@ def test_running_values_are_planned_quickly_for_the_partitions_of_a_large_cluste
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(skewed, no_broadcast, how):
     lookup = skewed.groupBy("key").count().where("key IS NULL OR key < 500")
-    assert_same_rows(skew.lookup_join(skewed, lookup, ["key"], ["id"], how), null_safe_join(skewed, lookup, ["key"], how))
+    joined = skew.lookup_join(skewed, lookup, ["key"], ["id"], how)
+    assert_same_rows(joined, null_safe_join(skewed, lookup, ["key"], how))
 
 
 def test_a_lookup_join_spreads_the_hot_key(skewed, no_broadcast):
@@ -104,7 +105,8 @@ def test_a_lookup_join_spreads_the_hot_key(skewed, no_broadcast):
 
 
 def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(skewed, no_broadcast):
-    left, right = skewed.where("id < 400").select("id", "key"), skewed.where("id < 200").selectExpr("id AS other", "key")
+    left = skewed.where("id < 400").select("id", "key")
+    right = skewed.where("id < 200").selectExpr("id AS other", "key")
     joined = skew.grid_join(left, right, ["key"], ["id"], ["other"])
     assert_same_rows(joined, null_safe_join(left, right, ["key"]))
     assert largest_task_share(joined) < 0.25
@@ -146,7 +148,8 @@ def test_strong_components_within_a_task_and_across_tasks(spark, edges_per_task)
     assert_same_rows(found.where("size > 1"), expected)
 
 
-def test_flow_ranks_equal_a_direct_iteration(spark, data_dir):
+@pytest.mark.parametrize("links_per_task", [32, 100_000])
+def test_flow_ranks_equal_a_direct_iteration(spark, data_dir, links_per_task):
     ledger = read_warehouse(spark, data_dir)
     transfers = rows_of(outgoing_transfers(ledger).drop("transaction_date"))
     sent = {account: 0.0 for transfer in transfers for account in transfer[:2]}
@@ -158,7 +161,7 @@ def test_flow_ranks_equal_a_direct_iteration(spark, data_dir):
         for payer, payee, amount in transfers:
             received[payee] += scores[payer] * amount / sent[payer]
         scores = {account: 0.15 / len(sent) + 0.85 * received[account] for account in sent}
-    assert_same_rows(network.flow_ranks(ledger), scores.items())
+    assert_same_rows(ranking.flow_ranks(ledger, links_per_task=links_per_task), scores.items())
 
 
 def test_a_trace_goes_only_forward_in_time_and_takes_the_earliest_route(spark):

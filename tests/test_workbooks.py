@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerflow.audits import queries as audits
 from ledgerflow.operators import sql
 from ledgerflow.plans import queries as plans
 from ledgerflow.plans.sql import CLEAN_LEDGER, PUBLISHED_WAREHOUSE, REJECTED_ROWS, STAGED_ROWS
@@ -116,6 +117,17 @@ def test_the_load_log_accounts_for_every_workbook(spark, data_dir, sheets, cells
     assert_same_rows(streaming.stream_landing_ingest(spark, data_dir), expected)
 
 
+def test_headers_are_counted_per_file(spark, data_dir, sheets):
+    with_data = {path: list(sheet.values()) for path, sheet in sheets.items() if sheet}
+    expected = []
+    for header in {header for rows in with_data.values() for header in rows[0]}:
+        paths = [path for path, rows in with_data.items() if header in rows[0]]
+        filled = sum(row[header] is not None for path in paths for row in with_data[path])
+        is_read = header in CELL_COLUMN_BY_HEADER
+        expected.append((header, is_read, len(paths), filled, min(paths), len(with_data) - len(paths)))
+    assert_same_rows(audits.workbook_header_drift(spark, data_dir), expected)
+
+
 def test_numbers_keep_their_text_except_under_date_headers():
     rows = [["CHQ.NO.", "DATE", "DATE"], [873, 45717.424455868, 1], [1.5e21, 1e99], [None, "3/5/2025"]]
     assert xlsx.read_first_sheet(workbook(rows), DATE_HEADERS) == [

@@ -17,6 +17,9 @@ from ledgerflow.filesystem import hadoop_path, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Readers divide a file only between row groups, so small ones spread what one task made of a large input.
+_SCRATCH_ROW_GROUP_BYTES = 4 << 20
+
 
 def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master, the sizing and the shared folder come from the cluster."""
@@ -60,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     and split large outputs of a single task. It is removed when the program ends.
     """
     folder = _folder_until_exit(rows.sparkSession)
-    rows.write.parquet(folder)
+    _write_copy(rows, folder)
     return _read_copy(rows, folder)
 
 
@@ -75,7 +78,7 @@ def count_while(rows: DataFrame, write: Callable[[DataFrame], object], condition
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize `rows`, and count them, or those that meet `condition`, in the same pass."""
     folder = _folder_until_exit(rows.sparkSession)
-    count = count_while(rows, lambda counted: counted.write.parquet(folder), condition)
+    count = count_while(rows, lambda counted: _write_copy(counted, folder), condition)
     return _read_copy(rows, folder), count
 
 
@@ -84,7 +87,7 @@ def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that are not needed after the block; their folder is then removed."""
     folder, remove = _scratch_folder(rows.sparkSession)
     try:
-        rows.write.parquet(folder)
+        _write_copy(rows, folder)
         yield _read_copy(rows, folder)
     finally:
         remove()
@@ -119,5 +122,9 @@ def _folder_until_exit(spark: SparkSession) -> str:
     return folder
 
 
+def _write_copy(rows: DataFrame, folder: str) -> None:
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(folder)
+
+
 def _read_copy(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
@@ -44,7 +44,7 @@ class ParquetTable(Table):
     """
 
     path: str
-    fold_after: int = 64
+    fold_after: int = field(default=64, repr=False)
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
         if writes := self._writes(spark):

@@ -1,8 +1,9 @@
 """Near-duplicate texts by the Jaccard similarity of their trigrams.
 
 MinHash bands (Broder, 1997) put similar texts into a common bucket. Texts that follow one template crowd a
-bucket without being similar enough, so a crowded bucket is divided by its texts' rarest trigrams. That
-prefix filter (Chaudhuri, Ganti and Kaushik, 2006) loses no pair. Every candidate is then checked exactly.
+bucket without being similar enough, so a crowded bucket is divided by its texts' rarest trigrams (Chaudhuri,
+Ganti and Kaushik, 2006). Within the join, a 64-bit outline of each text rules out most of the rest (Sandes,
+Teodoro and Melo, 2020). Neither filter loses a pair, and what passes them is checked exactly.
 """
 
 from __future__ import annotations
@@ -18,31 +19,32 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.frames import with_costly_column
 from ledgerflow.operators.kernels import minhash_bands
 from ledgerflow.operators.skew import grid_join, lookup_join
-from ledgerflow.session import materialize
+from ledgerflow.session import materialize, materialize_counting
 
 # The chances that a pair just at the threshold meets in one band, and that it meets in none.
 _BAND_CHANCE = 1 / 6
 _MISS_CHANCE = 0.002
 
+_OUTLINE = ("id", "size", "parity")
 
-def similar_texts(texts: DataFrame, min_similarity: float, crowded_above: int = 32) -> DataFrame:
+
+def similar_texts(texts: DataFrame, min_similarity: float, crowded_above: int = 256) -> DataFrame:
     """`text_a < text_b` and their exact `similarity`, for the distinct values of a `text` column.
 
     A pair at the threshold is found with a chance of 99.8%, and more similar ones more surely still.
     """
     if not 0 < min_similarity < 1:
         raise ValueError("min_similarity must lie between 0 and 1")
-    distinct = texts.select("text").where(F.length("text") >= 3).distinct()
-    numbered = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-    pairs = _candidates(_blocks(numbered, min_similarity, crowded_above))
+    outlined = materialize(_with_outlines(texts.select("text").where(F.length("text") >= 3).distinct()))
+    pairs = materialize(_candidates(_blocks(outlined, min_similarity, crowded_above), min_similarity))
 
     for side in ("a", "b"):
-        named = numbered.toDF(f"text_{side}", f"id_{side}")
+        named = outlined.select("id", "text").toDF(f"id_{side}", f"text_{side}")
         pairs = lookup_join(pairs, named, [f"id_{side}"], ["id_a", "id_b"])
-    a, b = _trigrams(F.col("text_a")), _trigrams(F.col("text_b"))
+    both = ("text_a", "text_b")
+    a, b = (_trigrams(F.col(name)) for name in both)
     similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
     similar = with_costly_column(pairs, "similarity", similarity).where(F.col("similarity") >= min_similarity)
-    both = ("text_a", "text_b")
     return similar.select(F.least(*both), F.greatest(*both), "similarity").toDF(*both, "similarity")
 
 
@@ -50,43 +52,72 @@ def _trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def _buckets(numbered: DataFrame, min_similarity: float) -> DataFrame:
-    hashes_per_band = max(1, round(math.log(_BAND_CHANCE) / math.log(min_similarity)))
+def _with_outlines(texts: DataFrame) -> DataFrame:
+    """Each trigram flips one bit of `parity`, so two texts differ in at least as many trigrams as bits."""
+    no_bits, one_bit = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def flip(bits: Column, trigram: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one_bit, F.pmod(F.hash(trigram), F.lit(64))))
+
+    return texts.withColumn("trigrams", _trigrams(F.col("text"))).select(
+        F.monotonically_increasing_id().alias("id"),
+        F.size("trigrams").alias("size"),
+        F.aggregate("trigrams", no_bits, flip).alias("parity"),
+        "text",
+    )
+
+
+def _buckets(outlined: DataFrame, min_similarity: float) -> DataFrame:
+    """The outline of each text once per band, with its bucket as `block`."""
+    hashes_per_band = max(1, int(math.log(_BAND_CHANCE) / math.log(min_similarity)))
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - min_similarity**hashes_per_band))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             buckets = minhash_bands(batch["text"].to_pylist(), bands, hashes_per_band)
-            yield pa.record_batch({"id": np.repeat(batch["id"].to_numpy(), bands), "bucket": buckets.ravel()})
+            repeated = batch.select(list(_OUTLINE)).take(np.repeat(np.arange(len(batch)), bands))
+            yield repeated.append_column("block", pa.array(buckets.ravel()))
 
-    return numbered.mapInArrow(assign, "id bigint, bucket bigint")
+    return outlined.mapInArrow(assign, "id bigint, size int, parity bigint, block bigint")
 
 
-def _blocks(numbered: DataFrame, min_similarity: float, crowded_above: int) -> DataFrame:
-    """`id, block` rows such that texts need comparing only if they share a block."""
-    members = materialize(_buckets(numbered, min_similarity))
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
-    members = materialize(lookup_join(members, shared, ["bucket"], ["id", "bucket"]))
+def _blocks(outlined: DataFrame, min_similarity: float, crowded_above: int) -> DataFrame:
+    """Outlines with a `block`, such that texts need comparing only if they share one."""
+    is_crowded = F.col("count") > crowded_above
+    members = materialize(_buckets(outlined, min_similarity))
+    shared, any_crowded = materialize_counting(members.groupBy("block").count().where(F.col("count") > 1), is_crowded)
+    members = materialize(lookup_join(members, shared, ["block"], ["id", "block"]))
+    if not any_crowded:
+        return members
 
-    crowded = members.where(F.col("count") > crowded_above)
-    prefixes = _rarest_trigrams(numbered.join(crowded, "id", "left_semi"), min_similarity)
-    divided = crowded.join(prefixes, "id").select("id", F.xxhash64("bucket", "trigram").alias("block"))
-    whole = members.where(F.col("count") <= crowded_above).select("id", F.col("bucket").alias("block"))
-    return materialize(whole.unionByName(divided))
+    crowded = members.where(is_crowded)
+    prefixes = _rarest_trigrams(outlined.join(crowded, "id", "left_semi"), min_similarity)
+    divided = crowded.join(prefixes, "id").withColumn("block", F.xxhash64("block", "trigram")).drop("trigram")
+    return materialize(members.where(~is_crowded).unionByName(divided))
 
 
-def _rarest_trigrams(numbered: DataFrame, min_similarity: float) -> DataFrame:
+def _rarest_trigrams(outlined: DataFrame, min_similarity: float) -> DataFrame:
     """So many of each text's rarest trigrams that a similar text must have one of them among its own."""
-    occurrences = numbered.select("id", F.explode(_trigrams(F.col("text"))).alias("trigram"))
+    occurrences = outlined.select("id", F.explode(_trigrams(F.col("text"))).alias("trigram"))
     frequencies = materialize(occurrences.groupBy("trigram").count())
     counted = lookup_join(occurrences, frequencies, ["trigram"], ["id", "trigram"])
     ranked = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "trigram"))).alias("ranked"))
     size = F.size("ranked")
-    prefix_length = size - F.ceil(size * min_similarity - 1e-9).cast("int") + 1
+    prefix_length = size - _at_least(size * min_similarity) + 1
     return ranked.select("id", F.explode(F.slice("ranked.trigram", 1, prefix_length)).alias("trigram"))
 
 
-def _candidates(blocks: DataFrame) -> DataFrame:
-    a, b = blocks.toDF("id_a", "block"), blocks.toDF("id_b", "block")
-    met = grid_join(a, b, ["block"], a.columns, b.columns).where(F.col("id_a") < F.col("id_b"))
-    return materialize(met.select("id_a", "id_b").distinct())
+def _candidates(blocks: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs of ids that share a block and whose outlines allow them to be similar."""
+    sides = [blocks.select("block", *[F.col(name).alias(f"{name}_{side}") for name in _OUTLINE]) for side in "ab"]
+    met = grid_join(*sides, ["block"], ["id_a", "block"], ["id_b", "block"])
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    fewest_differing = F.greatest(F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))), F.abs(size_a - size_b))
+    fewest_shared = _at_least((size_a + size_b) * (min_similarity / (1 + min_similarity)))
+    may_be_similar = fewest_differing <= size_a + size_b - 2 * fewest_shared
+    return met.where((F.col("id_a") < F.col("id_b")) & may_be_similar).select("id_a", "id_b").distinct()
+
+
+def _at_least(amount: Column) -> Column:
+    """The smallest count that reaches `amount`, forgiving the error of floating point."""
+    return F.ceil(amount - 1e-9).cast("int")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
@@ -37,7 +39,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def subfolders_holding(spark: SparkSession, folder: str, file_name: str) -> list[str]:
-    """The names of the direct subfolders of `folder` that hold a file called `file_name`."""
-    file_system, pattern = hadoop_path(spark, f"{literal_path(folder)}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+def completed_writes(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The subfolders that match `pattern` and hold a `_SUCCESS` file, by name from the greatest down.
+
+    Each is checked only when it is asked for, so finding the latest stays cheap among very many.
+    """
+    file_system, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
+    for status in reversed(file_system.globStatus(location) or ()):
+        if file_system.exists(status.getPath().suffix("/_SUCCESS")):
+            yield status.getPath().getName()

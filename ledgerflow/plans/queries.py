@@ -158,14 +158,6 @@ def upsert_keyed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.fillna({"writes": 0})
 
 
-def insert_literal_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A keyless table of the amount updates after the entry that operators use to check a sink."""
-    table = Workspace(spark, data_dir, "insert").table("values")
-    table.append(read_table(spark, data_dir, "amount_updates").select("id", F.col("amount").alias("value")))
-    topic_loads.insert_values(spark, table, [("id1", 123.45)])
-    return table.read(spark)
-
-
 def reload_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a repair moves from the quarantine of a statement load into staging."""
     run = Workspace(spark, data_dir, "repair")

@@ -45,7 +45,10 @@ def remove_rerun_copies(staging: DataFrame, repaired: Table, removed: Table) ->
 
 
 def compact_sink(spark: SparkSession, sink: Table) -> DataFrame:
-    """Replace a keyless sink by its distinct rows, and return those with how many `copies` each had."""
+    """Replace a keyless sink by its distinct rows, and return those with how many `copies` each had.
+
+    Stop the stream that feeds the sink first, as rows that it appends meanwhile would be replaced too.
+    """
     rows = sink.read(spark)
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     sink.replace(counted.drop("copies"))

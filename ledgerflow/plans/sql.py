@@ -107,8 +107,6 @@ SELECT *, CAST(0 AS BIGINT) AS writes
 FROM keyed_ledger ANTI JOIN last_writes USING (transaction_date, account_number)
 UNION ALL FROM last_writes"""
 
-VALUES_WITH_ENTRY = "SELECT id, amount AS value FROM amount_updates UNION ALL SELECT 'id1', 123.45"
-
 STAGING_WITHOUT_COPIES = """
 SELECT min(transaction_id) AS transaction_id, * EXCLUDE (transaction_id), count(*) AS copies
 FROM staging_transactions GROUP BY ALL"""

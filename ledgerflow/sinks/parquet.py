@@ -9,29 +9,26 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.filesystem import child_names, is_file, literal_path, subfolders_holding
+from ledgerflow.filesystem import child_names, completed_writes, is_file, literal_path
 from ledgerflow.operators.frames import greatest_row, null_safe_join
 from ledgerflow.session import count_while
 from ledgerflow.sinks.table import DELETED, Table
 
 _WRITE_NO = "_write_no"
-_WRITE_FOLDER = re.compile(r"write=(\d+)\.(append|upsert|replace)\.(.*)\.[0-9a-f]{8}")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
-    load: str
     path: str
 
 
@@ -47,8 +44,8 @@ class ParquetTable(Table):
     fold_after: int = field(default=64, repr=False)
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
-        if writes := self._writes(spark):
-            return _read_folders(spark, writes[-1:]).drop(_WRITE_NO, DELETED).schema
+        if latest := next(self._writes(spark), None):
+            return _read_folders(spark, [latest]).drop(_WRITE_NO, DELETED).schema
         initial = self._initial_content(spark)
         return None if initial is None else initial.schema
 
@@ -61,41 +58,47 @@ class ParquetTable(Table):
     def read_before(self, load: str, like: DataFrame) -> DataFrame:
         """Like `read_or_empty`, but as the table was before `load`, so that a replay sees the same rows."""
         spark = like.sparkSession
-        earlier = list(takewhile(lambda write: write.load != _folder_safe(load), self._writes(spark)))
+        own = next(self._writes(spark, load), None)
+        earlier = (write for write in self._writes(spark) if not own or write.number < own.number)
         rows = self._content(spark, earlier)
         return like.limit(0) if rows is None else rows
 
     def has_load(self, spark: SparkSession, load: str) -> bool:
-        return any(write.load == _folder_safe(load) for write in self._writes(spark))
+        return any(self._writes(spark, load))
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "replace", None)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """The folders whose rows no new reader needs. Their `_SUCCESS` files still record past loads."""
-        writes = self._writes(spark)
-        return [write.path for write in writes[: len(writes) - len(_in_force(writes))]]
+        writes = list(self._writes(spark))
+        return [write.path for write in writes[len(_in_force(writes)) :]]
 
     def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
         return count_while(rows, lambda counted: self._write(counted, "append", load))
 
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None:
         spark = changes.sparkSession
-        writes = self._writes(spark)
-        write_no = F.lit(_next_number(writes)).cast("bigint").alias(_WRITE_NO, metadata={"key": list(key)})
+        writes = _in_force(self._writes(spark))
+        write_no = F.lit(self._next_number(spark)).cast("bigint").alias(_WRITE_NO, metadata={"key": list(key)})
         self._write(changes.select("*", write_no), "upsert", load)
-        if sum(write.kind == "upsert" for write in _in_force(writes)) + 1 >= self.fold_after:
+        if sum(write.kind == "upsert" for write in writes) + 1 >= self.fold_after:
             self.replace(self.read(spark).hint("rebalance"))
 
     def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
-        number = _next_number(self._writes(rows.sparkSession))
+        number = self._next_number(rows.sparkSession)
         folder = f"write={number:010d}.{kind}.{_folder_safe(load or '')}.{uuid.uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder}")
 
-    def _writes(self, spark: SparkSession) -> list[_Write]:
-        names = map(_WRITE_FOLDER.fullmatch, subfolders_holding(spark, self.path, "_SUCCESS"))
-        return [_Write(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names if name]
+    def _writes(self, spark: SparkSession, load: str | None = None) -> Iterator[_Write]:
+        """The completed writes, or those of one load, newest first."""
+        for name in completed_writes(spark, self.path, f"write=*.*.{_folder_safe(load) if load else '*'}.*"):
+            number, kind, *_ = name.removeprefix("write=").split(".")
+            yield _Write(int(number), kind, f"{self.path}/{name}")
+
+    def _next_number(self, spark: SparkSession) -> int:
+        return next((write.number for write in self._writes(spark)), 0) + 1
 
     def _initial_content(self, spark: SparkSession) -> DataFrame | None:
         if is_file(spark, self.path):
@@ -104,10 +107,10 @@ class ParquetTable(Table):
         paths = [literal_path(f"{self.path}/{name}") for name in names]
         return spark.read.option("basePath", self.path).parquet(*paths) if paths else None
 
-    def _content(self, spark: SparkSession, writes: list[_Write]) -> DataFrame | None:
-        writes = _in_force(writes)
+    def _content(self, spark: SparkSession, newest_first: Iterable[_Write]) -> DataFrame | None:
+        writes = _in_force(newest_first)
         parts = []
-        if not writes or writes[0].kind != "replace":
+        if not writes or writes[-1].kind != "replace":
             if (initial := self._initial_content(spark)) is not None:
                 parts.append(initial)
         if whole_rows := [write for write in writes if write.kind != "upsert"]:
@@ -121,13 +124,14 @@ class ParquetTable(Table):
         return reduce(DataFrame.unionByName, parts) if parts else None
 
 
-def _in_force(writes: list[_Write]) -> list[_Write]:
-    """The last replacement and all writes after it."""
-    return writes[max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0) :]
-
-
-def _next_number(writes: list[_Write]) -> int:
-    return writes[-1].number + 1 if writes else 1
+def _in_force(newest_first: Iterable[_Write]) -> list[_Write]:
+    """The writes back to the last replacement, which makes all before it void."""
+    writes = []
+    for write in newest_first:
+        writes.append(write)
+        if write.kind == "replace":
+            break
+    return writes
 
 
 def _read_folders(spark: SparkSession, writes: list[_Write]) -> DataFrame:

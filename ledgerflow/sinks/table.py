@@ -15,7 +15,7 @@ DELETED = "_deleted"
 
 
 class Table(ABC):
-    """A table that is created by its first write. Later writes leave its schema as it is.
+    """A table that is created by its first write. Appends and upserts leave its schema as it is.
 
     A write is safe to repeat in either of two ways: by `key`, or by the name of its `load`, which the
     table records in the same step as the rows. Given both, the name is used, which spares a scan.

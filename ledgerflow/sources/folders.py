@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ class FileFolder:
             raise FileNotFoundError(f"There is no folder {self.path}")
         return spark.read.format("binaryFile").options(**self._options()).load(literal_path(self.path))
 
-    def _root(self, spark: SparkSession):
+    def _root(self, spark: SparkSession) -> JavaObject:
         file_system, location = hadoop_path(spark, self.path)
         return file_system.makeQualified(location)
 
@@ -100,11 +102,9 @@ def restore_files(archive: DataFrame, folder: str, pattern: str = "*") -> FileFo
     """
     file_system, location = hadoop_path(archive.sparkSession, folder)
     file_system.mkdirs(location)
-    uri = re.sub("^s3[an]:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
+    uri = re.sub("^s3[an]:", "s3:", file_system.resolvePath(location).toUri().toASCIIString())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 from ledgerflow.filesystem import child_names, literal_path, stream_path
-from ledgerflow.session import count_while
+from ledgerflow.session import count_while, materialize
 
 # `monotonically_increasing_id` numbers the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -80,7 +80,7 @@ class FolderTopic(Topic):
         if child_names(spark, self.path):
             ends = self.read(spark).groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("_end"))
             placed = (
-                placed.join(ends, "topic_partition", "left")
+                placed.join(materialize(ends), "topic_partition", "left")
                 .withColumn("topic_offset", F.col("topic_offset") + F.coalesce("_end", F.lit(0)))
                 .drop("_end")
             )

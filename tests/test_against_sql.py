@@ -30,7 +30,6 @@ SQL_BY_QUERY = {
     plans.transaction_dead_letters: plans_sql.DEAD_LETTERS,
     plans.backfill_transaction_archive: plans_sql.ARCHIVED_DAYS,
     plans.upsert_keyed_ledger: plans_sql.UPSERTED_KEYED_LEDGER,
-    plans.insert_literal_row: plans_sql.VALUES_WITH_ENTRY,
     plans.remove_staging_rerun_copies: plans_sql.STAGING_WITHOUT_COPIES,
     plans.compact_stream_sink: plans_sql.COMPACTED_SINK,
     streaming.transaction_stream_load: streaming_sql.TRANSACTION_SINK,

@@ -205,6 +205,12 @@ def test_statement_writes_without_a_key_are_set_aside(spark, new_table):
     assert_same_rows(reasons, [(2, "no_key"), (3, "no_key"), (4, "bad_field"), (5, "not_object")])
 
 
+def test_a_manual_entry_is_added_even_if_it_is_there_already(spark, new_table):
+    table = new_table()
+    assert [topic_loads.insert_values(spark, table, [("a", 1.5), ("b", None)]) for _ in range(2)] == [2, 2]
+    assert_same_rows(table.read(spark), [("a", 1.5), ("b", None)] * 2)
+
+
 def test_refused_and_missing_exports_are_reported(spark, tmp_path, parquet_table):
     folder = tmp_path / "exports"
     folder.mkdir()

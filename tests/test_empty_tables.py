@@ -22,7 +22,6 @@ QUERIES = [
 ]
 
 ROWS_WITHOUT_INPUT = {
-    plans.insert_literal_row: 1,
     streaming.stream_landing_ingest: 1,
     audits.scan_landing_folder: 1,
     audits.validate_record_files: 1,

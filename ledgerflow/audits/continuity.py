@@ -11,7 +11,7 @@ from ledgerflow.functions.text import digits_only
 from ledgerflow.operators.ledger import with_account
 from ledgerflow.operators.ordered import OrderedGroups, first_after, last_before, sum_before, with_running
 from ledgerflow.schemas import SHEET_POSITION
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 _STATEMENT = ("source_file", "account_number")
 

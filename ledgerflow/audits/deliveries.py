@@ -10,7 +10,7 @@ from ledgerflow.operators.frames import count_true
 from ledgerflow.operators.ordered import last_before, with_running
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import CELL_COLUMN_BY_HEADER, CELL_COLUMNS, SHEET_POSITION
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 from ledgerflow.sources import workbooks
 
 

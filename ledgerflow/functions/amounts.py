@@ -83,6 +83,7 @@ def legacy_scrub_text(text: Column) -> Column:
 
 
 def prints_with_exponent(amount: Column) -> Column:
+    """Whether the JVM prints this double in scientific form, which is what the legacy scrub misreads."""
     size = F.abs(amount)
     return (size > 0) & ((size < _PLAIN_FROM) | (size >= _PLAIN_BELOW))
 

@@ -68,6 +68,7 @@ def is_dated(instant: Column) -> Column:
 
 
 def whole_seconds(instant: Column) -> Column:
+    """The instant without its fraction of a second, cut downwards before 1970 too."""
     return F.timestamp_seconds(F.unix_seconds(instant))
 
 
@@ -101,6 +102,7 @@ def floor_ms(epoch_ms: Column, step_ms: int) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The calendar day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_millis(instant) / DAY_MS).cast("int"))
 
 

@@ -20,6 +20,7 @@ def digits_only(account: Column) -> Column:
 
 
 def digits_or_empty(account: Column) -> Column:
+    """Like `digits_only`, but a null account counts as one without digits."""
     return F.coalesce(digits_only(account), F.lit(""))
 
 

@@ -13,7 +13,7 @@ from ledgerflow.functions import dates, text
 from ledgerflow.operators.ledger import turnover
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import LEDGER_KEY
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 # The day is divided into eight parts of three hours, and a ninth holds the rows without a date.
 _PART_MS = 3 * dates.HOUR_MS

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -12,16 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
 from ledgerflow.operators.ledger import deposited, turnover
-from ledgerflow.session import materialize, scratch_copy
-
-log = logging.getLogger(__name__)
+from ledgerflow.scratch import materialize, scratch_copy
+from ledgerflow.sinks import Table
 
 # Ids are random hex, so these last digits hold out 3 in 16 labelled rows.
 _TEST_ID_ENDINGS = ("0", "1", "2")
 
 
-def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
-    """Train on the labels, save the model, log its test accuracy, and give every row a category.
+def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str, model_log: Table) -> DataFrame:
+    """Train on the labels, save the model, append its test accuracy to `model_log`, and categorize every row.
 
     A row's `split` is `train`, `test` or `unlabelled`. Without train rows nothing is predicted.
     """
@@ -29,7 +26,7 @@ def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str) -> D
     with scratch_copy(ledger.join(resolved, "transaction_id")) as labelled:
         if model := train(labelled):
             model.save(model_path)
-            log.info("Saved %s with a test accuracy of %s", model_path, held_out_accuracy(labelled, model))
+            model_log.append(held_out_accuracy(labelled, model).select(F.lit(model_path).alias("model_path"), "*"))
     predicted = predict(ledger, model).select("transaction_id", "predicted")
     compared = predicted.join(resolved, "transaction_id", "left").fillna({"split": "unlabelled"})
     return compared.select("transaction_id", "split", "label", "predicted")
@@ -63,15 +60,17 @@ def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01)
 
 
 def predict(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add the `predicted` category to ledger rows; null if there is no model."""
     if model is None:
         return rows.withColumn("predicted", F.lit(None).cast("string"))
     return model.transform(_with_tokens(rows)).select(*rows.columns, "predicted")
 
 
-def held_out_accuracy(labelled: DataFrame, model: PipelineModel) -> float | None:
-    """The share of test rows that the model gets right; None if there are none."""
+def held_out_accuracy(labelled: DataFrame, model: PipelineModel) -> DataFrame:
+    """One row with the number of `test_rows` and the `accuracy` on them, which is null if there are none."""
     tested = predict(labelled.where(F.col("split") == "test"), model)
-    return tested.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    is_right = (F.col("predicted") == F.col("label")).cast("double")
+    return tested.agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("accuracy"))
 
 
 def _with_tokens(rows: DataFrame) -> DataFrame:

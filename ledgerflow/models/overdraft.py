@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import dates
 from ledgerflow.functions.amounts import CENTS, amount_or_zero
 from ledgerflow.operators.ledger import POSTING_ORDER, booked, booking_day, deposited, withdrawn
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 # A silence of this many months tells as much as any longer one.
 _LONG_SILENCE = 3

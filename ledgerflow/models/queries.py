@@ -10,10 +10,10 @@ from ledgerflow.workspace import Workspace
 
 
 def categorize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for every transaction. The model is saved, and its accuracy on held-out labels is logged."""
-    labels = read_table(spark, data_dir, "transaction_labels")
-    model_path = Workspace(spark, data_dir, "categorize").path("model")
-    return categories.learn_categories(read_warehouse(spark, data_dir), labels, model_path)
+    """A category for every transaction. The model is saved, and its accuracy on held-out labels is recorded."""
+    run = Workspace(spark, data_dir, "categorize")
+    ledger, labels = read_warehouse(spark, data_dir), read_table(spark, data_dir, "transaction_labels")
+    return categories.learn_categories(ledger, labels, run.path("model"), run.table("model_log"))
 
 
 def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

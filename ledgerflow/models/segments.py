@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ledger import deposited, turnover, with_account
-from ledgerflow.session import materialize_counting
+from ledgerflow.scratch import materialize_counting
 
 FEATURES = ("log_rows", "log_size", "deposit_share")
 

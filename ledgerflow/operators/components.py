@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.kernels import least_connected, strongly_connected
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import materialize, materialize_counting
+from ledgerflow.scratch import materialize, materialize_counting
 
 EDGE = ("src", "dst")
 
@@ -25,19 +25,19 @@ EDGE = ("src", "dst")
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for each end of an edge, ignoring direction. The component is one of its nodes.
 
-    In each pass every task contracts the edges that it holds into a few roots. A node that several tasks
+    In each pass every task merges the ends of the edges that it holds into a few roots. A node that several tasks
     saw links their roots, and those links are the smaller graph of the next pass.
     """
-    contractions = []
+    passes = []
     while True:
-        roots = _roots_per_task(edges, seed=len(contractions))
+        roots = _roots_per_task(edges, seed=len(passes))
         # A node has at most one row per task here, whatever its degree.
         labelled = roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))).distinct()
         is_link = F.col("root") != F.col("component")
         labelled, links = materialize_counting(labelled, is_link)
-        contractions.append(labelled.where(~is_link).drop("root"))
+        passes.append(labelled.where(~is_link).drop("root"))
         if not links:
-            return reduce(_expand, reversed(contractions))
+            return reduce(_expand, reversed(passes))
         edges = labelled.where(is_link).select("root", "component").toDF(*EDGE).distinct()
 
 
@@ -77,7 +77,7 @@ def named_by_least_member(components: DataFrame) -> DataFrame:
 def _roots_per_task(edges: DataFrame, seed: int) -> DataFrame:
     """`node, root` per task. Roots are drawn by a hash, so that a steady share of the nodes drops out."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (held := list(batches)):
             return
         table = pa.Table.from_batches(held)
@@ -95,7 +95,7 @@ def _roots_per_task(edges: DataFrame, seed: int) -> DataFrame:
     # Rebalancing brings a node's edges together, but splits those of a hub and bounds each task's share.
     gathered = both_ways.hint("rebalance", "src")
     drawn = gathered.withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in EDGE})
-    return drawn.mapInArrow(contract, "node string, root string")
+    return drawn.mapInArrow(merge, "node string, root string")
 
 
 def _expand(coarse: DataFrame, fine: DataFrame) -> DataFrame:

@@ -78,6 +78,6 @@ def _date_json(cell: Column) -> Column:
 
 
 def _amount_json(cell: Column) -> Column:
-    """A number if the cell holds one. Other text is sent as it is, for the consumer to judge."""
+    """A number if the cell holds one. Other text is sent as it is, and left to the consumer."""
     as_text = F.when(~amounts.is_blank_amount(cell), json_text.quote(cell))
     return F.coalesce(amounts.as_amount(cell).cast("string"), as_text)

@@ -32,14 +32,17 @@ def booking_day() -> Column:
 
 
 def booking_month() -> Column:
+    """The first day of a row's month; null for a row without a real date."""
     return dates.utc_month(F.col("transaction_date"))
 
 
 def withdrawn() -> Column:
+    """A row's withdrawal in exact cents, with its sign."""
     return cents(F.col("withdrawal_amount"))
 
 
 def deposited() -> Column:
+    """A row's deposit in exact cents, with its sign."""
     return cents(F.col("deposit_amount"))
 
 

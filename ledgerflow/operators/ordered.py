@@ -36,10 +36,12 @@ def sum_before(value: Column) -> Running:
 
 
 def sum_after(value: Column) -> Running:
+    """The sum over the later rows; 0 if there are none."""
     return replace(sum_before(value), looks_ahead=True)
 
 
 def max_before(value: Column) -> Running:
+    """The greatest earlier value."""
     return Running(value, F.max, lambda v, _: F.max(v), F.greatest)
 
 
@@ -49,6 +51,8 @@ def last_before(value: Column) -> Running:
 
 
 def first_after(value: Column) -> Running:
+    """The nearest later value."""
+
     def over_block(v: Column, place: Column) -> Column:
         return F.min_by(v, F.when(v.isNotNull(), place))
 

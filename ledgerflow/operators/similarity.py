@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.frames import with_costly_column
 from ledgerflow.operators.kernels import minhash_bands
 from ledgerflow.operators.skew import grid_join, lookup_join
-from ledgerflow.session import materialize, materialize_counting
+from ledgerflow.scratch import materialize, materialize_counting
 
 # The chances that a pair just at the threshold meets in one band, and that it meets in none.
 _BAND_CHANCE = 1 / 6

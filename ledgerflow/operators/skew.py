@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import null_safe_join
+from ledgerflow.session import shuffle_partitions
 
 _PROBES_PER_PARTITION = 8
 _MAX_PROBES = 65_535
@@ -22,9 +23,7 @@ _MAX_PROBES = 65_535
 
 def probe_count(spark: SparkSession) -> int:
     """Enough probes to cut a table into several pieces per shuffle partition, and few enough to broadcast."""
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = partitions or spark.conf.get("spark.sql.shuffle.partitions")
-    return min(int(partitions) * _PROBES_PER_PARTITION - 1, _MAX_PROBES)
+    return min(shuffle_partitions(spark) * _PROBES_PER_PARTITION - 1, _MAX_PROBES)
 
 
 def probes(rows: DataFrame, identity: Sequence[str], value: Column) -> DataFrame:

@@ -55,6 +55,7 @@ def with_transaction_id(cells: DataFrame) -> DataFrame:
 
 
 def is_bad_amount(cell: Column) -> Column:
+    """A cell that is neither blank nor a finite decimal number, such as `1,234.50` or `nil`."""
     return amounts.as_amount(cell).isNull() & ~amounts.is_blank_amount(cell)
 
 

@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StageOutcome:
+    """A stage that has succeeded, with the counts of its last attempt."""
+
     stage: str
     attempts: int
     counts: dict[str, int]

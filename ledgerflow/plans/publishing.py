@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import encoding
 from ledgerflow.plans.staging import report_unreadable
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import Table
 from ledgerflow.sources import records, workbooks
 from ledgerflow.sources.folders import FileFolder
@@ -24,6 +24,8 @@ _REFUSAL = ["path", "status"]
 
 @dataclass(frozen=True)
 class PublishCounts:
+    """`messages_sent` is less than `rows_read` only if published messages were skipped."""
+
     files_refused: int
     rows_read: int
     messages_sent: int

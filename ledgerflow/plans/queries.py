@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import decoding, statements
 from ledgerflow.plans import daily, publishing, repairs, staging, topic_loads, warehouse
 from ledgerflow.schemas import KEYED_LEDGER_KEY, LEDGER_KEY, LEDGER_VALUES, SHEET_POSITION
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.snapshot import archived_workbooks, read_table, read_warehouse
 from ledgerflow.sources.topics import Topic

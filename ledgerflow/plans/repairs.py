@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import LEDGER_KEY, SHEET_POSITION
-from ledgerflow.session import materialize, scratch_copy
+from ledgerflow.scratch import materialize, scratch_copy
 from ledgerflow.sinks import Table
 
 

@@ -14,7 +14,7 @@ from ledgerflow.functions.text import statement_name
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import LEDGER_KEY, SHEET_POSITION
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.folders import FileFolder

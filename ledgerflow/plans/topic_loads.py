@@ -13,7 +13,7 @@ from ledgerflow.operators.frames import greatest_row
 from ledgerflow.operators.keyed_writes import accepted_writes, decode_with_keys
 from ledgerflow.operators.ledger import flow_totals
 from ledgerflow.schemas import KEYED_LEDGER_KEY, TOPIC_POSITION, TRANSACTION_SINK
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import Table
 
 

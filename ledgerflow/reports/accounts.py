@@ -12,7 +12,7 @@ from ledgerflow.functions import dates
 from ledgerflow.functions.amounts import is_finite, total
 from ledgerflow.operators.ledger import POSTING_ORDER, booked, booking_day, turnover, with_account
 from ledgerflow.operators.ordered import OrderedGroups, last_before, max_before, sum_before, with_running
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 
 def summaries(ledger: DataFrame) -> DataFrame:

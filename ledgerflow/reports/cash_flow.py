@@ -17,7 +17,7 @@ from ledgerflow.operators.ledger import (
     withdrawn,
 )
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 MONTHLY_KEY = ("account_number", "month_start")
 

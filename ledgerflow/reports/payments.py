@@ -14,7 +14,7 @@ from ledgerflow.operators.ledger import POSTING_ORDER, booked, booking_day, book
 from ledgerflow.operators.quantiles import exact_medians
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import LEDGER_KEY
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 # The days between two payments that count as one month.
 MONTHLY_GAP_DAYS = (26, 35)

@@ -1,24 +1,14 @@
-"""The Spark session, and intermediate results that survive the loss of an executor."""
+"""The Spark session and its settings."""
 
 from __future__ import annotations
 
-import atexit
-import re
-import tempfile
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from ledgerflow.filesystem import hadoop_path, literal_path
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Readers divide a file only between row groups, so small ones spread what one task made of a large input.
-_SCRATCH_ROW_GROUP_BYTES = 4 << 20
+# Up to this many tasks look up the files of a stream's batch. Spark's default gives each file its own.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,103 +18,25 @@ def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | No
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
+        LISTING_TASKS: "256",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a single-machine session may leave it unset."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/ledgerflow/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, which cuts the lineage of an iteration."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet in the shared folder.
-
-    Unlike a checkpoint, the copy has a measured size for choosing joins, and its readers prune columns
-    and split large outputs of a single task. It is removed when the program ends.
-    """
-    folder = _folder_until_exit(rows.sparkSession)
-    _write_copy(rows, folder)
-    return _read_copy(rows, folder)
-
-
-def count_while(rows: DataFrame, write: Callable[[DataFrame], object], condition: Column | None = None) -> int:
-    """Count `rows`, or those that meet `condition`, during the single Spark action that `write` runs on them."""
-    observed = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    write(rows.observe(observed, count.alias("rows")))
-    return observed.get["rows"]
-
-
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize `rows`, and count them, or those that meet `condition`, in the same pass."""
-    folder = _folder_until_exit(rows.sparkSession)
-    count = count_while(rows, lambda counted: _write_copy(counted, folder), condition)
-    return _read_copy(rows, folder), count
-
-
-@contextmanager
-def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are not needed after the block; their folder is then removed."""
-    folder, remove = _scratch_folder(rows.sparkSession)
-    try:
-        _write_copy(rows, folder)
-        yield _read_copy(rows, folder)
-    finally:
-        remove()
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during the block. Lost parts are recomputed from their source."""
-    rows.persist()
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, for the block only, those of `settings` that the session leaves open."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
-
-
-def _scratch_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
-    """A folder of this run's own making, and the function that removes it. Nothing else is ever deleted."""
-    folder = new_folder(spark, "scratch")
-    file_system, location = hadoop_path(spark, folder)
-
-    def remove() -> None:
-        # A folder that is left behind must not fail a job that has done its work.
-        with suppress(Py4JError, OSError):
-            file_system.delete(location, True)
-
-    return folder, remove
-
-
-def _folder_until_exit(spark: SparkSession) -> str:
-    folder, remove = _scratch_folder(spark)
-    atexit.register(remove)
-    return folder
-
-
-def _write_copy(rows: DataFrame, folder: str) -> None:
-    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(folder)
-
-
-def _read_copy(rows: DataFrame, folder: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+        for name in applied:
+            spark.conf.unset(name)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.session import count_while
+from ledgerflow.scratch import count_while
 from ledgerflow.sinks.table import DELETED, Table
 
 CASSANDRA = "cassandra"

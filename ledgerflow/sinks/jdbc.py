@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZType, TimestampType
 
 from ledgerflow.functions.dates import cast_in_utc
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks.table import DELETED, Table, align_to_target
 
 _ROW_NO = "_row_no"
@@ -37,6 +37,8 @@ SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Dialect:
+    """The column types in which one kind of database differs from the others."""
+
     text: str
     key_text: str
     max_precision: int

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.filesystem import child_names, completed_writes, is_file, literal_path
 from ledgerflow.operators.frames import greatest_row, null_safe_join
-from ledgerflow.session import count_while
+from ledgerflow.scratch import count_while
 from ledgerflow.sinks.table import DELETED, Table
 
 _WRITE_NO = "_write_no"

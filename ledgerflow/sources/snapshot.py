@@ -30,10 +30,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `TABLE_SCHEMAS` under its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same table as a stream of its files."""
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(stream_path(spark, table_path(data_dir, name)))
 
 

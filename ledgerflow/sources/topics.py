@@ -15,13 +15,15 @@ from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
 from ledgerflow.filesystem import child_names, literal_path, stream_path
-from ledgerflow.session import count_while, materialize
+from ledgerflow.scratch import count_while, materialize
 
 # `monotonically_increasing_id` numbers the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
 class Topic(ABC):
+    """What jobs need of a topic, whichever system holds it."""
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -116,6 +118,7 @@ class KafkaTopic(Topic):
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Messages from the columns of Spark's Kafka source."""
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
@@ -125,6 +128,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """The columns of Spark's Kafka sink: the payload as the value, no key, and the rest as headers."""
     value = F.col("payload").cast("binary").alias("value")
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))

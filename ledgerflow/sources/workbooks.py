@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -36,29 +37,25 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     """
     read_first_sheet, unreadable = xlsx.read_first_sheet, xlsx.UNREADABLE
 
-    def decode_file(path: str, digest: str, content: bytes) -> Iterator[tuple]:
-        try:
-            rows, error = read_first_sheet(content, DATE_HEADERS), None
-        except unreadable as failure:
-            rows, error = [], f"{type(failure).__name__}: {failure}"
-        yield path, digest, None, None, error
-        for number, cells in rows:
-            yield path, digest, number, cells, None
+    def to_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_DECODED)))
+
+    def decode_file(path: str, digest: str, content: bytes) -> list[pa.RecordBatch]:
+        """A file that is damaged near its end must give no rows, so they wait until all are read.
 
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_DECODED)))
+        The format limits a sheet to 1,048,576 rows.
+        """
+        rows = ((path, digest, number, cells, None) for number, cells in read_first_sheet(content, DATE_HEADERS))
+        try:
+            return list(to_batches(chain(rows, [(path, digest, None, None, None)])))
+        except unreadable as error:
+            return list(to_batches(iter([(path, digest, None, None, f"{type(error).__name__}: {error}")])))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
         for batch in batches:
             for file in zip(*batch.columns):
-                for row in decode_file(*(value.as_py() for value in file)):
-                    pending.append(row)
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield to_batch(pending)
-                        pending = []
-        if pending:
-            yield to_batch(pending)
+                yield from decode_file(*(value.as_py() for value in file))
 
     digested = files.select("path", F.sha2("content", 256).alias("digest"), "content")
     return digested.mapInArrow(decode, from_arrow_schema(_DECODED))
@@ -81,4 +78,5 @@ def file_outcomes(decoded: DataFrame) -> DataFrame:
 
 
 def unreadable_files(decoded: DataFrame) -> DataFrame:
+    """The files that gave no rows because of an `error`."""
     return file_outcomes(decoded).where(F.col("error").isNotNull())

@@ -31,17 +31,15 @@ UNREADABLE = (
 )
 
 
-def read_first_sheet(content: bytes, date_headers: Collection[str]) -> list[tuple[int, dict]]:
+def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[tuple[int, dict]]:
     """The number and the `{header: text}` cells of each row below the header row that holds a value.
 
-    The sheet is read whole, so that a workbook that is damaged near its end gives no rows at all. The
-    format limits a sheet to 1,048,576 rows.
+    Numbers keep their stored text, except under `date_headers`. Of a repeated header the first counts.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet_part, strings_part = _locate_parts(book)
         shared = [_rich_text(item) for item in _elements(book, strings_part, "si")] if strings_part else []
         column_of: dict[str, int] = {}
-        rows = []
         number = 0
         for row in _elements(book, sheet_part, "row"):
             number = int(row.get("r", number + 1))
@@ -52,8 +50,7 @@ def read_first_sheet(content: bytes, date_headers: Collection[str]) -> list[tupl
             elif texts:
                 for column in numeric.intersection(map(column_of.get, date_headers)):
                     texts[column] = _date_text(texts[column])
-                rows.append((number, {header: texts.get(column) for header, column in column_of.items()}))
-        return rows
+                yield number, {header: texts.get(column) for header, column in column_of.items()}
 
 
 def _locate_parts(book: zipfile.ZipFile) -> tuple[str, str | None]:

@@ -13,7 +13,7 @@ from ledgerflow.operators.decoding import booked_transactions, decode_transactio
 from ledgerflow.operators.ledger import with_account
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import TOPIC_POSITION
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 from ledgerflow.sinks import Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream, upsert_stream

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators import statements
 from ledgerflow.schemas import LEDGER_KEY
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import Table
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.folders import FileFolder

@@ -16,7 +16,7 @@ from ledgerflow.operators import decoding
 from ledgerflow.operators.decoding import WATERMARK_DELAY_MS
 from ledgerflow.operators.ordered import max_before, with_running
 from ledgerflow.schemas import TOPIC_POSITION
-from ledgerflow.session import cached
+from ledgerflow.scratch import cached
 from ledgerflow.sinks import DELETED, ParquetTable, Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.json_text import encode_object
 from ledgerflow.operators import decoding
 from ledgerflow.schemas import AMOUNT_CELLS, TOPIC_POSITION
-from ledgerflow.session import cached
+from ledgerflow.scratch import cached
 from ledgerflow.sinks import Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, append_stream, start_stream

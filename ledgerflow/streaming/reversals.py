@@ -17,7 +17,7 @@ from ledgerflow.functions.dates import DAY_MS, floor_ms
 from ledgerflow.operators.decoding import booked_transactions
 from ledgerflow.operators.skew import grid_join, lookup_join
 from ledgerflow.schemas import TOPIC_POSITION
-from ledgerflow.session import scratch_copy
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream

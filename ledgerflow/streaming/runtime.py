@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.session import default_settings
 from ledgerflow.sinks import ParquetTable, Table
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -56,13 +56,15 @@ def start_stream(
 
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
-    with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}):
+    # A stream keeps the settings that it starts with.
+    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
 def append_stream(
     rows: DataFrame, sink: Table, settings: StreamSettings, key: Sequence[str] = ()
 ) -> StreamingQuery:
+    """Append each batch to `sink` once. `key` serves a table that is new or that cannot record loads."""
     return start_stream(rows, _once(sink, lambda batch, load: sink.append(batch, key, load)), settings)
 
 
@@ -80,16 +82,3 @@ def _once(sink: Table, write: BatchWriter) -> BatchWriter:
             write(batch, load)
 
     return write_unless_stored
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream keeps those that it starts with."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

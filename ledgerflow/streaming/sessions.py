@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions import dates
 from ledgerflow.functions.amounts import cents, total
 from ledgerflow.operators.decoding import booked_transactions
-from ledgerflow.session import cached
+from ledgerflow.scratch import cached
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream

@@ -9,7 +9,7 @@ from ledgerflow.functions.amounts import is_positive
 from ledgerflow.functions.text import transfer_partner
 from ledgerflow.operators.ledger import POSTING_ORDER, deposited, with_account, withdrawn
 from ledgerflow.operators.ordered import sum_before, with_running
-from ledgerflow.session import materialize
+from ledgerflow.scratch import materialize
 
 PARTIES = ("payer", "payee")
 

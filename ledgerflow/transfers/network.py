@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.components import EDGE, connected_components, named_by_least_member, strong_components
 from ledgerflow.operators.ledger import with_account, with_date
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import materialize, materialize_counting
+from ledgerflow.scratch import materialize, materialize_counting
 from ledgerflow.transfers.legs import PARTIES, outgoing_transfers
 
 _TRACE_COLUMNS = ("account_number", "source_account", "reached_at")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import cached, checkpoint, materialize_counting
+from ledgerflow.scratch import cached, checkpoint, materialize_counting
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.transfers.legs import PARTIES, outgoing_transfers
 
 _LANES_PER_TASK = 16
@@ -23,8 +24,9 @@ def flow_ranks(
     pairs, pair_count = materialize_counting(
         outgoing_transfers(ledger).groupBy(*PARTIES).agg(F.sum("amount").alias("amount"))
     )
-    accounts, account_count = materialize_counting(_accounts(pairs, max(1, links_per_task // _LANES_PER_TASK)))
-    links = _links(pairs, accounts).repartition(pair_count // links_per_task + 2, "payer", "lane")
+    tasks = min(pair_count // links_per_task + 2, shuffle_partitions(ledger.sparkSession))
+    accounts, account_count = materialize_counting(_accounts(pairs, pair_count // (tasks * _LANES_PER_TASK) + 1))
+    links = _links(pairs, accounts).repartition(tasks, "payer", "lane")
 
     # A score is what the account has `received` along links plus an even part of all that no link carried.
     nothing_received = accounts.select("payer", "lanes", F.lit(0.0).alias("received"))

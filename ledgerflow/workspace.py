@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.session import new_folder
+from ledgerflow.scratch import new_folder
 from ledgerflow.sinks import ParquetTable
 from ledgerflow.sources.folders import WORKBOOK_PATTERN, FileFolder, restore_files
 from ledgerflow.sources.snapshot import read_table, table_path

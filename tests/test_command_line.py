@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerflow import cli, session
+from ledgerflow import cli, scratch
 from ledgerflow.commands import COMMANDS
 from ledgerflow.locations import Locations
 from ledgerflow.sinks import CatalogTable, JdbcTable, ParquetTable
@@ -67,7 +67,7 @@ def test_locations_name_every_kind_of_table_and_topic():
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    named = SimpleNamespace(conf={session.SHARED_FOLDER_SETTING: "hdfs:///shared/"}, sparkContext=context)
-    assert session.shared_folder(named) == "hdfs:///shared"
+    named = SimpleNamespace(conf={scratch.SHARED_FOLDER_SETTING: "hdfs:///shared/"}, sparkContext=context)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

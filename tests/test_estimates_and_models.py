@@ -97,12 +97,15 @@ def test_categories_are_right_for_most_held_out_rows(spark, request, snapshot, l
     assert tested.selectExpr("avg(int(label = predicted))").first()[0] >= least
 
 
-def test_a_saved_model_predicts_the_same_and_ignores_test_labels(spark, sample_dir, tmp_path):
+def test_a_saved_model_predicts_the_same_and_ignores_test_labels(spark, sample_dir, tmp_path, parquet_table):
     ledger, labels = read_warehouse(spark, sample_dir), read_table(spark, sample_dir, "transaction_labels")
-    categories.learn_categories(ledger, labels, str(tmp_path / "saved"))
+    saved, other, model_log = str(tmp_path / "saved"), str(tmp_path / "other"), parquet_table()
+    categories.learn_categories(ledger, labels, saved, model_log)
     spoiled = F.when(F.col("transaction_id").rlike("[012]$"), "spoiled").otherwise(F.col("category"))
-    retrained = categories.learn_categories(ledger, labels.withColumn("category", spoiled), str(tmp_path / "other"))
-    reloaded = categories.assign_categories(ledger, str(tmp_path / "saved"))
+    retrained = categories.learn_categories(ledger, labels.withColumn("category", spoiled), other, model_log)
+    accuracies = dict(rows_of(model_log.read(spark).drop("test_rows")))
+    assert accuracies[saved] >= 0.65 and accuracies[other] == 0
+    reloaded = categories.assign_categories(ledger, saved)
     assert_same_rows(reloaded.select("transaction_id", "predicted"), retrained.select("transaction_id", "predicted"))
 
 

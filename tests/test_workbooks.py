@@ -16,7 +16,7 @@ from ledgerflow.operators import sql
 from ledgerflow.plans import queries as plans
 from ledgerflow.plans.sql import CLEAN_LEDGER, PUBLISHED_WAREHOUSE, REJECTED_ROWS, STAGED_ROWS
 from ledgerflow.schemas import CELL_COLUMN_BY_HEADER, DATE_HEADERS
-from ledgerflow.sources import xlsx
+from ledgerflow.sources import workbooks, xlsx
 from ledgerflow.sources.folders import WORKBOOK_PATTERN, FileFolder
 from ledgerflow.streaming import queries as streaming
 from tests.support import arrow_table, assert_same_rows, duck, rows_of, stored_rows, workbook
@@ -28,6 +28,10 @@ SELECT source_file, source_row, account_no, date_trunc('millisecond', {sql.parse
 FROM statement_rows"""
 
 
+def first_sheet(content):
+    return list(xlsx.read_first_sheet(content, DATE_HEADERS))
+
+
 def first_sheet_by_patterns(content):
     """A second, naive reading of a workbook that shares nothing with the library's."""
     book = zipfile.ZipFile(io.BytesIO(content))
@@ -130,7 +134,7 @@ def test_headers_are_counted_per_file(spark, data_dir, sheets):
 
 def test_numbers_keep_their_text_except_under_date_headers():
     rows = [["CHQ.NO.", "DATE", "DATE"], [873, 45717.424455868, 1], [1.5e21, 1e99], [None, "3/5/2025"]]
-    assert xlsx.read_first_sheet(workbook(rows), DATE_HEADERS) == [
+    assert first_sheet(workbook(rows)) == [
         (2, {"CHQ.NO.": "873", "DATE": "2025-03-01 10:11:12.987"}),
         (3, {"CHQ.NO.": "1.5e+21", "DATE": "1e+99"}),
         (4, {"CHQ.NO.": None, "DATE": "3/5/2025"}),
@@ -144,21 +148,29 @@ def test_formatted_text_formulas_and_cells_without_an_address():
         '<row><c s="3"/></row>'
         '<row><c t="str"><f>A9</f><v>007</v></c><c r="AA3"/><c><v>2</v></c></row>'
     )
-    decoded = xlsx.read_first_sheet(workbook([], sheet_xml=sheet), DATE_HEADERS)
+    decoded = first_sheet(workbook([], sheet_xml=sheet))
     assert decoded == [(3, {"Account No": "007", "DATE": "1900-01-01 00:00:00.000"})]
 
 
 def test_damage_anywhere_makes_a_workbook_unreadable_or_changes_nothing():
     content = workbook([["Account No", "DATE"], ["1", 45717], ["2", 45718]])
-    sound = xlsx.read_first_sheet(content, DATE_HEADERS)
+    sound = first_sheet(content)
     for at in range(len(content)):
         for damaged in (content[:at], content[:at] + bytes([content[at] ^ 0xFF]) + content[at + 1 :]):
             try:
-                assert xlsx.read_first_sheet(damaged, DATE_HEADERS) == sound
+                assert first_sheet(damaged) == sound
             except xlsx.UNREADABLE:
                 continue
 
 
+def test_a_long_sheet_that_breaks_off_gives_no_rows(spark):
+    long_sheet = "<row><c><v>1</v></c></row>" * 25_000
+    contents = {"whole": workbook([], sheet_xml=long_sheet), "broken": workbook([], sheet_xml=long_sheet + "<row")}
+    decoded = workbooks.decode_workbooks(spark.createDataFrame(list(contents.items()), "path string, content binary"))
+    assert rows_of(workbooks.sheet_rows(decoded).groupBy("source_file").count()) == [("whole", 24_999)]
+    assert rows_of(workbooks.unreadable_files(decoded).select("source_file")) == [("broken",)]
+
+
 def test_a_landing_folder_is_scanned_with_its_subfolders_and_empty_files(spark, tmp_path):
     root = tmp_path / "in [50%] é"
     (root / "day 1").mkdir(parents=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import amounts, dates
-from ledgerflow.operators.frames import count_true
+from ledgerflow.operators.frames import commonest, count_true
 from ledgerflow.operators.statements import is_rejected
 from ledgerflow.schemas import AMOUNT_CELLS, CELL_COLUMNS, LEDGER_AMOUNT_BY_CELL, SHEET_POSITION
 
@@ -78,7 +78,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
             F.sum(F.when(F.trim(value) == "", count).otherwise(0)).alias("blank_cells"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
-            F.min(F.when(value.isNotNull(), F.struct(-count, value)))["value"].alias("top_value"),
+            commonest("value", count).alias("top_value"),
             F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
         )
     )

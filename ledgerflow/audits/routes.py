@@ -9,7 +9,7 @@ from ledgerflow.functions import dates
 from ledgerflow.functions.amounts import cents
 from ledgerflow.functions.text import digits_only, digits_or_empty, empty_as_null
 from ledgerflow.operators.decoding import decode_transactions
-from ledgerflow.operators.frames import union_named
+from ledgerflow.operators.frames import commonest, union_named
 
 # What both routes still agree on after their cleaning.
 SIGNATURE = ("account_number", "transaction_date", "withdrawal_amount", "deposit_amount")
@@ -50,8 +50,8 @@ def account_spellings(staging: DataFrame, streamed: DataFrame) -> DataFrame:
     }
     number = empty_as_null(digits_only(F.col("spelling"))).alias("account_number")
     spellings = _count_per_side(tables).select("spelling", number, "staging_rows", "stream_rows")
-    commonest = F.min(F.struct(-(F.col("staging_rows") + F.col("stream_rows")), "spelling"))["spelling"]
-    main = spellings.groupBy("account_number").agg(commonest.alias("spelling"))
+    rows = F.col("staging_rows") + F.col("stream_rows")
+    main = spellings.groupBy("account_number").agg(commonest("spelling", rows).alias("spelling"))
     main = main.select("spelling", F.col("account_number").isNotNull().alias("is_main"))
     return spellings.join(main, "spelling", "left").fillna({"is_main": False})
 

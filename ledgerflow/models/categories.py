@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import text
+from ledgerflow.operators.frames import commonest
 from ledgerflow.operators.ledger import deposited, turnover
 from ledgerflow.scratch import materialize, scratch_copy
 from ledgerflow.sinks import Table
 
+_INPUTS = ("account_number", "transaction_details", "withdrawal_amount", "deposit_amount")
+
 # Ids are random hex, so these last digits hold out 3 in 16 labelled rows.
 _TEST_ID_ENDINGS = ("0", "1", "2")
 
@@ -23,7 +26,7 @@ def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str, mode
     A row's `split` is `train`, `test` or `unlabelled`. Without train rows nothing is predicted.
     """
     resolved = materialize(resolve_labels(labels))
-    with scratch_copy(ledger.join(resolved, "transaction_id")) as labelled:
+    with scratch_copy(ledger.select("transaction_id", *_INPUTS).join(resolved, "transaction_id")) as labelled:
         if model := train(labelled):
             model.save(model_path)
             model_log.append(held_out_accuracy(labelled, model).select(F.lit(model_path).alias("model_path"), "*"))
@@ -40,9 +43,9 @@ def assign_categories(ledger: DataFrame, model_path: str) -> DataFrame:
 def resolve_labels(labels: DataFrame) -> DataFrame:
     """The commonest category of each transaction as its `label`, and whether its `split` is test or train."""
     votes = labels.dropna(subset=["category"]).groupBy("transaction_id", "category").count()
-    winners = votes.groupBy("transaction_id").agg(F.min(F.struct(-F.col("count"), "category")).alias("vote"))
+    winners = votes.groupBy("transaction_id").agg(commonest("category", F.col("count")).alias("label"))
     split = F.when(F.substring("transaction_id", -1, 1).isin(*_TEST_ID_ENDINGS), "test").otherwise("train")
-    return winners.select("transaction_id", split.alias("split"), F.col("vote.category").alias("label"))
+    return winners.select("transaction_id", split.alias("split"), "label")
 
 
 def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01) -> PipelineModel | None:

@@ -35,6 +35,11 @@ def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _pick_row(rows, keys, order, F.min_by)
 
 
+def commonest(name: str, count: Column) -> Column:
+    """An aggregate over distinct values with their `count`: the commonest non-null one, the smallest on a tie."""
+    return F.min(F.when(F.col(name).isNotNull(), F.struct(-count, name)))[name]
+
+
 def union_named(frames: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """All rows of `frames`, each with the name of its frame in front."""
     named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in frames.items()]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -47,18 +48,20 @@ def start_stream(
     rows: DataFrame, write: BatchWriter, settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """Call `write` with each batch and a name for its load, which is the same if the batch is replayed."""
-    spark = rows.sparkSession
+    # The stream's id is kept in its checkpoint, so streams that take turns on a table do not share names.
+    stream_id: Future[str] = Future()
 
     def write_named(batch: DataFrame, batch_id: int) -> None:
-        # The stream's id is kept in its checkpoint, so streams that share a table do not share names.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{stream_id}-{batch_id}")
+        write(batch, f"{stream_id.result()}-{batch_id}")
 
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
+    state_settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}
     # A stream keeps the settings that it starts with.
-    with default_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
+    with default_settings(rows.sparkSession, state_settings):
+        stream = writer.option("checkpointLocation", settings.checkpoint).start()
+    stream_id.set_result(stream.id)
+    return stream
 
 
 def append_stream(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.components import EDGE, connected_components, named_by_least_member, strong_components
+from ledgerflow.operators.frames import commonest
 from ledgerflow.operators.ledger import with_account, with_date
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize, materialize_counting
@@ -38,22 +39,16 @@ def circles(ledger: DataFrame) -> DataFrame:
     return totals.toDF("account_number", "circle_id", "circle_size", "transfers_within")
 
 
-def busiest_payer(ledger: DataFrame) -> str | None:
-    """Of the accounts with a dated outgoing transfer, the one with most rows; None if there is none."""
-    payers = with_date(outgoing_transfers(ledger)).select(F.col("payer").alias("account_number")).distinct()
-    sizes = ledger.groupBy("account_number").count().join(payers, "account_number", "left_semi")
-    return sizes.agg(F.min(F.struct(-F.col("count"), "account_number"))["account_number"]).first()[0]
-
-
-def trace(ledger: DataFrame, source: str | None) -> DataFrame:
+def trace(ledger: DataFrame, source: str | None = None) -> DataFrame:
     """The accounts that money from `source` could have reached, and how early, going forward in time.
 
-    Each step follows only the transfers of accounts that the step before reached earlier than was known.
+    The default source is the payer with most ledger rows. Each step follows only the transfers of accounts
+    that the step before reached earlier than was known.
     """
     date, reached_at = F.col("transaction_date"), F.col("reached_at")
-    source_account = F.lit(source).cast("string")
-    transfers = with_date(outgoing_transfers(ledger)).where(F.col("payee") != source_account)
-    transfers = materialize(transfers.drop("amount").distinct())
+    transfers = materialize(with_date(outgoing_transfers(ledger)).drop("amount").distinct())
+    source_account = F.lit(source or _busiest_payer(ledger, transfers)).cast("string")
+    transfers = transfers.where(F.col("payee") != source_account)
 
     pooled = _offers(transfers.where(F.col("payer") == source_account))
     while True:
@@ -68,6 +63,12 @@ def trace(ledger: DataFrame, source: str | None) -> DataFrame:
         pooled = known.unionByName(_offers(onward.where(date >= reached_at)))
 
 
+def _busiest_payer(ledger: DataFrame, transfers: DataFrame) -> str | None:
+    sizes = ledger.groupBy(F.col("account_number").alias("payer")).count()
+    payers = sizes.join(transfers.select("payer").distinct(), "payer", "left_semi")
+    return payers.agg(commonest("payer", F.col("count"))).first()[0]
+
+
 def _offers(transfers: DataFrame) -> DataFrame:
     """The payees of `transfers` as the payers of the next step, with the time from which they hold the money."""
     return transfers.select("payee", "transaction_date", F.lit(None).cast("timestamp")).toDF(

@@ -30,5 +30,4 @@ def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that money from the busiest payer could have reached."""
-    ledger = read_warehouse(spark, data_dir)
-    return network.trace(ledger, network.busiest_payer(ledger))
+    return network.trace(read_warehouse(spark, data_dir))

@@ -54,12 +54,17 @@ def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[
 
 
 def _locate_parts(book: zipfile.ZipFile) -> tuple[str, str | None]:
-    """The archive members of the first tab, which need not be `sheet1.xml`, and of the shared strings."""
-    workbook = _related_parts(book, "")["officeDocument"]
+    """The archive members of the first tab, which need not be `sheet1.xml`, and of the shared strings.
+
+    Some exporters leave out the links to parts that have their customary names.
+    """
+    members = book.namelist()
+    workbook = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in members else "xl/workbook.xml"
+    customary_strings = "xl/sharedStrings.xml" if "xl/sharedStrings.xml" in members else None
     parts = _related_parts(book, workbook)
     first_tab = ElementTree.fromstring(book.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     attributes = {name.rpartition("}")[2]: value for name, value in first_tab.items()}
-    return parts[attributes["id"]], parts.get("sharedStrings")
+    return parts[attributes["id"]], parts.get("sharedStrings", customary_strings)
 
 
 def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -68,7 +73,7 @@ def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     related = {}
     for link in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         member = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        related[link.attrib["Id"]] = related[posixpath.basename(link.attrib["Type"])] = member
+        related[link.attrib["Id"]] = related[posixpath.basename(link.get("Type", ""))] = member
     return related
 
 
@@ -76,7 +81,7 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     suffix = "}" + name
     with book.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
+            if element.tag.endswith(suffix) or element.tag == name:
                 yield element
                 element.clear()
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions import dates
 from ledgerflow.functions.amounts import cents, total
 from ledgerflow.operators.decoding import booked_transactions
-from ledgerflow.scratch import cached
+from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream
@@ -30,7 +30,7 @@ def keep_sessions(
     gap = F.lit(timedelta(minutes=gap_minutes))
 
     def write(batch: DataFrame, load: str) -> None:
-        with cached(_bursts(batch, gap_minutes)) as bursts:
+        with scratch_copy(_bursts(batch, gap_minutes)) as bursts:
             neighbours = _within_reach(sink.read_or_empty(bursts), bursts, gap)
             sink.upsert(_merge(neighbours, bursts, gap), SESSION_KEY, load)
 

@@ -152,6 +152,20 @@ def test_formatted_text_formulas_and_cells_without_an_address():
     assert decoded == [(3, {"Account No": "007", "DATE": "1900-01-01 00:00:00.000"})]
 
 
+def test_a_bare_workbook_without_namespaces_and_optional_links():
+    parts = {
+        "xl/workbook.xml": '<workbook><sheets><sheet id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="tab.xml"/></Relationships>',
+        "xl/sharedStrings.xml": "<sst><si><t>CHQ.NO.</t></si></sst>",
+        "xl/tab.xml": '<sheetData><row><c t="s"><v>0</v></c></row><row><c><v>7</v></c></row></sheetData>',
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        for name, xml in parts.items():
+            book.writestr(name, xml)
+    assert first_sheet(content.getvalue()) == [(2, {"CHQ.NO.": "7"})]
+
+
 def test_damage_anywhere_makes_a_workbook_unreadable_or_changes_nothing():
     content = workbook([["Account No", "DATE"], ["1", 45717], ["2", 45718]])
     sound = first_sheet(content)

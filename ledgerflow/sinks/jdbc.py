@@ -1,11 +1,12 @@
 """A table in a relational database. Executors read and write the rows over JDBC.
 
-A plain append goes straight into the table. Every other write fills a work table first and moves its
+An append by key alone goes straight into the table. Every other write fills a work table first and moves its
 rows over in one transaction, together with the name of the load. Zone-less timestamps hold UTC.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from ledgerflow.functions.dates import cast_in_utc
 from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks.table import DELETED, Table, align_to_target
 
+log = logging.getLogger(__name__)
+
 _ROW_NO = "_row_no"
 
 # Spark type -> SQL column type. Strings and types that are not listed are stored as text.
@@ -106,9 +109,9 @@ class JdbcTable(Table):
 
     def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
         self._create_if_absent(rows, key)
-        if load:
-            return self._move_in(rows, key, load, lambda work: [self._copy(work, rows)])
-        return self._insert(rows, self.name)
+        if key and not load:
+            return self._insert(rows, self.name, key)
+        return self._move_in(rows, key, load, lambda work: [self._copy(work, rows)])
 
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None:
         rows = changes.drop(DELETED)
@@ -138,12 +141,24 @@ class JdbcTable(Table):
         if not self._has_table(rows.sparkSession, self.name):
             self._execute(rows.sparkSession, [self.dialect.create_table(self.name, rows.schema, key)])
 
-    def _insert(self, rows: DataFrame, table: str) -> int:
+    def _insert(self, rows: DataFrame, table: str, key: Sequence[str]) -> int:
         """The rows are computed first, by the whole cluster and before the table that they may read changes."""
-        with scratch_copy(align_to_target(rows, self._scan(rows.sparkSession, table).schema)) as ready:
-            ready.coalesce(self.connections).write.jdbc(self.url, table, "append", self._properties())
+        stored = self._scan(rows.sparkSession, table)
+        with scratch_copy(align_to_target(rows, stored.schema)) as ready:
+            try:
+                self._send(ready, table)
+            except Py4JJavaError:
+                if ready.select(*key).distinct().count() < ready.count():
+                    raise
+                # A task whose executor was lost just after its commit is retried and hits its own keys.
+                log.warning("A write to %s failed; sending the rows that it still lacks", table)
+                with scratch_copy(ready.join(stored, list(key), "left_anti")) as missing:
+                    self._send(missing, table)
             return ready.count()
 
+    def _send(self, rows: DataFrame, table: str) -> None:
+        rows.coalesce(self.connections).write.jdbc(self.url, table, "append", self._properties())
+
     def _copy(self, work: str, rows: DataFrame) -> str:
         columns = _name_list(rows.columns)
         return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {work}"
@@ -163,7 +178,7 @@ class JdbcTable(Table):
             rows, key = rows.withColumn(_ROW_NO, F.monotonically_increasing_id()), [_ROW_NO]
         self._execute(spark, [self.dialect.create_table(work, rows.schema, key)])
         try:
-            count = self._insert(rows, work)
+            count = self._insert(rows, work, key)
             self._execute(spark, transaction)
         finally:
             self._execute(spark, [f"DROP TABLE {work}"])

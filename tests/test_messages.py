@@ -69,9 +69,9 @@ def test_a_bad_message_is_forgiven_or_fails_with_its_position(spark, payload, le
 
 
 def test_other_types_in_text_fields_keep_their_json_text(spark):
-    topic = topic_of(spark, '{"Account No": 731001385550.0, "TRANSACTION DETAILS": [1, "a"], "CHQ.NO.": 873.0}')
+    topic = topic_of(spark, '{"Account No": 731001385550.0, "TRANSACTION DETAILS": [1, {"DATE": 2}], "CHQ.NO.": 873.0}')
     decoded = decoding.decode_transactions(topic).select("account_no", "transaction_details", "chq_no")
-    assert rows_of(decoded) == [("731001385550.0", '[1,"a"]', "873.0")]
+    assert rows_of(decoded) == [("731001385550.0", '[1,{"DATE":2}]', "873.0")]
 
 
 def test_only_plain_outer_spaces_leave_a_streamed_account(spark):

@@ -125,6 +125,21 @@ def test_the_database_enforces_the_key_and_errors_fail_the_job(database, rows):
         JdbcTable(database, "keyed").append(rows(("a", 1.0), ("a", 2.0)), ["id"])
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_a_task_that_is_retried_after_its_commit_neither_fails_nor_doubles(spark, database, rows, key):
+    lost_attempts = ["id = 'a'"]
+
+    class LosesAnExecutor(JdbcTable):
+        def _send(self, ready, table):
+            if lost_attempts:
+                super()._send(ready.where(lost_attempts.pop()), table)
+            super()._send(ready, table)
+
+    table = LosesAnExecutor(database, f"retried_{len(key)}")
+    assert table.append(rows(("a", 1.0), ("b", 2.0), ("c", 3.0)), key) == 3
+    assert_same_rows(table.read(spark), [("a", 1.0), ("b", 2.0), ("c", 3.0)])
+
+
 def test_unknown_types_are_stored_as_text(spark, database):
     table = JdbcTable(database, "tagged")
     table.append(spark.sql("SELECT array(1, 2) AS tags"))

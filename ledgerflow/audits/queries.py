@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.audits import cells, continuity, deliveries, routes, staging, topics
 from ledgerflow.sources import records
-from ledgerflow.sources.snapshot import archived_workbooks, read_table, read_warehouse
+from ledgerflow.sources.snapshot import archived_files, archived_workbooks, read_table, read_warehouse
 from ledgerflow.workspace import Workspace
 
 _TOPICS = ("transaction_messages", "statement_messages", "event_messages")
@@ -27,7 +27,7 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON export is a well-formed array, and how many records it holds."""
-    return records.validate_record_files(read_table(spark, data_dir, "record_files"))
+    return records.validate_record_files(archived_files(spark, data_dir, "record_files"))
 
 
 def statement_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,23 +29,24 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
 
 
 def period_rollup(ledger: DataFrame) -> DataFrame:
-    """Bank-wide totals and active accounts per `day`, `month`, `quarter` and `year`, and for `all` time."""
+    """Bank-wide totals and active accounts per `day`, `month`, `quarter` and `year`, and for `all` time.
+
+    Distinct accounts do not add up, so the longer periods come from each account's months.
+    """
+    transactions = F.sum("transactions").alias("transactions")
+    money = [total(F.col(name)).alias(name) for name in ("withdrawal_total", "deposit_total")]
+
+    def summarize(rows: DataFrame, starts: dict[str, Column], accounts: Column) -> DataFrame:
+        periods = [F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in starts.items()]
+        by_period = rows.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start")
+        return by_period.agg(transactions, accounts.alias("accounts"), *money)
+
     account = text.empty_as_null(F.col("account_number")).alias("account")
-    account_days = with_date(ledger).groupBy(booking_day().alias("day"), account).agg(*flow_totals())
-    starts = {
-        "day": F.col("day"),
-        **{grain: F.trunc("day", grain) for grain in ("month", "quarter", "year")},
-        "all": F.lit(None).cast("date"),
-    }
-    periods = [F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in starts.items()]
-    return (
-        account_days.select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", "period_start")
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.count_distinct("account").alias("accounts"),
-            *[total(F.col(name)).alias(name) for name in ("withdrawal_total", "deposit_total")],
-        )
+    days = with_date(ledger).groupBy(booking_day().alias("day"), account).agg(*flow_totals())
+    months = days.groupBy(F.trunc("day", "month").alias("month"), "account").agg(transactions, *money)
+    longer = {grain: F.trunc("month", grain) for grain in ("month", "quarter", "year")}
+    return summarize(days, {"day": F.col("day")}, F.count("account")).unionByName(
+        summarize(months, {**longer, "all": F.lit(None).cast("date")}, F.count_distinct("account"))
     )
 
 

@@ -43,9 +43,15 @@ def read_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_transactions")
 
 
+def archived_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of files. They take much work per byte, so one too small to occupy all cores is spread out."""
+    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "path") if files.rdd.getNumPartitions() < cores else files
+
+
 def archived_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement files that a scan of the landing folder would take."""
-    return read_table(spark, data_dir, "statement_files").where(F.col("path").endswith(".xlsx"))
+    return archived_files(spark, data_dir, "statement_files").where(F.col("path").endswith(".xlsx"))
 
 
 def archived_topic(data_dir: str, name: str) -> FolderTopic:

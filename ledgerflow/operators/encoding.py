@@ -5,10 +5,14 @@ Each step returns the `payload` beside the columns that tell where it came from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import amounts, dates, json_text
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators.frames import count_true
 from ledgerflow.schemas import AMOUNT_HEADERS, CELL_COLUMN_BY_HEADER, DATE_HEADERS, SHEET_POSITION
 
@@ -44,10 +48,11 @@ def record_messages(elements: DataFrame) -> DataFrame:
     )
 
 
-def sheet_messages(sheet_rows: DataFrame) -> DataFrame:
+def sheet_messages(sheet_rows: DataFrame, date_formats: Sequence[DateFormat] = STATEMENT_FORMATS) -> DataFrame:
     """One message per sheet row under the sheet's own headers, with dates in epoch milliseconds."""
     cells = F.col("cells")
-    encoders = {**dict.fromkeys(DATE_HEADERS, _date_json), **dict.fromkeys(AMOUNT_HEADERS, _amount_json)}
+    date_json = partial(_date_json, formats=date_formats)
+    encoders = {**dict.fromkeys(DATE_HEADERS, date_json), **dict.fromkeys(AMOUNT_HEADERS, _amount_json)}
     members = {
         header: F.when(F.map_contains_key(cells, header), F.coalesce(encode(cells[header]), F.lit("null")))
         for header, encode in encoders.items()
@@ -73,8 +78,8 @@ def ledger_messages(ledger: DataFrame) -> DataFrame:
     return ledger.select("transaction_id", payload.alias("payload"))
 
 
-def _date_json(cell: Column) -> Column:
-    return F.unix_millis(dates.parse_date(cell)).cast("string")
+def _date_json(cell: Column, formats: Sequence[DateFormat]) -> Column:
+    return F.unix_millis(dates.parse_date(cell, formats)).cast("string")
 
 
 def _amount_json(cell: Column) -> Column:

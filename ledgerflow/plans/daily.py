@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.plans.staging import ingest_workbooks
 from ledgerflow.plans.warehouse import publish_ledger
 from ledgerflow.sinks import Table
@@ -33,6 +34,7 @@ def run_daily_ledger(
     unreadable: Table,
     warehouse: Table,
     retries: int = 1,
+    date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> list[StageOutcome]:
     """Stage the landing folder and, once that has succeeded, publish staging to the warehouse.
 
@@ -40,7 +42,7 @@ def run_daily_ledger(
     """
 
     def ingest() -> dict[str, int]:
-        return asdict(ingest_workbooks(spark, landing, staging, rejects, unreadable))
+        return asdict(ingest_workbooks(spark, landing, staging, rejects, unreadable, date_formats=date_formats))
 
     def publish() -> dict[str, int]:
         return {"rows_written": publish_ledger(spark, staging, warehouse)}

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import encoding
 from ledgerflow.plans.staging import report_unreadable
 from ledgerflow.scratch import scratch_copy
@@ -64,11 +65,12 @@ def publish_workbooks(
     unreadable: Table,
     first_only: bool = False,
     skip_published: bool = False,
+    date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> PublishCounts:
     """Publish each sheet row of a landing folder under its sheet's headers. No workbook is an error."""
     with scratch_copy(workbooks.decode_workbooks(landing.read(spark, first_only))) as decoded:
         report_unreadable(decoded, unreadable)
-        sent = topic.publish(encoding.sheet_messages(workbooks.sheet_rows(decoded)), skip_published)
+        sent = topic.publish(encoding.sheet_messages(workbooks.sheet_rows(decoded), date_formats), skip_published)
         counts = PublishCounts(*decoded.agg(F.count("error"), F.count("source_row")).first(), sent)
     log.info("Published %s: %s", landing.path, counts)
     return counts

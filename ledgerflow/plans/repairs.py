@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import LEDGER_KEY, SHEET_POSITION
@@ -12,14 +15,20 @@ from ledgerflow.scratch import materialize, scratch_copy
 from ledgerflow.sinks import Table
 
 
-def reload_rejects(spark: SparkSession, rejects: Table, staging: Table, repair_log: Table) -> int:
+def reload_rejects(
+    spark: SparkSession,
+    rejects: Table,
+    staging: Table,
+    repair_log: Table,
+    date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
+) -> int:
     """Move quarantined rows whose amounts are only badly formatted into staging, and return how many.
 
     `repair_log` keeps the id of each with its count of repaired cells. The rows leave the quarantine last,
     so that a stop in between loses none.
     """
     quarantined = rejects.read(spark)
-    with scratch_copy(statements.repair_rows(quarantined)) as repaired:
+    with scratch_copy(statements.repair_rows(quarantined, date_formats)) as repaired:
         repair_log.append(repaired.select(*LEDGER_KEY, "repaired_cells"), LEDGER_KEY)
         written = staging.append(repaired.drop("repaired_cells"), LEDGER_KEY)
     rejects.replace(quarantined.where(~statements.is_repairable()))

@@ -76,7 +76,9 @@ def report_unreadable(decoded: DataFrame, unreadable: Table) -> None:
         log.warning("%d unreadable workbooks are listed in %s", new_files, unreadable)
 
 
-def load_latest_deliveries(cells: DataFrame, staging: Table, deliveries: Table) -> None:
+def load_latest_deliveries(
+    cells: DataFrame, staging: Table, deliveries: Table, date_formats: Sequence[DateFormat] = STATEMENT_FORMATS
+) -> None:
     """Stage statements so that a later delivery wholly replaces the earlier ones of the same name.
 
     Delivery folders are named by day, so the greatest path is the latest. `deliveries` remembers the one
@@ -90,7 +92,7 @@ def load_latest_deliveries(cells: DataFrame, staging: Table, deliveries: Table)
     is_newer = F.col("in_force").isNull() | (F.col("source_file") > F.col("in_force"))
 
     with scratch_copy(latest.join(in_force, "statement_name", "left").where(is_newer).drop("in_force")) as newer:
-        changes = lookup_join(statements.stage_rows(cells), newer, ["source_file"], SHEET_POSITION)
+        changes = lookup_join(statements.stage_rows(cells, date_formats), newer, ["source_file"], SHEET_POSITION)
         if staging.exists(spark):
             stored = staging.read(spark).select(*STATEMENT_ROW_KEY)
             outdated = lookup_join(stored, newer, ["statement_name"], STATEMENT_ROW_KEY, "left_semi")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import statements
 from ledgerflow.schemas import LEDGER_KEY
 from ledgerflow.scratch import scratch_copy
@@ -23,6 +26,7 @@ def watch_landing_folder(
     load_log: Table,
     settings: StreamSettings,
     files_per_batch: int | None = None,
+    date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> StreamingQuery:
     """Stage each workbook once as it arrives, and log what became of it.
 
@@ -34,7 +38,7 @@ def watch_landing_folder(
         new_files = arrived.join(load_log.read_or_empty(arrived.select("path")), "path", "left_anti")
         with scratch_copy(workbooks.decode_workbooks(new_files)) as decoded:
             cells = workbooks.statement_cells(decoded)
-            staging.append(statements.stage_rows(cells), LEDGER_KEY, load)
+            staging.append(statements.stage_rows(cells, date_formats), LEDGER_KEY, load)
             rejects.append(statements.reject_rows(cells), LEDGER_KEY, load)
             load_log.append(log_entries(decoded), ["path"], load)
 

@@ -6,9 +6,12 @@ stream resumes from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.plans import publishing
 from ledgerflow.sinks import Table
 from ledgerflow.sources.folders import FileFolder
@@ -32,7 +35,8 @@ def route_workbooks(
     sink: Table,
     unreadable: Table,
     settings: StreamSettings,
+    date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> StreamingQuery:
     """Send a landing folder of workbooks through the topic into the transaction sink."""
-    publishing.publish_workbooks(spark, landing, topic, unreadable, skip_published=True)
+    publishing.publish_workbooks(spark, landing, topic, unreadable, skip_published=True, date_formats=date_formats)
     return load_transactions(spark, topic, sink, settings)

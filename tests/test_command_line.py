@@ -48,6 +48,26 @@ def test_date_formats_can_be_chosen(run):
     assert "2025-01-01" in shown and "2025-02-01" in shown
 
 
+@pytest.mark.parametrize(
+    "lines",
+    [
+        [
+            "daily-run --landing @landing --staging @out --rejects @r --unreadable @u --warehouse @w",
+            "reload-rejects --rejects @r --staging @out --repair-log @log",
+        ],
+        ["watch-landing-folder --landing @landing --staging @out --rejects @r --load-log @l --checkpoint @c --drain"],
+        ["route-workbooks --landing @landing --topic @t --sink @out --unreadable @u --checkpoint @c --drain"],
+    ],
+)
+def test_every_way_in_takes_the_chosen_date_formats(spark, run, tmp_path, lines):
+    sheet = [["DATE", "DEPOSIT AMT"], ["3/5/2025", 1], ["3/5/2025", "Rs. 2"]]
+    (tmp_path / "landing" / "a.xlsx").write_bytes(workbook(sheet))
+    for line in lines:
+        run(f"{line} --date-formats day_first")
+    booked = ParquetTable(str(tmp_path / "out")).read(spark).select("transaction_date")
+    assert {(date.month, date.day) for (date,) in rows_of(booked)} == {(5, 3)}
+
+
 def test_from_a_landing_folder_to_the_stream_sink(spark, run, tmp_path):
     run("route-workbooks --landing @landing --topic @topic --sink @sink --unreadable @u --checkpoint @c --drain")
     assert ParquetTable(str(tmp_path / "sink")).read(spark).count() == 2

@@ -44,15 +44,21 @@ def will_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str],
+    how: str = "inner",
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed `rows`, told apart by `identity`, to a `lookup` with few rows per key. Nulls match.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. The lookup grows by at most `probe_count` keys.
+    If `rows` is costly to compute, `measured_on` can name a cheaper table with the same keys to find hot ones in.
     """
     if will_broadcast(lookup):
         return null_safe_join(rows, lookup, keys, how)
-    lanes = _Lanes.measure(rows, keys, identity, "_lane")
+    lanes = _Lanes.measure(rows if measured_on is None else measured_on, keys, identity, "_lane")
     return null_safe_join(lanes.deal(rows), lanes.copy(lookup), [*keys, lanes.name], how).drop(lanes.name)
 
 

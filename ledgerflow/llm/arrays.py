@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str) -> Column:
@@ -61,9 +61,12 @@ def split_words(texts: pa.Array) -> Words:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in a row, and the offsets between which each text lies."""
-    strings = texts.to_pylist()
-    points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-    return points, offsets_of(np.fromiter(map(len, strings), np.int64, len(strings)))
+    return np.frombuffer(joined(texts, "").encode("utf-32-le"), "<u4"), offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def joined(texts: pa.Array, separator: str) -> str:
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(as_one_list, pa.scalar(separator, texts.type))[0].as_py()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

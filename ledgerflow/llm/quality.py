@@ -88,7 +88,7 @@ def train(texts: pa.Array, labels: np.ndarray) -> QualityModel:
         loss = log_partition - log_odds @ truth - np.sum(transitions * true_steps) + penalty
         return loss, (good - truth) @ features + _DECAY * weights, steps - true_steps + _DECAY * transitions
 
-    return QualityModel(kinds, *minimize(objective, [np.zeros(features.shape[1]), np.zeros((2, 2))], steps=100))
+    return QualityModel(kinds, *minimize(objective, [np.zeros(features.shape[1]), np.zeros((2, 2))], steps=60))
 
 
 def forward_backward(
@@ -113,13 +113,16 @@ def forward_backward(
 
 def _beliefs(evidence: np.ndarray, step: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """Each line's label distribution given its chain so far. Doubling takes log n passes for a chain of n lines."""
-    products = np.where(opens[:, None, None], 1.0, step) * evidence[:, None, :]
+    products = np.ascontiguousarray(np.where(opens, 1.0, step[:, :, None]) * evidence.T)
     place, reach = place_in_run(opens), 1
     while len(later := np.flatnonzero(place >= reach)):
-        longer = products[later - reach] @ products[later]
-        products[later] = longer / np.einsum("nij->n", longer)[:, None, None]
+        first, second = products.take(later - reach, axis=2), products.take(later, axis=2)
+        longer = first[:, :1] * second[:1] + first[:, 1:] * second[1:]
+        longer /= longer.sum(axis=(0, 1))
+        for cell in np.ndindex(2, 2):
+            products[cell][later] = longer[cell]
         reach *= 2
-    return products[:, 0] / products[:, 0].sum(axis=1, keepdims=True)
+    return (products[0] / products[0].sum(axis=0)).T
 
 
 def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

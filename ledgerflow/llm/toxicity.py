@@ -32,7 +32,7 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _TRAINING_SLICE_BYTES = 1 << 18
 _LEAST_EVIDENCE = 10.83  # The G statistic that chance exceeds once in a thousand times.
-_DECAY = 1e-5
+_DECAY = 4e-5
 
 
 @dataclass(frozen=True)

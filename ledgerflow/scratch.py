@@ -6,7 +6,7 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -45,14 +45,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder.
 
     Unlike a checkpoint, the copy has a measured size for choosing joins, and its readers prune columns
-    and split large outputs of a single task. It is removed when the program ends.
+    and split large outputs of a single task. It is removed when the program ends. Filters on the columns
+    `partition_by`, which come last in the copy, skip whole files.
     """
     folder = _folder_until_exit(rows.sparkSession)
-    _write_copy(rows, folder)
+    _write_copy(rows, folder, partition_by)
     return _read_copy(rows, folder)
 
 
@@ -111,8 +112,8 @@ def _folder_until_exit(spark: SparkSession) -> str:
     return folder
 
 
-def _write_copy(rows: DataFrame, folder: str) -> None:
-    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(folder)
+def _write_copy(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(folder)
 
 
 def _read_copy(rows: DataFrame, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.boilerplate import extract_main_text
 from ledgerflow.llm.bpe import Vocabulary, encode_documents
 from ledgerflow.llm.jaccard import similarity_components
 from ledgerflow.llm.mixing import Mixture, lexical_variety, repeating_weights
+from ledgerflow.llm.neighbours import PartitionIndex
 from ledgerflow.llm.quality import QualityModel, fit_quality
 from ledgerflow.llm.shingles import Similarity
 from ledgerflow.llm.tables import read_corpus_table
@@ -81,3 +83,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether that is enough to reject it."""
     return TOXICITY.predictions(spark, data_dir)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
+    index = PartitionIndex.build(read_corpus_table(spark, data_dir, "embeddings"))
+    return index.neighbours(F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))

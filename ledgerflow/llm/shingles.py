@@ -81,6 +81,7 @@ def spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
 
     _, leaders = np.unique(group, return_index=True)
     prefixes_meet = _overlaps(shingles, starts[leaders], cell["prefix_length"].to_numpy()[leaders]) > 0
+    np.fill_diagonal(prefixes_meet, True)
     most_overlap = np.minimum.outer(lengths[leaders], lengths[leaders])
     group_pairs = prefixes_meet & similarity.is_reached(most_overlap, sizes[leaders, None], sizes[leaders])
 
@@ -95,7 +96,7 @@ def spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _overlaps(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How many values any two of the given stretches of `shingles` share, by products of incidence matrices."""
+    """How many values any two different stretches of `shingles` share, by products of incidence matrices."""
     values = shingles[ranges(starts, lengths)]
     order = np.argsort(values)
     opens = opens_run(values[order])

@@ -40,6 +40,8 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_INNER_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
+_SELF_CLOSING = re.compile(r"""(?:^[^\s/]+|["'\s])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -73,12 +75,12 @@ class PageReader:
     def read(self, page: str) -> tuple[str, list[Block]]:
         """The page's block-level tags and words, joined by spaces, and its blocks in page order."""
         page_state = _OpenPage()
-        parts = _MARKUP.split(page.removeprefix("﻿"))
+        parts = _MARKUP.split(page.removeprefix("\ufeff"))
         for text, source in zip(parts[::3], [*parts[2::3], "br"]):
             if text:
                 page_state.add_text(html.unescape(text))
             if source:
-                tag = self._tags.get(source) or self._tags.setdefault(source, _read_tag(source.lower()))
+                tag = self._tags.get(source) or self._tags.setdefault(source, _read_tag(source))
                 page_state.add_tag(tag)
         return " ".join(page_state.stream), page_state.blocks
 
@@ -142,10 +144,11 @@ class _OpenPage:
 
 def _read_tag(source: str) -> _Tag:
     found = _NAME.match(source)
-    name = found[1]
+    name = found[1].lower()
     if source[0] == "/":
         return _Tag(name, f"</{name}>", True, False, UNMARKED)
-    attributes = {key: "".join(values) for key, *values in _ATTRIBUTE.findall(source, found.end())}
+    written = _ATTRIBUTE.findall(source, found.end())
+    attributes = {key.lower(): _INNER_CAPITAL.sub("-", "".join(values)).lower() for key, *values in written}
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     # A class such as "has-sidebar" or "tag-social" describes the content rather than naming a part of the page.
     names = re.findall("[a-z]+", " ".join(x for x in labels if not re.match("(has|with|no|tag|category)[-_]", x)))
@@ -153,10 +156,11 @@ def _read_tag(source: str) -> _Tag:
         zone = CHROME
     elif name in ("html", "body"):
         zone, names = UNMARKED, []
-    elif name == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody":
+    elif name == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "article-body":
         zone = ARTICLE
     elif name in _CHROME_TAGS or attributes.get("role") in _CHROME_ROLES or not _CHROME_NAMES.isdisjoint(names):
         zone = CHROME
     else:
         zone = ARTICLE if name == "article" else UNMARKED
-    return _Tag(name, f"<{'.'.join([name, *names[:1]])}>", False, name in _VOID or source[-1] == "/", zone)
+    is_empty = name in _VOID or bool(_SELF_CLOSING.search(source))
+    return _Tag(name, f"<{'.'.join([name, *names[:1]])}>", False, is_empty, zone)

@@ -9,12 +9,12 @@ from ledgerflow import schemas
 from ledgerflow.audits import cells, continuity, deliveries, topics
 from ledgerflow.audits import routes as route_audits
 from ledgerflow.audits import staging as staging_audits
-from ledgerflow.filesystem import stream_path
 from ledgerflow.models import anomalies, categories, outflow, overdraft, segments
 from ledgerflow.plans import daily, publishing, repairs, staging, topic_loads, warehouse
 from ledgerflow.reports import accounts, cash_flow, estimates, narrations, payments
 from ledgerflow.sinks import Table
 from ledgerflow.sources import records
+from ledgerflow.sources.file_streams import parquet_stream
 from ledgerflow.sources.folders import FileFolder
 from ledgerflow.streaming import alerts, lateness, live_tables, loads, reversals, routes, sessions
 from ledgerflow.streaming.landing import watch_landing_folder
@@ -44,8 +44,7 @@ def insert_value(spark: SparkSession, table: Table, entry_id: str, value: float)
 
 def keep_latest_amounts(spark: SparkSession, updates: str, sink: Table, settings: StreamSettings) -> StreamingQuery:
     """Keep the latest amount of each id from the Parquet files of writes that arrive in a folder."""
-    writes = spark.readStream.schema(schemas.AMOUNT_UPDATES).parquet(stream_path(spark, updates))
-    return live_tables.keep_latest_amounts(writes, sink, settings)
+    return live_tables.keep_latest_amounts(parquet_stream(spark, updates, schemas.AMOUNT_UPDATES), sink, settings)
 
 
 def field_types(messages: DataFrame, topic_name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ def literal_path(path: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` objects for `path`."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -36,15 +36,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = hadoop_path(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # One call fetches all paths as a text, where a call for each would take longer than the listing itself.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{text}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]) if text else []
 
 
-def completed_writes(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The subfolders that match `pattern` and hold a `_SUCCESS` file, by name from the greatest down.
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
 
-    Each is checked only when it is asked for, so finding the latest stays cheap among very many.
-    """
-    file_system, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
-    for status in reversed(file_system.globStatus(location) or ()):
-        if file_system.exists(status.getPath().suffix("/_SUCCESS")):
-            yield status.getPath().getName()
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Make a small file that does not exist yet, and the folders above it."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())

@@ -33,16 +33,19 @@ def run_daily_ledger(
     rejects: Table,
     unreadable: Table,
     warehouse: Table,
+    loaded_files: Table,
     retries: int = 1,
     date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> list[StageOutcome]:
     """Stage the landing folder and, once that has succeeded, publish staging to the warehouse.
 
     Both stages append only keys that are missing, so a failed stage, or the whole run, is simply repeated.
+    `loaded_files` remembers the workbooks that are done, so that a run decodes only new and changed ones.
     """
 
     def ingest() -> dict[str, int]:
-        return asdict(ingest_workbooks(spark, landing, staging, rejects, unreadable, date_formats=date_formats))
+        tables = (staging, rejects, unreadable)
+        return asdict(ingest_workbooks(spark, landing, *tables, date_formats=date_formats, loaded_files=loaded_files))
 
     def publish() -> dict[str, int]:
         return {"rows_written": publish_ledger(spark, staging, warehouse)}

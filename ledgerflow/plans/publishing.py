@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import encoding
-from ledgerflow.plans.staging import report_unreadable
-from ledgerflow.scratch import scratch_copy
+from ledgerflow.plans.staging import finished_files, report_1904_dates, report_unreadable
+from ledgerflow.schemas import FILE_VERSION
+from ledgerflow.scratch import materialize_counting, scratch_copy
 from ledgerflow.sinks import Table
 from ledgerflow.sources import records, workbooks
 from ledgerflow.sources.folders import FileFolder
@@ -39,21 +40,29 @@ def publish_record_files(
     refused: Table,
     expected: Sequence[str] = (),
     skip_published: bool = False,
+    published_files: Table | None = None,
 ) -> PublishCounts:
     """Publish each record of a folder of JSON exports under the message keys.
 
     A file that is malformed or no array gives no messages and is listed in `refused`. So is each path of
-    `expected` that is `missing`. A folder without any export is an error.
+    `expected` that is `missing`. A folder without any export gives no messages. Files that `published_files` lists
+    with the same bytes are left out, and the others are added to it at the end.
     """
-    with scratch_copy(records.split_record_files(exports.read(spark))) as elements:
-        refusals = elements.where(F.col("status") != "ok").select(*_REFUSAL)
+    files = exports.read_if_any(spark, done=finished_files(spark, published_files))
+    with scratch_copy(records.split_record_files(files)) as elements:
+        is_refused = F.col("status") != "ok"
+        refusals = elements.where(is_refused).select(*_REFUSAL)
+        files_refused, rows_read = elements.agg(F.count_if(is_refused), F.count("record")).first()
         if expected:
             wanted = spark.createDataFrame([(path, "missing") for path in set(expected)], _REFUSAL)
-            refusals = refusals.unionByName(wanted.join(elements.select("path").distinct(), "path", "left_anti"))
+            missing, files_missing = materialize_counting(wanted.join(exports.files(spark), "path", "left_anti"))
+            refusals, files_refused = refusals.unionByName(missing), files_refused + files_missing
         if new_files := refused.append(refusals, _REFUSAL):
             log.warning("%d refused exports are listed in %s", new_files, refused)
         sent = topic.publish(encoding.record_messages(elements), skip_published)
-        counts = PublishCounts(refusals.count(), elements.where(F.col("record").isNotNull()).count(), sent)
+        if published_files:
+            published_files.append(elements.select(*FILE_VERSION).distinct(), FILE_VERSION)
+    counts = PublishCounts(files_refused, rows_read, sent)
     log.info("Published %s: %s", exports.path, counts)
     return counts
 
@@ -66,12 +75,20 @@ def publish_workbooks(
     first_only: bool = False,
     skip_published: bool = False,
     date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
+    published_files: Table | None = None,
 ) -> PublishCounts:
-    """Publish each sheet row of a landing folder under its sheet's headers. No workbook is an error."""
-    with scratch_copy(workbooks.decode_workbooks(landing.read(spark, first_only))) as decoded:
+    """Publish each sheet row of a landing folder under its sheet's headers. No workbook is an error.
+
+    `published_files` serves as in `publish_record_files`.
+    """
+    files = landing.read(spark, first_only, done=finished_files(spark, published_files))
+    with scratch_copy(workbooks.decode_workbooks(files)) as decoded:
         report_unreadable(decoded, unreadable)
+        report_1904_dates(decoded)
         sent = topic.publish(encoding.sheet_messages(workbooks.sheet_rows(decoded), date_formats), skip_published)
         counts = PublishCounts(*decoded.agg(F.count("error"), F.count("source_row")).first(), sent)
+        if published_files:
+            published_files.append(workbooks.file_versions(decoded), FILE_VERSION)
     log.info("Published %s: %s", landing.path, counts)
     return counts
 

@@ -13,7 +13,7 @@ from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.functions.text import statement_name
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.schemas import LEDGER_KEY, SHEET_POSITION
+from ledgerflow.schemas import FILE_VERSION, LEDGER_KEY, SHEET_POSITION
 from ledgerflow.scratch import scratch_copy
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources import workbooks
@@ -33,6 +33,7 @@ class IngestCounts:
     rows_read: int
     rows_rejected: int
     rows_written: int
+    files_with_1904_dates: int = 0
 
 
 def ingest_workbooks(
@@ -43,31 +44,59 @@ def ingest_workbooks(
     unreadable: Table,
     first_only: bool = False,
     date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
+    loaded_files: Table | None = None,
 ) -> IngestCounts:
     """Stage the workbooks of a landing folder, setting rejected rows and unreadable files aside.
 
-    A folder without a workbook is an error. Each file is decoded once.
+    A folder without a workbook is an error. Each file is decoded once. Those that `loaded_files` lists with the same
+    bytes are not decoded or counted at all. That table is written last, so a stop before then loses nothing.
     """
-    with scratch_copy(workbooks.decode_workbooks(landing.read(spark, first_only))) as decoded:
+    files = landing.read(spark, first_only, done=finished_files(spark, loaded_files))
+    with scratch_copy(workbooks.decode_workbooks(files)) as decoded:
         cells = workbooks.statement_cells(decoded)
         written = load_rows(cells, staging, date_formats)
-        quarantine_rows(cells, rejects)
+        quarantine_rows(cells, rejects, staging)
         report_unreadable(decoded, unreadable)
         files = workbooks.file_outcomes(decoded).agg(F.count("*"), F.count("error")).first()
         rows = cells.agg(F.count("*"), F.count_if(statements.is_rejected())).first()
-    counts = IngestCounts(*files, *rows, written)
+        counts = IngestCounts(*files, *rows, written, report_1904_dates(decoded))
+        if loaded_files:
+            loaded_files.append(workbooks.file_versions(decoded), FILE_VERSION)
     log.info("Staged %s: %s", landing.path, counts)
     return counts
 
 
-def load_rows(cells: DataFrame, staging: Table, date_formats: Sequence[DateFormat] = STATEMENT_FORMATS) -> int:
-    """Append the accepted rows that staging lacks, in whichever of their columns the table has."""
-    return staging.append(statements.stage_rows(cells, date_formats), LEDGER_KEY)
+def finished_files(spark: SparkSession, table: Table | None) -> DataFrame | None:
+    """The versions of files that earlier runs have recorded in `table`, if there were any."""
+    return table.read(spark) if table and table.exists(spark) else None
 
 
-def quarantine_rows(cells: DataFrame, rejects: Table) -> int:
-    """Append the rejected rows that the quarantine table lacks."""
-    return rejects.append(statements.reject_rows(cells), LEDGER_KEY)
+def load_rows(
+    cells: DataFrame, staging: Table, date_formats: Sequence[DateFormat] = STATEMENT_FORMATS, legacy: bool = False
+) -> int:
+    """Append the accepted rows that staging lacks, in whichever of their columns the table has.
+
+    The cells may be text or typed, and named as columns or by their sheet headers. `legacy` keeps a cheque number
+    that was read as a float as `873.0`.
+    """
+    return staging.append(statements.stage_rows(statements.as_statement_cells(cells, legacy), date_formats), LEDGER_KEY)
+
+
+def quarantine_rows(cells: DataFrame, rejects: Table, staging: Table | None = None) -> int:
+    """Append the rejected rows that the quarantine table lacks, unless a repair has moved them to `staging`."""
+    rejected = statements.reject_rows(statements.as_statement_cells(cells))
+    if staging:
+        repaired = staging.read_or_empty(rejected.select(*LEDGER_KEY))
+        rejected = rejected.join(repaired, list(LEDGER_KEY), "left_anti").select(*rejected.columns)
+    return rejects.append(rejected, LEDGER_KEY)
+
+
+def report_1904_dates(decoded: DataFrame) -> int:
+    """Warn of the workbooks whose date cells come out four years early, and return how many there are."""
+    count, example = decoded.where("has_1904_dates").agg(F.count("*"), F.min("source_file")).first()
+    if count:
+        log.warning("%d workbooks, such as %s, count days from 1904; their dates are 1,462 days early", count, example)
+    return count
 
 
 def report_unreadable(decoded: DataFrame, unreadable: Table) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.filesystem import literal_path
 from ledgerflow.operators import decoding
-from ledgerflow.operators.frames import greatest_row
 from ledgerflow.operators.keyed_writes import accepted_writes, decode_with_keys
 from ledgerflow.operators.ledger import flow_totals
 from ledgerflow.schemas import KEYED_LEDGER_KEY, TOPIC_POSITION, TRANSACTION_SINK
@@ -49,9 +48,11 @@ def upsert_statements(messages: DataFrame, ledger: Table, refused: Table, write_
     with scratch_copy(decoding.drop_sound_payloads(decode_with_keys(messages))) as decoded:
         refused.append(decoding.bad_messages(decoded), TOPIC_POSITION)
         writes = accepted_writes(decoded)
-        last_writes = greatest_row(writes, KEYED_LEDGER_KEY, decoding.ARRIVAL_ORDER)
-        ledger.upsert(last_writes.drop(*decoding.ARRIVAL_ORDER), KEYED_LEDGER_KEY)
-        write_counts.upsert(writes.groupBy(*KEYED_LEDGER_KEY).agg(F.count("*").alias("writes")), KEYED_LEDGER_KEY)
+        values = [name for name in writes.columns if name not in (*KEYED_LEDGER_KEY, *decoding.ARRIVAL_ORDER)]
+        last = F.max_by(F.struct(*values), F.struct(*decoding.ARRIVAL_ORDER)).alias("last")
+        with scratch_copy(writes.groupBy(*KEYED_LEDGER_KEY).agg(last, F.count("*").alias("writes"))) as by_key:
+            ledger.upsert(by_key.select(*KEYED_LEDGER_KEY, "last.*"), KEYED_LEDGER_KEY)
+            write_counts.upsert(by_key.drop("last"), KEYED_LEDGER_KEY)
 
 
 def insert_values(spark: SparkSession, table: Table, entries: Sequence[tuple[str, float | None]]) -> int:

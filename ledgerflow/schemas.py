@@ -41,7 +41,8 @@ LEDGER_VALUES = (
 LEDGER_COLUMNS = (*LEDGER_KEY, *LEDGER_VALUES)
 KEYED_LEDGER_KEY = ("transaction_date", "account_number")
 
-# What identifies a sheet row and a topic message.
+# What identifies a version of a file, a sheet row and a topic message.
+FILE_VERSION = ("path", "file_digest")
 SHEET_POSITION = ("source_file", "source_row")
 TOPIC_POSITION = ("topic_partition", "topic_offset")
 

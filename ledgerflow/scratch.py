@@ -7,7 +7,8 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Readers divide a file only between row groups, so small ones spread what one task made of a large input.
 _SCRATCH_ROW_GROUP_BYTES = 4 << 20
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may leave it unset."""
@@ -49,10 +52,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into Parquet in the shared folder.
 
     Unlike a checkpoint, the copy has a measured size for choosing joins, and its readers prune columns
-    and split large outputs of a single task. It is removed when the program ends. Filters on the columns
-    `partition_by`, which come last in the copy, skip whole files.
+    and split large outputs of a single task. It is removed when the program or the enclosing `scratch_scope`
+    ends. Filters on the columns `partition_by`, which come last in the copy, skip whole files.
     """
-    folder = _folder_until_exit(rows.sparkSession)
+    folder = _folder_until_done(rows.sparkSession)
     _write_copy(rows, folder, partition_by)
     return _read_copy(rows, folder)
 
@@ -65,11 +68,25 @@ def count_while(rows: DataFrame, write: Callable[[DataFrame], object], condition
     return observed.get["rows"]
 
 
+def materialize_observing(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Materialize `rows`, and compute `aggregates` over them in the same pass."""
+    observed = Observation()
+    copy = materialize(rows.observe(observed, *[value.alias(str(at)) for at, value in enumerate(aggregates)]))
+    return copy, [observed.get[str(at)] for at in range(len(aggregates))]
+
+
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize `rows`, and count them, or those that meet `condition`, in the same pass."""
-    folder = _folder_until_exit(rows.sparkSession)
-    count = count_while(rows, lambda counted: _write_copy(counted, folder), condition)
-    return _read_copy(rows, folder), count
+    copy, (count,) = materialize_observing(rows, F.count("*") if condition is None else F.count_if(condition))
+    return copy, count
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all copies that are materialized during the block at its end, as a job that never ends must."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
 
 
 @contextmanager
@@ -106,9 +123,12 @@ def _scratch_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
     return folder, remove
 
 
-def _folder_until_exit(spark: SparkSession) -> str:
+def _folder_until_done(spark: SparkSession) -> str:
     folder, remove = _scratch_folder(spark)
-    atexit.register(remove)
+    if scope := _scope.get():
+        scope.callback(remove)
+    else:
+        atexit.register(remove)
     return folder
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructType, TimestampNTZType, TimestampType
 
 from ledgerflow.functions.dates import cast_in_utc
 from ledgerflow.scratch import scratch_copy
@@ -25,6 +25,10 @@ log = logging.getLogger(__name__)
 
 _ROW_NO = "_row_no"
 
+# The types by which a read can be divided, and the columns of the sinks that have many distinct values.
+_RANGE_TYPES = ("string", "int", "bigint", "date", "timestamp_ntz")
+_WELL_SPREAD = ("topic_offset", "transaction_date", "event_timestamp")
+
 # Spark type -> SQL column type. Strings and types that are not listed are stored as text.
 SQL_TYPES = {
     "boolean": "BOOLEAN",
@@ -72,8 +76,9 @@ DERBY = Dialect(text="CLOB", key_text="VARCHAR(1000)", max_precision=31, compare
 class JdbcTable(Table):
     """`options` are Spark's JDBC options, such as `user`, `password` and `batchsize`.
 
-    At most `connections` tasks write at a time, and as many share a read by ranges of the `uuid_column`
-    if the table has it. Keys become primary keys, so they cannot be null.
+    At most `connections` tasks write at a time, and as many share a read by ranges of the `uuid_column`.
+    A table without it is shared by ranges of another column, with at least `rows_per_task` rows in each. Keys become
+    primary keys, so they cannot be null.
     """
 
     url: str = field(repr=False)
@@ -81,6 +86,7 @@ class JdbcTable(Table):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     uuid_column: str = "transaction_id"
     connections: int = 16
+    rows_per_task: int = 100_000
 
     @property
     def dialect(self) -> Dialect:
@@ -91,9 +97,8 @@ class JdbcTable(Table):
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self._scan(spark, self.name)
-        if self.uuid_column in rows.columns and "partitionColumn" not in self.options:
-            ranges = _uuid_ranges(self.dialect.comparable(self.uuid_column), self.connections)
-            rows = self._scan(spark, self.name, ranges)
+        if "partitionColumn" not in self.options:
+            rows = self._scan(spark, self.name, self._shares(spark, rows.schema))
         zone_less = [column.name for column in rows.schema if column.dataType == TimestampNTZType()]
         return rows.withColumns(
             {name: cast_in_utc(F.col(name), TimestampNTZType(), TimestampType()) for name in zone_less}
@@ -137,6 +142,23 @@ class JdbcTable(Table):
     def _scan(self, spark: SparkSession, table: str, ranges: list[str] | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties())
 
+    def _shares(self, spark: SparkSession, schema: StructType) -> list[str] | None:
+        """Conditions that divide the rows evenly among tasks. Without UUIDs, the database finds where to cut."""
+        if self.uuid_column in schema.names:
+            starts = [f"{part * 0x10000 // self.connections:04x}" for part in range(1, self.connections)]
+            cuts = [f"'{start}0000-0000-0000-0000-000000000000'" for start in starts]
+            return _ranges(self.dialect.comparable(self.uuid_column), cuts)
+        ordered = [column for column in schema if column.dataType.simpleString() in _RANGE_TYPES]
+        [count] = map(int, self._texts(spark, f"SELECT COUNT(*) FROM {self.name}"))
+        if not ordered or (tasks := min(count // self.rows_per_task, self.connections)) < 2:
+            return None
+        column = next((column for column in ordered if column.name in _WELL_SPREAD), ordered[0])
+        name = self.dialect.comparable(column.name) if column.dataType == StringType() else _quoted(column.name)
+        values = f"SELECT {name} AS v FROM {self.name} WHERE {name} IS NOT NULL ORDER BY 1"
+        numbered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM ({values}) s"
+        cuts = self._texts(spark, f"SELECT DISTINCT v FROM ({numbered}) r WHERE MOD(n, {count // tasks + 1}) = 0 ORDER BY 1")
+        return _ranges(name, [f"CAST({_literal(cut)} AS {self.dialect.column_type(column.dataType, True)})" for cut in cuts])
+
     def _create_if_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         if not self._has_table(rows.sparkSession, self.name):
             self._execute(rows.sparkSession, [self.dialect.create_table(self.name, rows.schema, key)])
@@ -198,6 +220,11 @@ class JdbcTable(Table):
         with self._transaction(spark) as statement:
             return statement.executeQuery(query).next()
 
+    def _texts(self, spark: SparkSession, query: str) -> list[str]:
+        with self._transaction(spark) as statement:
+            found = statement.executeQuery(query)
+            return [found.getString(1) for _ in iter(found.next, False)]
+
     def _execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
         with self._transaction(spark) as statement:
             for sql in statements:
@@ -223,9 +250,8 @@ class JdbcTable(Table):
             connection.close()
 
 
-def _uuid_ranges(name: str, count: int) -> list[str]:
-    """`count` conditions that divide UUIDs evenly. Any other value, null too, meets exactly one."""
-    cuts = [f"'{part * 0x10000 // count:04x}0000-0000-0000-0000-000000000000'" for part in range(1, count)]
+def _ranges(name: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that divide a column at ascending `cuts`. Any value, null too, meets exactly one."""
     if not cuts:
         return ["1 = 1"]
     inner = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(cuts, cuts[1:])]

@@ -3,140 +3,215 @@
 Each write is an ordinary Spark write into a new numbered subfolder, and counts once Spark has put its
 `_SUCCESS` file there. Nothing is overwritten, renamed or deleted, so a job may stop at any point, on an
 object store too, and readers see all of a write or none. A table takes one writer at a time.
+
+The subfolders stand on shelves of a few hundred, and a write looks only at the last shelf. So it costs the same
+however long a stream has run.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.filesystem import child_names, completed_writes, is_file, literal_path
-from ledgerflow.operators.frames import greatest_row, null_safe_join
+from ledgerflow.filesystem import child_names, create_file, folder_bytes, is_file, literal_path
 from ledgerflow.scratch import count_while
+from ledgerflow.session import LISTING_TASKS, default_settings
 from ledgerflow.sinks.table import DELETED, Table
 
+WRITES_PER_SHELF = 200
+
 _WRITE_NO = "_write_no"
+_LATEST = 10**10 - 1
+_GUARD = "shelf=-/write=-/holds-superseded-rows.read-it-with-ledgerflow.parquet"
 
 
 class _Write(NamedTuple):
+    """A write makes void those between `follows` and itself. One that follows -1 voids the initial content too."""
+
     number: int
+    follows: int
     kind: str
-    path: str
+    attempt: str
+
+    @classmethod
+    def named(cls, name: str) -> _Write:
+        number, follows, kind, attempt = name.removeprefix("write=").split(".")
+        return cls(int(number), int(follows), kind, attempt)
+
+    @property
+    def name(self) -> str:
+        return f"write={self.number:010d}.{self.follows}.{self.kind}.{self.attempt}"
+
+    @property
+    def folder(self) -> str:
+        return f"{_shelf(self.number)}/{self.name}"
 
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
     """Parquet that was in `path` before the first write is the table's initial content.
 
-    An upsert stores only its changes, which `read` applies. After `fold_after` upserts the table is
-    written out whole, so that reads stay cheap.
+    Any tool can read a table that was only appended to. Once rows have been superseded, a guard file that is no
+    Parquet makes such reads fail, so that they cannot count money twice.
+
+    An upsert stores only its changes, which `read` applies. When `fold_after` of them are in force, the newest are
+    merged with as many older writes as they outweigh. So a row is copied a logarithmic number of times.
     """
 
     path: str
-    fold_after: int = field(default=64, repr=False)
+    fold_after: int = field(default=32, repr=False)
 
     def stored_schema(self, spark: SparkSession) -> StructType | None:
-        if latest := next(self._writes(spark), None):
-            return _read_folders(spark, [latest]).drop(_WRITE_NO, DELETED).schema
+        if latest := next(self._in_force(spark), None):
+            return self._scan(spark, [latest]).drop(_WRITE_NO, DELETED).schema
         initial = self._initial_content(spark)
         return None if initial is None else initial.schema
 
+    def exists(self, spark: SparkSession) -> bool:
+        return any(self._in_force(spark)) or self._initial_content(spark) is not None
+
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self._content(spark, self._writes(spark))
+        rows = self._content(spark, _LATEST, F.lit(True))
         if rows is None:
             raise FileNotFoundError(f"There is no table in {self.path}")
         return rows
 
-    def read_before(self, load: str, like: DataFrame) -> DataFrame:
-        """Like `read_or_empty`, but as the table was before `load`, so that a replay sees the same rows."""
-        spark = like.sparkSession
-        own = next(self._writes(spark, load), None)
-        earlier = (write for write in self._writes(spark) if not own or write.number < own.number)
-        rows = self._content(spark, earlier)
+    def read_keys(self, like: DataFrame, wanted: Column, before_load: str | None = None) -> DataFrame:
+        """With `before_load`, the rows are as they were before that load, so that its replay sees the same."""
+        own = self._write_of(like.sparkSession, before_load) if before_load else None
+        rows = self._content(like.sparkSession, own.number - 1 if own else _LATEST, wanted)
         return like.limit(0) if rows is None else rows
 
     def has_load(self, spark: SparkSession, load: str) -> bool:
-        return any(self._writes(spark, load))
+        return self._write_of(spark, load) is not None
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "replace", None)
+        self._guard(rows.sparkSession)
+        self._write(rows, "rows", None, follows=-1)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
         """The folders whose rows no new reader needs. Their `_SUCCESS` files still record past loads."""
-        writes = list(self._writes(spark))
-        return [write.path for write in writes[len(_in_force(writes)) :]]
+        in_force = list(self._in_force(spark))
+        stored = {write for shelf in self._shelves(spark) for write in self._on_shelf(spark, shelf)}
+        older = [write for write in stored.difference(in_force) if in_force and write.number < in_force[0].number]
+        return [f"{self.path}/{write.folder}" for write in sorted(older)]
 
     def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
-        return count_while(rows, lambda counted: self._write(counted, "append", load))
+        return count_while(rows, lambda counted: self._write(counted, "rows", load))
 
     def _upsert(self, changes: DataFrame, key: Sequence[str], load: str | None) -> None:
         spark = changes.sparkSession
-        writes = _in_force(self._writes(spark))
-        write_no = F.lit(self._next_number(spark)).cast("bigint").alias(_WRITE_NO, metadata={"key": list(key)})
-        self._write(changes.select("*", write_no), "upsert", load)
-        if sum(write.kind == "upsert" for write in writes) + 1 >= self.fold_after:
-            self.replace(self.read(spark).hint("rebalance"))
-
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
-        number = self._next_number(rows.sparkSession)
-        folder = f"write={number:010d}.{kind}.{_folder_safe(load or '')}.{uuid.uuid4().hex[:8]}"
+        self._guard(spark)
+        self._write(changes.withMetadata(DELETED, {"key": list(key)}), "changes", load)
+        writes = list(self._in_force(spark))
+        if sum(write.kind == "changes" for write in writes) >= max(self.fold_after, 2):
+            folded = self._due_to_fold(spark, writes)
+            # Sorted rows let a read of some keys skip the row groups of all others.
+            merged = self._merged(spark, folded, None, F.lit(True)).orderBy(*key)
+            self._write(merged.withMetadata(DELETED, {"key": list(key)}), "changes", None, folded[-1].follows)
+
+    def _due_to_fold(self, spark: SparkSession, writes: list[_Write]) -> list[_Write]:
+        """The newest writes, back to the oldest that is no larger than all after it together."""
+        sizes = [folder_bytes(spark, f"{self.path}/{write.folder}") for write in writes]
+        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[:place])]
+        return writes[: max(outweighed, default=1) + 1]
+
+    def _write(self, rows: DataFrame, kind: str, load: str | None, follows: int | None = None) -> None:
+        spark = rows.sparkSession
+        latest = next((write.number for write in self._in_force(spark)), 0)
+        write = _Write(latest + 1, latest if follows is None else follows, kind, uuid.uuid4().hex[:8])
+        if load:
+            create_file(spark, f"{self._attempts(load)}/{write.name}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder}")
+        writer.parquet(f"{self.path}/{write.folder}")
+
+    def _guard(self, spark: SparkSession) -> None:
+        if not is_file(spark, f"{self.path}/{_GUARD}") and self.exists(spark):
+            create_file(spark, f"{self.path}/{_GUARD}", "Read this table through ledgerflow.sinks.ParquetTable.\n")
+
+    def _attempts(self, load: str) -> str:
+        """The folder that names each write which was begun for a load."""
+        return f"{self.path}/_loads/" + re.sub(r"[^A-Za-z0-9-]", lambda character: f"_{ord(character[0]):x}_", load)
+
+    def _write_of(self, spark: SparkSession, load: str) -> _Write | None:
+        attempts = map(_Write.named, child_names(spark, self._attempts(load)))
+        return next((write for write in attempts if self._is_complete(spark, write)), None)
+
+    def _is_complete(self, spark: SparkSession, write: _Write) -> bool:
+        return is_file(spark, f"{self.path}/{write.folder}/_SUCCESS")
+
+    def _shelves(self, spark: SparkSession) -> list[str]:
+        return [name for name in child_names(spark, self.path) if re.fullmatch(r"shelf=\d+", name)]
+
+    def _on_shelf(self, spark: SparkSession, shelf: str) -> list[_Write]:
+        return [_Write.named(name) for name in child_names(spark, f"{self.path}/{shelf}") if name.startswith("write=")]
 
-    def _writes(self, spark: SparkSession, load: str | None = None) -> Iterator[_Write]:
-        """The completed writes, or those of one load, newest first."""
-        for name in completed_writes(spark, self.path, f"write=*.*.{_folder_safe(load) if load else '*'}.*"):
-            number, kind, *_ = name.removeprefix("write=").split(".")
-            yield _Write(int(number), kind, f"{self.path}/{name}")
+    def _in_force(self, spark: SparkSession, until: int = _LATEST) -> Iterator[_Write]:
+        """The completed writes up to a number that no later one of them makes void, newest first.
 
-    def _next_number(self, spark: SparkSession) -> int:
-        return next((write.number for write in self._writes(spark)), 0) + 1
+        A number is used again until a write completes. So only the last number and repeated ones need a check.
+        """
+        is_last = True
+        for shelf in reversed(self._shelves(spark)):
+            stored = self._on_shelf(spark, shelf) if until > 0 and shelf <= _shelf(until) else []
+            for number, same_number in groupby(reversed(stored), lambda write: write.number):
+                attempts = list(same_number) if number <= until else []
+                if is_last or len(attempts) > 1:
+                    attempts = [write for write in attempts if self._is_complete(spark, write)]
+                if attempts:
+                    yield attempts[0]
+                    until, is_last = attempts[0].follows, False
 
     def _initial_content(self, spark: SparkSession) -> DataFrame | None:
         if is_file(spark, self.path):
             return spark.read.parquet(literal_path(self.path))
-        names = [name for name in child_names(spark, self.path) if not name.startswith(("write=", "_", "."))]
+        names = [name for name in child_names(spark, self.path) if not name.startswith(("shelf=", "_", "."))]
         paths = [literal_path(f"{self.path}/{name}") for name in names]
         return spark.read.option("basePath", self.path).parquet(*paths) if paths else None
 
-    def _content(self, spark: SparkSession, newest_first: Iterable[_Write]) -> DataFrame | None:
-        writes = _in_force(newest_first)
-        parts = []
-        if not writes or writes[-1].kind != "replace":
-            if (initial := self._initial_content(spark)) is not None:
-                parts.append(initial)
-        if whole_rows := [write for write in writes if write.kind != "upsert"]:
-            parts.append(_read_folders(spark, whole_rows))
-        if upserts := [write for write in writes if write.kind == "upsert"]:
-            changes = _read_folders(spark, upserts)
-            key = changes.schema[_WRITE_NO].metadata["key"]
-            parts = [null_safe_join(part, changes.select(*key), key, "left_anti") for part in parts]
-            newest = greatest_row(changes, key, [_WRITE_NO]) if len(upserts) > 1 else changes
-            parts.append(newest.where(~F.col(DELETED)).drop(_WRITE_NO, DELETED))
-        return reduce(DataFrame.unionByName, parts) if parts else None
-
-
-def _in_force(newest_first: Iterable[_Write]) -> list[_Write]:
-    """The writes back to the last replacement, which makes all before it void."""
-    writes = []
-    for write in newest_first:
-        writes.append(write)
-        if write.kind == "replace":
-            break
-    return writes
-
-
-def _read_folders(spark: SparkSession, writes: list[_Write]) -> DataFrame:
-    return spark.read.parquet(*[literal_path(write.path) for write in writes])
-
-
-def _folder_safe(load: str) -> str:
-    return re.sub(r"[^A-Za-z0-9-]", lambda character: f"_{ord(character[0]):x}_", load)
+    def _content(self, spark: SparkSession, until: int, wanted: Column) -> DataFrame | None:
+        writes = list(self._in_force(spark, until))
+        initial = None if writes and writes[-1].follows < 0 else self._initial_content(spark)
+        if not writes and initial is None:
+            return None
+        rows = self._merged(spark, writes, initial, wanted)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows
+
+    def _merged(self, spark: SparkSession, writes: list[_Write], initial: DataFrame | None, wanted: Column) -> DataFrame:
+        """The rows and deletions that no later change of the same key supersedes."""
+        parts = [] if initial is None else [initial.withColumn(_WRITE_NO, F.lit(0))]
+        by_kind = {kind: [write for write in writes if write.kind == kind] for kind in ("rows", "changes")}
+        parts += [self._scan(spark, of_kind) for of_kind in by_kind.values() if of_kind]
+        rows = parts[0].where(wanted)
+        for part in parts[1:]:
+            rows = rows.unionByName(part.where(wanted), allowMissingColumns=True)
+        if by_kind["changes"] and (len(writes) > 1 or initial is not None):
+            key = parts[-1].schema[DELETED].metadata["key"]
+            later = parts[-1].where(wanted).select(*[F.col(name).alias(f"_later_{name}") for name in (*key, _WRITE_NO)])
+            same_key = [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in key]
+            rows = rows.join(later, [*same_key, F.col(f"_later_{_WRITE_NO}") > F.col(_WRITE_NO)], "left_anti")
+        return rows.drop(_WRITE_NO)
+
+    def _scan(self, spark: SparkSession, writes: list[_Write]) -> DataFrame:
+        """The rows of writes of one kind, each with the number of its write. A whole shelf is read by one pattern."""
+        folders = []
+        for shelf, of_shelf in groupby(writes, lambda write: _shelf(write.number)):
+            wanted = [write.folder for write in of_shelf]
+            is_closed = shelf != _shelf(writes[0].number)
+            folders += [f"{shelf}/write=*"] if is_closed and len(wanted) == len(self._on_shelf(spark, shelf)) else wanted
+        with default_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+            rows = spark.read.parquet(*[f"{literal_path(self.path)}/{folder}" for folder in folders])
+        name = F.substring_index(F.col("_metadata.file_path"), "/write=", -1)
+        return rows.withColumn(_WRITE_NO, F.substring(name, 1, 10).cast("long"))
+
+
+def _shelf(number: int) -> str:
+    return f"shelf={number // WRITES_PER_SHELF:08d}"

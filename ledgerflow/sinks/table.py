@@ -18,7 +18,7 @@ class Table(ABC):
     """A table that is created by its first write. Appends and upserts leave its schema as it is.
 
     A write is safe to repeat in either of two ways: by `key`, or by the name of its `load`, which the
-    table records in the same step as the rows. Given both, the name is used, which spares a scan.
+    table records in the same step as the rows.
     """
 
     records_loads = True
@@ -46,16 +46,22 @@ class Table(ABC):
         spark = like.sparkSession
         return align_to_target(self.read(spark), like.schema) if self.exists(spark) else like.limit(0)
 
+    def read_keys(self, like: DataFrame, wanted: Column) -> DataFrame:
+        """Like `read_or_empty`, for the rows whose key columns meet a condition. The rest need not be read."""
+        return self.read_or_empty(like).where(wanted)
+
     def append(self, rows: DataFrame, key: Sequence[str] = (), load: str | None = None) -> int:
         """Add `rows`, leaving out those whose `key` is stored already, and return how many were added."""
-        spark = rows.sparkSession
-        if load and self.has_load(spark, load):
-            return 0
-        if (schema := self.stored_schema(spark)) is not None:
-            if key and not (load and self.records_loads):
-                rows = rows.join(self.read(spark).select(*key), list(key), "left_anti")
-            rows = align_to_target(rows, schema)
-        return self._append(rows, key, load)
+        if key and self.exists(rows.sparkSession):
+            rows = rows.join(self.read(rows.sparkSession).select(*key), list(key), "left_anti")
+        return self._append_once(rows, key, load)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], load: str) -> int:
+        """Like `append` for rows that only this load can have stored, such as the next messages of a topic.
+
+        The load's name then tells whether they are there, which spares a scan of the stored keys.
+        """
+        return self._append_once(rows, key, load) if self.records_loads else self.append(rows, key, load)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], load: str | None = None) -> None:
         """Insert or replace one row per `key`. A row with a true `DELETED` column removes its key."""
@@ -68,6 +74,12 @@ class Table(ABC):
             changes = align_to_target(changes, StructType([*schema, changes.schema[DELETED]]))
         self._upsert(changes, key, load)
 
+    def _append_once(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int:
+        if load and self.has_load(rows.sparkSession, load):
+            return 0
+        schema = self.stored_schema(rows.sparkSession)
+        return self._append(rows if schema is None else align_to_target(rows, schema), key, load)
+
     @abstractmethod
     def _append(self, rows: DataFrame, key: Sequence[str], load: str | None) -> int: ...
 

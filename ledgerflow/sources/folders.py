@@ -1,107 +1,157 @@
-"""Landing folders, read as one `path, content` row per file."""
+"""Landing folders, read as one `path, content` row per file.
+
+Spark's file sources keep the whole listing in one process, and pass over files that are empty or whose names start
+with a dot or an underscore. A bank statement may be any of those, so here the executors list and read the files,
+through Arrow's file systems: local or mounted disks, HDFS, S3, Google Cloud Storage and Azure.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote, unquote, urlsplit
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.filesystem import hadoop_path, literal_path
+from ledgerflow.filesystem import hadoop_path
+from ledgerflow.scratch import materialize_observing
 
 WORKBOOK_PATTERN = "*.xlsx"
 RECORD_FILE_PATTERN = "*.json"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "path string, location string, size long"
+_SHARED_OUT_LEVELS = 2
+_BYTES_PER_TASK = 32 << 20
+_BYTES_TO_OPEN_A_FILE = 16 << 10
+
+# What follows the percent sign in an escaped name: a character's code, or two dashes for an empty name.
+_ESCAPE_CODES = "00|25|2E|3A|--"
+
+
+@dataclass(frozen=True)
+class Listing:
+    """A stored table of files, with each one's relative `path`, its `location` in the `folder` and its `size`."""
+
+    folder: FileFolder
+    files: DataFrame
+    count: int
+    size: int
+
+    @classmethod
+    def of(cls, folder: FileFolder, files: DataFrame) -> Listing:
+        files, (count, size) = materialize_observing(files, F.count("*"), F.sum("size"))
+        return cls(folder, files, count, size or 0)
+
+    def parts(self, count: int) -> Iterator[Listing]:
+        """The files dealt into `count` listings of about the same size, or into one."""
+        if count <= 1:
+            return iter([self])
+        part = F.pmod(F.xxhash64("path"), F.lit(count))
+        return (Listing.of(self.folder, self.files.where(part == number)) for number in range(count))
+
+    def read(self, done: DataFrame | None = None) -> DataFrame:
+        """`path, content` of the files, except those whose `path` and SHA-256 `file_digest` are in `done`."""
+        spark = self.files.sparkSession
+        if not self.count:
+            return self.files.select("path", F.lit(b"").alias("content"))
+        uri = _arrow_uri(spark, self.folder.path)
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, _ = FileSystem.from_uri(uri)
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with storage.open_input_file(file["location"]) as opened:
+                    content = opened.read()
+                if not file.get("done") or hashlib.sha256(content).hexdigest() not in file["done"]:
+                    yield pa.record_batch({"path": [file["path"]], "content": [content]})
+
+        files = self.files
+        if done is not None:
+            files = files.join(done.groupBy("path").agg(F.collect_set("file_digest").alias("done")), "path", "left")
+        tasks = (self.size + self.count * _BYTES_TO_OPEN_A_FILE) // _BYTES_PER_TASK
+        tasks = min(max(tasks, spark.sparkContext.defaultParallelism), self.count)
+        return files.repartition(tasks, "path").mapInArrow(read_files, "path string, content binary")
 
 
 @dataclass(frozen=True)
 class FileFolder:
-    """The files in a folder and its subfolders whose names match `pattern`, by their relative paths.
+    """All files in a folder and its subfolders whose names match `pattern`, by their relative paths.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden. Set `quoted_names`
-    for a folder that `restore_files` wrote.
+    Set `escaped_names` for a folder that `restore_files` wrote.
     """
 
     path: str
     pattern: str = "*"
-    quoted_names: bool = False
+    escaped_names: bool = False
 
-    def read(self, spark: SparkSession, first_only: bool = False) -> DataFrame:
-        """All matching files, or only the one with the smallest path. No match is an error."""
-        scan = self._scan(spark)
-        listed = scan.inputFiles()
-        if not listed:
+    def read(self, spark: SparkSession, first_only: bool = False, done: DataFrame | None = None) -> DataFrame:
+        """All matching files, or only the one with the smallest path; see `Listing.read`. No match is an error."""
+        files = self.files(spark)
+        listing = Listing.of(self, files.orderBy("path").limit(1) if first_only else files)
+        if not listing.count:
             raise FileNotFoundError(f"No file in {self.path} matches {self.pattern}")
-        files = self._with_content(scan).unionByName(self._empty_among(listed, scan))
-        return files.where(F.col("path") == files.agg(F.min("path")).scalar()) if first_only else files
-
-    def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """The files as they arrive, except those that `empty_files` lists."""
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).options(**self._options())
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._with_content(reader.load(literal_path(self.path)))
+        return listing.read(done)
 
-    def empty_files(self, spark: SparkSession) -> DataFrame:
-        """The files of zero bytes. Spark lists them but scans no row for them, and loads must report them."""
-        scan = self._scan(spark)
-        return self._empty_among(scan.inputFiles(), scan)
+    def read_if_any(self, spark: SparkSession, done: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but a folder that is absent or has no matching file gives no rows."""
+        return Listing.of(self, self.files(spark)).read(done)
 
-    def _options(self) -> dict[str, str]:
-        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": "true"}
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
+    def files(self, spark: SparkSession) -> DataFrame:
+        """`path, location, size` of the matching files. The subfolders of the first levels are shared out to tasks."""
         file_system, location = hadoop_path(spark, self.path)
+        entries = spark.range(1, numPartitions=1).selectExpr("'' AS path", "'' AS location", "bigint(NULL) AS size")
         if not file_system.isDirectory(location):
-            raise FileNotFoundError(f"There is no folder {self.path}")
-        return spark.read.format("binaryFile").options(**self._options()).load(literal_path(self.path))
-
-    def _root(self, spark: SparkSession) -> JavaObject:
-        file_system, location = hadoop_path(spark, self.path)
-        return file_system.makeQualified(location)
-
-    def _with_content(self, scan: DataFrame) -> DataFrame:
-        prefix = self._root(scan.sparkSession).toString().rstrip("/") + "/"
-        return scan.select(self._original(F.substr("path", F.lit(len(prefix) + 1))), "content")
-
-    def _empty_among(self, listed: list[str], scan: DataFrame) -> DataFrame:
-        spark = scan.sparkSession
-        prefix = self._root(spark).toUri().getPath().rstrip("/") + "/"
-        paths = pa.array([unquote(urlsplit(uri).path).removeprefix(prefix) for uri in listed], pa.string())
-        return (
-            spark.createDataFrame(pa.table({"path": paths}))
-            .select(self._original(F.col("path")), F.lit(b"").alias("content"))
-            .join(self._with_content(scan).select("path"), "path", "left_anti")
-        )
-
-    def _original(self, stored_path: Column) -> Column:
-        if self.quoted_names:
-            stored_path = F.url_decode(F.translate(stored_path, "+", ""))
-        return stored_path.alias("path")
+            return entries.limit(0)
+        uri, pattern, escaped_names = _arrow_uri(spark, self.path), self.pattern, self.escaped_names
+
+        def original(stored: str) -> str:
+            if not escaped_names:
+                return stored
+            return re.sub(f"%({_ESCAPE_CODES})", lambda code: bytes.fromhex(code[1].strip("-")).decode(), stored)
+
+        def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+            """Replace each folder, which is an entry without a size, by what it holds."""
+            storage, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(batch["size"].is_valid())
+                for folder in batch.filter(batch["size"].is_null())["location"].to_pylist():
+                    found = [
+                        (original(entry.path[len(root) :].lstrip("/")), entry.path, entry.size)
+                        for entry in storage.get_file_info(FileSelector(folder or root, True, recursive))
+                        if (entry.is_file and fnmatchcase(entry.base_name, pattern))
+                        or (entry.type == FileType.Directory and not recursive)
+                    ]
+                    yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(batch.schema)))
+
+        for _ in range(_SHARED_OUT_LEVELS):
+            entries = entries.mapInArrow(lambda batches: open_folders(batches, False), _LISTING)
+            entries = entries.repartition(spark.sparkContext.defaultParallelism, "location")
+        return entries.mapInArrow(lambda batches: open_folders(batches, True), _LISTING)
 
 
 def restore_files(archive: DataFrame, folder: str, pattern: str = "*") -> FileFolder:
     """Write a table of `path, content` rows out as files, from the executors.
 
-    Paths are percent-encoded, and a `+` goes before each part that is empty or starts like a hidden name.
-    So no path can leave `folder`, hide its file or hold a character that a file system refuses.
+    Only what the file system would refuse, or what would lead out of `folder`, is escaped. So a name that is
+    short enough for a file system stays so.
     """
     file_system, location = hadoop_path(archive.sparkSession, folder)
     file_system.mkdirs(location)
-    uri = re.sub("^s3[an]:", "s3:", file_system.resolvePath(location).toUri().toASCIIString())
+    uri = _arrow_uri(archive.sparkSession, folder)
+    refused = re.compile(rf"%(?={_ESCAPE_CODES})|\0|^\.(?=\.?\Z)" + ("|:" if uri.startswith("hdfs:") else ""))
+
+    def escaped(name: str) -> str:
+        return refused.sub(lambda character: f"%{ord(character[0]):02X}", name) or "%--"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{root}/" + re.sub(r"(?<![^/])(?![^._/])", "+", quote(path))
+                target = "/".join([root, *map(escaped, path.split("/"))])
                 storage.create_dir(target.rpartition("/")[0])
                 with storage.open_output_stream(target, compression=None) as file:
                     file.write(content.as_buffer())
@@ -109,4 +159,10 @@ def restore_files(archive: DataFrame, folder: str, pattern: str = "*") -> FileFo
 
     written = archive.select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
-    return FileFolder(folder, pattern, quoted_names=True)
+    return FileFolder(folder, pattern, escaped_names=True)
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The address of an existing folder, with Hadoop's default file system and mount tables resolved."""
+    file_system, location = hadoop_path(spark, folder)
+    return re.sub("^s3[an]:", "s3:", file_system.resolvePath(location).toUri().toASCIIString())

@@ -9,16 +9,17 @@ from ledgerflow.functions import json_text
 
 
 def split_record_files(files: DataFrame) -> DataFrame:
-    """Split `path, content` rows into `path, status, record_no, record`, one row per array element.
+    """Split `path, content` rows into `path, file_digest, status, record_no, record`, one row per array element.
 
     `status` is `ok`, `not_array` or `invalid_json`. A file without elements gives one row with a null
     `record_no`. `record` is the element in the tagged form of `json_text`, or null if it is no object.
     """
     return (
         _with_elements(files)
-        .select("path", "status", F.posexplode_outer("elements").alias("position", "element"))
+        .select("path", "file_digest", "status", F.posexplode_outer("elements").alias("position", "element"))
         .select(
             "path",
+            "file_digest",
             "status",
             (F.col("position").cast("bigint") + 1).alias("record_no"),
             F.when(_is_record(F.col("element")), F.col("element")).alias("record"),
@@ -39,14 +40,15 @@ def validate_record_files(files: DataFrame) -> DataFrame:
 
 
 def _with_elements(files: DataFrame) -> DataFrame:
-    texts = files.select("path", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    texts = files.select("path", F.sha2("content", 256).alias("file_digest"), text.alias("text"))
     status = (
         F.when(F.col("elements").isNotNull(), "ok")
         .when(json_text.is_json(F.col("text")), "not_array")
         .otherwise("invalid_json")
     )
     elements = json_text.tagged_elements(json_text.tag_scalars(F.col("text")))
-    return texts.withColumn("elements", elements).select("path", status.alias("status"), "elements")
+    return texts.withColumn("elements", elements).select("path", "file_digest", status.alias("status"), "elements")
 
 
 def _is_record(element: Column) -> Column:

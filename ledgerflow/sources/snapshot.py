@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.filesystem import literal_path, stream_path
+from ledgerflow.filesystem import literal_path
+from ledgerflow.sources.file_streams import parquet_stream
 from ledgerflow.sources.topics import FolderTopic
 
 TABLE_SCHEMAS = {
@@ -36,7 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its files."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(stream_path(spark, table_path(data_dir, name)))
+    return parquet_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
-from ledgerflow.filesystem import child_names, literal_path, stream_path
+from ledgerflow.filesystem import child_names, literal_path
 from ledgerflow.scratch import count_while, materialize
+from ledgerflow.sources.file_streams import parquet_stream
+
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 # `monotonically_increasing_id` numbers the rows of a task in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -29,8 +32,11 @@ class Topic(ABC):
         """All messages that the topic holds now."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream that starts at the earliest one."""
+    def stream(self, spark: SparkSession, in_offset_order: bool = False) -> DataFrame:
+        """The messages as a stream of bounded batches that starts at the earliest one.
+
+        With `in_offset_order`, no message comes in a batch before one with a lower offset in its partition.
+        """
 
     @abstractmethod
     def read_published(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -65,11 +71,9 @@ class FolderTopic(Topic):
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(literal_path(self.path))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGES)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(stream_path(spark, self.path))
+    def stream(self, spark: SparkSession, in_offset_order: bool = False) -> DataFrame:
+        # The files of an archive may hold the offsets in any order, so only taking them all keeps that order.
+        return parquet_stream(spark, self.path, schemas.MESSAGES, self.files_per_batch, whole_backlog=in_offset_order)
 
     def _send(self, messages: DataFrame) -> None:
         spark = messages.sparkSession
@@ -100,8 +104,10 @@ class KafkaTopic(Topic):
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.reader_options()).load())
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
+    def stream(self, spark: SparkSession, in_offset_order: bool = False) -> DataFrame:
+        most_messages = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", most_messages)
+        return from_kafka_records(reader.options(**self.reader_options()).load())
 
     def read_published(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         reader = spark.read.format("kafka").options(includeHeaders="true", **self.reader_options())

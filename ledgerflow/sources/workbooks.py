@@ -25,17 +25,18 @@ _DECODED = pa.schema(
         "source_row": pa.int64(),
         "cells": pa.map_(pa.string(), pa.string()),
         "error": pa.string(),
+        "has_1904_dates": pa.bool_(),
     }
 )
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
-    """Decode `path, content` rows into `source_file, file_digest, source_row, cells, error`.
+    """Decode `path, content` rows into `source_file, file_digest, source_row, cells, error, has_1904_dates`.
 
     Each sheet row comes with its `cells` by header. Each file also gives one row without a `source_row`,
     whose `error` is set if the file is unreadable, so that a single pass accounts for every file.
     """
-    read_first_sheet, unreadable = xlsx.read_first_sheet, xlsx.UNREADABLE
+    read_first_sheet, from_1904, unreadable = xlsx.read_first_sheet, xlsx.counts_days_from_1904, xlsx.UNREADABLE
 
     def to_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
@@ -46,11 +47,11 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
         The format limits a sheet to 1,048,576 rows.
         """
-        rows = ((path, digest, number, cells, None) for number, cells in read_first_sheet(content, DATE_HEADERS))
+        rows = ((path, digest, *row, None, None) for row in read_first_sheet(content, DATE_HEADERS))
         try:
-            return list(to_batches(chain(rows, [(path, digest, None, None, None)])))
+            return list(to_batches(chain(rows, [(path, digest, None, None, None, from_1904(content))])))
         except unreadable as error:
-            return list(to_batches(iter([(path, digest, None, None, f"{type(error).__name__}: {error}")])))
+            return list(to_batches(iter([(path, digest, None, None, f"{type(error).__name__}: {error}", False)])))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,7 +64,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The sheet rows, with the cells under all the headers of their sheet."""
-    return decoded.where(F.col("source_row").isNotNull()).drop("error")
+    return decoded.where(F.col("source_row").isNotNull()).drop("error", "has_1904_dates")
 
 
 def statement_cells(decoded: DataFrame) -> DataFrame:
@@ -77,6 +78,12 @@ def file_outcomes(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("source_row").isNull()).select("source_file", "file_digest", "error")
 
 
+def file_versions(decoded: DataFrame) -> DataFrame:
+    """The `path` and `file_digest` of each file, and whether it `has_1904_dates`."""
+    files = decoded.where(F.col("source_row").isNull())
+    return files.select(F.col("source_file").alias("path"), "file_digest", "has_1904_dates")
+
+
 def unreadable_files(decoded: DataFrame) -> DataFrame:
     """The files that gave no rows because of an `error`."""
     return file_outcomes(decoded).where(F.col("error").isNotNull())

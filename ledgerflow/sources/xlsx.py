@@ -34,7 +34,8 @@ UNREADABLE = (
 def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[tuple[int, dict]]:
     """The number and the `{header: text}` cells of each row below the header row that holds a value.
 
-    Numbers keep their stored text, except under `date_headers`. Of a repeated header the first counts.
+    Numbers keep their stored text, except under `date_headers`. Of a repeated header the first counts. A cell
+    that shows an error, such as #N/A, has no text.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet_part, strings_part = _locate_parts(book)
@@ -46,21 +47,32 @@ def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[
             texts, numeric = _cells(row, shared)
             if number == 1:
                 for column, header in sorted(texts.items()):
-                    column_of.setdefault(header, column)
+                    if header is not None:
+                        column_of.setdefault(header, column)
             elif texts:
                 for column in numeric.intersection(map(column_of.get, date_headers)):
                     texts[column] = _date_text(texts[column])
                 yield number, {header: texts.get(column) for header, column in column_of.items()}
 
 
+def counts_days_from_1904(content: bytes) -> bool:
+    """Whether a workbook uses the other date system. Its dates are read like any, and so come out 1,462 days early."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        settings = ElementTree.fromstring(book.read(_workbook_part(book))).find("{*}workbookPr")
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
+def _workbook_part(book: zipfile.ZipFile) -> str:
+    return _related_parts(book, "")["officeDocument"] if "_rels/.rels" in book.namelist() else "xl/workbook.xml"
+
+
 def _locate_parts(book: zipfile.ZipFile) -> tuple[str, str | None]:
     """The archive members of the first tab, which need not be `sheet1.xml`, and of the shared strings.
 
     Some exporters leave out the links to parts that have their customary names.
     """
-    members = book.namelist()
-    workbook = _related_parts(book, "")["officeDocument"] if "_rels/.rels" in members else "xl/workbook.xml"
-    customary_strings = "xl/sharedStrings.xml" if "xl/sharedStrings.xml" in members else None
+    workbook = _workbook_part(book)
+    customary_strings = "xl/sharedStrings.xml" if "xl/sharedStrings.xml" in book.namelist() else None
     parts = _related_parts(book, workbook)
     first_tab = ElementTree.fromstring(book.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     attributes = {name.rpartition("}")[2]: value for name, value in first_tab.items()}
@@ -86,7 +98,7 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _cells(row: Element, shared: list[str]) -> tuple[dict[int, str], set[int]]:
+def _cells(row: Element, shared: list[str]) -> tuple[dict[int, str | None], set[int]]:
     """The text of each cell with a value by column number, and the columns that hold numbers."""
     namespace = row.tag.removesuffix("row")
     texts, numeric = {}, set()
@@ -99,6 +111,8 @@ def _cells(row: Element, shared: list[str]) -> tuple[dict[int, str], set[int]]:
             texts[column] = _rich_text(inline)
         elif kind == "s" and value:
             texts[column] = shared[int(value)]
+        elif kind == "e":
+            texts[column] = None
         elif value or (kind == "str" and value is not None):
             texts[column] = value
             if kind == "n":

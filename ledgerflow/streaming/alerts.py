@@ -62,7 +62,7 @@ def alert_against_history(
         reason = F.when(F.col("previous_max").isNull(), "unknown_account").when(
             F.col("withdrawal_amt") > F.col("previous_max"), "above_history"
         )
-        sink.append(checked.withColumn("reason", reason).dropna(subset=["reason"]), TOPIC_POSITION, load)
+        sink.append_new(checked.withColumn("reason", reason).dropna(subset=["reason"]), TOPIC_POSITION, load)
 
     withdrawals = (
         decode_transactions(topic.stream(spark))

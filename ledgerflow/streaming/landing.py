@@ -1,8 +1,14 @@
-"""Staging workbooks as they land."""
+"""Staging workbooks as they land.
+
+Spark's file stream never sees a name that starts with a dot or an underscore, and remembers every path in one
+process. So this stream is driven by the trigger alone. Each batch is the files that the executors find in the folder
+and not in the load log.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import statements
-from ledgerflow.schemas import LEDGER_KEY
-from ledgerflow.scratch import scratch_copy
+from ledgerflow.plans.staging import load_rows, quarantine_rows, report_1904_dates
+from ledgerflow.scratch import scratch_copy, scratch_scope
 from ledgerflow.sinks import Table
 from ledgerflow.sources import workbooks
-from ledgerflow.sources.folders import FileFolder
+from ledgerflow.sources.file_streams import BATCH_BYTES_PER_CORE
+from ledgerflow.sources.folders import FileFolder, Listing
 from ledgerflow.streaming.runtime import StreamSettings, start_stream
 
 
@@ -28,21 +35,32 @@ def watch_landing_folder(
     files_per_batch: int | None = None,
     date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> StreamingQuery:
-    """Stage each workbook once as it arrives, and log what became of it.
+    """Stage each workbook once as it arrives, whatever its name and date, and log what became of it.
 
-    Files must appear whole: upload them under another ending and rename them.
+    Files must appear whole: upload them under another ending and rename them. A backlog is staged in parts, of
+    about `files_per_batch` files if that is given. Each part is logged last, so after a stop only it is read again.
+    Rows that another job has staged or repaired are not added a second time.
     """
 
-    def write(batch: DataFrame, load: str) -> None:
-        arrived = batch.unionByName(landing.empty_files(batch.sparkSession))
-        new_files = arrived.join(load_log.read_or_empty(arrived.select("path")), "path", "left_anti")
-        with scratch_copy(workbooks.decode_workbooks(new_files)) as decoded:
+    def stage(files: DataFrame) -> None:
+        with scratch_copy(workbooks.decode_workbooks(files)) as decoded:
             cells = workbooks.statement_cells(decoded)
-            staging.append(statements.stage_rows(cells, date_formats), LEDGER_KEY, load)
-            rejects.append(statements.reject_rows(cells), LEDGER_KEY, load)
-            load_log.append(log_entries(decoded), ["path"], load)
+            load_rows(cells, staging, date_formats)
+            quarantine_rows(cells, rejects, staging)
+            report_1904_dates(decoded)
+            load_log.append(log_entries(decoded), ["path"])
+
+    def stage_arrivals(tick: DataFrame, load: str) -> None:
+        with scratch_scope():
+            files = landing.files(tick.sparkSession)
+            new = Listing.of(landing, files.join(load_log.read_or_empty(files.select("path")), "path", "left_anti"))
+            if new.count or not load_log.exists(spark):
+                most_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+                for part in new.parts(ceil(new.count / files_per_batch if files_per_batch else new.size / most_bytes)):
+                    stage(part.read())
 
-    return start_stream(landing.stream(spark, files_per_batch), write, settings)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(ticks, stage_arrivals, settings)
 
 
 def log_entries(decoded: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ def report_late_transactions(
                 wall_clock(F.col("time_ms") + F.col("late_ms")).alias("watermark_at"),
                 "late_ms",
             )
-            sink.append(report, TOPIC_POSITION, load)
+            sink.append_new(report, TOPIC_POSITION, load)
 
-    decoded = decoding.decode_transactions(topic.stream(spark))
+    decoded = decoding.decode_transactions(topic.stream(spark, in_offset_order=True))
     timed = decoded.select(*TOPIC_POSITION, "account_no", F.col("date_ms").alias("time_ms"))
     return start_stream(timed.dropna(subset=["time_ms"]), write, settings)
 
@@ -68,22 +68,28 @@ def count_events_in_windows(
             counts = on_time.groupBy(floor_ms(F.col("time_ms"), window_ms).alias("start_ms")).agg(
                 F.count("*").alias("events"), F.coalesce(F.sum("test_data"), F.lit(0)).alias("test_data_sum")
             )
-            _add_counts(counts, windows, load)
+            first_ms, last_ms = batch.agg(F.min("time_ms") - window_ms, F.max("time_ms")).first()
+            in_batch = F.col("start_ms").between(first_ms, last_ms)
+            _add_counts(counts, windows.read_keys(counts, in_batch, before_load=load), windows, load)
 
-        closing_ms = F.col("start_ms") + window_ms + delay_ms
+        # Only the batch's own windows can change, and those that the lowest mark has passed in either direction.
         new_marks = marks.read(spark)
-        was_closed, is_closed = (
-            (closing_ms <= known.agg(F.min("time_ms")).scalar()).eqNullSafe(True)
-            for known in (marks.read_before(load, new_marks), new_marks)
-        )
-        states = windows.read(spark).withColumns({"was_closed": was_closed, "is_closed": is_closed})
+        closed_until = [
+            known.agg(F.min("time_ms") - window_ms - delay_ms).first()[0]
+            for known in (marks.read_keys(new_marks, F.lit(True), before_load=load), new_marks)
+        ]
+        passed = F.col("start_ms").between(*closed_until) | F.col("start_ms").between(*reversed(closed_until))
+        was_closed, is_closed = ((F.col("start_ms") <= F.lit(start_ms)).eqNullSafe(True) for start_ms in closed_until)
+        states = windows.read_keys(counts, in_batch | passed)
+        states = states.withColumns({"was_closed": was_closed, "is_closed": is_closed})
         recounted = F.col("is_closed") & (F.col("last_load") == load)
         changes = states.where(recounted | (F.col("was_closed") != F.col("is_closed"))).select(
             wall_clock(F.col("start_ms")).alias("window_start"), *_COUNTS, (~F.col("is_closed")).alias(DELETED)
         )
         sink.upsert(changes, ["window_start"], load)
 
-    events = decoding.sound_rows(decoding.decode_with_faults(topic.stream(spark), decoding.EVENT_FIELDS))
+    messages = topic.stream(spark, in_offset_order=True)
+    events = decoding.sound_rows(decoding.decode_with_faults(messages, decoding.EVENT_FIELDS))
     timed = events.select(*TOPIC_POSITION, "test_data", F.col("event_ms").alias("time_ms"))
     return start_stream(timed.dropna(subset=["time_ms"]), write, settings)
 
@@ -91,7 +97,7 @@ def count_events_in_windows(
 def _with_lateness(batch: DataFrame, marks: ParquetTable, load: str, delay_ms: int) -> DataFrame:
     """Advance the marks, and add `late_ms`: the watermark minus `time_ms`, null for a partition's first row."""
     times = batch.select("topic_partition", "time_ms")
-    earlier = marks.read_before(load, times)
+    earlier = marks.read_keys(times, F.lit(True), before_load=load)
     advanced = earlier.unionByName(times).groupBy("topic_partition").agg(F.max("time_ms").alias("time_ms"))
     marks.upsert(advanced, ["topic_partition"], load)
 
@@ -102,8 +108,8 @@ def _with_lateness(batch: DataFrame, marks: ParquetTable, load: str, delay_ms: i
     return messages.withColumn("late_ms", F.col("mark") - delay_ms - F.col("time_ms")).drop("mark")
 
 
-def _add_counts(counts: DataFrame, windows: ParquetTable, load: str) -> None:
-    earlier = windows.read_before(load, counts).select("start_ms", F.struct(*_COUNTS).alias("earlier"))
+def _add_counts(counts: DataFrame, stored: DataFrame, windows: ParquetTable, load: str) -> None:
+    earlier = stored.select("start_ms", F.struct(*_COUNTS).alias("earlier"))
     sums = [(F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0))).alias(name) for name in _COUNTS]
     summed = counts.join(earlier, "start_ms", "left").select("start_ms", *sums, F.lit(load).alias("last_load"))
     windows.upsert(summed, ["start_ms"], load)

@@ -45,12 +45,12 @@ def load_statements(
 
     def write(batch: DataFrame, load: str) -> None:
         if quarantine is None:
-            sink.append(decoding.decode_strict(batch, decoding.STATEMENT_FIELDS).drop("appended_at"), key, load)
+            sink.append_new(decoding.decode_strict(batch, decoding.STATEMENT_FIELDS).drop("appended_at"), key, load)
             return
         checked = decoding.decode_with_faults(batch, decoding.STATEMENT_FIELDS)
         with cached(decoding.drop_sound_payloads(checked)) as decoded:
-            quarantine.append(decoding.bad_messages(decoded), key, load)
-            sink.append(decoding.sound_rows(decoded).drop("appended_at"), key, load)
+            quarantine.append_new(decoding.bad_messages(decoded), key, load)
+            sink.append_new(decoding.sound_rows(decoded).drop("appended_at"), key, load)
 
     return start_stream(topic.stream(spark), write, settings)
 

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.session import LISTING_TASKS, default_settings
 from ledgerflow.sources.snapshot import archived_topic, read_warehouse, stream_table
 from ledgerflow.streaming import alerts, landing, lateness, live_tables, loads, reversals, routes, sessions
 from ledgerflow.workspace import Workspace
@@ -52,8 +51,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir, "watch_landing_folder")
     staging, rejects, load_log = run.table("staging"), run.table("rejects"), run.table("load_log")
     folder, settings = run.landed_workbooks(), run.stream_settings()
-    with default_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        landing.watch_landing_folder(spark, folder, staging, rejects, load_log, settings).awaitTermination()
+    landing.watch_landing_folder(spark, folder, staging, rejects, load_log, settings).awaitTermination()
     return load_log.read(spark)
 
 
@@ -103,7 +101,7 @@ def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_account_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's bursts of activity between half hours of silence."""
-    return _drain(spark, data_dir, "transaction_messages", sessions.keep_sessions)
+    return _drain(spark, data_dir, "transaction_messages", sessions.keep_sessions).drop(*sessions.SESSION_DAYS)
 
 
 def stream_reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

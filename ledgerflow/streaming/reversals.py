@@ -39,7 +39,7 @@ def pair_reversals(
 
     def write(batch: DataFrame, load: str) -> None:
         with scratch_copy(batch.withColumn("load", F.lit(load))) as new:
-            sink.append(_new_pairs(_with_earlier_partners(new, folder, load), load, span_ms), PAIR_KEY, load)
+            sink.append_new(_new_pairs(_with_earlier_partners(new, folder, load), load, span_ms), PAIR_KEY, load)
             new.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(folder)
 
     return start_stream(_candidates(booked_transactions(topic.stream(spark)), span_ms), write, settings)

@@ -1,7 +1,7 @@
 """The stream route from end to end: files to the topic, and the topic into the transaction sink.
 
-After a stop, run a route again with the same arguments. It publishes only what the topic lacks, and its
-stream resumes from the checkpoint.
+After a stop, run a route again with the same arguments. It skips the files that it has finished, publishes of
+the others only what the topic lacks, and its stream resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ def route_record_files(
     spark: SparkSession, exports: FileFolder, topic: Topic, sink: Table, refused: Table, settings: StreamSettings
 ) -> StreamingQuery:
     """Send a folder of JSON exports through the topic into the transaction sink."""
-    publishing.publish_record_files(spark, exports, topic, refused, skip_published=True)
+    finished = settings.state_table("published_files")
+    publishing.publish_record_files(spark, exports, topic, refused, skip_published=True, published_files=finished)
     return load_transactions(spark, topic, sink, settings)
 
 
@@ -38,5 +39,8 @@ def route_workbooks(
     date_formats: Sequence[DateFormat] = STATEMENT_FORMATS,
 ) -> StreamingQuery:
     """Send a landing folder of workbooks through the topic into the transaction sink."""
-    publishing.publish_workbooks(spark, landing, topic, unreadable, skip_published=True, date_formats=date_formats)
+    finished = settings.state_table("published_files")
+    publishing.publish_workbooks(
+        spark, landing, topic, unreadable, skip_published=True, date_formats=date_formats, published_files=finished
+    )
     return load_transactions(spark, topic, sink, settings)

@@ -68,7 +68,7 @@ def append_stream(
     rows: DataFrame, sink: Table, settings: StreamSettings, key: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each batch to `sink` once. `key` serves a table that is new or that cannot record loads."""
-    return start_stream(rows, _once(sink, lambda batch, load: sink.append(batch, key, load)), settings)
+    return start_stream(rows, _once(sink, lambda batch, load: sink.append_new(batch, key, load)), settings)
 
 
 def upsert_stream(rows: DataFrame, sink: Table, settings: StreamSettings, key: Sequence[str]) -> StreamingQuery:

@@ -1,7 +1,8 @@
 """Bursts of account activity.
 
 Spark's session windows emit a session only after a watermark has closed it, and then drop what comes later.
-Here the sink is the state, so a message of any age can extend a stored session or join two into one.
+Here the sink is the state, so a message of any age can extend a stored session or join two into one. A session's
+key starts with the days that it ends and begins on, so a batch reads only the part of the sink that covers its days.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources.topics import Topic
 from ledgerflow.streaming.runtime import StreamSettings, start_stream
 
-SESSION_KEY = ("account_no", "first_at")
+SESSION_DAYS = ("last_day", "first_day")
+SESSION_KEY = (*SESSION_DAYS, "account_no", "first_at")
 
 
 def keep_sessions(
@@ -31,12 +33,22 @@ def keep_sessions(
 
     def write(batch: DataFrame, load: str) -> None:
         with scratch_copy(_bursts(batch, gap_minutes)) as bursts:
-            neighbours = _within_reach(sink.read_or_empty(bursts), bursts, gap)
-            sink.upsert(_merge(neighbours, bursts, gap), SESSION_KEY, load)
+            since, until = bursts.agg(_day(F.min("first_at") - gap), _day(F.max("last_at") + gap)).first()
+            covers = (F.col("last_day") >= F.lit(since)) & (F.col("first_day") <= F.lit(until))
+            stored = sink.read_keys(_with_days(bursts), covers).drop(*SESSION_DAYS)
+            sink.upsert(_with_days(_merge(_within_reach(stored, bursts, gap), bursts, gap)), SESSION_KEY, load)
 
     return start_stream(booked_transactions(topic.stream(spark)), write, settings)
 
 
+def _day(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
+def _with_days(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumns({"first_day": _day(F.col("first_at")), "last_day": _day(F.col("last_at"))})
+
+
 def _bursts(transactions: DataFrame, gap_minutes: int) -> DataFrame:
     """One row per account and time slot of the gap's length, as such a slot never spans two sessions.
 
@@ -62,7 +74,7 @@ def _within_reach(stored: DataFrame, bursts: DataFrame, gap: Column) -> DataFram
 
 
 def _merge(stored: DataFrame, bursts: DataFrame, gap: Column) -> DataFrame:
-    """The sessions that stored ones and bursts form together, and a deletion for each start that is gone."""
+    """The sessions that stored ones and bursts form together, and a deletion for each key that is gone."""
     spans = stored.withColumn("stored", F.lit(True)).unionByName(bursts.withColumn("stored", F.lit(False)))
     in_order = Window.partitionBy("account_no").orderBy("first_at", "stored")
     reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -75,6 +87,8 @@ def _merge(stored: DataFrame, bursts: DataFrame, gap: Column) -> DataFrame:
         F.sum("transactions").alias("transactions"),
         total(F.col("net_flow")).alias("net_flow"),
     )
-    absorbed = placed.where(F.col("stored") & (F.col("first_at") != F.col("start")))
-    deletions = absorbed.select(*SESSION_KEY, F.lit(True).alias(DELETED))
+    ended = placed.withColumn("end", F.max("last_at").over(Window.partitionBy("account_no", "start")))
+    has_new_key = (F.col("first_at") != F.col("start")) | (_day(F.col("last_at")) != _day(F.col("end")))
+    absorbed = ended.where(F.col("stored") & has_new_key)
+    deletions = absorbed.select("account_no", "first_at", "last_at", F.lit(True).alias(DELETED))
     return sessions.unionByName(deletions, allowMissingColumns=True)

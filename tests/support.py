@@ -41,10 +41,10 @@ class FlakyTable(ParquetTable):
 
     failures: list[str] = field(default_factory=list)
 
-    def _write(self, rows: DataFrame, kind: str, load: str | None) -> None:
+    def _write(self, *arguments, **options) -> None:
         failure = self.failures.pop(0) if self.failures else None
         if failure != "before":
-            super()._write(rows, kind, load)
+            super()._write(*arguments, **options)
         if failure:
             raise OSError(f"A planned failure {failure} the write")
 

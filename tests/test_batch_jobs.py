@@ -119,7 +119,8 @@ def test_publishing_can_preview_and_completes_a_partial_load(spark, parquet_tabl
 
 def test_the_daily_run_retries_a_stage_once(spark, landing, parquet_table):
     staged, target = FlakyTable(parquet_table().path, failures=["after"]), parquet_table()
-    outcomes = daily.run_daily_ledger(spark, workbooks_in(landing), staged, parquet_table(), parquet_table(), target)
+    tables = (staged, parquet_table(), parquet_table(), target, parquet_table())
+    outcomes = daily.run_daily_ledger(spark, workbooks_in(landing), *tables)
     assert [(outcome.stage, outcome.attempts) for outcome in outcomes] == [("ingest", 2), ("publish", 1)]
     assert outcomes[1].counts == {"rows_written": 3}
     assert tuple(target.read(spark).columns) == LEDGER_COLUMNS
@@ -127,7 +128,7 @@ def test_the_daily_run_retries_a_stage_once(spark, landing, parquet_table):
 
 def test_the_daily_run_publishes_nothing_after_a_second_failure(spark, landing, parquet_table):
     staged, target = FlakyTable(parquet_table().path, failures=["before", "after"]), parquet_table()
-    arguments = (workbooks_in(landing), staged, parquet_table(), parquet_table(), target)
+    arguments = (workbooks_in(landing), staged, parquet_table(), parquet_table(), target, parquet_table())
     with pytest.raises(OSError, match="planned"):
         daily.run_daily_ledger(spark, *arguments)
     assert not target.exists(spark)

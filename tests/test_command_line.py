@@ -35,7 +35,7 @@ def test_every_command_explains_itself(capsys):
 
 def test_from_a_landing_folder_to_a_report_on_a_database(spark, run, tmp_path, database):
     tables = f"--staging @staging --rejects @rejects --unreadable @unreadable --warehouse {database}#warehouse"
-    outcomes = json.loads(run(f"daily-run --landing @landing {tables}"))
+    outcomes = json.loads(run(f"daily-run --landing @landing --loaded-files @loaded {tables}"))
     assert [outcome["counts"]["rows_written"] for outcome in outcomes] == [2, 2]
     run(f"largest-withdrawals --ledger {database}#warehouse --places 1 --output @largest")
     largest = ParquetTable(str(tmp_path / "largest")).read(spark)
@@ -52,7 +52,7 @@ def test_date_formats_can_be_chosen(run):
     "lines",
     [
         [
-            "daily-run --landing @landing --staging @out --rejects @r --unreadable @u --warehouse @w",
+            "daily-run --landing @landing --staging @out --rejects @r --unreadable @u --warehouse @w --loaded-files @l",
             "reload-rejects --rejects @r --staging @out --repair-log @log",
         ],
         ["watch-landing-folder --landing @landing --staging @out --rejects @r --load-log @l --checkpoint @c --drain"],

@@ -58,7 +58,7 @@ def rough_ride(spark, odd_dir, folder, parquet_table):
                 start(sink).awaitTermination()
         deliver(folder, third)
         start(sink).awaitTermination()
-        assert_matches_sql(sink.read(spark), odd_dir, expected)
+        assert_matches_sql(sink.read(spark).drop(*sessions.SESSION_DAYS), odd_dir, expected)
 
     return ride
 

@@ -86,8 +86,8 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, new_table, ro
 def test_files_without_a_success_mark_are_not_read(spark, tmp_path, rows):
     table = ParquetTable(str(tmp_path))
     table.append(rows(("a", 1.0)))
-    [written] = tmp_path.iterdir()
-    unfinished = tmp_path / written.name.replace("0000000001", "0000000002")
+    [written] = tmp_path.glob("*/write=*")
+    unfinished = written.with_name(written.name.replace("0000000001.0", "0000000002.1"))
     shutil.copytree(written, unfinished, ignore=shutil.ignore_patterns("*_SUCCESS*"))
     assert_same_rows(table.read(spark), [("a", 1.0)])
 
@@ -105,9 +105,9 @@ def test_upserts_are_folded_without_deleting_anything(spark, tmp_path, rows):
     for number in range(5):
         table.upsert(rows((None, float(number)), (str(number), 0.0)), ["id"], load=str(number))
     assert_same_rows(table.read(spark), [(None, 4.0), *[(str(number), 0.0) for number in range(5)]])
-    assert_same_rows(table.read_before("1", rows()), [(None, 0.0), ("0", 0.0)])
+    assert_same_rows(table.read_keys(rows(), F.lit(True), before_load="1"), [(None, 0.0), ("0", 0.0)])
     superseded = table.superseded_folders(spark)
-    assert len(superseded) == 5 and all(Path(folder).is_dir() for folder in superseded)
+    assert len(superseded) == 8 and all(Path(folder).is_dir() for folder in superseded)
 
 
 def test_the_warehouse_table_is_keyed_and_typed(spark):

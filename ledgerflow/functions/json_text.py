@@ -9,7 +9,7 @@ one. And read as strings, `1` looks like `"1"` and null like an absent key; wher
 from __future__ import annotations
 
 import json
-import re
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "__end_of_json_text__"
+# A sender who could write the end mark could hide junk behind it.
+_END = f"end_{secrets.token_hex(12)}"
 
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+'
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
@@ -35,19 +36,15 @@ def is_json(text: Column) -> Column:
 
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the text of each top-level key; null unless `text` is exactly one JSON object."""
-    parsed = _parse_with_end(text, _text_struct([*keys, _END]), {_END: _END})
-    return F.when(_reaches_end(parsed, lambda last: last[_END]), F.get(parsed, 0))
+    """A struct with the tagged value of each top-level key; null unless `text` is exactly one JSON object."""
+    parsed = _parse_with_end(tag_scalars(text), _text_struct([*(f"|{key}" for key in keys), "end"]), {"end": _END})
+    return F.when(_reaches_end(parsed, lambda last: last["end"]), F.get(parsed, 0))
 
 
-def quote_fractions(text: Column, keys: Sequence[str]) -> Column:
-    """Put quotes on the non-integer numbers under `keys`, so that `parse_object` keeps their digits.
-
-    Otherwise they pass through a double, and the account `731001385550.0` comes out as `7.3100138555E11`.
-    """
-    names = "|".join(re.escape(key) for key in keys)
-    member = rf'("(?:{names})"\s*+:\s*+)({_INTEGER}(?=[.eE]){_FRACTION_AND_EXPONENT})'
-    return F.regexp_replace(text, member, '$1"$2"')
+def member_text(parsed_object: Column, key: str) -> Column:
+    """A member of `parse_object`: the content of a string, null for null or no member, else its JSON text."""
+    value = parsed_object[f"|{key}"]
+    return F.when(value.startswith("|"), untag_string(value)).when(value != "null|", _untag_other(value))
 
 
 def tag_scalars(text: Column) -> Column:
@@ -96,11 +93,7 @@ def untag_string(value: Column) -> Column:
 
 def untag(value: Column) -> Column:
     """The JSON text of a tagged value, with its numbers spelled as they were."""
-    return (
-        F.when(value.startswith("|"), quote(untag_string(value)))
-        .when(value.endswith("|"), F.substring_index(value, "|", 1))
-        .otherwise(F.regexp_replace(value, rf'(")\|({_STRING_TAIL}")|"([^"|]++)\|"', "$1$2$3"))
-    )
+    return F.when(value.startswith("|"), quote(untag_string(value))).otherwise(_untag_other(value))
 
 
 def quote(text: Column) -> Column:
@@ -125,6 +118,11 @@ def assemble_object(members: Mapping[str, Column], texts: Column | None = None)
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
+def _untag_other(value: Column) -> Column:
+    nested = F.regexp_replace(value, rf'(")\|({_STRING_TAIL}")|"([^"|]++)\|"', "$1$2$3")
+    return F.when(value.endswith("|"), F.substring_index(value, "|", 1)).otherwise(nested)
+
+
 def _text_struct(keys: Sequence[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
 

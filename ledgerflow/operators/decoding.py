@@ -20,7 +20,7 @@ WATERMARK_DELAY_MS = 15 * dates.SECOND_MS
 # The order in which a topic took its messages.
 ARRIVAL_ORDER = ("appended_at", *TOPIC_POSITION)
 
-_OBJECT = "_object"
+_TEXTS = "_texts"
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Field:
 
     @property
     def text(self) -> Column:
-        return F.col(_OBJECT)[self.key]
+        return F.col(_TEXTS)[self.key]
 
     @property
     def value(self) -> Column:
@@ -81,8 +81,8 @@ EVENT_FIELDS = (
 
 def decode_lenient(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Replace the payload by its fields. What is no JSON object is skipped, and a bad field is null."""
-    objects = _parse(messages, fields).where(F.col(_OBJECT).isNotNull())
-    return objects.withColumns({field.column: field.value for field in fields}).drop(_OBJECT, "payload")
+    objects = _parse(messages, fields).where(F.col(_TEXTS).isNotNull())
+    return objects.withColumns({field.column: field.value for field in fields}).drop(_TEXTS, "payload")
 
 
 def decode_with_faults(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -94,14 +94,14 @@ def decode_with_faults(messages: DataFrame, fields: Sequence[Field]) -> DataFram
     bad_keys = names_where({field.key: field.is_bad for field in fields if field.convert})
     bad_fields = F.when(F.col("bad_fields") != "", F.col("bad_fields"))
     reason = (
-        F.when(F.col(_OBJECT).isNotNull(), F.when(bad_fields.isNotNull(), "bad_field"))
+        F.when(F.col(_TEXTS).isNotNull(), F.when(bad_fields.isNotNull(), "bad_field"))
         .when(json_text.is_blank(payload), "empty")
         .when(json_text.is_json(payload), "not_object")
         .otherwise("malformed")
     )
     checked = with_costly_column(_parse(messages, fields), "bad_fields", bad_keys)
     values = {field.column: field.value for field in fields}
-    return checked.withColumns({**values, "reason": reason, "bad_fields": bad_fields}).drop(_OBJECT)
+    return checked.withColumns({**values, "reason": reason, "bad_fields": bad_fields}).drop(_TEXTS)
 
 
 def sound_rows(decoded: DataFrame) -> DataFrame:
@@ -169,6 +169,8 @@ def with_event_time(decoded: DataFrame, epoch_column: str, delay_ms: int = WATER
 
 
 def _parse(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    exact_keys = [field.key for field in fields if field.convert is not amounts.as_amount]
-    payload = json_text.quote_fractions(F.col("payload"), exact_keys)
-    return with_costly_column(messages, _OBJECT, json_text.parse_object(payload, [f.key for f in fields]))
+    """Add a struct with the text of each field, which is null unless the payload is one JSON object."""
+    parsed = F.col(_TEXTS)
+    texts = F.struct(*[json_text.member_text(parsed, field.key).alias(field.key) for field in fields])
+    tagged = messages.withColumn(_TEXTS, json_text.parse_object(F.col("payload"), [field.key for field in fields]))
+    return with_costly_column(tagged, _TEXTS, F.when(parsed.isNotNull(), texts))

@@ -125,7 +125,7 @@ def test_well_formedness_agrees_with_a_strict_parser_on_damaged_json(spark):
             return None
 
     def checks(candidate):
-        is_object = json_text.parse_object(json_text.quote_fractions(candidate, ["DATE"]), ["DATE"]).isNotNull()
+        is_object = json_text.parse_object(candidate, ["DATE"]).isNotNull()
         return F.array(json_text.is_json(candidate), json_text.is_json(json_text.tag_scalars(candidate)), is_object)
 
     expected = {candidate: [kind(candidate) is not None] * 2 + [kind(candidate) is dict] for candidate in texts}

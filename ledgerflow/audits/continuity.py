@@ -19,7 +19,7 @@ _STATEMENT = ("source_file", "account_number")
 def continuity_breaks(cells: DataFrame) -> DataFrame:
     """The rows whose balance is not that of the row before plus their movement: a lost or mistyped row."""
     previous = last_before(F.struct("source_row", "balance"))
-    rows = with_running(_postings(cells), _STATEMENT, ["source_row"], previous=previous)
+    rows = with_running(materialize(_postings(cells)), _STATEMENT, ["source_row"], previous=previous)
     stated, expected = F.col("balance"), F.col("previous.balance") + F.col("movement")
     return rows.where(stated != expected).select(
         *SHEET_POSITION,
@@ -41,7 +41,7 @@ def rebuilt_balances(cells: DataFrame) -> DataFrame:
     implied = F.struct("source_row", (F.col("balance") - moved).alias("opening"))
     stated = F.when(F.col("balance").isNotNull(), implied)
     rows = (
-        OrderedGroups.of(_postings(cells), _STATEMENT, ["source_row"])
+        OrderedGroups.of(materialize(_postings(cells)), _STATEMENT, ["source_row"])
         .with_running(moved_before=sum_before(F.col("movement")))
         .with_running(earlier=last_before(stated), later=first_after(stated))
         .rows()

@@ -16,6 +16,7 @@ from ledgerflow.operators.ledger import deposited, withdrawn
 from ledgerflow.operators.ordered import last_before, with_running
 from ledgerflow.operators.quantiles import estimate_quantiles
 from ledgerflow.schemas import KEYED_LEDGER_KEY, TOPIC_POSITION
+from ledgerflow.scratch import materialize
 
 
 def field_types(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,7 +40,7 @@ def field_types(topics: Mapping[str, DataFrame]) -> DataFrame:
 
 def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a topic partition."""
-    positions = union_named(topics, "topic").select("topic", *TOPIC_POSITION, "appended_at")
+    positions = materialize(union_named(topics, "topic").select("topic", *TOPIC_POSITION, "appended_at"))
     previous = last_before(F.struct("topic_offset", "appended_at"))
     neighbours = with_running(positions, ["topic", "topic_partition"], ["topic_offset"], previous=previous)
     first_missing, offset = F.col("previous.topic_offset") + 1, F.col("topic_offset")

@@ -42,7 +42,8 @@ def _learn_risk(examples: DataFrame, regularization: float) -> Column:
 def monthly_examples(ledger: DataFrame) -> DataFrame:
     """Per account and month, the `features` of the time before and whether it was then `overdrawn`.
 
-    The windows run over one row per account and active month.
+    Every month after an account's first is an example, silent ones too. The windows run over one row per account
+    and active month.
     """
     rows = booked(ledger).withColumn("month", dates.month_number(booking_day()))
     balance = F.col("balance_amount").try_cast(CENTS).cast("double")
@@ -63,11 +64,10 @@ def monthly_examples(ledger: DataFrame) -> DataFrame:
         (F.lead("negative_share", default=0.0).over(so_far) > 0).alias("then_overdrawn"),
         F.array(*_history(so_far)).alias("history"),
     )
-    targets = F.array_union(F.sequence(month + 1, F.least(following, month + 1 + _LONG_SILENCE)), F.array(following))
     silence = F.least(target - month - 1, F.lit(_LONG_SILENCE))
     return (
         described.where(month < latest)
-        .withColumn("target", F.explode(targets))
+        .withColumn("target", F.explode(F.sequence(month + 1, following)))
         .select(
             "account_number",
             (target == latest).alias("is_test"),

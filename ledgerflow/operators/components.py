@@ -21,6 +21,9 @@ from ledgerflow.scratch import materialize, materialize_counting
 
 EDGE = ("src", "dst")
 
+# Peeling goes on while a pass leaves less than this share of the edges, so it takes few passes.
+_WORTHWHILE_PEEL = 0.8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for each end of an edge, ignoring direction. The component is one of its nodes.
@@ -45,8 +48,8 @@ def strong_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFr
     """`node, component` for at least all nodes on a cycle of the distinct `edges`.
 
     The graph is divided into pieces that no cycle leaves, at first its connected components. A piece of at
-    most `edges_per_task` edges is solved by a task. In larger ones each node learns the least node that
-    reaches it and the least that it reaches, in a random order. If both are the same, that names its
+    most `edges_per_task` edges is solved by a task. Larger ones are peeled, and then each node learns the least
+    node that reaches it and the least that it reaches, in a random order. If both are the same, that names its
     component; otherwise the pair names its next, smaller piece.
     """
     pieces = connected_components(edges).select(F.col("node").alias("src"), F.xxhash64("component").alias("piece"))
@@ -58,7 +61,7 @@ def strong_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFr
         found.append(_solve_pieces(lookup_join(edges, large, ["piece"], EDGE, "left_anti")))
         if not large_pieces:
             break
-        edges = materialize(lookup_join(edges, large, ["piece"], EDGE, "left_semi").select(*EDGE))
+        edges = peel(lookup_join(edges, large, ["piece"], EDGE, "left_semi").select(*EDGE))
         upstream = _least_reaching(edges, seed).toDF("node", "upstream")
         downstream = _least_reaching(edges.select("dst", "src").toDF(*EDGE), seed).toDF("node", "downstream")
         labels = materialize(upstream.join(downstream, "node"))
@@ -68,6 +71,18 @@ def strong_components(edges: DataFrame, edges_per_task: int = 200_000) -> DataFr
     return materialize(reduce(DataFrame.unionByName, found))
 
 
+def peel(edges: DataFrame) -> DataFrame:
+    """Drop the edges of nodes that nothing enters or nothing leaves, as no cycle has them, while that pays off."""
+    edges, remaining = materialize_counting(edges)
+    while True:
+        passed_through = materialize(edges.select("src").distinct().intersect(edges.select("dst").distinct()))
+        from_inner = lookup_join(edges, passed_through, ["src"], EDGE, "left_semi")
+        inner = lookup_join(from_inner, passed_through.toDF("dst"), ["dst"], EDGE, "left_semi", measured_on=edges)
+        before, (edges, remaining) = remaining, materialize_counting(inner)
+        if remaining >= _WORTHWHILE_PEEL * before:
+            return edges
+
+
 def named_by_least_member(components: DataFrame) -> DataFrame:
     """Turn `node, component` into `node`, the `least` node of its component and that component's `size`."""
     summaries = components.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))

@@ -5,6 +5,7 @@ This module imports nothing from the package, so Spark ships it by value and exe
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
@@ -53,6 +54,24 @@ def strongly_connected(edges: Iterable[tuple[Hashable, Hashable]]) -> dict:
     return component
 
 
+def earliest_arrivals(links: Iterable[tuple[str, str, int]], starts: Iterable[tuple[int, str]]) -> dict[str, int]:
+    """When each node is first reached from the `(time, node)` starts, over `(source, target, time)` links.
+
+    A link can be taken if its source is reached no later than its time. This is Dijkstra's search.
+    """
+    departures = defaultdict(list)
+    for source, target, time in links:
+        departures[source].append((time, target))
+    waiting, reached = sorted(starts), {}
+    while waiting:
+        now, node = heapq.heappop(waiting)
+        reached.setdefault(node, now)
+        for time, target in departures.pop(node, ()):
+            if time >= now and target not in reached:
+                heapq.heappush(waiting, (time, target))
+    return reached
+
+
 def minhash_bands(texts: Sequence[str], bands: int, hashes_per_band: int) -> np.ndarray:
     """A `texts` by `bands` matrix of buckets from the MinHashes of each text's trigrams.
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.components import EDGE, connected_components, named_by_least_member, strong_components
 from ledgerflow.operators.frames import commonest
+from ledgerflow.operators.kernels import earliest_arrivals
 from ledgerflow.operators.ledger import with_account, with_date
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.scratch import materialize, materialize_counting
+from ledgerflow.scratch import materialize, materialize_counting, scratch_copy
 from ledgerflow.transfers.legs import PARTIES, outgoing_transfers
 
 _TRACE_COLUMNS = ("account_number", "source_account", "reached_at")
+_ALWAYS = -(2**63)
 
 
 def linked_groups(ledger: DataFrame) -> DataFrame:
@@ -39,38 +44,45 @@ def circles(ledger: DataFrame) -> DataFrame:
     return totals.toDF("account_number", "circle_id", "circle_size", "transfers_within")
 
 
-def trace(ledger: DataFrame, source: str | None = None) -> DataFrame:
+def trace(ledger: DataFrame, source: str | None = None, transfers_per_task: int = 200_000) -> DataFrame:
     """The accounts that money from `source` could have reached, and how early, going forward in time.
 
-    The default source is the payer with most ledger rows. Each step follows only the transfers of accounts
-    that the step before reached earlier than was known.
+    The default source is the payer with most ledger rows. The transfers are stored once, in blocks of neighbouring
+    payers. A pass reads only the blocks of accounts that were just reached earlier than was known, and follows
+    routes of any length within each. Only a hop from one block to another takes a further pass.
     """
-    date, reached_at = F.col("transaction_date"), F.col("reached_at")
-    transfers = materialize(with_date(outgoing_transfers(ledger)).drop("amount").distinct())
+    dated = with_date(outgoing_transfers(ledger)).select(*PARTIES, F.unix_micros("transaction_date").alias("at"))
+    transfers, count = materialize_counting(dated.distinct())
     source_account = F.lit(source or _busiest_payer(ledger, transfers)).cast("string")
-    transfers = transfers.where(F.col("payee") != source_account)
-
-    pooled = _offers(transfers.where(F.col("payer") == source_account))
-    while True:
-        earliest = pooled.groupBy("payer").agg(
-            F.min(reached_at).alias("reached_at"), (~F.min(reached_at).eqNullSafe(F.min("known"))).alias("improved")
-        )
-        reached, improvements = materialize_counting(earliest, F.col("improved"))
-        if not improvements:
-            return reached.select("payer", source_account, reached_at).toDF(*_TRACE_COLUMNS)
-        onward = lookup_join(transfers, reached.where("improved"), ["payer"], transfers.columns)
-        known = reached.select("payer", reached_at, reached_at.alias("known"))
-        pooled = known.unionByName(_offers(onward.where(date >= reached_at)))
+    ranged = transfers.repartitionByRange(count // transfers_per_task + 1, *transfers.columns)
+    blocks = materialize(ranged.withColumn("block", F.spark_partition_id()), partition_by=["block"])
+    homes = materialize(blocks.select("payer", "block").distinct())
+
+    def follow(links: pa.Table, seeds: pa.Table) -> pa.Table:
+        hops = zip(*(links[name].to_pylist() for name in ("payer", "payee", "at")))
+        arrivals = earliest_arrivals(hops, zip(seeds["at"].to_pylist(), seeds["payer"].to_pylist()))
+        return pa.table({"payer": list(arrivals), "at": list(arrivals.values())})
+
+    start = ledger.sparkSession.range(1, numPartitions=1)
+    reached = start.select(source_account.alias("payer"), F.lit(_ALWAYS).alias("at"), F.lit(True).alias("improved"))
+    with ExitStack() as copies:
+        while True:
+            seeds = reached.where("improved").join(homes, "payer")
+            if not (touched := [block for (block,) in seeds.select("block").distinct().collect()]):
+                break
+            work = blocks.where(F.col("block").isin(touched)).groupBy("block").cogroup(seeds.groupBy("block"))
+            offers = work.applyInArrow(follow, "payer string, at long")
+            pooled = offers.unionByName(reached.select("payer", "at", F.col("at").alias("known")), True)
+            improved = ~F.min("at").eqNullSafe(F.min("known"))
+            # The copy of the pass before is removed as soon as this one is written.
+            with copies.pop_all():
+                earliest = pooled.groupBy("payer").agg(F.min("at").alias("at"), improved.alias("improved"))
+                reached = copies.enter_context(scratch_copy(earliest))
+        others = reached.where(F.col("payer") != source_account)
+        return materialize(others.select("payer", source_account, F.timestamp_micros("at")).toDF(*_TRACE_COLUMNS))
 
 
 def _busiest_payer(ledger: DataFrame, transfers: DataFrame) -> str | None:
     sizes = ledger.groupBy(F.col("account_number").alias("payer")).count()
     payers = sizes.join(transfers.select("payer").distinct(), "payer", "left_semi")
     return payers.agg(commonest("payer", F.col("count"))).first()[0]
-
-
-def _offers(transfers: DataFrame) -> DataFrame:
-    """The payees of `transfers` as the payers of the next step, with the time from which they hold the money."""
-    return transfers.select("payee", "transaction_date", F.lit(None).cast("timestamp")).toDF(
-        "payer", "reached_at", "known"
-    )

@@ -16,14 +16,16 @@ from ledgerflow.transfers.legs import PARTIES, outgoing_transfers
 
 _LANES_PER_TASK = 16
 
+# Finite amounts can overflow their sum, but not when they are counted in units of this size.
+_HUGE_UNIT = 2.0**64
+
 
 def flow_ranks(
     ledger: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_task: int = 100_000
 ) -> DataFrame:
     """How much transferred money tends to flow towards each account. The scores add up to 1."""
-    pairs, pair_count = materialize_counting(
-        outgoing_transfers(ledger).groupBy(*PARTIES).agg(F.sum("amount").alias("amount"))
-    )
+    sums = F.sum("amount").alias("amount"), F.sum(F.col("amount") / _HUGE_UNIT).alias("units")
+    pairs, pair_count = materialize_counting(outgoing_transfers(ledger).groupBy(*PARTIES).agg(*sums))
     tasks = min(pair_count // links_per_task + 2, shuffle_partitions(ledger.sparkSession))
     accounts, account_count = materialize_counting(_accounts(pairs, pair_count // (tasks * _LANES_PER_TASK) + 1))
     links = _links(pairs, accounts).repartition(tasks, "payer", "lane")
@@ -47,16 +49,19 @@ def flow_ranks(
 
 def _accounts(pairs: DataFrame, links_per_lane: int) -> DataFrame:
     """Each party as a `payer`, with what it has `sent` and its number of `lanes`, 0 if it sent nothing."""
-    parties = pairs.select("payer", "amount").union(pairs.select("payee", F.lit(None)))
+    parties = pairs.select("payer", "amount", "units").union(pairs.select("payee", F.lit(None), F.lit(None)))
     lanes = F.ceil(F.count("amount") / links_per_lane)
-    return parties.groupBy("payer").agg(F.sum("amount").alias("sent"), lanes.alias("lanes"))
+    sums = F.sum("amount").alias("sent"), F.sum("units").alias("units_sent")
+    return parties.groupBy("payer").agg(*sums, lanes.alias("lanes"))
 
 
 def _links(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+    overflowed = F.col("sent") == float("inf")
+    share = F.when(overflowed, F.col("units") / F.col("units_sent")).otherwise(F.col("amount") / F.col("sent"))
     return lookup_join(pairs, accounts, ["payer"], PARTIES).select(
         *PARTIES,
         (F.pmod(F.xxhash64("payee"), "lanes") + 1).alias("lane"),
-        (F.col("amount") / F.col("sent")).alias("share"),
+        share.alias("share"),
     )
 
 

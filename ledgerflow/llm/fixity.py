@@ -41,10 +41,10 @@ _NODE = pa.schema(
 )
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def read_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.warc.gz") -> DataFrame:
     """`replica, path, content` of the WARC files below each replica's folder. One file must fit into a task."""
     files = [
-        FileFolder(folder, "*.warc*").read(spark).select(F.lit(replica).alias("replica"), "path", "content")
+        FileFolder(folder, pattern).read_if_any(spark).select(F.lit(replica).alias("replica"), "path", "content")
         for replica, folder in folders.items()
     ]
     return reduce(DataFrame.union, files)

@@ -4,7 +4,7 @@ Each source gets a budget of words. It fills that with as many complete epochs a
 weighted sample without replacement (Efraimidis and Spirakis): every document draws an exponential key, divided
 by its quality weight, and the documents with the smallest keys are taken until the budget is met.
 
-Neither a source nor the list of sources is ever sorted by one task; see `operators.ordered`.
+Only sizes and keys are sorted, and neither a source nor the list of sources by one task; see `operators.ordered`.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from ledgerflow.operators.ordered import sum_after, sum_before, with_running
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize
 
+_WORD = r"[^\x20\x09-\x0D]+"
+
 # Adds a `weight` to a table with one row per `source`.
 Weights = Callable[[DataFrame], DataFrame]
 
@@ -65,38 +67,53 @@ class Mixture:
         """For each row: `doc_id, size, source_size, target, taken, source, copies`. Sizes count words.
 
         Documents are taken whole, so a source misses its target by at most half of one. A null text has size 0,
-        and a text without words is never taken. Null is a source like any other. Repeated rows each count. Only
-        these narrow columns are shuffled.
+        and a text without words is never taken. Null is a source like any other. Repeated rows each count.
         """
-        planned = self._allot(documents, F.struct("doc_id"))
         taken = (F.col("size") * F.col("copies")).alias("taken")
-        return planned.select("document.doc_id", "size", "source_size", "target", taken, "source", "copies")
+        return self._allot(documents).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
     def apply(self, documents: DataFrame) -> DataFrame:
-        """The mix itself: each row, with all its columns, as often as `plan` takes it."""
-        planned = self._allot(documents, F.struct("*"))
-        return planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
+        """The mix itself: each row, with all its columns, as often as `plan` takes it.
 
-    def _allot(self, documents: DataFrame, carried: Column) -> DataFrame:
-        draw = F.xxhash64(F.lit(self.seed), "doc_id", "text")
-        uniform = (F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52)
+        The plan comes down to one row per source, with the last key that is sampled. Each document draws its key
+        again and compares, so the texts stay where they are. Only repeats of that last row must be counted off.
+        """
+        sampled_key = F.when(F.col("is_sampled"), F.col("key"))
+        draws = self._allot(documents).groupBy("source", "epochs", "draw")
+        counted = draws.agg(F.max(sampled_key).alias("key"), F.count(sampled_key).alias("rows"))
+        last = F.max(F.when(F.col("rows") > 0, F.struct("key", "draw", "rows"))).alias("last")
+        cutoffs = materialize(counted.groupBy("source", "epochs").agg(last))
+        wordy = documents.where(F.col("text").rlike(_WORD))
+        keyed = wordy.select(F.struct("*").alias("document"), *self._keys())
+        rows = lookup_join(keyed, cutoffs, ["source"], ["draw"])
+
+        is_tied = F.col("draw").eqNullSafe(F.col("last.draw"))
+        is_before = F.struct("key", "draw") < F.struct("last.key", "last.draw")
+        clear = rows.where(~is_tied).select("document", "epochs", is_before.eqNullSafe(True).alias("is_sampled"))
+        tied = materialize(rows.where(is_tied).drop("key").withColumn("row", F.monotonically_increasing_id()))
+        tied = with_running(tied, ["source"], ["row"], place=sum_before(F.lit(1)))
+        decided = clear.union(tied.select("document", "epochs", F.col("place") < F.col("last.rows")))
+        return decided.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies()))).select("document.*")
+
+    def _draw(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "doc_id", "text")
+
+    def _keys(self) -> list[Column]:
+        uniform = (F.shiftrightunsigned(self._draw(), 12) + 0.5) / float(1 << 52)
         quality = F.greatest(F.nanvl(F.lit(self.quality).cast("double"), F.lit(0.0)), F.lit(1e-100))
-        keyed = documents.select(
-            carried.alias("document"),
-            "source",
-            F.size(_words()).cast("long").alias("size"),
-            (-F.log(uniform) / quality).alias("key"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        keyed = materialize(keyed)
+        return [F.col("source"), (-F.log(uniform) / quality).alias("key"), self._draw().alias("draw")]
+
+    def _allot(self, documents: DataFrame) -> DataFrame:
+        size, row = F.size(_words()).cast("long").alias("size"), F.monotonically_increasing_id().alias("row")
+        keyed = materialize(documents.select("doc_id", size, *self._keys(), row))
         sources = materialize(keyed.groupBy("source").agg(F.sum("size").alias("source_size")))
-        queued = with_running(keyed, ["source"], ["key", "row"], ahead=sum_before(F.col("size")))
+        queued = with_running(keyed, ["source"], ["key", "draw", "row"], ahead=sum_before(F.col("size")))
         rows = lookup_join(queued, self._targets(sources), ["source"], ["row"], measured_on=keyed)
 
-        epochs = F.floor(F.try_divide("target", "source_size"))
-        is_sampled = F.col("ahead") + F.col("size") / 2 <= F.col("target") - epochs * F.col("source_size")
-        copies = F.when(F.col("size") > 0, epochs + is_sampled.cast("int")).otherwise(0)
-        return rows.withColumn("copies", copies.cast("int"))
+        size, epochs = F.col("size"), F.floor(F.try_divide("target", "source_size"))
+        fits = F.col("ahead") + size / 2 <= F.col("target") - epochs * F.col("source_size")
+        rows = rows.withColumns({"epochs": epochs, "is_sampled": (size > 0) & fits})
+        return rows.withColumn("copies", F.when(size > 0, _copies()).otherwise(0))
 
     def _targets(self, sources: DataFrame) -> DataFrame:
         """`source, source_size, target`, by filling all sources to a common level of words per weight.
@@ -116,5 +133,9 @@ class Mixture:
         return materialize(sources.select("source", "source_size", target.alias("target")))
 
 
+def _copies() -> Column:
+    return (F.col("epochs") + F.col("is_sampled").cast("int")).cast("int")
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)

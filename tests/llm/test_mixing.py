@@ -28,7 +28,7 @@ def targets_by_resharing(sizes):
 def test_sources_meet_their_targets_by_whole_epochs_and_a_sample(spark, no_broadcast):
     generator = random.Random(1)
     counts = {"hot": 300, "B": 2, "a": 25, "é": 1, "￮": 40, "🙂": 9, None: 30}
-    texts = [(prose(generator, generator.randint(1, 200)), source) for source, count in counts.items() for _ in range(count)]
+    texts = [(prose(generator, generator.randint(1, 200)), source) for source in Counter(counts).elements()]
     rows = [(number, *row) for number, row in enumerate(texts)]
     rows += [(None, text, "odd") for text in ODD_TEXTS] + [(7, "the same row", "ties")] * 60 + [(8, None, "wordless")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, rows))
@@ -56,7 +56,7 @@ def test_sources_meet_their_targets_by_whole_epochs_and_a_sample(spark, no_broad
 
 def test_better_documents_are_likelier_to_be_sampled(spark):
     documents = table(spark, DOCUMENTS, [(key, "word", "web" if key < 4000 else "unwanted") for key in range(4100)])
-    quality = F.get(F.array(F.lit(4.0), F.lit(1.0), F.lit(float("nan")), F.lit(None)), (F.col("doc_id") % 4).cast("int"))
+    quality = F.get(F.lit([4.0, 1.0, float("nan"), None]), (F.col("doc_id") % 4).cast("int"))
     mixed = Mixture(named_weights({"web": 1}), quality=quality, budget=200 / 4100).apply(documents)
     taken = Counter(key % 4 for key, _, _ in rows_of(mixed))
     assert taken.total() == taken[0] + taken[1] == 200

@@ -9,11 +9,13 @@ Repetition alone errs in two ways, and both are corrected:
 - Articles get copied, and quote each other. So a covered block goes only if its slot in the page layout is covered
   on most pages, not counting pages that are copies of others.
 - Adverts and reader comments differ on every page, and a lone page repeats nothing. So a unique run also goes if
-  its markup declares it to be something else than the article, or if it is just links.
+  its markup declares it to be something else than the article, or if it is just links. Where the markup gives only a
+  title, the article runs from there to the end of the element in which the host has its longest unique runs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import offsets_of, opens_run, split_words, text_slices, whole_text
-from ledgerflow.llm.markup import ARTICLE, CHROME, Block, PageReader
+from ledgerflow.llm.markup import ARTICLE, CHROME, MAIN, Block, PageReader
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize
 
@@ -75,8 +77,13 @@ def main_texts(pages: list[str], repeat_tokens: int) -> list[str]:
     page = np.repeat(np.arange(len(pages)), list(map(len, blocks_by_page)))
     first = np.searchsorted(tokens.owners, page) + np.array([block.first_token for block in blocks], np.int64)
     size = np.array([block.tokens for block in blocks], np.int64)
-    stays = iter(_is_main(blocks, page, size, covered_before[first + size] - covered_before[first]))
-    return [" ".join([block.text for block in of_page if next(stays)]) for of_page in blocks_by_page]
+    is_repeated = iter(_is_template(blocks, page, size, covered_before[first + size] - covered_before[first]))
+    unique = [[block for block in own if not next(is_repeated) and block.zone != CHROME] for own in blocks_by_page]
+
+    run_lengths: Counter[int] = Counter()
+    for of_page in unique:
+        run_lengths.update(_longest_runs(of_page))
+    return [" ".join(block.text for block in _article(of_page, run_lengths)) for of_page in unique]
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +119,8 @@ def repeated_across_pages(tokens: np.ndarray, pages: np.ndarray, length: int) ->
     return np.delete(np.maximum.accumulate(reach) > np.arange(len(symbols)), ends + np.arange(len(ends)))
 
 
-def _is_main(blocks: list[Block], page: np.ndarray, size: np.ndarray, covered: np.ndarray) -> np.ndarray:
-    """Decide on all blocks of a shard, given how many tokens each has and how many of those repeats cover."""
+def _is_template(blocks: list[Block], page: np.ndarray, size: np.ndarray, covered: np.ndarray) -> np.ndarray:
+    """Which blocks of a shard are boilerplate, given how many tokens each has and how many of those repeats cover."""
     zone = np.array([block.zone for block in blocks], np.int64)
     in_article = zone == ARTICLE
     is_prose = in_article | ((zone != CHROME) & ~np.array([block.is_link for block in blocks], bool))
@@ -126,12 +133,38 @@ def _is_main(blocks: list[Block], page: np.ndarray, size: np.ndarray, covered: n
     witnesses = np.bincount(np.unique((slot << 32 | page)[is_witness]) >> 32, minlength=len(slots))[slot]
     share = (np.bincount(slot, covered * is_witness) / np.maximum(np.bincount(slot, size * is_witness), 1))[slot]
     least_witnesses, least_share = np.where(in_article[:, None], _TEMPLATE_SLOT_IN_ARTICLE, _TEMPLATE_SLOT).T
-    is_template = (witnesses >= least_witnesses) & (share >= least_share) & (covered >= _COVERED_BLOCK * size)
-
-    stays = is_prose & ~is_template
-    # An element that calls itself an article but holds little of the page is a teaser.
-    has_article = per_page(size * (stays & in_article)) >= _TRUSTED_ARTICLE * per_page(size * stays)
-    return stays & (in_article | ~has_article)
+    return (witnesses >= least_witnesses) & (share >= least_share) & (covered >= _COVERED_BLOCK * size)
+
+
+def _longest_runs(blocks: list[Block]) -> dict[int, int]:
+    """For each slot of a page, the most words that one element holds in it. Comments each have their own element."""
+    words: Counter[tuple] = Counter()
+    for block in blocks:
+        words[block.slot, block.container] += 0 if block.is_link else block.tokens
+    return {slot: count for (slot, _), count in reversed(words.most_common())}
+
+
+def _article(blocks: list[Block], run_lengths: Counter[int]) -> list[Block]:
+    """The article among a page's unique blocks."""
+
+    def is_plausible(part: list[Block]) -> bool:
+        """An element that calls itself an article, but has no title and little of the text, is a teaser."""
+        words, all_words = (sum(block.tokens for block in some if not block.is_link) for some in (part, blocks))
+        return bool(part) and (words >= _TRUSTED_ARTICLE * all_words or any(block.is_title for block in part))
+
+    if is_plausible([block for block in blocks if block.zone == ARTICLE]):
+        return [block for block in blocks if block.zone == ARTICLE or (block.zone == MAIN and block.is_title)]
+    if is_plausible(main := [block for block in blocks if block.zone >= MAIN]):
+        blocks = main
+
+    prose = [place for place, block in enumerate(blocks) if not block.is_link]
+    title = next((place for place in prose if blocks[place].is_title), len(blocks))
+    slot = max((blocks[place].slot for place in prose if place > title), key=run_lengths.get, default=None)
+    if not (body := [place for place in prose if blocks[place].slot == slot]):
+        return [blocks[place] for place in prose]
+    end = blocks[body[-1]].container.end
+    places = [place for place in range(min(title, body[0]), len(blocks)) if blocks[place].first_token < end]
+    return [blocks[place] for place in places if body[0] < place < body[-1] or not blocks[place].is_link]
 
 
 def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

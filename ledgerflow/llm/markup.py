@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import html
 import re
+import sys
 import zlib
 from collections import Counter
 from dataclasses import dataclass
 
-UNMARKED, ARTICLE, CHROME = range(3)
+# Where a block stands by the markup, from what surrounds the content to the article itself.
+CHROME, UNMARKED, MAIN, ARTICLE = range(4)
 
 # Elements, by what the HTML standard and the ARIA landmarks say of them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,6 +22,7 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
+_PARAGRAPHS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 _CHROME_TAGS = frozenset("aside button dialog footer form menu nav object select svg template".split())
 _CHROME_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 # Words by which class names and ids commonly announce what surrounds an article.
@@ -45,7 +48,14 @@ _SELF_CLOSING = re.compile(r"""(?:^[^\s/]+|["'\s])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
-@dataclass
+@dataclass(eq=False, slots=True)
+class Container:
+    """An element that holds paragraphs. `end` is the number of the page's tokens up to its end."""
+
+    end: int = sys.maxsize
+
+
+@dataclass(slots=True)
 class Block:
     """A run of text between block-level tags. `slot` stands for the path of elements around it."""
 
@@ -54,7 +64,9 @@ class Block:
     tokens: int
     slot: int
     zone: int
+    container: Container
     is_link: bool
+    is_title: bool
 
 
 @dataclass(frozen=True)
@@ -90,7 +102,7 @@ class _OpenPage:
         self.stream: list[str] = []
         self.blocks: list[Block] = []
         self._tokens = 0
-        self._open = [("", 0, UNMARKED)]
+        self._open = [("", 0, UNMARKED, Container())]
         self._depths: Counter[str] = Counter()
         self._texts: list[str] = []
         self._linked = 0
@@ -118,25 +130,34 @@ class _OpenPage:
                 self._close("p")
             if tag.name == "a" or (tag.name == self._open[-1][0] and tag.name in _ENDED_BY_SIBLING):
                 self._close(tag.name)
-            _, slot, zone = self._open[-1]
-            if tag.name == "main" or (zone != CHROME and tag.zone != UNMARKED):
+            _, slot, zone, container = self._open[-1]
+            if tag.zone == MAIN:
+                zone = max(zone, MAIN)
+            elif zone != CHROME and tag.zone != UNMARKED:
                 zone = tag.zone
             elif tag.name == "header" and zone == UNMARKED:
                 zone = CHROME
-            self._open.append((tag.name, zlib.crc32(tag.token.encode(), slot) if is_block else slot, zone))
+            if is_block:
+                slot = zlib.crc32(tag.token.encode(), slot)
+                container = container if tag.name in _PARAGRAPHS else Container()
+            self._open.append((tag.name, slot, zone, container))
             self._depths[tag.name] += 1
 
     def _close(self, name: str) -> None:
         """End the innermost open element of this name, and all inside it. Without one, nothing happens."""
         depth = self._depths[name]
         while depth and self._depths[name] == depth:
-            self._depths[self._open.pop()[0]] -= 1
+            closed, _, _, container = self._open.pop()
+            self._depths[closed] -= 1
+            if container is not self._open[-1][3]:
+                container.end = self._tokens
 
     def _end_block(self) -> None:
         if self._texts and (words := "".join(self._texts).split()):
             text = " ".join(words)
-            is_link = self._linked >= 0.7 * len(text)
-            self.blocks.append(Block(text, self._tokens, len(words), self._open[-1][1], self._zone, is_link))
+            _, slot, _, container = self._open[-1]
+            is_link, is_title = self._linked >= 0.7 * len(text), self._depths["h1"] > 0
+            self.blocks.append(Block(text, self._tokens, len(words), slot, self._zone, container, is_link, is_title))
             self.stream.append(text)
             self._tokens += len(words)
         self._texts, self._linked = [], 0
@@ -156,11 +177,11 @@ def _read_tag(source: str) -> _Tag:
         zone = CHROME
     elif name in ("html", "body"):
         zone, names = UNMARKED, []
-    elif name == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "article-body":
-        zone = ARTICLE
+    elif name == "main" or attributes.get("role") == "main":
+        zone = MAIN
     elif name in _CHROME_TAGS or attributes.get("role") in _CHROME_ROLES or not _CHROME_NAMES.isdisjoint(names):
         zone = CHROME
     else:
-        zone = ARTICLE if name == "article" else UNMARKED
+        zone = ARTICLE if name == "article" or attributes.get("itemprop") == "article-body" else UNMARKED
     is_empty = name in _VOID or bool(_SELF_CLOSING.search(source))
     return _Tag(name, f"<{'.'.join([name, *names[:1]])}>", False, is_empty, zone)

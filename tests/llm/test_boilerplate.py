@@ -15,9 +15,9 @@ PLEA = "If you liked this story then please tell all of your friends about it"
 
 
 def unmarked_page(*paragraphs):
-    """A layout whose markup does not tell the article from what surrounds it."""
+    """A layout in which nothing but repetition tells the article from what surrounds it."""
     body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f'<body><div class="a">{SLOGAN}</div><div class="b">{body}</div><div class="c">{PLEA}</div></body>'
+    return f'<body><div class="a">{SLOGAN}</div>{body}<div class="c">{PLEA}</div></body>'
 
 
 def paragraph(generator):
@@ -46,7 +46,7 @@ def test_repeats_alone_remove_a_template_and_spare_copies_and_quotes(spark, no_b
     rows = [(key, f"https://News.example:80/{key}", unmarked_page(*article)) for key, article in enumerate(articles)]
     texts = [" ".join(article) for article in articles]
     lone = f"{SLOGAN} Alone. {PLEA}"
-    odd = [((None, None, None), ""), ((500, "no url", ""), ""), ((501, "//lone.example", unmarked_page("Alone.")), lone)]
+    odd = [((None, None, None), ""), ((500, "no url", ""), ""), ((501, "//lone.test", unmarked_page("Alone.")), lone)]
     cases = [*zip(rows, texts), *odd, *[(rows[5], texts[5])] * 200]
     pages = with_clashing_columns(table(spark, PAGES, [row for row, _ in cases[:-200]]))
     expected = [(*row[:2], text, len(text)) for row, text in cases]
@@ -62,18 +62,27 @@ def test_a_notice_inside_every_article_goes_but_near_copies_stay():
     assert main_texts([f"<h1>{SLOGAN}</h1><p>{text}" for text in copies], 8) == [f"{SLOGAN} {text}" for text in copies]
 
 
+def test_unique_text_around_an_unmarked_article_goes():
+    generator = random.Random(16)
+    advert, first, second, *comments = (paragraph(generator) for _ in range(8))
+    article = f"<h1>Title</h1><div class=x><p>{first}<p><a href=y>A link</a><p>{second}<ul><li>Last</ul></div>"
+    replies = "".join(f"<div class=z><p>{comment}</div>" for comment in comments)
+    page = f"<nav>{'<p>Menu' * 9}</nav><div>{advert}</div>{article}{replies}"
+    assert main_texts([page], 8) == [f"Title {first} A link {second} Last"]
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
         ("<p>a &amp;amp; <b>b</b>c&nbsp;&#x64;<br>e\n\t f</p><ul><li>g<li>h</ul>", "a &amp; bc d e f g h"),
-        ('<title>t</title><style>p{}</style><script>s = "</p><p>";</script><!-- <p>c --><p title="a > b">1 < 2', "1 < 2"),
+        ('<title>t</title><style>p{}</style><script>s = "</p><p>";</script><!-- <p>c --><p id="a > b">1 < 2', "1 < 2"),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f", "x"),
         ('<div class="top-ad">a</div><div id=cookieNotice>c</div><p hidden>h<p class="read loaded">x', "x"),
-        ('<article><header><h1>T</h1></header><p><b>x<p><a href=y>y</a><div class="comments"><article>c</div>', "T x y"),
+        ('<article><header><h1>T</h1></header><p><b>x<p><a href=y>y</a><div class=comments><article>c</div>', "T x y"),
         ('<form><div class="sidebar-layout"><main>x</main>s</div></form>', "x"),
         ("<div><a href=/>Home</a> <a href=/>About</a></div><div>See <a href=/>this</a> page.</div>", "See this page."),
         ("<div>outside</div><article>the story</article>", "the story"),
-        ("<article>teaser</article><div>a story that is a good deal longer</div>", "teaser a story that is a good deal longer"),
+        ("<article>teaser</article><div>a story that is much longer</div>", "teaser a story that is much longer"),
         ("plain &lt;p&gt; text</div></p><script>never closed", "plain <p> text"),
     ],
 )

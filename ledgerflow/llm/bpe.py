@@ -27,7 +27,11 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 _SLICE_BYTES = 4 << 20
 _NO_MERGE = np.iinfo(np.int32).max
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,8 @@ class Vocabulary:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
         described = json.loads(Path(path).read_text("utf-8"))
         model = described["model"]
-        if (described["normalizer"] or {}).get("normalizers") != _NORMALIZERS or not model.get("end_of_word_suffix"):
+        word_end = model.get("end_of_word_suffix")
+        if (described["normalizer"] or {}).get("normalizers") != _NORMALIZERS or not word_end:
             raise ValueError(f"{path} is not a lower-casing BPE with word ends.")
         special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
         ids = model["vocab"] | special_ids
@@ -64,7 +69,7 @@ class Vocabulary:
             special_ids=special_ids,
             word_pattern=described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
             inner_byte_ids=np.array([ids[letter] for letter in _byte_letters()], np.int32),
-            final_byte_ids=np.array([ids[letter + model["end_of_word_suffix"]] for letter in _byte_letters()], np.int32),
+            final_byte_ids=np.array([ids[letter + word_end] for letter in _byte_letters()], np.int32),
             pair_keys=keys[ranks],
             pair_ranks=ranks,
             merged_ids=merged,

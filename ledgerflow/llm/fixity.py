@@ -60,8 +60,9 @@ def merkle_trees(archives: DataFrame) -> DataFrame:
 
     def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for replica, path, content in zip(batch["replica"].to_pylist(), batch["path"].to_pylist(), batch["content"]):
-                nodes = [(replica, path, *node) for node in _tree(content.as_py())]
+            for file in zip(*batch.columns):
+                replica, path, content = (value.as_py() for value in file)
+                nodes = [(replica, path, *node) for node in _tree(content)]
                 yield pa.record_batch(list(map(list, zip(*nodes))), schema=_NODE)
 
     files = archives.select("replica", "path", "content").where(F.col("content").isNotNull())
@@ -94,7 +95,7 @@ def audit(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
     faults = materialize(_with_moves(_faults(differing)))
     expected = roots.select("path", "versions", F.explode(F.lit(sorted(set(replicas)))).alias("replica"))
-    own = F.get(F.filter("versions", lambda version: version["replica"] == F.col("replica")), 0)
+    own = F.get(_own_versions(), 0)
     whole_files = expected.join(faults.select("path", "replica").distinct(), ["path", "replica"], "left_anti").select(
         "path",
         "replica",
@@ -129,6 +130,10 @@ def _compared(nodes: DataFrame, *carried: str) -> DataFrame:
     return nodes.groupBy("path", "offset", *carried).agg(F.sort_array(F.collect_set(version)).alias("versions"))
 
 
+def _own_versions() -> Column:
+    return F.filter("versions", lambda version: version["replica"] == F.col("replica"))
+
+
 def _differs() -> Column:
     is_lacking = F.size(F.array_distinct("versions.replica")) < F.size("holders")
     return is_lacking | (F.size(F.array_distinct("versions.digest")) > 1) | F.array_contains("versions.sound", False)
@@ -136,8 +141,7 @@ def _differs() -> Column:
 
 def _faults(leaves: DataFrame) -> DataFrame:
     """Let the replicas vote on each differing leaf, and name what is wrong with those that lose."""
-    versions = F.array_distinct("versions")
-    sound = F.filter(versions, lambda version: version["sound"])
+    sound = F.filter("versions", lambda version: version["sound"])
 
     def votes(version: Column) -> Column:
         return F.size(F.filter(sound, lambda other: other["digest"] == version["digest"]))
@@ -146,7 +150,7 @@ def _faults(leaves: DataFrame) -> DataFrame:
     leaves = leaves.withColumn("winners", F.filter(sound, lambda version: votes(version) == F.col("most")))
     lacking = F.size("holders") - F.size(F.array_distinct("versions.replica"))
     rows = leaves.withColumn("replica", F.explode("holders"))
-    rows = rows.withColumn("own", F.explode_outer(F.filter(versions, lambda version: version["replica"] == F.col("replica"))))
+    rows = rows.withColumn("own", F.explode_outer(_own_versions()))
 
     is_unexpected = (lacking > F.col("most")) | (F.col("most") == 0)
     is_tied = F.size("winners") > F.col("most")
@@ -166,14 +170,15 @@ def _with_moves(faults: DataFrame) -> DataFrame:
     """A record that a replica lacks at one offset and has at another has only moved. It gets one row, where it is."""
 
     def digests(side: str, flag: str) -> DataFrame:
-        return faults.select("path", "replica", F.col(f"{side}.digest").alias("digest"), F.lit(True).alias(flag)).distinct()
+        return faults.select("path", "replica", f"{side}.digest", F.lit(True).alias(flag)).distinct()
 
     keys = ["path", "replica", "digest"]
     rows = faults.withColumn("digest", F.col("own.digest")).join(digests("expected", "is_due_elsewhere"), keys, "left")
     rows = rows.withColumn("digest", F.col("expected.digest")).join(digests("own", "is_held_elsewhere"), keys, "left")
 
     def report(finding: Column, record: Column, length: Column) -> Column:
-        return F.struct(finding.alias("finding"), "offset", length.alias("length"), record["record_id"].alias("record_id"), record["target_uri"].alias("target_uri"))
+        names = [record[name].alias(name) for name in ("record_id", "target_uri")]
+        return F.struct(finding.alias("finding"), "offset", length.alias("length"), *names)
 
     own, expected, has_moved = F.col("own"), F.col("expected"), F.col("is_due_elsewhere").isNotNull()
     is_lost = expected.isNotNull() & F.col("is_held_elsewhere").isNull()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import offsets_of, opens_run, place_in_run
@@ -79,9 +79,8 @@ class PartitionIndex:
         visits = routed.withColumn("partition", F.explode("partition"))
         grid = materialize(self._blocks(self.entries, "down").join(self._blocks(visits, "across"), "partition"))
         cells = _in_cells(visits, grid, "across", "down").cogroup(_in_cells(self.entries, grid, "down", "across"))
-        found = cells.applyInArrow(
-            lambda asking, held: _nearest_in_cell(asking, held, k), "query long, query_id long, vec_id long, score double"
-        )
+        schema = "query long, query_id long, vec_id long, score double"
+        found = cells.applyInArrow(lambda asking, held: _nearest_in_cell(asking, held, k), schema)
         rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -112,7 +111,7 @@ def _routes(router: Router, is_chosen: Callable[[np.ndarray], np.ndarray]) -> Co
     return F.arrow_udf(route, "array<long>")("embedding")
 
 
-def _in_cells(rows: DataFrame, grid: DataFrame, own: str, other: str):
+def _in_cells(rows: DataFrame, grid: DataFrame, own: str, other: str) -> GroupedData:
     """Group `rows` by cell: each lies in one block of its own side, and meets every block of the other side."""
     placed = lookup_join(rows, grid, ["partition"], ["entry", "partition"])
     placed = placed.withColumn(own, F.pmod(F.xxhash64("entry"), F.col(own)))

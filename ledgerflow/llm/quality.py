@@ -35,7 +35,7 @@ class QualityModel:
     transitions: np.ndarray
 
     def label_lines(self, text: Column | str) -> Column:
-        """For each line that is not blank: its number from 0, its trimmed length and the probability that it is good."""
+        """For each line that is not blank: its number from 0, its trimmed length and how likely it is good."""
         return map_texts(text, self._label_lines, LINE_LABELS)
 
     def score(self, text: Column | str) -> Column:

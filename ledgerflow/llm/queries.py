@@ -36,8 +36,9 @@ class Classifier:
         return self.fit(documents, labels.select("doc_id", F.col(self.label).alias("label"))).score("text")
 
     def predictions(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        documents = read_corpus_table(spark, data_dir, "documents")
-        scored = documents.select("doc_id", self._is_held_out().alias("held_out"), self.score(spark, data_dir).alias("score"))
+        """`doc_id, held_out, score, predicted` for each document. One without an id is not held out."""
+        held_out, score = self._is_held_out().alias("held_out"), self.score(spark, data_dir).alias("score")
+        scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", held_out, score)
         return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
 
     def _is_held_out(self) -> Column:

@@ -88,7 +88,8 @@ def spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
     candidates = group_pairs[np.ix_(group, group)] & (node[:, None] != node)
     members = np.flatnonzero(candidates.any(axis=1))
     overlaps = _overlaps(shingles, starts[members], lengths[members])
-    verified = candidates[np.ix_(members, members)] & similarity.is_reached(overlaps, sizes[members, None], sizes[members])
+    is_similar = similarity.is_reached(overlaps, sizes[members, None], sizes[members])
+    verified = candidates[np.ix_(members, members)] & is_similar
 
     roots = least_connected(len(nodes), *(node[members[end]] for end in np.nonzero(np.triu(verified))))
     linked = roots != np.arange(len(nodes))

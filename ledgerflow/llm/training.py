@@ -36,7 +36,7 @@ def labelled_sample(
     votes = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).groupBy("doc_id")
     agreed = votes.agg(F.avg("label").alias("label")).where(F.col("label").isin(0, 1))
     counts = dict(agreed.groupBy("label").count().collect())
-    drawn = [draw_sample(agreed.where(F.col("label") == label), counts.get(label, 0), max_rows // 2) for label in (0, 1)]
+    drawn = [draw_sample(agreed.where(agreed.label == label), counts.get(label, 0), max_rows // 2) for label in (0, 1)]
 
     size = F.octet_length("text")
     texts = documents.select("doc_id", "text").join(F.broadcast(DataFrame.union(*drawn)), "doc_id")

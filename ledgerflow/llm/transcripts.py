@@ -84,7 +84,7 @@ class TranscriptModel:
 
         is_known = F.forall("openings", lambda turn: turn["line"].isNotNull() & turn["role"].isin(*ROLES))
         labelled = transcripts.where(is_known & (F.size("openings") > 0))
-        counted = labelled.select(whole_text("transcript").alias("transcript"), F.sort_array("openings").alias("openings"))
+        counted = labelled.select(whole_text("transcript"), F.sort_array("openings")).toDF("transcript", "openings")
         totals = np.concatenate([self.steps, self.seen], axis=None)
         for cell, total in counted.mapInArrow(count, "cell long, count double").groupBy("cell").sum("count").collect():
             totals[cell] += total
@@ -112,8 +112,8 @@ class TranscriptModel:
         for text, of_one in zip(lines, observed):
             opened = [(row[0], row[1], state) for row, state in zip(of_one, states) if state % 2 == 0]
             stops = [line for line, _, _ in opened[1:]] + [len(text)]
-            turns = zip(opened, stops)
-            parsed.append([(ROLES[state // 2], "\n".join(text[line:stop])[cut:].strip()) for (line, cut, state), stop in turns])
+            said = ["\n".join(text[line:stop])[cut:].strip() for (line, cut, _), stop in zip(opened, stops)]
+            parsed.append([(ROLES[state // 2], words) for (_, _, state), words in zip(opened, said)])
         return pa.array(parsed, _TURN_TYPE)
 
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n){1,200}\r\n")
-_FIELD = re.compile(rb"\n(content-length|warc-record-id|warc-target-uri|warc-block-digest):[ \t]*([^\r]*)", re.IGNORECASE)
+_FIELD = re.compile(rb"(?i)\n(content-length|warc-record-id|warc-target-uri|warc-block-digest):[ \t]*([^\r]*)")
 _RECORD_END = b"\r\n\r\n"
 _INFLATE_BYTES = 8 << 10
 _HELD_BYTES = 16 << 20

@@ -16,7 +16,8 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "naïve café 東京 🙂
 
 # Names that operators use for their own results and steps, and two that need quoting.
 CLASHING_NAMES = [
-    *"score size row key count digest document copies taken label draw entry partition host shard n_chars level".split(),
+    *"score size row key count digest document copies taken label draw entry partition host shard n_chars".split(),
+    "level",
     "_block",
     "_lane",
     "a.b",

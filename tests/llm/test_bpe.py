@@ -62,7 +62,8 @@ def test_random_texts(vocabulary, library, texts):
 
 def test_null_and_unknown_ids_and_empty_tables(spark, vocabulary):
     rows = [(1, None), (2, np.array([320, 2**32 - 1, 321], "<u4").tobytes())]
-    assert_same_rows(decode_documents(table(spark, "doc_id long, token_ids binary", rows), vocabulary), [(1, ""), (2, "a</w> b</w>")])
+    decoded = decode_documents(table(spark, "doc_id long, token_ids binary", rows), vocabulary)
+    assert_same_rows(decoded, [(1, ""), (2, "a</w> b</w>")])
     assert rows_of(encode_documents(table(spark, "doc_id long, text string", []), vocabulary)) == []
 
 

@@ -90,7 +90,7 @@ def test_a_model_without_labels_or_with_one_class_still_scores(spark, fit):
 
 
 def test_the_sample_keeps_its_bounds_and_leaves_out_disputed_labels(spark):
-    documents = table(spark, TEXTS, [(key, f"{key:04}" * 25) for key in range(1000)] + [(1000, "x" * 1000), (1001, "?")])
+    documents = table(spark, TEXTS, enumerate([*(f"{key:04}" * 25 for key in range(1000)), "x" * 1000, "?"]))
     labels = table(spark, LABELS, [(key, int(key < 5)) for key in range(1000)] + [(1000, 1), (1001, 0), (1001, 1)])
     texts, drawn = labelled_sample(documents, labels, max_rows=100, max_bytes=6000)
     assert np.bincount(drawn).tolist() == [30, 5] and {len(text) for text in texts.to_pylist()} == {100}

@@ -13,7 +13,8 @@ from tests.support import evaluate, rows_of
 def window_hash(points):
     if len(points) == 1:
         return points[0] * 0x9E3779B1 % 2**32
-    left, right = (half ^ half >> 15 for half in map(window_hash, (points[: len(points) // 2], points[len(points) // 2 :])))
+    middle = len(points) // 2
+    left, right = (half ^ half >> 15 for half in (window_hash(points[:middle]), window_hash(points[middle:])))
     return (3 * left + right) * {2: 0x85EBCA77, 4: 0xC2B2AE3D, 8: 0x27D4EB2F}[len(points)] % 2**32
 
 

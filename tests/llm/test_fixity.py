@@ -84,7 +84,8 @@ def test_folders_are_audited_without_a_look_below_nodes_that_agree(spark, tmp_pa
         (tmp_path / replica / "day" / "x.warc").write_bytes(content)
     trees = merkle_trees(read_replicas(spark, {replica: str(tmp_path / replica) for replica in "ab"}, "*.warc"))
     # The leaves of the first record are made to differ, though the nodes above them still agree.
-    trees = trees.withColumn("digest", F.when(F.col("record_id") == "first", F.col("replica").cast("binary")).otherwise(F.col("digest")))
+    forged = F.when(F.col("record_id") == "first", F.col("replica").cast("binary"))
+    trees = trees.withColumn("digest", F.coalesce(forged, "digest"))
     expected = [("day/x.warc", "a", "intact", None, None), ("day/x.warc", "b", "corrupt", len(first), "second")]
     assert_same_rows(findings(trees, "ab"), expected)
 

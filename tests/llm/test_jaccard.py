@@ -24,7 +24,7 @@ def by_all_pairs(rows, similarity):
         shared = len(sets[a] & sets[b])
         if shared and component[a] != component[b] and 100 * shared >= similarity.percent * len(sets[a] | sets[b]):
             component = [component[a] if label == component[b] else label for label in component]
-    ids = {label: [row[0] for row, own in zip(rows, component) if own == label and row[0] is not None] for label in component}
+    ids = {label: {row[0] for row, own in zip(rows, component) if own == label} - {None} for label in component}
     return [(row[0], len(own), min(ids[label], default=None)) for row, own, label in zip(rows, sets, component)]
 
 
@@ -61,8 +61,8 @@ def test_one_row_of_each_component_stays_even_at_the_exact_threshold(spark):
     def counting(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
 
-    kept = [(1, counting("a", 14), "s"), (3, counting("b", 14), "s"), (4, counting("b", 11), None), (5, "", "s"), (5, "", "s")]
-    kept += [(6, None, "s"), (None, "no id", "s"), (1, "another text of one id", "s")]
+    kept = [(1, counting("a", 14), "s"), (3, counting("b", 14), "s"), (4, counting("b", 11), None)]
+    kept += [(5, "", "s"), (5, "", "s"), (6, None, "s"), (None, "no id", "s"), (1, "another text of one id", "s")]
     dropped = [(2, counting("a", 12), "s"), kept[0], (None, counting("B", 14), "s"), (None, "no id", "s")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, dropped + kept))
     result = drop_near_duplicates(documents)

@@ -45,11 +45,11 @@ def test_recall_against_brute_force(spark, no_broadcast, spread):
 
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [1.0, -3.0]), (4, [1.0]), (5, [-3.0]), (None, [1.0, 0.0])]
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0]), (3, [1.0, -3.0])]
+    rows += [(4, [1.0]), (5, [-3.0]), (None, [1.0, 0.0])]
     index = PartitionIndex.build(with_clashing_columns(table(spark, VECTORS, rows + list(enumerate(unusable, 10)))))
-    assert_same_rows(
-        index.neighbours(~F.col("vec_id").isin(2, 3, 5)), [(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 3.0), (4, 1, 5, 4.0)]
-    )
+    nearest = index.neighbours(~F.col("vec_id").isin(2, 3, 5))
+    assert_same_rows(nearest, [(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 3.0), (4, 1, 5, 4.0)])
     queries = with_clashing_columns(table(spark, VECTORS, [(1, [1.0, 0.0]), (8, None), (9, [1.0, 1.0, 1.0])]))
     assert rows_of(index.search(queries, k=1)) == [(1, 1, 1, 0.0)]
 

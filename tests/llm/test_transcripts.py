@@ -57,14 +57,16 @@ def test_common_styles_parse_without_training(spark):
 def test_a_fitted_model_recovers_turns_whose_markers_are_lost(spark):
     generator, rows, truth = random.Random(4), [], []
     for _ in range(300):
-        chat = [(("user", "assistant")[n % 2], prose(generator, (10, 60)[n % 2])) for n in range(generator.randint(2, 7))]
+        speakers = ([("user", 10), ("assistant", 60)] * 4)[: generator.randint(2, 7)]
+        chat = [(role, prose(generator, words)) for role, words in speakers]
         transcript, openings = "", []
         for role, text in chat:
             openings.append((transcript.count("\n"), role))
             transcript += f"{role.title()}: " * (generator.random() > 0.3) + f"{text}\n\n"
         rows.append((transcript, openings))
         truth.append(chat)
-    odd = [(None, [(0, "user")]), ("User: x", None), ("x", []), ("x", [(0, None)]), ("x", [None]), ("x\ny", [(1, "user")])]
+    odd = [(None, [(0, "user")]), ("User: x", None), ("x", []), ("x", [(0, None)]), ("x", [None])]
+    odd += [("x\ny", [(1, "user")])]
     model = TranscriptModel.prior().fitted_to(with_clashing_columns(table(spark, LABELLED, rows[:200] + odd)))
     held_out = turns(spark, model, [transcript for transcript, _ in rows[200:]])
     assert sum(found == chat for found, chat in zip(held_out, truth[200:])) >= 97

@@ -83,8 +83,8 @@ def daily_ledger_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse after a daily run. `origin` tells where each row was before the run."""
     run = Workspace(spark, data_dir, "daily")
     staged, target = run.copy_of("staging_transactions"), run.copy_of("warehouse_transactions")
-    rejects, unreadable = run.table("rejects"), run.table("unreadable")
-    daily.run_daily_ledger(spark, run.landed_workbooks(), staged, rejects, unreadable, target, run.table("loaded_files"))
+    rejects, unreadable, loaded_files = run.table("rejects"), run.table("unreadable"), run.table("loaded_files")
+    daily.run_daily_ledger(spark, run.landed_workbooks(), staged, rejects, unreadable, target, loaded_files)
 
     rows = target.read(spark)
     for origin, table in {"stored": "warehouse_transactions", "staged": "staging_transactions"}.items():

@@ -156,8 +156,9 @@ class JdbcTable(Table):
         name = self.dialect.comparable(column.name) if column.dataType == StringType() else _quoted(column.name)
         values = f"SELECT {name} AS v FROM {self.name} WHERE {name} IS NOT NULL ORDER BY 1"
         numbered = f"SELECT v, ROW_NUMBER() OVER () AS n FROM ({values}) s"
-        cuts = self._texts(spark, f"SELECT DISTINCT v FROM ({numbered}) r WHERE MOD(n, {count // tasks + 1}) = 0 ORDER BY 1")
-        return _ranges(name, [f"CAST({_literal(cut)} AS {self.dialect.column_type(column.dataType, True)})" for cut in cuts])
+        cuts = f"SELECT DISTINCT v FROM ({numbered}) r WHERE MOD(n, {count // tasks + 1}) = 0 ORDER BY 1"
+        kind = self.dialect.column_type(column.dataType, is_key=True)
+        return _ranges(name, [f"CAST({_literal(cut)} AS {kind})" for cut in self._texts(spark, cuts)])
 
     def _create_if_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         if not self._has_table(rows.sparkSession, self.name):

@@ -185,7 +185,9 @@ class ParquetTable(Table):
         rows = self._merged(spark, writes, initial, wanted)
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED) if DELETED in rows.columns else rows
 
-    def _merged(self, spark: SparkSession, writes: list[_Write], initial: DataFrame | None, wanted: Column) -> DataFrame:
+    def _merged(
+        self, spark: SparkSession, writes: list[_Write], initial: DataFrame | None, wanted: Column
+    ) -> DataFrame:
         """The rows and deletions that no later change of the same key supersedes."""
         parts = [] if initial is None else [initial.withColumn(_WRITE_NO, F.lit(0))]
         by_kind = {kind: [write for write in writes if write.kind == kind] for kind in ("rows", "changes")}
@@ -205,8 +207,8 @@ class ParquetTable(Table):
         folders = []
         for shelf, of_shelf in groupby(writes, lambda write: _shelf(write.number)):
             wanted = [write.folder for write in of_shelf]
-            is_closed = shelf != _shelf(writes[0].number)
-            folders += [f"{shelf}/write=*"] if is_closed and len(wanted) == len(self._on_shelf(spark, shelf)) else wanted
+            is_whole = shelf != _shelf(writes[0].number) and len(wanted) == len(self._on_shelf(spark, shelf))
+            folders += [f"{shelf}/write=*"] if is_whole else wanted
         with default_settings(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
             rows = spark.read.parquet(*[f"{literal_path(self.path)}/{folder}" for folder in folders])
         name = F.substring_index(F.col("_metadata.file_path"), "/write=", -1)

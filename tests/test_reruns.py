@@ -5,6 +5,7 @@ import json
 import os
 import time
 import zipfile
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -226,5 +227,5 @@ def test_tasks_share_the_read_of_a_jdbc_table_without_ids(spark, database, kind)
     table = JdbcTable(database, f"without_ids_{kind}", connections=4, rows_per_task=10)
     table.append(spark.range(200, numPartitions=1).selectExpr("id", dates))
     assert_same_rows(table.read(spark).select("id"), [(number,) for number in range(200)])
-    sizes = [size for _, size in rows_of(table.read(spark).selectExpr("spark_partition_id() AS p").groupBy("p").count())]
+    sizes = Counter(rows_of(table.read(spark).selectExpr("spark_partition_id()"))).values()
     assert len(sizes) == 4 and max(sizes) < 55

@@ -122,9 +122,9 @@ def test_unified_ledger(run):
         {**unknown, "TRANSACTION DETAILS": "first"},
         {**unknown, "TRANSACTION DETAILS": "resent"},
     )
-    ledger = run(plans.unified_ledger, warehouse_transactions=stored, staging_transactions=staged, transaction_messages=topic)
+    tables = {"warehouse_transactions": stored, "staging_transactions": staged, "transaction_messages": topic}
     assert_same_rows(
-        ledger,
+        run(plans.unified_ledger, **tables),
         [
             ("a", "1", second, "ATM", "N/A", 0.0, 0.0, 0.0, "batch"),
             ("b", "2", second, "ATM", "N/A", 3.0, 0.0, 0.0, "batch"),

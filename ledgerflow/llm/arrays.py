@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], resul
     return F.arrow_udf(by_slice, result_type)(whole_text(text))
 
 
+def packed(text: Column | str) -> Column:
+    """The whole text, compressed for a shuffle. Spark's default codec hardly shrinks prose, and this one halves it."""
+
+    def pack(texts: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    return map_texts(text, pack, "binary")
+
+
+def unpacked(values: pa.Array) -> Iterator[str]:
+    """The texts of a `packed` column, one at a time."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return (decompress(value.as_py()).decode() for value in values)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of `texts` that hold at most `limit` bytes, or else a single text."""
     bounds = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)

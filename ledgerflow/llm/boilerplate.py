@@ -24,11 +24,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import offsets_of, opens_run, split_words, text_slices, whole_text
+from ledgerflow.llm.arrays import offsets_of, opens_run, packed, split_words, unpacked
 from ledgerflow.llm.markup import ARTICLE, CHROME, MAIN, Block, PageReader
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize
 
+_BYTES_PER_ROW = 100
 _COVERED_BLOCK = 0.8
 _COPIED_PAGE = 0.85
 # On how many original pages a slot must occur, and how much of it repeats must cover, to be part of the template.
@@ -49,20 +50,29 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes:
     pages; one that too few of a host's pages use to meet in a shard is left to the markup.
     """
     host = F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    rows = pages.select("page_id", "url", whole_text("html").alias("html"), F.coalesce(host, F.lit("")).alias("host"))
-    shards = rows.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + 100) / shard_bytes).alias("shards"))
+    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _BYTES_PER_ROW
+    rows = pages.select("page_id", "url", "html", size.alias("size"), F.coalesce(host, F.lit("")).alias("host"))
+    shards = rows.groupBy("host").agg(F.ceil(F.sum("size") / shard_bytes).alias("shards"))
     large_hosts = materialize(shards.where(F.col("shards") > 1))
-    dealt = lookup_join(rows, large_hosts, ["host"], ["page_id", "url"], "left")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1))))
+    dealt = lookup_join(rows.withColumn("html", packed("html")), large_hosts, ["host"], ["page_id", "url"], "left")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _bounded(batches, 3 * shard_bytes):
-            distinct = shard["html"].dictionary_encode()
-            texts = pa.array(main_texts(distinct.dictionary.to_pylist(), repeat_tokens)).take(distinct.indices)
-            yield pa.record_batch({"page_id": shard["page_id"], "url": shard["url"], "text": texts})
+        # Repeats of one row cannot be dealt apart, so they are only counted.
+        copies: Counter[tuple] = Counter()
+        for batch in batches:
+            copies.update(zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html"))))
+        ids, urls, contents = zip(*copies)
+        distinct = pa.array(contents).dictionary_encode()
+        texts = pa.array(main_texts(list(unpacked(distinct.dictionary)), repeat_tokens)).take(distinct.indices)
+        names = pa.record_batch([ids, urls], schema=batch.select(["page_id", "url"]).schema)
+        shard, ends = names.append_column("text", texts), np.cumsum(list(copies.values()))
+        step = max(1, 4 * shard_bytes // (pc.max(pc.binary_length(texts)).as_py() + _BYTES_PER_ROW))
+        for first in range(0, ends[-1], step):
+            yield shard.take(np.searchsorted(ends, np.arange(first, min(first + step, ends[-1])), "right"))
 
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    extracted = dealt.drop("shards").groupBy("host", "shard").applyInArrow(extract, schema)
+    extracted = dealt.drop("shards", "size").groupBy("host", "shard").applyInArrow(extract, schema)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -165,17 +175,3 @@ def _article(blocks: list[Block], run_lengths: Counter[int]) -> list[Block]:
     end = blocks[body[-1]].container.end
     places = [place for place in range(min(title, body[0]), len(blocks)) if blocks[place].first_token < end]
     return [blocks[place] for place in places if body[0] < place < body[-1] or not blocks[place].is_link]
-
-
-def _bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A shard as one batch. Rows of one id and URL cannot be dealt apart, so past `limit` bytes it comes in several."""
-    held, size = [], 0
-    for batch in batches:
-        for part in text_slices(batch["html"], limit):
-            held.append(batch[part])
-            size += pc.sum(pc.binary_length(held[-1]["html"])).as_py() + len(held[-1])
-            if size > limit:
-                yield pa.concat_batches(held)
-                held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.audits import cells, continuity, deliveries, routes, staging, topics
-from ledgerflow.sources import records
+from ledgerflow.sources import records, workbooks
 from ledgerflow.sources.snapshot import archived_files, archived_workbooks, read_table, read_warehouse
 from ledgerflow.workspace import Workspace
 
@@ -25,6 +25,11 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_usage(archived_workbooks(spark, data_dir))
 
 
+def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load could blank, misdate or skip in each landed workbook."""
+    return workbooks.inspect_workbooks(Workspace(spark, data_dir, "validate").landed_workbooks().read(spark))
+
+
 def validate_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each JSON export is a well-formed array, and how many records it holds."""
     return records.validate_record_files(archived_files(spark, data_dir, "record_files"))

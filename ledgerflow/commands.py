@@ -13,7 +13,7 @@ from ledgerflow.models import anomalies, categories, outflow, overdraft, segment
 from ledgerflow.plans import daily, publishing, repairs, staging, topic_loads, warehouse
 from ledgerflow.reports import accounts, cash_flow, estimates, narrations, payments
 from ledgerflow.sinks import Table
-from ledgerflow.sources import records
+from ledgerflow.sources import records, workbooks
 from ledgerflow.sources.file_streams import parquet_stream
 from ledgerflow.sources.folders import FileFolder
 from ledgerflow.streaming import alerts, lateness, live_tables, loads, reversals, routes, sessions
@@ -32,6 +32,11 @@ def list_headers(spark: SparkSession, landing: FileFolder) -> DataFrame:
     return deliveries.header_usage(landing.read(spark))
 
 
+def validate_workbooks(spark: SparkSession, landing: FileFolder) -> DataFrame:
+    """What a load could blank, misdate or skip in each workbook: error cells, text amounts, 1904 dates, more tabs."""
+    return workbooks.inspect_workbooks(landing.read(spark))
+
+
 def validate_exports(spark: SparkSession, exports: FileFolder) -> DataFrame:
     """Whether each JSON export is a well-formed array, and how many records it holds."""
     return records.validate_record_files(exports.read(spark))
@@ -67,6 +72,7 @@ COMMANDS = {
     "daily-run": daily.run_daily_ledger,
     "ingest-workbooks": staging.ingest_workbooks,
     "stage-rows": staging.load_rows,
+    "stage-typed-rows": staging.load_typed_rows,
     "quarantine-rows": staging.quarantine_rows,
     "stage-latest-deliveries": staging.load_latest_deliveries,
     "publish-ledger": warehouse.publish_ledger,
@@ -82,6 +88,7 @@ COMMANDS = {
     "insert-value": insert_value,
     # Repairs
     "reload-rejects": repairs.reload_rejects,
+    "restore-amounts": repairs.restore_amounts,
     "remove-rerun-copies": repairs.remove_rerun_copies,
     "compact-sink": repairs.compact_sink,
     # Streams
@@ -104,6 +111,7 @@ COMMANDS = {
     # Audits
     "list-landing-folder": list_landing_folder,
     "list-headers": list_headers,
+    "validate-workbooks": validate_workbooks,
     "validate-exports": validate_exports,
     "load-audit": cells.load_audit,
     "column-profile": cells.column_profile,

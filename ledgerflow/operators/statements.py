@@ -70,6 +70,24 @@ def stage_rows(cells: DataFrame, date_formats: Sequence[DateFormat] = STATEMENT_
     return accepted.select(*_staged_columns(amounts.as_amount, date_formats))
 
 
+def typed_values(sheet: DataFrame) -> DataFrame:
+    """The ledger values of a sheet whose dates and amounts are typed already. Nothing is rejected, and NaN is 0."""
+    typed = ("transaction_date", *AMOUNT_CELLS)
+    renamed = sheet.withColumnsRenamed(schemas.CELL_COLUMN_BY_HEADER)
+    filled = renamed.withColumns({name: F.lit(None) for name in typed if name not in renamed.columns})
+    booked, kind = F.col("transaction_date"), filled.schema["transaction_date"].dataType
+    if kind != TimestampType():
+        booked = dates.cast_in_utc(booked.cast(TimestampNTZType()), TimestampNTZType(), TimestampType())
+    values = {name: F.nanvl(F.col(cell).cast("double"), F.lit(0.0)) for cell, name in LEDGER_AMOUNT_BY_CELL.items()}
+    return as_statement_cells(filled.withColumns({"booked": booked, **values})).select(
+        F.col("account_no").alias("account_number"),
+        dates.date_or_epoch(dates.whole_seconds(F.col("booked"))).alias("transaction_date"),
+        "transaction_details",
+        F.coalesce("chq_no", F.lit(schemas.NO_CHEQUE)).alias("cheque_number"),
+        *[amounts.amount_or_zero(F.col(name)).alias(name) for name in LEDGER_AMOUNTS],
+    )
+
+
 def reject_rows(cells: DataFrame) -> DataFrame:
     """The rows that `stage_rows` leaves out, with all raw cells and the first cell to blame."""
     bad = {cell: is_bad_amount(F.col(cell)) for cell in AMOUNT_CELLS}

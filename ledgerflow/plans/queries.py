@@ -37,6 +37,13 @@ def stage_statement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def stage_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An empty staging table after the keyless, typed rows of the stream sink have been loaded into it."""
+    table = Workspace(spark, data_dir, "stage-typed").table("staging")
+    staging.load_typed_rows(read_table(spark, data_dir, "streamed_transactions"), table, delivery="stream sink")
+    return table.read(spark)
+
+
 def statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined statement rows, each with the cell to blame."""
     rejects = Workspace(spark, data_dir, "quarantine").table("rejects")
@@ -167,6 +174,15 @@ def reload_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).join(repair_log.read(spark), "transaction_id").drop("transaction_id")
 
 
+def repair_warehouse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse after lost signs and exponents have been restored, with each row's entries in the change log."""
+    run = Workspace(spark, data_dir, "restore-amounts")
+    target, change_log = run.copy_of("warehouse_transactions"), run.table("change_log")
+    repairs.restore_amounts(spark, read_table(spark, data_dir, "staging_transactions"), target, change_log)
+    entries = change_log.read(spark).groupBy(*LEDGER_KEY).agg(F.count("*").cast("int").alias("repaired_cells"))
+    return target.read(spark).join(entries, list(LEDGER_KEY), "left").fillna({"repaired_cells": 0})
+
+
 def remove_staging_rerun_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging without the copies that reruns loaded under fresh ids."""
     run = Workspace(spark, data_dir, "remove-copies")

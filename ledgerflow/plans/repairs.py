@@ -1,16 +1,17 @@
-"""Repairs of tables that earlier loads left incomplete or filled with copies."""
+"""Repairs of tables that earlier loads left incomplete, damaged or filled with copies."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import amounts
 from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.schemas import LEDGER_KEY, SHEET_POSITION
+from ledgerflow.schemas import LEDGER_AMOUNTS, LEDGER_KEY, SHEET_POSITION
 from ledgerflow.scratch import materialize, scratch_copy
 from ledgerflow.sinks import Table
 
@@ -35,6 +36,29 @@ def reload_rejects(
     return written
 
 
+def restore_amounts(spark: SparkSession, staging: DataFrame, warehouse: Table, change_log: Table) -> int:
+    """Give stored amounts that lost their sign or exponent in a legacy load their staged values back.
+
+    Any other difference stays. Each change is logged with its id, column, old and new value before it is made, so
+    a stop in between loses no entry. Returns the number of new entries.
+    """
+
+    def change(name: str) -> Column:
+        old, new = F.col(name), F.col("staged")[name]
+        is_scrubbed = (old == F.abs(new)) | (old == amounts.legacy_scrub(new))
+        is_damaged = amounts.is_finite(old) & amounts.is_finite(new) & (old != new) & is_scrubbed
+        return F.when(is_damaged, F.struct(F.lit(name).alias("column"), old.alias("old_value"), new.alias("new_value")))
+
+    staged = staging.select(*LEDGER_KEY, F.struct(*LEDGER_AMOUNTS).alias("staged"))
+    compared = warehouse.read(spark).join(staged, list(LEDGER_KEY))
+    restored = {name: F.coalesce(change(name)["new_value"], name) for name in LEDGER_AMOUNTS}
+    changes = F.array_compact(F.array(*map(change, LEDGER_AMOUNTS)))
+    with scratch_copy(compared.withColumns({"changes": changes, **restored}).where(F.size("changes") > 0)) as repaired:
+        logged = change_log.append(repaired.select(*LEDGER_KEY, F.inline("changes")), [*LEDGER_KEY, "column"])
+        warehouse.upsert(repaired, LEDGER_KEY)
+    return logged
+
+
 def remove_rerun_copies(staging: DataFrame, repaired: Table, removed: Table) -> None:
     """Keep the smallest id of rows that are equal in all their values, with the number of `copies`.
 

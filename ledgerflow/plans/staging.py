@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import STATEMENT_FORMATS, DateFormat
-from ledgerflow.functions.text import statement_name
+from ledgerflow.functions.json_text import encode_object
+from ledgerflow.functions.text import stable_uuid, statement_name
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import FILE_VERSION, LEDGER_KEY, SHEET_POSITION
 from ledgerflow.scratch import scratch_copy
+from ledgerflow.session import shuffle_partitions
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources import workbooks
 from ledgerflow.sources.folders import FileFolder
@@ -23,6 +25,8 @@ log = logging.getLogger(__name__)
 
 STATEMENT_ROW_KEY = ("statement_name", "source_row")
 
+_COPIES_PER_RUN = 100_000
+
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -82,6 +86,27 @@ def load_rows(
     return staging.append(statements.stage_rows(statements.as_statement_cells(cells, legacy), date_formats), LEDGER_KEY)
 
 
+def load_typed_rows(sheet: DataFrame, staging: Table, delivery: str) -> int:
+    """Append a delivery of typed rows that have no file name, row number or key, and return how many were new.
+
+    The columns may be named as cells or by their sheet headers. Equal rows all stay: the n-th of them is keyed on
+    the name of the `delivery`, its values and n. So neither the order of the rows nor a rerun changes anything.
+    """
+    rows = statements.typed_values(sheet)
+    values = {name: F.col(name) for name in rows.columns} | {"transaction_date": F.unix_seconds("transaction_date")}
+    # Unlike the columns themselves, their text tells -0.0 from 0.0.
+    distinct = rows.groupBy(F.sha2(encode_object(values), 256).alias("digest")).agg(
+        F.first(F.struct(*rows.columns)).alias("row"), F.count("*").alias("copies")
+    )
+    # The copies of a very frequent row are made in runs, which several tasks share.
+    runs = distinct.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(_COPIES_PER_RUN))))
+    last = F.least("copies", F.col("first") + (_COPIES_PER_RUN - 1))
+    spread = runs.repartition(shuffle_partitions(sheet.sparkSession), "digest", "first")
+    numbered = spread.withColumn("number", F.explode(F.sequence("first", last)))
+    key = stable_uuid(F.concat_ws("|", "digest", "number", F.lit(delivery)))
+    return staging.append(numbered.select(key.alias("transaction_id"), "row.*"), LEDGER_KEY)
+
+
 def quarantine_rows(cells: DataFrame, rejects: Table, staging: Table | None = None) -> int:
     """Append the rejected rows that the quarantine table lacks, unless a repair has moved them to `staging`."""
     rejected = statements.reject_rows(statements.as_statement_cells(cells))

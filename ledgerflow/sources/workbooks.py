@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerflow.schemas import CELL_COLUMN_BY_HEADER, DATE_HEADERS
+from ledgerflow.schemas import AMOUNT_HEADERS, CELL_COLUMN_BY_HEADER, DATE_HEADERS
 from ledgerflow.sources import xlsx
 
 # Executors then need no installed copy of the package.
@@ -28,6 +28,19 @@ _DECODED = pa.schema(
         "has_1904_dates": pa.bool_(),
     }
 )
+_INSPECTED = pa.schema(
+    {
+        "path": pa.string(),
+        "readable": pa.bool_(),
+        "date_system": pa.int32(),
+        "other_tabs": pa.int32(),
+        "data_rows": pa.int64(),
+        "error_amounts": pa.int64(),
+        "text_amounts": pa.int64(),
+        "first_day": pa.date32(),
+        "last_day": pa.date32(),
+    }
+)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
@@ -62,6 +75,28 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     return digested.mapInArrow(decode, from_arrow_schema(_DECODED))
 
 
+def inspect_workbooks(files: DataFrame) -> DataFrame:
+    """For each of the `path, content` rows, what a load could blank, misdate or skip.
+
+    That is its date system, its tabs besides the first, and its amounts that are stored as errors or as text. The
+    first and last day of its date cells show whether the date system matters. An unreadable file has nulls.
+    """
+    inspect_workbook, unreadable = xlsx.inspect_workbook, xlsx.UNREADABLE
+
+    def inspect_file(path: str, content: bytes) -> dict:
+        try:
+            return {"path": path, "readable": True, **inspect_workbook(content, AMOUNT_HEADERS, DATE_HEADERS[0])}
+        except unreadable:
+            return {"path": path, "readable": False}
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [inspect_file(path.as_py(), content.as_py()) for path, content in zip(*batch.columns)]
+            yield pa.RecordBatch.from_pylist(found, _INSPECTED)
+
+    return files.select("path", "content").mapInArrow(inspect, from_arrow_schema(_INSPECTED))
+
+
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The sheet rows, with the cells under all the headers of their sheet."""
     return decoded.where(F.col("source_row").isNotNull()).drop("error", "has_1904_dates")

@@ -10,13 +10,18 @@ import math
 import posixpath
 import zipfile
 import zlib
+from collections import Counter
 from collections.abc import Collection, Iterator
-from datetime import datetime, timedelta
+from contextlib import suppress
+from datetime import date, datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-# Spreadsheets store a date as the days since this one.
-_DAY_ZERO = datetime(1899, 12, 30)
+# Spreadsheets store a date as the days since one of these.
+_DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
+
+# How the format names the kinds of cells.
+_NUMBER, _ERROR, _TEXT = "n", "e", ("s", "inlineStr", "str")
 
 # What a damaged archive, a missing part or broken XML raises.
 UNREADABLE = (
@@ -37,6 +42,42 @@ def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[
     Numbers keep their stored text, except under `date_headers`. Of a repeated header the first counts. A cell
     that shows an error, such as #N/A, has no text.
     """
+    for number, column_of, texts, kinds in _data_rows(content):
+        for column in map(column_of.get, date_headers):
+            if kinds.get(column) == _NUMBER:
+                texts[column] = _date_text(texts[column])
+        yield number, {header: texts.get(column) for header, column in column_of.items()}
+
+
+def counts_days_from_1904(content: bytes) -> bool:
+    """Whether a workbook uses the other date system. Its dates are read like any, and so come out 1,462 days early."""
+    settings = _workbook(content).find("{*}workbookPr")
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
+def inspect_workbook(content: bytes, amount_headers: Collection[str], date_header: str) -> dict:
+    """What a load could blank, misdate or skip, with the range of days as the workbook itself means them."""
+    from_1904 = counts_days_from_1904(content)
+    day_zero = (_DAY_ZERO_1904 if from_1904 else _DAY_ZERO).toordinal()
+    rows, amount_kinds, days = 0, Counter(), set()
+    for rows, (_, column_of, texts, kinds) in enumerate(_data_rows(content), start=1):
+        amount_kinds.update(kinds.get(column_of.get(header)) for header in amount_headers)
+        if kinds.get(column := column_of.get(date_header)) == _NUMBER:
+            with suppress(OverflowError, ValueError):
+                days.add(date.fromordinal(day_zero + math.floor(float(texts[column]))))
+    return {
+        "date_system": 1904 if from_1904 else 1900,
+        "other_tabs": len(_workbook(content).findall("{*}sheets/{*}sheet")) - 1,
+        "data_rows": rows,
+        "error_amounts": amount_kinds[_ERROR],
+        "text_amounts": sum(amount_kinds[kind] for kind in _TEXT),
+        "first_day": min(days, default=None),
+        "last_day": max(days, default=None),
+    }
+
+
+def _data_rows(content: bytes) -> Iterator[tuple[int, dict[str, int], dict[int, str | None], dict[int, str]]]:
+    """For each row with a value below the headers: its number, each header's column, and its `_cells`."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet_part, strings_part = _locate_parts(book)
         shared = [_rich_text(item) for item in _elements(book, strings_part, "si")] if strings_part else []
@@ -44,22 +85,18 @@ def read_first_sheet(content: bytes, date_headers: Collection[str]) -> Iterator[
         number = 0
         for row in _elements(book, sheet_part, "row"):
             number = int(row.get("r", number + 1))
-            texts, numeric = _cells(row, shared)
+            texts, kinds = _cells(row, shared)
             if number == 1:
                 for column, header in sorted(texts.items()):
                     if header is not None:
                         column_of.setdefault(header, column)
             elif texts:
-                for column in numeric.intersection(map(column_of.get, date_headers)):
-                    texts[column] = _date_text(texts[column])
-                yield number, {header: texts.get(column) for header, column in column_of.items()}
+                yield number, column_of, texts, kinds
 
 
-def counts_days_from_1904(content: bytes) -> bool:
-    """Whether a workbook uses the other date system. Its dates are read like any, and so come out 1,462 days early."""
+def _workbook(content: bytes) -> Element:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        settings = ElementTree.fromstring(book.read(_workbook_part(book))).find("{*}workbookPr")
-    return settings is not None and settings.get("date1904") in ("1", "true")
+        return ElementTree.fromstring(book.read(_workbook_part(book)))
 
 
 def _workbook_part(book: zipfile.ZipFile) -> str:
@@ -98,26 +135,25 @@ def _elements(book: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _cells(row: Element, shared: list[str]) -> tuple[dict[int, str | None], set[int]]:
-    """The text of each cell with a value by column number, and the columns that hold numbers."""
+def _cells(row: Element, shared: list[str]) -> tuple[dict[int, str | None], dict[int, str]]:
+    """The text and the stored kind of each cell with a value, by column number."""
     namespace = row.tag.removesuffix("row")
-    texts, numeric = {}, set()
+    texts, kinds = {}, {}
     column = 0
     for cell in row:
-        address, kind = cell.get("r"), cell.get("t", "n")
+        address, kind = cell.get("r"), cell.get("t", _NUMBER)
         column = _column_number(address) if address else column + 1
         value = cell.findtext(namespace + "v")
         if kind == "inlineStr" and (inline := cell.find(namespace + "is")) is not None:
             texts[column] = _rich_text(inline)
         elif kind == "s" and value:
             texts[column] = shared[int(value)]
-        elif kind == "e":
-            texts[column] = None
         elif value or (kind == "str" and value is not None):
-            texts[column] = value
-            if kind == "n":
-                numeric.add(column)
-    return texts, numeric
+            texts[column] = None if kind == _ERROR else value
+        else:
+            continue
+        kinds[column] = kind
+    return texts, kinds
 
 
 def _rich_text(item: Element) -> str:

@@ -2,10 +2,12 @@
 
 import io
 import json
+import math
 import os
 import time
 import zipfile
 from collections import Counter
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.dataset as ds
@@ -127,6 +129,61 @@ def test_error_cells_are_blank_and_the_1904_date_system_is_reported(spark, folde
     assert rows_of(staged.read(spark).select("deposit_amount")) == [(0.0,)] and "mac.xlsx" in caplog.text
 
 
+def test_workbooks_are_inspected_before_a_load(spark, folder, landing):
+    rows = [["DATE", "DEPOSIT AMT", "BALANCE AMT", "CHQ.NO."], [1.9, "5", "", "x"], [-0.5, 7.5], [1e9, 8], ["3/5/2025"]]
+    (folder / "usual.xlsx").write_bytes(workbook(rows))
+    with zipfile.ZipFile(folder / "usual.xlsx") as usual, zipfile.ZipFile(folder / "mac.xlsx", "w") as book:
+        for name in usual.namelist():
+            part = usual.read(name).replace(b"><v>7.5</v>", b' t="e"><v>#N/A</v>')
+            book.writestr(name, part.replace(b"<sheets>", b'<workbookPr date1904="true"/><sheets>'))
+    (folder / "headers.xlsx").write_bytes(workbook(rows[:1]))
+    (folder / "zero.xlsx").write_bytes(b"")
+    assert_same_rows(
+        commands.validate_workbooks(spark, landing),
+        [
+            ("usual.xlsx", True, 1900, 1, 4, 0, 2, date(1899, 12, 29), date(1899, 12, 31)),
+            ("mac.xlsx", True, 1904, 1, 4, 1, 2, date(1903, 12, 31), date(1904, 1, 2)),
+            ("headers.xlsx", True, 1900, 1, 0, 0, 0, None, None),
+            ("zero.xlsx", False, *[None] * 7),
+        ],
+    )
+
+
+def test_equal_typed_rows_all_stay_and_a_partial_load_is_completed(spark, parquet_table, monkeypatch):
+    monkeypatch.setattr(staging, "_COPIES_PER_RUN", 2)
+    twin = (" 7'", datetime(1969, 12, 31, 23, 59, 58, 900_000), None, None, None, -math.inf, math.nan, None)
+    rows = [twin, (None, None, "ATM", "", None, 1e-4, -0.0, 1e7), twin, twin]
+    staged = parquet_table()
+    loads_in_turn = [frame(spark, "streamed_transactions", part) for part in (rows[:1], rows, rows[::-1])]
+    assert [staging.load_typed_rows(sheet, staged, "first") for sheet in loads_in_turn] == [1, 3, 0]
+    headed = spark.sql("SELECT 731001385550D AS `Account No`, DATE'2025-03-09' AS DATE, 873D AS `CHQ.NO.`")
+    assert staging.load_typed_rows(headed, staged, "second") == 1
+    assert_same_rows(
+        staged.read(spark).dropDuplicates(["transaction_id"]).drop("transaction_id"),
+        [
+            *[(" 7'", utc(1969, 12, 31, 23, 59, 58), None, "N/A", -math.inf, 0.0, 0.0)] * 3,
+            (None, utc(1970, 1, 1), "ATM", "", 1e-4, -0.0, 1e7),
+            ("731001385550", utc(2025, 3, 9), None, "873", 0.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_damaged_amounts_are_restored_and_logged_once_despite_a_stop(spark, parquet_table):
+    def ledger(**amounts):
+        rows = [(key, "1", None, None, None, *own) for key, own in amounts.items()]
+        return frame(spark, "warehouse_transactions", rows)
+
+    warehouse, change_log = FlakyTable(parquet_table().path, failures=[None, "before"]), parquet_table()
+    warehouse.append(ledger(a=(2.5, 1.07, 3.0), b=(math.inf, None, 0.0), c=(1.0, 1.0, 1.0)))
+    staged = ledger(a=(-2.5, 1e7, 4.0), b=(-math.inf, -1.0, -0.0), d=(-1.0, 0.0, 0.0))
+    with pytest.raises(OSError, match="planned"):
+        repairs.restore_amounts(spark, staged, warehouse, change_log)
+    assert repairs.restore_amounts(spark, staged, warehouse, change_log) == 0
+    assert_same_rows(warehouse.read(spark), ledger(a=(-2.5, 1e7, 3.0), b=(math.inf, None, 0.0), c=(1.0, 1.0, 1.0)))
+    changes = [("a", "withdrawal_amount", 2.5, -2.5), ("a", "deposit_amount", 1.07, 1e7)]
+    assert_same_rows(change_log.read(spark), changes)
+
+
 @pytest.mark.parametrize(("legacy", "cheque"), [(False, "873"), (True, "873.0")])
 def test_a_typed_sheet_goes_through_the_staging_job(spark, parquet_table, legacy, cheque):
     sheet = spark.sql("SELECT 'a.csv' AS source_file, 2L AS source_row, 873D AS `CHQ.NO.`, 2.5D AS `DEPOSIT AMT`")

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Up to this many tasks look up the files of a stream's batch. Spark's default gives each file its own.
+# Up to this many tasks look up the paths of a read. Spark's default gives each path its own.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -18,7 +18,6 @@ def build_session(app_name: str = "ledgerflow", settings: Mapping[str, str] | No
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
-        LISTING_TASKS: "256",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

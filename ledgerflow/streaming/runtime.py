@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.session import default_settings
+from ledgerflow.session import LISTING_TASKS, default_settings
 from ledgerflow.sinks import ParquetTable, Table
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -56,9 +56,10 @@ def start_stream(
 
     trigger = {"availableNow": True} if settings.drain else {"processingTime": settings.interval}
     writer = rows.writeStream.outputMode(mode).foreachBatch(write_named).trigger(**trigger)
-    state_settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": settings.state_partitions}
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizing = {"spark.sql.shuffle.partitions": settings.state_partitions, LISTING_TASKS: cores}
     # A stream keeps the settings that it starts with.
-    with default_settings(rows.sparkSession, state_settings):
+    with default_settings(rows.sparkSession, _STATE_SETTINGS | sizing):
         stream = writer.option("checkpointLocation", settings.checkpoint).start()
     stream_id.set_result(stream.id)
     return stream

@@ -24,7 +24,7 @@ QUERIES = [
 ROWS_WITHOUT_INPUT = {
     streaming.stream_landing_ingest: 1,
     audits.scan_landing_folder: 1,
-    audits.validate_record_files: 1,
+    audits.validate_workbooks: 1,
     audits.statement_load_audit: 1,
     audits.staging_quality_checks: 7,
     audits.statement_column_profile: 9,
@@ -33,9 +33,9 @@ ROWS_WITHOUT_INPUT = {
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    """Each folder keeps one file of zero bytes, as a folder without any is an error."""
+    """The landing folder keeps one workbook of zero bytes, as one without any is an error."""
     folder = tmp_path_factory.mktemp("empty")
-    files = {"statement_files": [("a.xlsx", utc(2025, 1, 1), b"")], "record_files": [("a.json", utc(2025, 1, 1), "")]}
+    files = {"statement_files": [("a.xlsx", utc(2025, 1, 1), b"")]}
     for name in TABLE_SCHEMAS:
         pq.write_table(arrow_table(name, files.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

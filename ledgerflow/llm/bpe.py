@@ -46,6 +46,7 @@ class Vocabulary:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    longest_token: int
 
     @classmethod
     def load(cls, path: str | None = None) -> Vocabulary:
@@ -62,6 +63,8 @@ class Vocabulary:
         special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
         ids = model["vocab"] | special_ids
         left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int32).T
+        if (np.diff(merged) <= 0).any() or (merged <= np.maximum(left, right)).any():
+            raise ValueError(f"The merges of {path} do not each make a new token from earlier ones.")
         keys = _pair_key(left, right)
         ranks = np.argsort(keys).astype(np.int32)
         return cls(
@@ -73,6 +76,7 @@ class Vocabulary:
             pair_keys=keys[ranks],
             pair_ranks=ranks,
             merged_ids=merged,
+            longest_token=max(map(len, ids)),
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -125,15 +129,13 @@ class Vocabulary:
         ranks = self._ranks(symbols, owners, np.arange(len(symbols)))
         done_symbols, done_owners = [symbols[:0]], [owners[:0]]
         while len(symbols):
-            starts = np.flatnonzero(opens_run(owners))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(symbols)))
-            stays = lowest != _NO_MERGE
+            unfinished = np.zeros(len(words), bool)
+            chosen = self._due(ranks, owners)
+            unfinished[owners[chosen]] = True
+            stays = unfinished[owners]
             done_symbols.append(symbols[~stays])
             done_owners.append(owners[~stays])
 
-            # In a run such as "aaa" the pairs overlap, and every other one merges, from the left.
-            chosen = np.flatnonzero((ranks == lowest) & stays)
-            chosen = chosen[place_in_run(np.diff(chosen, prepend=-2) != 1) % 2 == 0]
             symbols[chosen] = self.merged_ids[ranks[chosen]]
             ranks[chosen] = ranks[np.maximum(chosen - 1, 0)] = -1
             stays[chosen + 1] = False
@@ -145,6 +147,24 @@ class Vocabulary:
         ids = np.concatenate(done_symbols)[np.argsort(owners, kind="stable")]
         return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(words))), ids)
 
+    def _due(self, ranks: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """Where the pairs start that merge in this round: those of the lowest rank in their word.
+
+        No merge reaches further than the longest token. So in a very long word, the lowest pair within that distance
+        need not wait for lower ones beyond it, and the number of rounds hardly grows with its length.
+        """
+        opens = opens_run(owners)
+        opens[:: self.longest_token] = True
+        starts = np.flatnonzero(opens)
+        own, continues = np.minimum.reduceat(ranks, starts), ~opens_run(owners[starts])
+        before = np.where(continues, np.roll(own, 1), own)
+        after = np.where(np.roll(continues, -1), np.roll(own, -1), own)
+        lowest = np.minimum(np.minimum(own, _NO_MERGE - 1), np.minimum(before, after))
+        chosen = np.flatnonzero(ranks == np.repeat(lowest, np.diff(starts, append=len(ranks))))
+        # In a run such as "aaa" the pairs overlap, and every other one merges, counted from the run's start.
+        place = place_in_run(np.diff(chosen, prepend=-2) != 1)
+        return chosen[(place % 2 == 0) & (ranks[chosen - place - 1] != ranks[chosen])]
+
     def _first_symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One symbol for each byte of a word, or for a whole special token, and the word of each symbol."""
         data = np.frombuffer(joined(words, "").encode(), np.uint8)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ def test_every_character_that_is_split_in_bulk(vocabulary, library):
     assert_same_ids(vocabulary, library, [f"{c} a{c}b 1{c}{c}'s !{c}" for c in map(chr, range(0x320))])
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, "aaaaaaaaaaah", "oooooooooooooooooolm", "!!!!!?.", "東京é"])
+def test_very_long_words(vocabulary, library, letters):
+    words = ["".join(random.Random(size).choices(letters, k=size)) for size in (99, 50_000)]
+    assert_same_ids(vocabulary, library, words)
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.lists(st.text(st.sampled_from("aabet'sS !1\n") | st.characters(codec="utf-8"), max_size=40), max_size=4))
 def test_random_texts(vocabulary, library, texts):

@@ -28,7 +28,10 @@ _DECAY = 0.1
 
 @dataclass(frozen=True)
 class QualityModel:
-    """`weights` turn features into log odds of being good. `transitions[a, b]` is the score of label b after a."""
+    """The columns of `weights` turn the features of a line and of its two neighbours into its log odds of being good.
+
+    `transitions[a, b]` is the score of label b after label a.
+    """
 
     character_kinds: np.ndarray
     weights: np.ndarray
@@ -50,8 +53,8 @@ class QualityModel:
     def _label_lines(self, texts: pa.Array) -> pa.Array:
         lines, owners, numbers = _split_lines(texts)
         opens = opens_run(owners)
-        features = _with_neighbours(_line_features(lines, owners, self.character_kinds), opens)
-        good, _, _ = forward_backward(features @ self.weights, self.transitions, opens)
+        features = _line_features(lines, owners, self.character_kinds)
+        good, _, _ = forward_backward(_log_odds(features, self.weights, opens), self.transitions, opens)
         fields = [numbers.astype(np.int32), pc.utf8_length(lines).cast(pa.int32()), good]
         labels = pa.StructArray.from_arrays(fields, ["line", "n_chars", "good"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(texts))), labels)
@@ -78,17 +81,18 @@ def train(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     owners = np.concatenate(owners)
     # No label changes within a document, so chains of several teach the model what a change looks like.
     opens = opens_run(owners // _DOCUMENTS_PER_CHAIN)
-    features, truth = _with_neighbours(np.concatenate(described), opens), labels[owners]
+    features, truth = np.concatenate(described), labels[owners]
     true_steps = np.bincount((2 * np.roll(truth, 1) + truth)[~opens], minlength=4).reshape(2, 2)
 
     def objective(weights: np.ndarray, transitions: np.ndarray) -> tuple:
-        log_odds = features @ weights
+        log_odds = _log_odds(features, weights, opens)
         good, steps, log_partition = forward_backward(log_odds, transitions, opens)
-        penalty = _DECAY / 2 * (weights @ weights + np.sum(transitions**2))
+        penalty = _DECAY / 2 * (np.sum(weights**2) + np.sum(transitions**2))
         loss = log_partition - log_odds @ truth - np.sum(transitions * true_steps) + penalty
-        return loss, (good - truth) @ features + _DECAY * weights, steps - true_steps + _DECAY * transitions
+        errors = np.stack([np.bincount(seen, good - truth, len(truth)) for seen in _neighbourhood(opens)], axis=1)
+        return loss, features.T @ errors + _DECAY * weights, steps - true_steps + _DECAY * transitions
 
-    return QualityModel(kinds, *minimize(objective, [np.zeros(features.shape[1]), np.zeros((2, 2))], steps=60))
+    return QualityModel(kinds, *minimize(objective, [np.zeros((features.shape[1], 3)), np.zeros((2, 2))], steps=60))
 
 
 def forward_backward(
@@ -134,7 +138,7 @@ def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _line_features(lines: pa.Array, owners: np.ndarray, character_kinds: np.ndarray) -> np.ndarray:
-    """One row per line of values between 0 and about 1 that do not depend on its language."""
+    """One row per line of values between -0.5 and 0.5 that do not depend on its language."""
     count = len(lines)
     points, offsets = code_points(lines)
     lengths, kinds = np.diff(offsets), character_kinds.take(points, mode="clip")
@@ -149,8 +153,9 @@ def _line_features(lines: pa.Array, owners: np.ndarray, character_kinds: np.ndar
     _, line_codes, line_counts = np.unique(placed_lines, return_inverse=True, return_counts=True)
 
     # The constants in the divisors shrink the shares of short lines, which say little.
-    return np.column_stack(
+    features = np.column_stack(
         [
+            np.ones(count),
             *(np.sqrt(characters / (lengths + 8)) for characters in by_kind),
             *(np.minimum(by_kind[kind] / (word_counts + 2), 1) for kind in (_CAPITAL, _SYMBOL)),
             stutters / (word_counts + 2),
@@ -162,12 +167,18 @@ def _line_features(lines: pa.Array, owners: np.ndarray, character_kinds: np.ndar
             line_counts[line_codes] > 1,
         ]
     )
+    features -= 0.5
+    return features
+
+
+def _neighbourhood(opens: np.ndarray) -> list[np.ndarray]:
+    """The index of each line, of the one before it and of the one after it. At an end the line itself stands in."""
+    index = np.arange(len(opens))
+    return [index, index - ~opens, index + ~np.roll(opens, -1)]
 
 
-def _with_neighbours(own: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """A constant, and the centred features of each line and of its two neighbours. At an end the line stands in."""
-    own, index = own - 0.5, np.arange(len(own))
-    return np.column_stack([np.ones(len(own)), own, own[index - ~opens], own[index + ~np.roll(opens, -1)]])
+def _log_odds(features: np.ndarray, weights: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    return sum(scores[seen] for scores, seen in zip((features @ weights).T, _neighbourhood(opens)))
 
 
 def _kind(character: str) -> int:

@@ -9,7 +9,7 @@ the prefix. The steps:
 4. Meet. Each such shingle sends its groups to the most promising one, its anchor. Near copies have the same anchor
    under most of their shingles, so a set travels a few times rather than once per shingle.
 5. Verify. A task filters the group pairs of one bounded cell, expands them to members and counts exact overlaps.
-   It emits a spanning forest, never all pairs.
+   For components it emits a spanning forest, never all pairs.
 
 A crowd around one anchor is dealt into many cells, each of which also gets the anchor. Whoever is not connected
 with the anchor after that is compared with the whole crowd, tile by tile. So no link is lost, and a family of near
@@ -22,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import map_texts, text_slices, whole_text
 from ledgerflow.llm.joins import Decisions
-from ledgerflow.llm.shingles import Similarity, as_lists, shingle_sets, spanning_links
+from ledgerflow.llm.shingles import Similarity, all_links, as_lists, shingle_sets, spanning_links
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.frames import least_row
 from ledgerflow.operators.skew import lookup_join
@@ -55,7 +55,9 @@ def similarity_components(
     return rows.toDF("doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), cell_seats: int = 500) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), cell_seats: int = 500
+) -> DataFrame:
     """Keep one row of each component of `similarity_components`, with all its columns.
 
     That is the row with the smallest `doc_id`, null last. Rows without words are components of their own.
@@ -70,14 +72,46 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unlinked.select("document.*").union(least_row(keepers, ["digest"], ["draw"]).select("document.*"))
 
 
-def _join(documents: DataFrame, similarity: Similarity, cell_seats: int) -> tuple[DataFrame, DataFrame, Decisions]:
-    """The screened `doc_id, size`; the other rows' `doc_id, digest, row`; and each digest's `size` and `keeper`."""
+def similar_pairs(
+    documents: DataFrame, similarity: Similarity = Similarity(), cell_seats: int = 500
+) -> tuple[DataFrame, DataFrame]:
+    """The links themselves: `left_id, right_id, jaccard` between distinct texts, and `doc_id, text_id` for each row.
+
+    A text goes by the smallest `doc_id` of its exact copies, and a row without words by its own. A family of near
+    copies has links by the square of its size, so prefer `similarity_components` where the groups are enough.
+    """
+    loners, members = _split(documents, similarity)
+    with scratch_copy(_distinct_sets(members, similarity.words)) as sets:
+        ranked, texts = materialize(_ranked(sets, similarity)), materialize(sets.drop("shingles"))
+    seats = _seats(ranked, similarity, cell_seats).withColumn("other", _every_cell("cells"))
+    tile = {"across": F.least(_own_cell("cells"), "other"), "down": F.greatest(_own_cell("cells"), "other")}
+    tiles = _filled(seats.withColumns({**tile, "node": F.col("set_id")}), ranked)
+    links = tiles.applyInArrow(lambda cell: all_links(cell, similarity), "src long, dst long, jaccard double")
+    links = links.distinct()
+    for end in ("src", "dst"):
+        links = links.join(texts.select("set_id", "doc_id").toDF(end, f"{end}_id"), end)
+    ids = F.array_sort(F.array("src_id", "dst_id"))
+    pairs = links.select(ids[0], ids[1], "jaccard")
+
+    names = texts.where(F.col("size") > 0).select("digest", F.col("doc_id").alias("text_id"))
+    named = lookup_join(members.drop("text"), names, ["digest"], ["row"], "left")
+    rows = loners.select("doc_id", "doc_id").union(named.select("doc_id", F.coalesce("text_id", "doc_id")))
+    return pairs.toDF("left_id", "right_id", "jaccard"), rows.toDF("doc_id", "text_id")
+
+
+def _split(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """`doc_id, size` of the rows that the screen settles, and `doc_id, text, digest, row` of the others."""
     documents = documents.select("doc_id", whole_text("text").alias("text"))
     screened = materialize(_screen(documents, similarity))
     open_ids = Decisions.of(screened.where(F.col("size").isNull()).select("doc_id"))
     members = open_ids.applied_to(documents, ["doc_id"], ["doc_id", "text"], "left_semi")
     members = materialize(members.withColumns({"digest": _digest("text"), "row": F.monotonically_increasing_id()}))
+    return screened.where(F.col("size").isNotNull()), members
+
 
+def _join(documents: DataFrame, similarity: Similarity, cell_seats: int) -> tuple[DataFrame, DataFrame, Decisions]:
+    """The two parts of `_split` without their texts, and each digest's `size` and the `keeper` of its component."""
+    loners, members = _split(documents, similarity)
     with scratch_copy(_distinct_sets(members, similarity.words)) as sets:
         ranked = materialize(_ranked(sets, similarity))
         components = _components(ranked, _seats(ranked, similarity, cell_seats), similarity, cell_seats)
@@ -85,7 +119,7 @@ def _join(documents: DataFrame, similarity: Similarity, cell_seats: int) -> tupl
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
     keepers = texts.groupBy("node").agg(first.alias("keeper"))
     verdicts = lookup_join(texts, keepers, ["node"], ["set_id"]).select("digest", "size", "keeper")
-    return screened.where(F.col("size").isNotNull()), members.drop("text"), Decisions.of(verdicts)
+    return loners, members.drop("text"), Decisions.of(verdicts)
 
 
 def _digest(text: Column | str) -> Column:
@@ -106,13 +140,15 @@ def _screen(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 ids = batch["doc_id"][part]
                 hashes, owners = shingle_sets(batch["text"][part], similarity.words)
                 probes = as_lists(hashes[hashes <= highest], owners[hashes <= highest], len(ids))
-                yield pa.record_batch({"doc_id": ids, "size": np.bincount(owners, minlength=len(ids)), "probes": probes})
+                sizes = np.bincount(owners, minlength=len(ids))
+                yield pa.record_batch({"doc_id": ids, "size": sizes, "probes": probes})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     postings = documents.mapInArrow(probe, f"doc_id {id_type}, size long, probes array<long>")
     holders = postings.select("doc_id", "size", F.explode("probes").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.count("*").alias("rows"), F.min("doc_id").alias("owner"), F.min("size").alias("size"))
-    owned = private.where(F.col("rows") == 1).groupBy("owner").agg(F.count("*").alias("private"), F.max("size").alias("size"))
+    by_owner = private.where(F.col("rows") == 1).groupBy("owner")
+    owned = by_owner.agg(F.count("*").alias("private"), F.max("size").alias("size"))
     is_proven = (F.col("count") == 1) & ~similarity.is_possible(F.col("size") - F.col("private"), F.col("size"))
     ids = documents.groupBy("doc_id").count().join(owned, F.col("doc_id") == F.col("owner"), "left")
     return ids.select("doc_id", F.when(is_proven, F.col("size")).alias("size"))
@@ -166,7 +202,8 @@ def _seats(ranked: DataFrame, similarity: Similarity, cell_seats: int) -> DataFr
     met = met.where((F.col("size") <= F.col("best.reach")) & (F.col("least") <= F.col("reach")))
     visits = materialize(met.select(F.col("best.leader").alias("anchor"), "group", "seats").distinct())
     sized = _with_cell_count(visits, "group", "cells", cell_seats).drop("seats")
-    return materialize(lookup_join(ranked.select("group", "set_id", "seats"), sized, ["group"], ["set_id"]).drop("group"))
+    members = ranked.select("group", "set_id", "seats")
+    return materialize(lookup_join(members, sized, ["group"], ["set_id"]).drop("group"))
 
 
 def _with_cell_count(guests: DataFrame, guest: str, name: str, cell_seats: int) -> DataFrame:
@@ -206,8 +243,12 @@ def _every_cell(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
+def _filled(cells: DataFrame, ranked: DataFrame) -> GroupedData:
+    return cells.join(ranked, "set_id").groupBy("anchor", "across", "down")
+
+
 def _verified_links(cells: DataFrame, ranked: DataFrame, similarity: Similarity) -> DataFrame:
-    filled = cells.join(ranked, "set_id").groupBy("anchor", "across", "down")
+    filled = _filled(cells, ranked)
     return materialize(filled.applyInArrow(lambda cell: spanning_links(cell, similarity), "src long, dst long"))
 
 

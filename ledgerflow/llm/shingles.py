@@ -68,12 +68,29 @@ def as_lists(hashes: np.ndarray, owners: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=count)), hashes.view(np.int64))
 
 
+def all_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
+    """Join the sets of one cell, and return `src, dst, jaccard` for each link, with the smaller node first."""
+    node, sizes = cell["node"].to_numpy(), cell["size"].to_numpy()
+    left, right, overlap = _verified_pairs(cell, similarity)
+    src, dst = np.sort([node[left], node[right]], axis=0)
+    return pa.table({"src": src, "dst": dst, "jaccard": overlap / (sizes[left] + sizes[right] - overlap)})
+
+
 def spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
-    """Join the sets of one cell, and return `src, dst` edges that connect their nodes as all links would.
+    """Join the sets of one cell, and return `src, dst` edges that connect their nodes as all links would."""
+    nodes, node = np.unique(cell["node"].to_numpy(), return_inverse=True)
+    left, right, _ = _verified_pairs(cell, similarity)
+    roots = least_connected(len(nodes), node[left], node[right])
+    linked = roots != np.arange(len(nodes))
+    return pa.table({"src": nodes[linked], "dst": nodes[roots[linked]]})
+
+
+def _verified_pairs(cell: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two rows and the overlap of each similar pair of different nodes.
 
     `cell` has `node, group, size, prefix_length` and `shared`: the shingles that other sets have too, rarest first.
     """
-    nodes, node = np.unique(cell["node"].to_numpy(), return_inverse=True)
+    node = cell["node"].to_numpy()
     group = cell["group"].combine_chunks().dictionary_encode().indices.to_numpy()
     sizes, shared = cell["size"].to_numpy(), cell["shared"].combine_chunks()
     lengths, shingles = shared.value_lengths().to_numpy().astype(np.int64), shared.flatten().to_numpy()
@@ -89,11 +106,8 @@ def spanning_links(cell: pa.Table, similarity: Similarity) -> pa.Table:
     members = np.flatnonzero(candidates.any(axis=1))
     overlaps = _overlaps(shingles, starts[members], lengths[members])
     is_similar = similarity.is_reached(overlaps, sizes[members, None], sizes[members])
-    verified = candidates[np.ix_(members, members)] & is_similar
-
-    roots = least_connected(len(nodes), *(node[members[end]] for end in np.nonzero(np.triu(verified))))
-    linked = roots != np.arange(len(nodes))
-    return pa.table({"src": nodes[linked], "dst": nodes[roots[linked]]})
+    left, right = np.nonzero(np.triu(candidates[np.ix_(members, members)] & is_similar))
+    return members[left], members[right], overlaps[left, right]
 
 
 def _overlaps(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ledgerflow.llm.jaccard import drop_near_duplicates, similarity_components
+from ledgerflow.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from ledgerflow.llm.joins import BROADCAST_ROWS_SETTING
 from ledgerflow.llm.shingles import Similarity
 from ledgerflow.session import default_settings
@@ -13,12 +13,13 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table, with_clashing_c
 from tests.support import assert_same_rows, rows_of
 
 
+def shingles(text, width):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
 def by_all_pairs(rows, similarity):
-    sets = []
-    for _, text, _ in rows:
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - similarity.words + 1, bool(words)))
-        sets.append({tuple(words[start : start + similarity.words]) for start in starts})
+    sets = [shingles(text, similarity.words) for _, text, _ in rows]
     component = list(range(len(rows)))
     for a, b in itertools.combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
@@ -57,6 +58,16 @@ def test_components_equal_those_of_all_pairs(spark, similarity, cell_seats, broa
         assert_same_rows(similarity_components(documents, similarity, cell_seats), by_all_pairs(rows, similarity))
 
 
+def test_every_link_between_distinct_texts_is_listed_once(spark):
+    rows = families(random.Random(17)) + [(900, None, None), (901, "", None)]
+    first = {text: key for key, text, _ in reversed(rows) if text}
+    sets = sorted((key, shingles(text, 2)) for text, key in first.items())
+    compared = ((a, b, len(x & y), len(x | y)) for (a, x), (b, y) in itertools.combinations(sets, 2))
+    pairs, members = similar_pairs(table(spark, DOCUMENTS, rows), Similarity(2, 75), cell_seats=20)
+    assert_same_rows(pairs, [(a, b, both / either) for a, b, both, either in compared if 4 * both >= 3 * either])
+    assert_same_rows(members, [(key, first.get(text, key)) for key, text, _ in rows])
+
+
 def test_one_row_of_each_component_stays_even_at_the_exact_threshold(spark):
     def counting(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 )
 _NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses numbers of thousands of digits, and eight of them are beyond Unicode already.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INNER_CAPITAL = re.compile("(?<=[a-z])(?=[A-Z])")
 _SELF_CLOSING = re.compile(r"""(?:^[^\s/]+|["'\s])/\Z""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -90,7 +92,7 @@ class PageReader:
         parts = _MARKUP.split(page.removeprefix("\ufeff"))
         for text, source in zip(parts[::3], [*parts[2::3], "br"]):
             if text:
-                page_state.add_text(html.unescape(text))
+                page_state.add_text(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             if source:
                 tag = self._tags.get(source) or self._tags.setdefault(source, _read_tag(source))
                 page_state.add_tag(tag)

@@ -95,5 +95,9 @@ def test_long_malformed_pages_are_read_to_the_end(piece):
     assert main_texts(["start " + piece * 50_000], 8)[0].startswith("start")
 
 
+def test_character_references_of_any_length():
+    assert main_texts([f"&#{'0' * 5000}65; &#{'9' * 5000};"], 8) == ["A \ufffd"]
+
+
 def test_an_empty_table(spark):
     assert rows_of(extract_main_text(table(spark, PAGES, []))) == []

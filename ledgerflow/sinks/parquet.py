@@ -59,7 +59,7 @@ class _Write(NamedTuple):
 class ParquetTable(Table):
     """Parquet that was in `path` before the first write is the table's initial content.
 
-    Any tool can read a table that was only appended to. Once rows have been superseded, a guard file that is no
+    Any tool can read a table that was only appended to. Once rows can be superseded, a guard file that is no
     Parquet makes such reads fail, so that they cannot count money twice.
 
     An upsert stores only its changes, which `read` applies. When `fold_after` of them are in force, the newest are
@@ -94,7 +94,8 @@ class ParquetTable(Table):
         return self._write_of(spark, load) is not None
 
     def replace(self, rows: DataFrame) -> None:
-        self._guard(rows.sparkSession)
+        if self.exists(rows.sparkSession):
+            self._guard(rows.sparkSession)
         self._write(rows, "rows", None, follows=-1)
 
     def superseded_folders(self, spark: SparkSession) -> list[str]:
@@ -134,7 +135,7 @@ class ParquetTable(Table):
         writer.parquet(f"{self.path}/{write.folder}")
 
     def _guard(self, spark: SparkSession) -> None:
-        if not is_file(spark, f"{self.path}/{_GUARD}") and self.exists(spark):
+        if not is_file(spark, f"{self.path}/{_GUARD}"):
             create_file(spark, f"{self.path}/{_GUARD}", "Read this table through ledgerflow.sinks.ParquetTable.\n")
 
     def _attempts(self, load: str) -> str:

@@ -169,8 +169,9 @@ def _ranked(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that only one set has rank first and match nothing, so they just shorten `shared` and its prefix.
     """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    counted = lookup_join(postings, frequencies, ["shingle"], ["set_id", "shingle"])
+    frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    # Both sides come straight from a shuffle, so adaptive execution splits the postings of a very common shingle.
+    counted = postings.join(frequencies, "shingle")
     rare_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     ranked = counted.groupBy("set_id", "size").agg(rare_first.alias("shared"))
     least_overlap = F.ceil(F.col("size") * similarity.percent / 100)

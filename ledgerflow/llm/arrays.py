@@ -24,12 +24,24 @@ def whole_text(text: Column | str) -> Column:
 
 
 def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column of what `compute` makes of slices of the texts, one value for each."""
+    """A column of what `compute` makes of slices of the texts, one value for each. They are as in `whole_text`.
+
+    If `text` itself comes from Python, Spark runs both steps in one worker, as nothing stands between them.
+    """
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(_mended(texts[part])) for part in text_slices(texts)])
+
+    return F.arrow_udf(by_slice, result_type)((F.col(text) if isinstance(text, str) else text).cast("string"))
+
 
-    return F.arrow_udf(by_slice, result_type)(whole_text(text))
+def _mended(texts: pa.Array) -> pa.Array:
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def packed(text: Column | str) -> Column:

@@ -60,6 +60,11 @@ def test_likeness_falls_as_more_of_a_text_changes(spark):
     assert near["other"] < 0.2 and near["tiny"] < 0.2 and near["far longer"] == 0
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
+    broken = F.unhex(F.lit("61ff62")).cast("string")
+    assert evaluate(spark, lambda text: fingerprint(text) == fingerprint(broken), ["a\ufffdb"]) == [True]
+
+
 def test_null_fingerprints_and_empty_tables(spark):
     assert evaluate(spark, lambda value: likeness(value, F.lit("3:a:a:0")), [None]) == [None]
     assert rows_of(table(spark, "text string", []).select(fingerprint("text"))) == []

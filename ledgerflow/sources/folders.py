@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.filesystem import hadoop_path
 from ledgerflow.scratch import materialize_observing
@@ -56,25 +57,35 @@ class Listing:
 
     def read(self, done: DataFrame | None = None) -> DataFrame:
         """`path, content` of the files, except those whose `path` and SHA-256 `file_digest` are in `done`."""
+
+        def read_file(file: dict, opened: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+            content = opened.read()
+            if not file.get("done") or hashlib.sha256(content).hexdigest() not in file["done"]:
+                yield pa.record_batch({"path": [file["path"]], "content": [content]})
+
+        files = self.files
+        if done is not None:
+            files = files.join(done.groupBy("path").agg(F.collect_set("file_digest").alias("done")), "path", "left")
+        return replace(self, files=files).map_files(read_file, "path string, content binary")
+
+    def map_files(
+        self, compute: Callable[[dict, pa.NativeFile], Iterator[pa.RecordBatch]], schema: StructType | str
+    ) -> DataFrame:
+        """The rows that `compute` makes of each file on an executor, given its row of `files` and the open file."""
         spark = self.files.sparkSession
         if not self.count:
-            return self.files.select("path", F.lit(b"").alias("content"))
+            return spark.createDataFrame([], schema).limit(0)
         uri = _arrow_uri(spark, self.folder.path)
 
-        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def open_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, _ = FileSystem.from_uri(uri)
             for file in (file for batch in batches for file in batch.to_pylist()):
                 with storage.open_input_file(file["location"]) as opened:
-                    content = opened.read()
-                if not file.get("done") or hashlib.sha256(content).hexdigest() not in file["done"]:
-                    yield pa.record_batch({"path": [file["path"]], "content": [content]})
+                    yield from compute(file, opened)
 
-        files = self.files
-        if done is not None:
-            files = files.join(done.groupBy("path").agg(F.collect_set("file_digest").alias("done")), "path", "left")
         tasks = (self.size + self.count * _BYTES_TO_OPEN_A_FILE) // _BYTES_PER_TASK
         tasks = min(max(tasks, spark.sparkContext.defaultParallelism), self.count)
-        return files.repartition(tasks, "path").mapInArrow(read_files, "path string, content binary")
+        return self.files.repartition(tasks, "path").mapInArrow(open_files, schema)
 
 
 @dataclass(frozen=True)

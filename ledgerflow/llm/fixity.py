@@ -10,22 +10,23 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ledgerflow.llm.warc import stretches
+from ledgerflow.llm.warc import Content, FileBytes, pieces, stretches
 from ledgerflow.scratch import materialize
-from ledgerflow.sources.folders import FileFolder
+from ledgerflow.sources.folders import FileFolder, Listing
 
 # The width of a node's range of offsets, as a power of two, from the records at level 0 to the root.
 RANGE_BITS = (0, 15, 20, 25, 62)
 ROOT = len(RANGE_BITS) - 1
 
+_NODES_PER_BATCH = 10_000
 _NODE = pa.schema(
     {
         "replica": pa.string(),
@@ -41,15 +42,6 @@ _NODE = pa.schema(
 )
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.warc.gz") -> DataFrame:
-    """`replica, path, content` of the WARC files below each replica's folder. One file must fit into a task."""
-    files = [
-        FileFolder(folder, pattern).read_if_any(spark).select(F.lit(replica).alias("replica"), "path", "content")
-        for replica, folder in folders.items()
-    ]
-    return reduce(DataFrame.union, files)
-
-
 def merkle_trees(archives: DataFrame) -> DataFrame:
     """The nodes of the tree of each row of `replica, path, content`, stored by level. No shuffle.
 
@@ -62,14 +54,30 @@ def merkle_trees(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for file in zip(*batch.columns):
                 replica, path, content = (value.as_py() for value in file)
-                nodes = [(replica, path, *node) for node in _tree(content)]
-                yield pa.record_batch(list(map(list, zip(*nodes))), schema=_NODE)
+                yield from _tree_rows(replica, path, memoryview(content))
 
     files = archives.select("replica", "path", "content").where(F.col("content").isNotNull())
     nodes = files.fillna("", ["replica", "path"]).mapInArrow(hash_files, from_arrow_schema(_NODE))
     return materialize(nodes, partition_by=["level"])
 
 
+def folder_trees(spark: SparkSession, folders: Mapping[str, str], pattern: str = "*.warc.gz") -> DataFrame:
+    """The `merkle_trees` of the WARC files below each replica's folder. An absent or empty folder gives no rows.
+
+    A task hashes a file while it reads it, so files may be larger than its memory.
+    """
+
+    def hash_file(replica: str, file: dict, opened: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+        return _tree_rows(replica, file["path"], FileBytes(opened))
+
+    trees = []
+    for replica, path in folders.items():
+        folder = FileFolder(path, pattern)
+        listing = Listing.of(folder, folder.files(spark))
+        trees.append(listing.map_files(partial(hash_file, replica), from_arrow_schema(_NODE)))
+    return materialize(reduce(DataFrame.union, trees), partition_by=["level"])
+
+
 def audit(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """`path, replica, finding, offset, length, record_id, target_uri` for the named replicas of each file.
 
@@ -105,12 +113,19 @@ def audit(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
     return faults.unionByName(whole_files, allowMissingColumns=True)
 
 
-def _tree(content: bytes) -> Iterator[tuple]:
+def _tree_rows(replica: str, path: str, content: Content) -> Iterator[pa.RecordBatch]:
+    nodes = ((replica, path, *node) for node in _tree(content))
+    while some := list(islice(nodes, _NODES_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_NODE)
+
+
+def _tree(content: Content) -> Iterator[tuple]:
     """`level, offset, length, digest, sound, record_id, target_uri` of each node. Every hash starts with the level."""
-    view, nodes = memoryview(content), []
+    nodes = []
     for stretch in stretches(content):
         digest = hashlib.sha256(b"\0")
-        digest.update(view[stretch.offset : stretch.offset + stretch.length])
+        for piece in pieces(content, stretch.offset, stretch.offset + stretch.length):
+            digest.update(piece)
         nodes.append((stretch.offset, stretch.length, digest.digest(), stretch.sound))
         yield 0, *nodes[-1], stretch.record_id, stretch.target_uri
     for level, bits in enumerate(RANGE_BITS[1:], start=1):

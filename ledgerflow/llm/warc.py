@@ -2,6 +2,8 @@
 
 A file is a row of records, each plain or a gzip member of its own. Where no record can be read, the search goes on
 at the next thing that looks like one. So every byte belongs to exactly one record or one unreadable stretch.
+The bytes are read in pieces of about a megabyte, so neither a file nor a record has to fit into memory. A record's
+header must fit into one piece.
 """
 
 from __future__ import annotations
@@ -13,15 +15,42 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
+_LONGEST_START = len(b"WARC/1.0\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n){1,200}\r\n")
 _FIELD = re.compile(rb"(?i)\n(content-length|warc-record-id|warc-target-uri|warc-block-digest):[ \t]*([^\r]*)")
 _RECORD_END = b"\r\n\r\n"
 _INFLATE_BYTES = 8 << 10
+_PIECE_BYTES = 1 << 20
 _HELD_BYTES = 16 << 20
 
 
+class FileBytes:
+    """An open file that can be sliced like its bytes. It holds one window of them, so reads are few and large."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size = file, file.size()
+        self._start, self._window = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start >= stop:
+            return self._window[:0]
+        if start < self._start or stop > self._start + len(self._window):
+            end = min(max(stop, start + _HELD_BYTES), self._size)
+            self._start, self._window = start, memoryview(self._file.read_at(end - start, start))
+        return self._window[start - self._start : stop - self._start]
+
+
+Content = bytes | memoryview | FileBytes
+
+
 @dataclass
 class Stretch:
     """Bytes of a file. They are `sound` if they make a whole record that agrees with its own checksums."""
@@ -33,13 +62,13 @@ class Stretch:
     target_uri: str | None = None
 
 
-def stretches(content: bytes) -> Iterator[Stretch]:
+def stretches(content: Content) -> Iterator[Stretch]:
     """The records of a file and what lies unreadable between them, in order and without gaps."""
     done = position = 0
-    while start := _START.search(content, position):
-        read = _gzip_record if start[0] == _GZIP_MAGIC else _plain_record
-        if (record := read(content, start.start())) is None:
-            position = start.start() + 1
+    while (start := _next_start(content, position)) is not None:
+        read = _gzip_record if _has_at(content, start, _GZIP_MAGIC) else _plain_record
+        if (record := read(content, start)) is None:
+            position = start + 1
             continue
         if record.offset > done:
             yield Stretch(done, record.offset - done)
@@ -49,18 +78,35 @@ def stretches(content: bytes) -> Iterator[Stretch]:
         yield Stretch(done, len(content) - done)
 
 
-def _plain_record(content: bytes, offset: int) -> Stretch | None:
+def pieces(content: Content, start: int, stop: int) -> Iterator[bytes | memoryview]:
+    """The bytes from `start` to `stop`, a piece at a time."""
+    return (content[first : min(first + _PIECE_BYTES, stop)] for first in range(start, stop, _PIECE_BYTES))
+
+
+def _next_start(content: Content, position: int) -> int | None:
+    """The first offset from `position` on at which a record may start. Pieces overlap, as a start may span two."""
+    for first in range(position, len(content), _PIECE_BYTES):
+        if found := _START.search(content[first : first + _PIECE_BYTES + _LONGEST_START]):
+            return first + found.start()
+    return None
+
+
+def _has_at(content: Content, offset: int, expected: bytes) -> bool:
+    return content[offset : offset + len(expected)] == expected
+
+
+def _plain_record(content: Content, offset: int) -> Stretch | None:
     fields, block_start = _fields(content, offset)
     if not re.fullmatch(r"[0-9]{1,18}", length := fields.get(b"content-length", "")):
         return None
     block_end = block_start + int(length)
-    if not content.startswith(_RECORD_END, block_end):
+    if not _has_at(content, block_end, _RECORD_END):
         return None
-    sound = _has_digest(memoryview(content)[block_start:block_end], fields.get(b"warc-block-digest", ""))
+    sound = _has_digest(pieces(content, block_start, block_end), fields.get(b"warc-block-digest", ""))
     return _named(fields, offset, block_end + len(_RECORD_END) - offset, sound)
 
 
-def _gzip_record(content: bytes, offset: int) -> Stretch | None:
+def _gzip_record(content: Content, offset: int) -> Stretch | None:
     """A member too large to hold is judged by its gzip checksum alone, which covers all of it."""
     inflater, held, position = zlib.decompressobj(wbits=31), bytearray(), offset
     while not inflater.eof:
@@ -73,29 +119,32 @@ def _gzip_record(content: bytes, offset: int) -> Stretch | None:
             return None
         if len(held) < _HELD_BYTES:
             held += inflated
-    length, record = position - len(inflater.unused_data) - offset, bytes(held)
+    length, record = position - len(inflater.unused_data) - offset, memoryview(held)
     if inner := _plain_record(record, 0):
         return Stretch(offset, length, inner.sound, inner.record_id, inner.target_uri)
     fields, _ = _fields(record, 0)
     return _named(fields, offset, length, len(record) >= _HELD_BYTES) if fields else None
 
 
-def _fields(content: bytes, offset: int) -> tuple[dict[bytes, str], int]:
+def _fields(content: Content, offset: int) -> tuple[dict[bytes, str], int]:
     """The fields that matter here of the header at `offset`, and where it ends."""
-    if not (header := _HEADER.match(content, offset)):
+    if not (header := _HEADER.match(content[offset : offset + _PIECE_BYTES])):
         return {}, offset
     found = _FIELD.findall(header[0])
-    return {name.lower(): value.decode(errors="replace").strip() for name, value in found}, header.end()
+    return {name.lower(): value.decode(errors="replace").strip() for name, value in found}, offset + header.end()
 
 
 def _named(fields: dict[bytes, str], offset: int, length: int, sound: bool) -> Stretch:
     return Stretch(offset, length, sound, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"))
 
 
-def _has_digest(block: memoryview, declared: str) -> bool:
+def _has_digest(block: Iterator[bytes | memoryview], declared: str) -> bool:
     """Whether the block has the declared digest, in base 16 or 32. No digest, or one of an unknown kind, passes."""
     algorithm, _, value = declared.lower().replace("-", "").partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    hashed = hashlib.new(algorithm)
+    for piece in block:
+        hashed.update(piece)
+    digest = hashed.digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

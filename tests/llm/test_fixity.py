@@ -3,13 +3,16 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.fixity import audit, merkle_trees, read_replicas
-from ledgerflow.llm.warc import stretches
+from ledgerflow.llm.fixity import audit, folder_trees, merkle_trees
+from ledgerflow.llm.warc import FileBytes, stretches
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -43,6 +46,35 @@ def test_a_very_large_compressed_record():
     assert (found.sound, found.record_id) == (True, "large")
 
 
+def test_a_file_is_read_without_holding_it_or_its_largest_record(tmp_path):
+    records = [record("small"), record("large", bytes(150 << 20)), b"junk", gzip.compress(record("last"))]
+    (tmp_path / "x.warc").write_bytes(b"".join(records))
+    tracemalloc.start()
+    with pa.OSFile(str(tmp_path / "x.warc")) as opened:
+        found = [(s.length, s.sound, s.record_id) for s in stretches(FileBytes(opened))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == list(zip(map(len, records), [True, True, False, True], ["small", "large", None, "last"]))
+    assert peak < 60 << 20
+
+
+def test_a_record_is_found_wherever_a_long_damaged_stretch_ends():
+    for damaged in range((1 << 20) - 12, (1 << 20) + 12):
+        content = FileBytes(pa.BufferReader(bytes(damaged) + record("a")))
+        assert [(s.offset, s.sound) for s in stretches(content)] == [(0, False), (damaged, True)]
+
+
+def test_files_in_folders_have_the_trees_of_their_bytes(spark, tmp_path):
+    generator = random.Random(3)
+    large = b"".join(gzip.compress(record(number, generator.randbytes(1_500_000)), 1) for number in range(14))
+    files = {"large.warc.gz": large, "cut.warc.gz": large[:-9], "many.warc.gz": record("a") * 10_001, "e.warc.gz": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    of_bytes = merkle_trees(table(spark, ARCHIVES, [("a", *file) for file in files.items()]))
+    of_files = folder_trees(spark, {"a": str(tmp_path), "gone": str(tmp_path / "gone")})
+    assert of_files.count() == of_bytes.count() > 10_001 and of_files.exceptAll(of_bytes).isEmpty()
+
+
 def test_each_kind_of_damage_is_located(spark, no_broadcast):
     records = [record(f"r{number:02}", bytes([65 + number]) * 40_000) for number in range(40)]
     whole, size = b"".join(records), len(records[0])
@@ -82,7 +114,7 @@ def test_folders_are_audited_without_a_look_below_nodes_that_agree(spark, tmp_pa
     for replica, content in {"a": first + second, "b": first + second.replace(b"some", b"more")}.items():
         (tmp_path / replica / "day").mkdir(parents=True)
         (tmp_path / replica / "day" / "x.warc").write_bytes(content)
-    trees = merkle_trees(read_replicas(spark, {replica: str(tmp_path / replica) for replica in "ab"}, "*.warc"))
+    trees = folder_trees(spark, {replica: str(tmp_path / replica) for replica in "ab"}, "*.warc")
     # The leaves of the first record are made to differ, though the nodes above them still agree.
     forged = F.when(F.col("record_id") == "first", F.col("replica").cast("binary"))
     trees = trees.withColumn("digest", F.coalesce(forged, "digest"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import text
 from ledgerflow.operators.frames import commonest
 from ledgerflow.operators.ledger import deposited, turnover
-from ledgerflow.scratch import materialize, scratch_copy
+from ledgerflow.scratch import materialize, materialize_counting, scratch_scope
 from ledgerflow.sinks import Table
 
 _INPUTS = ("account_number", "transaction_details", "withdrawal_amount", "deposit_amount")
@@ -26,8 +26,11 @@ def learn_categories(ledger: DataFrame, labels: DataFrame, model_path: str, mode
     A row's `split` is `train`, `test` or `unlabelled`. Without train rows nothing is predicted.
     """
     resolved = materialize(resolve_labels(labels))
-    with scratch_copy(ledger.select("transaction_id", *_INPUTS).join(resolved, "transaction_id")) as labelled:
-        if model := train(labelled):
+    with scratch_scope():
+        labelled = ledger.select("transaction_id", *_INPUTS).join(resolved, "transaction_id")
+        labelled, train_rows = materialize_counting(labelled, F.col("split") == "train")
+        model = train(labelled) if train_rows else None
+        if model:
             model.save(model_path)
             model_log.append(held_out_accuracy(labelled, model).select(F.lit(model_path).alias("model_path"), "*"))
     predicted = predict(ledger, model).select("transaction_id", "predicted")
@@ -48,11 +51,9 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
     return winners.select("transaction_id", split.alias("split"), "label")
 
 
-def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01) -> PipelineModel | None:
-    """Fit naive Bayes to the train rows, which takes a single aggregation. None if there are no such rows."""
+def train(labelled: DataFrame, features: int = 1 << 15, smoothing: float = 0.01) -> PipelineModel:
+    """Fit naive Bayes to the train rows, which takes a single aggregation. There must be at least one."""
     examples = _with_tokens(labelled.where(F.col("split") == "train"))
-    if examples.isEmpty():
-        return None
     numbering = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(examples)
     stages = [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),

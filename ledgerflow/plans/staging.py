@@ -15,7 +15,7 @@ from ledgerflow.functions.text import stable_uuid, statement_name
 from ledgerflow.operators import statements
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import FILE_VERSION, LEDGER_KEY, SHEET_POSITION
-from ledgerflow.scratch import scratch_copy
+from ledgerflow.scratch import materialize_observing, scratch_copy, scratch_scope
 from ledgerflow.session import shuffle_partitions
 from ledgerflow.sinks import DELETED, Table
 from ledgerflow.sources import workbooks
@@ -55,15 +55,18 @@ def ingest_workbooks(
     A folder without a workbook is an error. Each file is decoded once. Those that `loaded_files` lists with the same
     bytes are not decoded or counted at all. That table is written last, so a stop before then loses nothing.
     """
-    files = landing.read(spark, first_only, done=finished_files(spark, loaded_files))
-    with scratch_copy(workbooks.decode_workbooks(files)) as decoded:
-        cells = workbooks.statement_cells(decoded)
-        written = load_rows(cells, staging, date_formats)
+    is_row = F.col("source_row").isNotNull()
+    tallied = [~is_row, F.col("error").isNotNull(), is_row, statements.is_rejected(), F.col("has_1904_dates")]
+    with scratch_scope():
+        files = landing.read(spark, first_only, done=finished_files(spark, loaded_files))
+        decoded = workbooks.with_statement_columns(workbooks.decode_workbooks(files))
+        decoded, (*read, misdated) = materialize_observing(decoded, *map(F.count_if, tallied))
+        cells = workbooks.statement_rows(decoded)
+        counts = IngestCounts(*read, load_rows(cells, staging, date_formats), misdated)
         quarantine_rows(cells, rejects, staging)
         report_unreadable(decoded, unreadable)
-        files = workbooks.file_outcomes(decoded).agg(F.count("*"), F.count("error")).first()
-        rows = cells.agg(F.count("*"), F.count_if(statements.is_rejected())).first()
-        counts = IngestCounts(*files, *rows, written, report_1904_dates(decoded))
+        if misdated:
+            report_1904_dates(decoded)
         if loaded_files:
             loaded_files.append(workbooks.file_versions(decoded), FILE_VERSION)
     log.info("Staged %s: %s", landing.path, counts)

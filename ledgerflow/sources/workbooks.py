@@ -102,10 +102,20 @@ def sheet_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("source_row").isNotNull()).drop("error", "has_1904_dates")
 
 
+def with_statement_columns(decoded: DataFrame) -> DataFrame:
+    """Replace the `cells` by the nine statement columns. A header that a sheet lacks gives nulls."""
+    columns = {name: F.col("cells")[header] for header, name in CELL_COLUMN_BY_HEADER.items()}
+    return decoded.withColumns(columns).drop("cells")
+
+
+def statement_rows(decoded: DataFrame) -> DataFrame:
+    """The sheet rows of a result of `with_statement_columns`."""
+    return sheet_rows(decoded).select("source_file", "source_row", "file_digest", *CELL_COLUMN_BY_HEADER.values())
+
+
 def statement_cells(decoded: DataFrame) -> DataFrame:
-    """The sheet rows as the nine statement columns. A header that a sheet lacks gives nulls."""
-    columns = [F.col("cells")[header].alias(name) for header, name in CELL_COLUMN_BY_HEADER.items()]
-    return sheet_rows(decoded).select("source_file", "source_row", "file_digest", *columns)
+    """The sheet rows as the nine statement columns."""
+    return statement_rows(with_statement_columns(decoded))
 
 
 def file_outcomes(decoded: DataFrame) -> DataFrame:

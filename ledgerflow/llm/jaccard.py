@@ -29,7 +29,7 @@ from ledgerflow.llm.arrays import map_texts, text_slices, whole_text
 from ledgerflow.llm.joins import Decisions
 from ledgerflow.llm.shingles import Similarity, all_links, as_lists, shingle_sets, spanning_links
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.frames import least_row
+from ledgerflow.operators.frames import least_row, null_safe_join
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize, materialize_counting, scratch_copy
 
@@ -49,7 +49,7 @@ def similarity_components(
     `cell_seats` sizes the work of a task and never changes the result. A set takes one seat per 2,000 shingles.
     """
     loners, members, verdicts = _join(documents, similarity, cell_seats)
-    judged = verdicts.applied_to(members, ["digest"], ["row"], "inner")
+    judged = lookup_join(members, verdicts.rows, ["digest"], ["row"])
     component = F.when(F.col("size") > 0, F.col("keeper.doc_id")).otherwise(F.col("doc_id"))
     rows = loners.select("doc_id", "size", "doc_id").union(judged.select("doc_id", "size", component))
     return rows.toDF("doc_id", "n_shingles", "component_id")
@@ -62,14 +62,23 @@ def drop_near_duplicates(
 
     That is the row with the smallest `doc_id`, null last. Rows without words are components of their own.
     """
-    _, _, verdicts = _join(documents, similarity, cell_seats)
+    _, members, verdicts = _join(documents, similarity, cell_seats)
     rows = documents.select(F.struct("*").alias("document"), "doc_id", _digest(whole_text("text")).alias("digest"))
-    judged = verdicts.applied_to(rows, ["digest"], ["doc_id"], "left")
-    unlinked = judged.where(F.coalesce("size", F.lit(0)) == 0)
     is_keeper = (F.col("keeper.digest") == F.col("digest")) & F.col("keeper.doc_id").eqNullSafe(F.col("doc_id"))
-    keepers = judged.where((F.col("size") > 0) & is_keeper)
-    keepers = keepers.select("digest", "document", F.xxhash64(F.col("document").cast("string")).alias("draw"))
-    return unlinked.select("document.*").union(least_row(keepers, ["digest"], ["draw"]).select("document.*"))
+    judged = verdicts.applied_to(rows, ["digest"], ["doc_id"], "left", measured_on=members)
+    kept = judged.where((F.coalesce("size", F.lit(0)) == 0) | is_keeper)
+
+    # Rows with a keeper's id and text cannot be told apart where they lie. Only those meet, to leave one.
+    name = ["digest", "doc_id"]
+    keepers = verdicts.rows.select("*", "keeper.doc_id").where((F.col("size") > 0) & is_keeper).select(name)
+    repeated = members.groupBy(name).count().where(F.col("count") > 1)
+    twins = Decisions.of(null_safe_join(keepers, repeated, name, "left_semi"))
+    if not twins.count:
+        return kept.select("document.*")
+    drawn = rows.withColumn("draw", F.xxhash64(F.col("document").cast("string")))
+    chosen = least_row(twins.applied_to(drawn, name, ["draw"], "left_semi"), ["digest"], ["draw"])
+    single = twins.applied_to(kept, name, name, "left_anti", measured_on=members)
+    return single.select("document.*").union(chosen.select("document.*"))
 
 
 def similar_pairs(

@@ -1,11 +1,12 @@
-"""Joining a corpus to a narrow table of decisions about it."""
+"""Joining a corpus to a narrow table of decisions about it, so that texts without a decision stay where they are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.frames import null_safe_join
@@ -13,6 +14,10 @@ from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize_counting
 
 BROADCAST_ROWS_SETTING = "ledgerflow.llm.maxBroadcastRows"
+FILTER_WORDS_SETTING = "ledgerflow.llm.maxFilterWords"
+
+_KEYS_PER_FILTER_WORD = 4
+_BITS_PER_KEY = 4
 
 
 @dataclass(frozen=True)
@@ -26,8 +31,41 @@ class Decisions:
     def of(cls, rows: DataFrame) -> Decisions:
         return cls(*materialize_counting(rows))
 
-    def applied_to(self, corpus: DataFrame, keys: Sequence[str], identity: Sequence[str], how: str) -> DataFrame:
-        """Join on `keys`, nulls included. Up to 200,000 rows are broadcast; beyond that the join is salted."""
+    def applied_to(
+        self,
+        corpus: DataFrame,
+        keys: Sequence[str],
+        identity: Sequence[str],
+        how: str,
+        measured_on: DataFrame | None = None,
+    ) -> DataFrame:
+        """The result of `lookup_join` with these arguments.
+
+        Up to 200,000 decisions are broadcast. Beyond that the join is salted, and takes only the rows of `corpus`
+        that pass a Bloom filter of the keys.
+        """
         if self.count <= int(corpus.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000")):
             return null_safe_join(corpus, F.broadcast(self.rows), keys, how)
-        return lookup_join(corpus, self.rows, keys, identity, how)
+        candidates, unmatched = self.sift(corpus, keys)
+        joined = lookup_join(candidates, self.rows, keys, identity, how, measured_on)
+        if how in ("inner", "left_semi"):
+            return joined
+        blanks = [F.lit(None).cast(column.dataType) for column in joined.schema[len(corpus.columns) :]]
+        return joined.union(unmatched.select("*", *blanks))
+
+    def sift(self, corpus: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of `corpus` that may have a decision, and those that surely have none. No shuffle of `corpus`.
+
+        Each key sets four bits in one 64-bit word, and at most a million words are broadcast. Up to four million
+        keys, under 1% of the other rows pass. A fuller filter passes more of them, and never loses a match.
+        """
+        most_words = int(corpus.sparkSession.conf.get(FILTER_WORDS_SETTING, "1000000"))
+        key = F.xxhash64(*keys)
+        word = F.shiftrightunsigned(key, 6 * _BITS_PER_KEY) % min(self.count // _KEYS_PER_FILTER_WORD + 1, most_words)
+        places = [F.shiftright(key, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
+        bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in places])
+
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        marked = corpus.join(F.broadcast(words), word == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return marked.where(passes).drop(*words.columns), marked.where(~passes).drop(*words.columns)

@@ -68,7 +68,8 @@ def test_every_link_between_distinct_texts_is_listed_once(spark):
     assert_same_rows(members, [(key, first.get(text, key)) for key, text, _ in rows])
 
 
-def test_one_row_of_each_component_stays_even_at_the_exact_threshold(spark):
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_one_row_of_each_component_stays_even_at_the_exact_threshold(spark, broadcast_rows):
     def counting(prefix, count):
         return " ".join(f"{prefix}{number}" for number in range(count))
 
@@ -76,7 +77,8 @@ def test_one_row_of_each_component_stays_even_at_the_exact_threshold(spark):
     kept += [(5, "", "s"), (5, "", "s"), (6, None, "s"), (None, "no id", "s"), (1, "another text of one id", "s")]
     dropped = [(2, counting("a", 12), "s"), kept[0], (None, counting("B", 14), "s"), (None, "no id", "s")]
     documents = with_clashing_columns(table(spark, DOCUMENTS, dropped + kept))
-    result = drop_near_duplicates(documents)
+    with default_settings(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        result = drop_near_duplicates(documents)
     assert result.columns == documents.columns
     assert_same_rows([row[:3] for row in rows_of(result)], kept)
 

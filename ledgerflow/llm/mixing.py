@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.ordered import sum_after, sum_before, with_running
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.scratch import materialize
+from ledgerflow.scratch import materialize, materialize_counting
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -76,23 +76,26 @@ class Mixture:
         """The mix itself: each row, with all its columns, as often as `plan` takes it.
 
         The plan comes down to one row per source, with the last key that is sampled. Each document draws its key
-        again and compares, so the texts stay where they are. Only repeats of that last row must be counted off.
+        again and compares, so the texts stay where they are. Repeats of that last row are counted off in a further
+        pass, which is needed only if the budget ends among them.
         """
         sampled_key = F.when(F.col("is_sampled"), F.col("key"))
         draws = self._allot(documents).groupBy("source", "epochs", "draw")
-        counted = draws.agg(F.max(sampled_key).alias("key"), F.count(sampled_key).alias("rows"))
-        last = F.max(F.when(F.col("rows") > 0, F.struct("key", "draw", "rows"))).alias("last")
-        cutoffs = materialize(counted.groupBy("source", "epochs").agg(last))
+        is_split = (F.count(sampled_key) < F.count("*")).alias("is_split")
+        counted = draws.agg(F.max(sampled_key).alias("key"), F.count(sampled_key).alias("rows"), is_split)
+        last = F.max(F.when(F.col("rows") > 0, F.struct("key", "draw", "rows", "is_split"))).alias("last")
+        cutoffs, splits = materialize_counting(counted.groupBy("source", "epochs").agg(last), F.col("last.is_split"))
         wordy = documents.where(F.col("text").rlike(_WORD))
         keyed = wordy.select(F.struct("*").alias("document"), *self._keys())
         rows = lookup_join(keyed, cutoffs, ["source"], ["draw"])
 
-        is_tied = F.col("draw").eqNullSafe(F.col("last.draw"))
-        is_before = F.struct("key", "draw") < F.struct("last.key", "last.draw")
-        clear = rows.where(~is_tied).select("document", "epochs", is_before.eqNullSafe(True).alias("is_sampled"))
-        tied = materialize(rows.where(is_tied).drop("key").withColumn("row", F.monotonically_increasing_id()))
-        tied = with_running(tied, ["source"], ["row"], place=sum_before(F.lit(1)))
-        decided = clear.union(tied.select("document", "epochs", F.col("place") < F.col("last.rows")))
+        is_tied = F.col("draw").eqNullSafe(F.col("last.draw")) & F.col("last.is_split")
+        is_within = F.struct("key", "draw") <= F.struct("last.key", "last.draw")
+        decided = rows.where(~is_tied).select("document", "epochs", is_within.eqNullSafe(True).alias("is_sampled"))
+        if splits:
+            tied = materialize(rows.where(is_tied).drop("key").withColumn("row", F.monotonically_increasing_id()))
+            tied = with_running(tied, ["source"], ["row"], place=sum_before(F.lit(1)))
+            decided = decided.union(tied.select("document", "epochs", F.col("place") < F.col("last.rows")))
         return decided.withColumn("copy", F.explode(F.array_repeat(F.lit(0), _copies()))).select("document.*")
 
     def _draw(self) -> Column:

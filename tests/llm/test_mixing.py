@@ -63,5 +63,10 @@ def test_better_documents_are_likelier_to_be_sampled(spark):
     assert 140 <= taken[0] <= 178
 
 
+def test_a_budget_can_end_among_the_repeats_of_one_row(spark):
+    documents = table(spark, DOCUMENTS, [(1, "two words", "web")] * 20)
+    assert rows_of(Mixture(named_weights({"web": 1}), budget=1.35).apply(documents)) == [(1, "two words", "web")] * 27
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     assert MIXTURE.plan(table(spark, DOCUMENTS, [])).count() == 0

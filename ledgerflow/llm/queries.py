@@ -15,7 +15,7 @@ from ledgerflow.llm.mixing import Mixture, lexical_variety, repeating_weights
 from ledgerflow.llm.neighbours import PartitionIndex
 from ledgerflow.llm.quality import QualityModel, fit_quality
 from ledgerflow.llm.shingles import Similarity
-from ledgerflow.llm.tables import read_corpus_table
+from ledgerflow.llm.tables import read_corpus_table, read_documents
 from ledgerflow.llm.toxicity import ToxicityModel, fit_toxicity
 
 
@@ -38,7 +38,7 @@ class Classifier:
     def predictions(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """`doc_id, held_out, score, predicted` for each document. One without an id is not held out."""
         held_out, score = self._is_held_out().alias("held_out"), self.score(spark, data_dir).alias("score")
-        scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", held_out, score)
+        scored = read_documents(spark, data_dir).select("doc_id", held_out, score)
         return scored.withColumn("predicted", (F.col("score") >= self.threshold).cast("int"))
 
     def _is_held_out(self) -> Column:
@@ -63,7 +63,7 @@ def encoded_with_digests(documents: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mixture takes of each document."""
-    return production_mixture().plan(read_corpus_table(spark, data_dir, "documents"))
+    return production_mixture().plan(read_documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +73,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests by which to compare another tokenizer."""
-    return encoded_with_digests(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+    return encoded_with_digests(read_documents(spark, data_dir)).drop("token_ids")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share 90% of their three-word shingles."""
-    return similarity_components(read_corpus_table(spark, data_dir, "documents"), Similarity(words=3, percent=90))
+    return similarity_components(read_documents(spark, data_dir), Similarity(words=3, percent=90))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

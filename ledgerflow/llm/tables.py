@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.filesystem import literal_path
+from ledgerflow.filesystem import folder_bytes, is_file, literal_path
+
+# A Parquet file below the usual size of a row group is read by one task, however many cores wait.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents`. Texts take much work per byte, so a table that is one small file is spread over the cores."""
+    documents, path = read_corpus_table(spark, data_dir, "documents"), f"{data_dir}/documents.parquet"
+    is_one_task = is_file(spark, path) and folder_bytes(spark, path) < _ROW_GROUP_BYTES
+    return documents.repartition(spark.sparkContext.defaultParallelism) if is_one_task else documents

@@ -11,20 +11,25 @@ Repetition alone errs in two ways, and both are corrected:
 - Adverts and reader comments differ on every page, and a lone page repeats nothing. So a unique run also goes if
   its markup declares it to be something else than the article, or if it is just links. Where the markup gives only a
   title, the article runs from there to the end of the element in which the host has its longest unique runs.
+
+A host that is too large for one task is dealt into shards, each with a suffix array of its own. The shards exchange
+the hashes of all their windows of tokens and add up what they count per slot, so every decision is the whole host's.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import offsets_of, opens_run, packed, split_words, unpacked
+from ledgerflow.llm.arrays import Words, offsets_of, opens_run, packed, scramble, split_words, unpacked
 from ledgerflow.llm.markup import ARTICLE, CHROME, MAIN, Block, PageReader
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize
@@ -36,6 +41,10 @@ _COPIED_PAGE = 0.85
 _TEMPLATE_SLOT = (2, 0.7)
 _TEMPLATE_SLOT_IN_ARTICLE = (4, 0.9)
 _TRUSTED_ARTICLE = 0.2
+# A slot's longest unique runs if its covered blocks all stay, stay only inside an article, or all go.
+_RUNS = ("run_if_content", "run_if_template", "run_if_template_in_article")
+_SLOT_SUMS = ("witnesses", "covered", "size", *_RUNS)
+_SHARDS_PER_BUCKET = 4
 
 
 def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes: int = 2 << 20) -> DataFrame:
@@ -45,17 +54,28 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes:
     A page that is null or has no main text gives "". Repeated rows stay, and count as one page. Pages whose URL is
     null or has no host are compared with each other.
 
-    A repeat has at least `repeat_tokens` words and tags. A host with more HTML than `shard_bytes` is dealt at random
-    into shards of that size, each with a suffix array of its own. A template shows in every shard of some hundred
-    pages; one that too few of a host's pages use to meet in a shard is left to the markup.
+    A repeat has at least `repeat_tokens` words and tags. A host with more HTML than `shard_bytes` is worked on in
+    shards of that size. Each page is still compared with all pages of its host, across shards by 64-bit hashes.
     """
     host = F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _BYTES_PER_ROW
     rows = pages.select("page_id", "url", "html", size.alias("size"), F.coalesce(host, F.lit("")).alias("host"))
     shards = rows.groupBy("host").agg(F.ceil(F.sum("size") / shard_bytes).alias("shards"))
     large_hosts = materialize(shards.where(F.col("shards") > 1))
-    dealt = lookup_join(rows.withColumn("html", packed("html")), large_hosts, ["host"], ["page_id", "url"], "left")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1))))
+
+    def of_hosts(some: DataFrame, how: str) -> DataFrame:
+        return lookup_join(some.drop("size"), large_hosts, ["host"], ["page_id", "url"], how)
+
+    small = _whole_hosts(of_hosts(rows, "left_anti").withColumn("html", packed("html")), repeat_tokens, shard_bytes)
+    digested = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
+    texts = _sharded_hosts(of_hosts(digested, "inner").withColumn("html", packed("html")), repeat_tokens)
+    names = materialize(of_hosts(digested.drop("html"), "left_semi"))
+    large = lookup_join(names, texts, ["host", "digest"], ["page_id", "url"], "left")
+    return small.union(large.select(*small.columns)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _whole_hosts(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> DataFrame:
+    """`page_id, url, text` for the packed pages of hosts that each fit into a task."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Repeats of one row cannot be dealt apart, so they are only counted.
@@ -72,28 +92,72 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes:
             yield shard.take(np.searchsorted(ends, np.arange(first, min(first + step, ends[-1])), "right"))
 
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    extracted = dealt.drop("shards", "size").groupBy("host", "shard").applyInArrow(extract, schema)
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    return pages.groupBy("host").applyInArrow(extract, schema)
+
+
+def _sharded_hosts(pages: DataFrame, repeat_tokens: int) -> DataFrame:
+    """`host, digest, text` for each distinct packed page of hosts that need several `shards`."""
+
+    def read(rows: pa.Table) -> tuple[_Shard, pa.Array, pa.Array]:
+        digests, contents = rows["pages"][0].values.flatten()
+        distinct = contents.dictionary_encode()
+        return _Shard(unpacked(distinct.dictionary)), digests, distinct.indices
+
+    def keyed(values: pa.Table, rows: pa.Table, *keys: str) -> pa.Table:
+        for key in reversed(keys):
+            values = values.add_column(0, key, pa.repeat(rows[key][0], len(values)))
+        return values
+
+    def list_windows(rows: pa.Table) -> pa.Table:
+        hashes = np.sort(read(rows)[0].windows(repeat_tokens)[1])
+        hashes, buckets = hashes[opens_run(hashes)], rows["shards"][0].as_py() // _SHARDS_PER_BUCKET + 1
+        bucket = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
+        firsts = np.flatnonzero(opens_run(bucket))
+        parts = pa.array([part.tobytes() for part in np.split(hashes, firsts)[1:]], pa.binary())
+        return keyed(pa.table({"bucket": bucket[firsts], "hashes": parts}), rows, "host", "shard")
+
+    def keep_shared(rows: pa.Table) -> pa.Table:
+        hashes, bounds = _hashes(rows), offsets_of(pc.binary_length(rows["hashes"]).to_numpy() // 8)
+        _, window, shards = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = [hashes[a:b][shards[window[a:b]] > 1].tobytes() for a, b in zip(bounds, bounds[1:])]
+        return rows.select(["host", "shard"]).append_column("hashes", pa.array(shared, pa.binary()))
+
+    def count_slots(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        shard = read(rows)[0]
+        starts, hashes = shard.windows(repeat_tokens)
+        is_shared = pc.is_in(hashes, pa.array(_hashes(shared))).to_numpy(zero_copy_only=False)
+        here = repeated_across_pages(shard.tokens.codes, shard.tokens.owners, repeat_tokens)
+        return keyed(shard.slots(here | _covered(starts[is_shared], repeat_tokens, len(here))), rows, "host", "shard")
+
+    def extract(rows: pa.Table, slots: pa.Table) -> pa.Table:
+        shard, digests, places = read(rows)
+        texts = pa.array(shard.texts(slots), pa.string()).take(places)
+        return keyed(pa.table({"digest": digests, "text": texts}), rows, "host")
+
+    # Equal pages meet in one shard, so a window that two shards have is on two distinct pages. Sorting gives each of
+    # the three passes over a shard the same order of blocks.
+    dealt = pages.withColumn("shard", F.pmod(F.xxhash64("html"), "shards")).groupBy("host", "shard")
+    distinct = F.sort_array(F.collect_set(F.struct("digest", "html")))
+    shards = dealt.agg(F.max("shards").alias("shards"), distinct.alias("pages")).groupBy("host", "shard")
+
+    windows = shards.applyInArrow(list_windows, "host string, shard long, bucket long, hashes binary")
+    shared = windows.groupBy("host", "bucket").applyInArrow(keep_shared, "host string, shard long, hashes binary")
+    sums = ", ".join(f"{name} long" for name in _SLOT_SUMS)
+    schema = f"host string, shard long, slot long, is_covered array<boolean>, {sums}"
+    slots = shards.cogroup(shared.groupBy("host", "shard")).applyInArrow(count_slots, schema)
+    totals = slots.withColumns({name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in _SLOT_SUMS})
+    judged = shards.cogroup(totals.groupBy("host", "shard"))
+    return judged.applyInArrow(extract, "host string, digest binary, text string")
+
+
+def _hashes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
 
 
 def main_texts(pages: list[str], repeat_tokens: int) -> list[str]:
-    """The main text of each of some distinct pages of one host."""
-    reader = PageReader()
-    streams, blocks_by_page = zip(*map(reader.read, pages))
-    tokens = split_words(pa.array(streams, pa.string()))
-    covered_before = offsets_of(repeated_across_pages(tokens.codes, tokens.owners, repeat_tokens))
-
-    blocks = [block for of_page in blocks_by_page for block in of_page]
-    page = np.repeat(np.arange(len(pages)), list(map(len, blocks_by_page)))
-    first = np.searchsorted(tokens.owners, page) + np.array([block.first_token for block in blocks], np.int64)
-    size = np.array([block.tokens for block in blocks], np.int64)
-    is_repeated = iter(_is_template(blocks, page, size, covered_before[first + size] - covered_before[first]))
-    unique = [[block for block in own if not next(is_repeated) and block.zone != CHROME] for own in blocks_by_page]
-
-    run_lengths: Counter[int] = Counter()
-    for of_page in unique:
-        run_lengths.update(_longest_runs(of_page))
-    return [" ".join(block.text for block in _article(of_page, run_lengths)) for of_page in unique]
+    """The main text of each of the distinct pages of one host."""
+    host = _Shard(pages)
+    return host.texts(host.slots(repeated_across_pages(host.tokens.codes, host.tokens.owners, repeat_tokens)))
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,37 +188,92 @@ def repeated_across_pages(tokens: np.ndarray, pages: np.ndarray, length: int) ->
     owners, runs = np.insert(pages, ends, -1)[suffixes], np.flatnonzero(differs)
     is_shared = np.minimum.reduceat(owners, runs) != np.maximum.reduceat(owners, runs)
     starts = suffixes[is_shared[np.cumsum(differs) - 1]]
-    reach = np.zeros(len(symbols), np.int64)
-    reach[starts] = starts + length
-    return np.delete(np.maximum.accumulate(reach) > np.arange(len(symbols)), ends + np.arange(len(ends)))
+    return np.delete(_covered(starts, length, len(symbols)), ends + np.arange(len(ends)))
 
 
-def _is_template(blocks: list[Block], page: np.ndarray, size: np.ndarray, covered: np.ndarray) -> np.ndarray:
-    """Which blocks of a shard are boilerplate, given how many tokens each has and how many of those repeats cover."""
-    zone = np.array([block.zone for block in blocks], np.int64)
-    in_article = zone == ARTICLE
-    is_prose = in_article | ((zone != CHROME) & ~np.array([block.is_link for block in blocks], bool))
-
-    def per_page(values: np.ndarray) -> np.ndarray:
-        return np.bincount(page, values)[page]
-
-    is_witness = is_prose & (per_page(covered * is_prose) < _COPIED_PAGE * per_page(size * is_prose))
-    slots, slot = np.unique(np.array([block.slot for block in blocks], np.int64), return_inverse=True)
-    witnesses = np.bincount(np.unique((slot << 32 | page)[is_witness]) >> 32, minlength=len(slots))[slot]
-    share = (np.bincount(slot, covered * is_witness) / np.maximum(np.bincount(slot, size * is_witness), 1))[slot]
-    least_witnesses, least_share = np.where(in_article[:, None], _TEMPLATE_SLOT_IN_ARTICLE, _TEMPLATE_SLOT).T
-    return (witnesses >= least_witnesses) & (share >= least_share) & (covered >= _COVERED_BLOCK * size)
-
-
-def _longest_runs(blocks: list[Block]) -> dict[int, int]:
-    """For each slot of a page, the most words that one element holds in it. Comments each have their own element."""
-    words: Counter[tuple] = Counter()
-    for block in blocks:
-        words[block.slot, block.container] += 0 if block.is_link else block.tokens
-    return {slot: count for (slot, _), count in reversed(words.most_common())}
-
-
-def _article(blocks: list[Block], run_lengths: Counter[int]) -> list[Block]:
+def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Whether each of `size` positions lies in one of the windows of `length` that begin at `starts`."""
+    reach = np.zeros(size, np.int64)
+    reach[starts] = starts + length
+    return np.maximum.accumulate(reach) > np.arange(size)
+
+
+class _Shard:
+    """The tokens and blocks of some or all of a host's distinct pages."""
+
+    def __init__(self, pages: Iterable[str]) -> None:
+        self._streams, self._blocks_by_page = zip(*map(PageReader().read, pages))
+        self._blocks = [block for of_page in self._blocks_by_page for block in of_page]
+        self._zone = np.array([block.zone for block in self._blocks], np.int64)
+        slots = np.array([block.slot for block in self._blocks], np.int64)
+        self._slots, self._slot = np.unique(slots, return_inverse=True)
+        self._by_slot = np.argsort(self._slot, kind="stable")
+
+    @cached_property
+    def tokens(self) -> Words:
+        return split_words(pa.array(self._streams, pa.string()))
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each run of `length` tokens of one page starts, and its hash, which is the same in every shard."""
+        words, owners = self.tokens.distinct.cast(pa.binary()).to_pylist(), self.tokens.owners
+        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.tokens.codes]
+        last_owners = owners[length - 1 :]
+        starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
+        hashes = np.zeros(len(starts), np.uint64)
+        for place in range(length):
+            hashes = scramble(hashes + tokens[starts + place])
+        return starts, hashes
+
+    def slots(self, is_repeated: np.ndarray) -> pa.Table:
+        """For each slot, which of its blocks the repeated tokens cover, and `_SLOT_SUMS`, which add up over shards."""
+        blocks, zone, slot = self._blocks, self._zone, self._slot
+        page = np.repeat(np.arange(len(self._streams)), list(map(len, self._blocks_by_page)))
+        first = np.searchsorted(self.tokens.owners, page) + np.array([block.first_token for block in blocks], np.int64)
+        size, covered_before = np.array([block.tokens for block in blocks], np.int64), offsets_of(is_repeated)
+        covered = covered_before[first + size] - covered_before[first]
+        is_covered, in_article = covered >= _COVERED_BLOCK * size, zone == ARTICLE
+        is_plain = (zone != CHROME) & ~np.array([block.is_link for block in blocks], bool)
+        is_prose = in_article | is_plain
+        numbers: dict[tuple, int] = {}
+        element = np.array([numbers.setdefault((one.slot, one.container), len(numbers)) for one in blocks], np.int64)
+        pairs, pair = np.unique(slot << 32 | page, return_inverse=True)
+
+        def per_page(values: np.ndarray) -> np.ndarray:
+            return np.bincount(page, values)[page]
+
+        def sum_of_page_maxima(values: np.ndarray) -> np.ndarray:
+            most = np.zeros(len(pairs))
+            np.maximum.at(most, pair, values.astype(float))
+            return np.bincount(pairs >> 32, most)
+
+        def longest_runs(stays: np.ndarray) -> np.ndarray:
+            """The most words that one element of a page holds in a slot. Comments each have their own element."""
+            return sum_of_page_maxima(np.bincount(element, size * stays)[element])
+
+        is_witness = is_prose & (per_page(covered * is_prose) < _COPIED_PAGE * per_page(size * is_prose))
+        sums = [sum_of_page_maxima(is_witness), *(np.bincount(slot, tokens * is_witness) for tokens in (covered, size))]
+        sums += map(longest_runs, (is_plain, is_plain & (in_article | ~is_covered), is_plain & ~is_covered))
+        flags = pa.ListArray.from_arrays(offsets_of(np.bincount(slot)).astype(np.int32), is_covered[self._by_slot])
+        named = {name: values.astype(np.int64) for name, values in zip(_SLOT_SUMS, sums)}
+        return pa.table({"slot": self._slots, "is_covered": flags, **named})
+
+    def texts(self, slots: pa.Table) -> list[str]:
+        """The main text of each page, given the rows of `slots` with the sums of the whole host."""
+        slots = slots.sort_by("slot")
+        witnesses, covered, size, *runs = (slots[name].to_numpy() for name in _SLOT_SUMS)
+        outside, inside = (
+            (witnesses >= least_witnesses) & (covered / np.maximum(size, 1) >= least_share)
+            for least_witnesses, least_share in (_TEMPLATE_SLOT, _TEMPLATE_SLOT_IN_ARTICLE)
+        )
+        is_covered = np.zeros(len(self._blocks), bool)
+        is_covered[self._by_slot] = pc.list_flatten(slots["is_covered"]).to_numpy()
+        is_template = iter(is_covered & np.where(self._zone == ARTICLE, inside[self._slot], outside[self._slot]))
+        unique = [[one for one in own if not next(is_template) and one.zone != CHROME] for own in self._blocks_by_page]
+        run_lengths = dict(zip(self._slots.tolist(), np.choose(outside.astype(int) + inside, runs).tolist()))
+        return [" ".join(block.text for block in _article(of_page, run_lengths)) for of_page in unique]
+
+
+def _article(blocks: list[Block], run_lengths: dict[int, int]) -> list[Block]:
     """The article among a page's unique blocks."""
 
     def is_plausible(part: list[Block]) -> bool:

@@ -54,6 +54,24 @@ def test_repeats_alone_remove_a_template_and_spare_copies_and_quotes(spark, no_b
     assert_same_rows(extract_main_text(table(spark, PAGES, [row for row, _ in cases]), shard_bytes=40_000), expected)
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 4_000, 2 << 20])
+def test_rare_templates_go_however_a_host_is_sharded(spark, no_broadcast, shard_bytes):
+    generator = random.Random(17)
+    texts = [paragraph(generator) for _ in range(60)]
+    pages = [f"<article><p>{text}</p><div>{PLEA}</div></article>" for text in texts[:4]]
+    pages += [f"<div class=a>{SLOGAN}</div><p>{text}</p>" for text in texts[4:6]]
+    pages += [f"<h1>Title</h1><div class=x><p>{text}</div>" for text in texts[6:]]
+    cases = [*zip(pages, texts[:6]), *((page, f"Title {text}") for page, text in zip(pages[6:], texts[6:]))]
+    # Only the other pages tell that the short run is the article.
+    cases += [(f"<h1>Title</h1><div class=x><p>Brief</div><div class=z><p>{paragraph(generator)}</div>", "Title Brief")]
+    # Copies of a page under many URLs are a single witness.
+    copied = paragraph(generator)
+    cases += [(f"<p>{copied}</p><div class=b>{PLEA}</div>", f"{copied} {PLEA}")] * 9 + [(None, ""), ("<p>", "")]
+    rows = [(key, f"https://news.example/{key}", page) for key, (page, _) in enumerate(cases)]
+    expected = [(*row[:2], text, len(text)) for row, (_, text) in zip(rows, cases)]
+    assert_same_rows(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), expected)
+
+
 def test_a_notice_inside_every_article_goes_but_near_copies_stay():
     generator = random.Random(14)
     texts = [paragraph(generator) for _ in range(5)]

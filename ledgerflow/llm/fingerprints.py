@@ -1,8 +1,9 @@
 """Context-triggered piecewise hashing, after Kornblum, "Identifying almost identical files".
 
 A rolling hash over the last eight code points ends a piece about once per block size. Where it does depends on
-nothing but those code points, so an edit changes only the pieces that it touches. Each piece gives one letter of
-a signature. A fingerprint reads `block size:signature:signature at twice that size:checksum`, so that texts whose
+nothing but those code points, so an edit changes only the pieces that it touches. Each distinct piece gives one letter
+of a signature, where it first occurs, so a repeated word or line does not outweigh the rest of the text.
+A fingerprint reads `block size:signature:signature at twice that size:checksum`, so that texts whose
 block sizes differ by one step still have a pair of signatures to compare.
 """
 
@@ -28,7 +29,10 @@ _ODD_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uin
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of the whole text, of at most some 220 characters. Null counts as empty. No shuffle."""
+    """The fingerprint of the whole text. Null counts as empty. No shuffle.
+
+    It has up to some 220 characters, and more only where a larger block size would leave too few pieces to compare.
+    """
     return map_texts(text, _fingerprints, "string")
 
 
@@ -79,17 +83,27 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _signatures(hashes: np.ndarray, sums: np.ndarray) -> str:
-    """The length sets the block size. Repetitive text can trigger too rarely at that size, and gets a smaller one."""
+    """The length sets the block size. Text with too few pieces at that size gets a smaller one, with too many a larger.
+
+    If no size gives a fitting number of pieces, the signature grows to hold them all.
+    """
     block = _SMALLEST_BLOCK
     while block * _USUAL_PIECES < len(hashes):
         block *= 2
-    while len(ends := np.flatnonzero(hashes[:-1] < 2**32 // block)) < _FEWEST_PIECES and block > _SMALLEST_BLOCK:
+    while len(letters := _letters(hashes, sums, block)) <= _FEWEST_PIECES and block > _SMALLEST_BLOCK:
         block //= 2
-    return f"{block}:{_letters(sums, ends)}:{_letters(sums, ends[hashes[ends] < 2**31 // block])}"
-
-
-def _letters(sums: np.ndarray, ends: np.ndarray) -> str:
-    """One letter per piece. The last piece runs to the end of the text, however many triggers lie in it."""
-    pieces = np.concatenate([sums[ends[: _MOST_PIECES - 1]], sums[-1:]])
+    larger, fewer = block, letters
+    while len(fewer) > _MOST_PIECES:
+        larger *= 2
+        fewer = _letters(hashes, sums, larger)
+    if len(fewer) > _FEWEST_PIECES:
+        block, letters = larger, fewer
+    return f"{block}:{letters}:{_letters(hashes, sums, 2 * block)}"
+
+
+def _letters(hashes: np.ndarray, sums: np.ndarray, block: int) -> str:
+    """One letter per distinct piece of the whole text at this block size."""
+    pieces = np.concatenate([sums[np.flatnonzero(hashes[:-1] < 2**32 // block)], sums[-1:]])
     pieces[1:] -= pieces[:-1].copy()
-    return _LETTERS[pieces * _ODD_FACTORS[0] >> np.uint32(26)].tobytes().decode()
+    distinct = np.fromiter(dict.fromkeys(pieces.tolist()), np.uint32)
+    return _LETTERS[distinct * _ODD_FACTORS[0] >> np.uint32(26)].tobytes().decode()

@@ -3,6 +3,7 @@
 import random
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.fingerprints import fingerprint, likeness
@@ -19,12 +20,14 @@ def window_hash(points):
 
 
 def signature_by_walking(text, block):
-    points, letters, piece = [0] * 7 + list(map(ord, text)), "", 0
+    points, letters, piece, seen = [0] * 7 + list(map(ord, text)), "", 0, set()
     for place in range(len(text)):
         rolling = window_hash(points[place : place + 8])
         piece += rolling**2
-        if place == len(text) - 1 or (rolling < 2**32 // block and len(letters) < 95):
-            letters += f"{string.ascii_letters}{string.digits}+/"[piece * 0x9E3779B1 % 2**32 >> 26]
+        if place == len(text) - 1 or rolling < 2**32 // block:
+            if piece not in seen:
+                letters += f"{string.ascii_letters}{string.digits}+/"[piece * 0x9E3779B1 % 2**32 >> 26]
+            seen.add(piece)
             piece = 0
     return letters
 
@@ -60,6 +63,30 @@ def test_likeness_falls_as_more_of_a_text_changes(spark):
     assert near["other"] < 0.2 and near["tiny"] < 0.2 and near["far longer"] == 0
 
 
+def trigger_up_to(block):
+    """A made-up word that ends a piece at this block size, and at no larger one."""
+    words = (f"w{number:07d}" for number in range(10**7))
+    return next(word for word in words if 2**31 // block <= window_hash(list(map(ord, word))) < 2**32 // block)
+
+
+@pytest.mark.parametrize("line", ["{word} ", "{word} or {word}\n", "{number} {word}\n"])
+def test_a_repetitive_opening_does_not_hide_the_body(spark, line):
+    generator, word = random.Random(4), trigger_up_to(384)
+    opening = "".join(line.format(word=word, number=number) for number in range(150))
+    body, other = prose(generator, 3000), prose(generator, 3000)
+    pairs = [("other body", opening + body, opening + other), ("same body", opening + body, body)]
+    rows = table(spark, "name string, a string, b string", pairs)
+    near = dict(rows_of(rows.select("name", likeness(fingerprint("a"), fingerprint("b")))))
+    assert near["other body"] < 0.2 and near["same body"] > 0.8, near
+
+
+def test_a_signature_grows_if_no_block_size_fits(spark):
+    word = trigger_up_to(6144)
+    text = "".join(f"{number} {word}\n" for number in range(200))
+    block, fine, _, _ = evaluate(spark, fingerprint, [text])[0].split(":")
+    assert len(fine) > 200 and fine == signature_by_walking(text, int(block))
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     broken = F.unhex(F.lit("61ff62")).cast("string")
     assert evaluate(spark, lambda text: fingerprint(text) == fingerprint(broken), ["a\ufffdb"]) == [True]

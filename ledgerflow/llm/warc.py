@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 
@@ -22,6 +23,7 @@ _START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _LONGEST_START = len(b"WARC/1.0\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:[^\r\n]+\r\n){1,200}\r\n")
 _FIELD = re.compile(rb"(?i)\n(content-length|warc-record-id|warc-target-uri|warc-block-digest):[ \t]*([^\r]*)")
+_LENGTH = re.compile("[0-9]{1,18}")
 _RECORD_END = b"\r\n\r\n"
 _INFLATE_BYTES = 8 << 10
 _PIECE_BYTES = 1 << 20
@@ -48,7 +50,37 @@ class FileBytes:
         return self._window[start - self._start : stop - self._start]
 
 
-Content = bytes | memoryview | FileBytes
+class _Member:
+    """A gzip member that can be sliced like its inflated bytes, but only forwards. Damage raises `zlib.error`."""
+
+    def __init__(self, content: Content, offset: int) -> None:
+        self._content, self._position = content, offset
+        self._inflater = zlib.decompressobj(wbits=31)
+        self._start, self._window = 0, bytearray()
+
+    def __getitem__(self, part: slice) -> bytes:
+        while True:
+            passed = min(part.start - self._start, len(self._window))
+            del self._window[:passed]
+            self._start += passed
+            if self._inflater.eof or self._start + len(self._window) >= part.stop:
+                return bytes(self._window[: part.stop - part.start])
+            self._window += self._inflate()
+
+    def finish(self) -> int:
+        """Read on through the gzip checksum, and return the offset in the file at which the member ends."""
+        while not self._inflater.eof:
+            self._inflate()
+        return self._position - len(self._inflater.unused_data)
+
+    def _inflate(self) -> bytes:
+        if not (piece := self._content[self._position : self._position + _INFLATE_BYTES]):
+            raise zlib.error("The member is cut off.")
+        self._position += len(piece)
+        return self._inflater.decompress(piece)
+
+
+Content = bytes | memoryview | FileBytes | _Member
 
 
 @dataclass
@@ -97,7 +129,7 @@ def _has_at(content: Content, offset: int, expected: bytes) -> bool:
 
 def _plain_record(content: Content, offset: int) -> Stretch | None:
     fields, block_start = _fields(content, offset)
-    if not re.fullmatch(r"[0-9]{1,18}", length := fields.get(b"content-length", "")):
+    if not _LENGTH.fullmatch(length := fields.get(b"content-length", "")):
         return None
     block_end = block_start + int(length)
     if not _has_at(content, block_end, _RECORD_END):
@@ -107,23 +139,19 @@ def _plain_record(content: Content, offset: int) -> Stretch | None:
 
 
 def _gzip_record(content: Content, offset: int) -> Stretch | None:
-    """A member too large to hold is judged by its gzip checksum alone, which covers all of it."""
-    inflater, held, position = zlib.decompressobj(wbits=31), bytearray(), offset
-    while not inflater.eof:
-        if not (piece := content[position : position + _INFLATE_BYTES]):
+    """A member is checked like a plain record while it is inflated, and by its gzip checksum as well."""
+    member, sound = _Member(content, offset), False
+    try:
+        fields, block_start = _fields(member, 0)
+        if not fields:
             return None
-        position += len(piece)
-        try:
-            inflated = inflater.decompress(piece)
-        except zlib.error:
-            return None
-        if len(held) < _HELD_BYTES:
-            held += inflated
-    length, record = position - len(inflater.unused_data) - offset, memoryview(held)
-    if inner := _plain_record(record, 0):
-        return Stretch(offset, length, inner.sound, inner.record_id, inner.target_uri)
-    fields, _ = _fields(record, 0)
-    return _named(fields, offset, length, len(record) >= _HELD_BYTES) if fields else None
+        if _LENGTH.fullmatch(length := fields.get(b"content-length", "")):
+            block_end = block_start + int(length)
+            block = takewhile(len, pieces(member, block_start, block_end))
+            sound = _has_digest(block, fields.get(b"warc-block-digest", "")) and _has_at(member, block_end, _RECORD_END)
+        return _named(fields, offset, member.finish() - offset, sound)
+    except zlib.error:
+        return None
 
 
 def _fields(content: Content, offset: int) -> tuple[dict[bytes, str], int]:

@@ -46,6 +46,20 @@ def test_a_very_large_compressed_record():
     assert (found.sound, found.record_id) == (True, "large")
 
 
+@pytest.mark.parametrize("size", [100, 40 << 20])
+def test_damage_before_compression_is_found_at_any_size(size):
+    whole = record("a", bytes(size))
+    altered, cut, unended = whole[:-9] + b"?" + whole[-8:], whole[:-9], whole[:-1] + b"?"
+    overlong = whole.replace(f"length: {size}".encode(), b"length: " + b"9" * 18)
+    members = [gzip.compress(version, 1) for version in (altered, cut, unended, overlong, whole)]
+    tracemalloc.start()
+    found = [(s.length, s.sound, s.record_id) for s in stretches(b"".join(members))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == list(zip(map(len, members), [False] * 4 + [True], "aaaaa"))
+    assert peak < 16 << 20
+
+
 def test_a_file_is_read_without_holding_it_or_its_largest_record(tmp_path):
     records = [record("small"), record("large", bytes(150 << 20)), b"junk", gzip.compress(record("last"))]
     (tmp_path / "x.warc").write_bytes(b"".join(records))

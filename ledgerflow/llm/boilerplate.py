@@ -12,25 +12,33 @@ Repetition alone errs in two ways, and both are corrected:
   its markup declares it to be something else than the article, or if it is just links. Where the markup gives only a
   title, the article runs from there to the end of the element in which the host has its longest unique runs.
 
-A host that is too large for one task is dealt into shards, each with a suffix array of its own. The shards exchange
-the hashes of all their windows of tokens and add up what they count per slot, so every decision is the whole host's.
+A host that is too large for one task is dealt into shards, each with a suffix array of its own. The shards find the
+windows of tokens that they share and add up what they count per slot, so every decision is the whole host's.
+
+Hashes of all windows would outweigh the pages twice. So the shards first exchange anchors, short keys that equal
+windows always have in common and overlapping ones mostly. A window whose anchor no other shard has is in no other
+shard, and only the rest are compared by their hashes. A page is parsed once and shuffled once.
 """
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import Words, offsets_of, opens_run, packed, scramble, split_words, unpacked
-from ledgerflow.llm.markup import ARTICLE, CHROME, MAIN, Block, PageReader
+from ledgerflow.llm.arrays import Words, map_texts, offsets_of, opens_run, packed, scramble, split_words, unpacked
+from ledgerflow.llm.joins import Decisions
+from ledgerflow.llm.markup import ARTICLE, CHROME, MAIN, Block, Container, PageReader
+from ledgerflow.llm.shared_keys import LISTED_KEYS, are_shared, list_keys, match_keys
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.scratch import materialize
 
@@ -44,7 +52,11 @@ _TRUSTED_ARTICLE = 0.2
 # A slot's longest unique runs if its covered blocks all stay, stay only inside an article, or all go.
 _RUNS = ("run_if_content", "run_if_template", "run_if_template_in_article")
 _SLOT_SUMS = ("witnesses", "covered", "size", *_RUNS)
-_SHARDS_PER_BUCKET = 4
+# Up to so many rows of one page go to its shard. More would crowd it, and get their text by a join.
+_ROWS_PER_PAGE = 16
+# The hash of a parsed page's HTML, and the size of its compressed blocks.
+_PAGE_HEADER = "<QI"
+_BLOCK_FIELDS = 8
 
 
 def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes: int = 2 << 20) -> DataFrame:
@@ -60,18 +72,19 @@ def extract_main_text(pages: DataFrame, *, repeat_tokens: int = 8, shard_bytes:
     host = F.lower(F.regexp_extract("url", r"^(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _BYTES_PER_ROW
     rows = pages.select("page_id", "url", "html", size.alias("size"), F.coalesce(host, F.lit("")).alias("host"))
-    shards = rows.groupBy("host").agg(F.ceil(F.sum("size") / shard_bytes).alias("shards"))
-    large_hosts = materialize(shards.where(F.col("shards") > 1))
+    rows = rows.withColumn("host_hash", F.xxhash64("host"))
+    shards = rows.groupBy("host_hash").agg(F.ceil(F.sum("size") / shard_bytes).alias("shards"))
+    large_hosts = Decisions.of(shards.where(F.col("shards") > 1))
 
     def of_hosts(some: DataFrame, how: str) -> DataFrame:
-        return lookup_join(some.drop("size"), large_hosts, ["host"], ["page_id", "url"], how)
+        return large_hosts.applied_to(some.drop("size"), ["host_hash"], ["page_id", "url"], how)
 
-    small = _whole_hosts(of_hosts(rows, "left_anti").withColumn("html", packed("html")), repeat_tokens, shard_bytes)
-    digested = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256)))
-    texts = _sharded_hosts(of_hosts(digested, "inner").withColumn("html", packed("html")), repeat_tokens)
-    names = materialize(of_hosts(digested.drop("html"), "left_semi"))
-    large = lookup_join(names, texts, ["host", "digest"], ["page_id", "url"], "left")
-    return small.union(large.select(*small.columns)).withColumn("n_chars", F.length("text").cast("long"))
+    texts = _whole_hosts(of_hosts(rows, "left_anti").withColumn("html", packed("html")), repeat_tokens, shard_bytes)
+    if large_hosts.count:
+        digest = F.unhex(F.sha2(F.coalesce("html", F.lit("")), 256))
+        hashed = rows.withColumns({"digest": digest, "page_hash": F.xxhash64("host", "html")})
+        texts = texts.union(_large_hosts(of_hosts(hashed, "inner"), repeat_tokens, shard_bytes))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _whole_hosts(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> DataFrame:
@@ -95,68 +108,155 @@ def _whole_hosts(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> Data
     return pages.groupBy("host").applyInArrow(extract, schema)
 
 
-def _sharded_hosts(pages: DataFrame, repeat_tokens: int) -> DataFrame:
-    """`host, digest, text` for each distinct packed page of hosts that need several `shards`."""
+def _large_hosts(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> DataFrame:
+    """`page_id, url, text` for hosts of several `shards`. Ids and URLs travel with a page, unless they are a crowd."""
+    crowds = Decisions.of(pages.groupBy("page_hash").count().where(F.col("count") > _ROWS_PER_PAGE))
+    names, is_crowd = ["page_id", "url"], F.col("count").isNotNull()
+    marked = crowds.applied_to(pages, ["page_hash"], names, "left")
+    labels = [*(F.when(~is_crowd, F.col(name)) for name in names), F.when(is_crowd, F.col("digest"))]
+    parsed = marked.select("host", "shards", map_texts("html", _parse, "binary"), *labels)
+    texts = _sharded_hosts(parsed.toDF("host", "shards", "page", *names, "digest"), repeat_tokens, shard_bytes)
+    named = texts.where(F.col("digest").isNull()).select(*names, "text")
+    if not crowds.count:
+        return named
+    copies = materialize(marked.where(is_crowd).select(*names, "host", "digest"))
+    copied = texts.where(F.col("digest").isNotNull()).drop(*names)
+    return named.union(lookup_join(copies, copied, ["host", "digest"], names, "left").select(*names, "text"))
+
+
+def _sharded_hosts(pages: DataFrame, repeat_tokens: int, shard_bytes: int) -> DataFrame:
+    """`host, page_id, url, digest, text` for the parsed pages of hosts that need several `shards`.
+
+    Equal rows that have a `digest` give one row. All others stay.
+    """
+
+    def distinct(rows: pa.Table) -> pa.DictionaryArray:
+        return rows["pages"][0].values.field("page").dictionary_encode()
+
+    def read(rows: pa.Table) -> _Shard:
+        parsed = distinct(rows).dictionary.to_pylist()
+        streams = _streams(parsed)
+        return _Shard(zip(streams, _blocks(parsed, streams)))
 
-    def read(rows: pa.Table) -> tuple[_Shard, pa.Array, pa.Array]:
-        digests, contents = rows["pages"][0].values.flatten()
-        distinct = contents.dictionary_encode()
-        return _Shard(unpacked(distinct.dictionary)), digests, distinct.indices
+    def windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _windows(split_words(pa.array(_streams(distinct(rows).dictionary.to_pylist()))), repeat_tokens)
 
     def keyed(values: pa.Table, rows: pa.Table, *keys: str) -> pa.Table:
         for key in reversed(keys):
             values = values.add_column(0, key, pa.repeat(rows[key][0], len(values)))
         return values
 
-    def list_windows(rows: pa.Table) -> pa.Table:
-        hashes = np.sort(read(rows)[0].windows(repeat_tokens)[1])
-        hashes, buckets = hashes[opens_run(hashes)], rows["shards"][0].as_py() // _SHARDS_PER_BUCKET + 1
-        bucket = (hashes >> np.uint64(32)).astype(np.int64) * buckets >> 32
-        firsts = np.flatnonzero(opens_run(bucket))
-        parts = pa.array([part.tobytes() for part in np.split(hashes, firsts)[1:]], pa.binary())
-        return keyed(pa.table({"bucket": bucket[firsts], "hashes": parts}), rows, "host", "shard")
-
-    def keep_shared(rows: pa.Table) -> pa.Table:
-        hashes, bounds = _hashes(rows), offsets_of(pc.binary_length(rows["hashes"]).to_numpy() // 8)
-        _, window, shards = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = [hashes[a:b][shards[window[a:b]] > 1].tobytes() for a, b in zip(bounds, bounds[1:])]
-        return rows.select(["host", "shard"]).append_column("hashes", pa.array(shared, pa.binary()))
-
-    def count_slots(rows: pa.Table, shared: pa.Table) -> pa.Table:
-        shard = read(rows)[0]
-        starts, hashes = shard.windows(repeat_tokens)
-        is_shared = pc.is_in(hashes, pa.array(_hashes(shared))).to_numpy(zero_copy_only=False)
+    def listed(keys: np.ndarray, highest: int, rows: pa.Table) -> pa.Table:
+        return keyed(list_keys(keys, highest, rows["shards"][0].as_py()), rows, "host", "shard")
+
+    def span(rows: pa.Table) -> int:
+        """Anchors are cut to two values for each byte of the host. The few that then clash only cost some hashes."""
+        return 2 * shard_bytes * rows["shards"][0].as_py()
+
+    def list_anchors(rows: pa.Table) -> pa.Table:
+        _, _, anchors = windows(rows)
+        return listed(anchors % span(rows), span(rows), rows)
+
+    def list_hashes(rows: pa.Table, matches: pa.Table) -> pa.Table:
+        _, hashes, anchors = windows(rows)
+        return listed(hashes[are_shared(anchors % span(rows), matches)], 2**64 - 1, rows)
+
+    def count_slots(rows: pa.Table, matches: pa.Table) -> pa.Table:
+        shard = read(rows)
+        starts, hashes, anchors = _windows(shard.tokens, repeat_tokens)
+        is_listed = are_shared(anchors % span(rows), matches.filter(matches["of_anchors"]))
+        shared = starts[is_listed][are_shared(hashes[is_listed], matches.filter(pc.invert(matches["of_anchors"])))]
         here = repeated_across_pages(shard.tokens.codes, shard.tokens.owners, repeat_tokens)
-        return keyed(shard.slots(here | _covered(starts[is_shared], repeat_tokens, len(here))), rows, "host", "shard")
+        return keyed(shard.slots(here | _covered(shared, repeat_tokens, len(here))), rows, "host", "shard")
 
     def extract(rows: pa.Table, slots: pa.Table) -> pa.Table:
-        shard, digests, places = read(rows)
-        texts = pa.array(shard.texts(slots), pa.string()).take(places)
-        return keyed(pa.table({"digest": digests, "text": texts}), rows, "host")
+        texts = pa.array(read(rows).texts(slots), pa.string()).take(distinct(rows).indices)
+        names = pa.Table.from_struct_array(rows["pages"][0].values).drop_columns("page")
+        return keyed(names.append_column("text", texts), rows, "host")
 
     # Equal pages meet in one shard, so a window that two shards have is on two distinct pages. Sorting gives each of
-    # the three passes over a shard the same order of blocks.
-    dealt = pages.withColumn("shard", F.pmod(F.xxhash64("html"), "shards")).groupBy("host", "shard")
-    distinct = F.sort_array(F.collect_set(F.struct("digest", "html")))
-    shards = dealt.agg(F.max("shards").alias("shards"), distinct.alias("pages")).groupBy("host", "shard")
-
-    windows = shards.applyInArrow(list_windows, "host string, shard long, bucket long, hashes binary")
-    shared = windows.groupBy("host", "bucket").applyInArrow(keep_shared, "host string, shard long, hashes binary")
+    # the four passes over a shard the same order of blocks.
+    dealt = pages.withColumn("shard", F.pmod(F.xxhash64("page"), "shards")).groupBy("host", "shard")
+    row, stays = F.struct("page", "page_id", "url", "digest"), F.col("digest").isNull()
+    gathered = F.sort_array(F.concat(F.collect_list(F.when(stays, row)), F.collect_set(F.when(~stays, row))))
+    shards = dealt.agg(F.max("shards").alias("shards"), gathered.alias("pages")).groupBy("host", "shard")
+
+    by_anchor = match_keys(shards.applyInArrow(list_anchors, LISTED_KEYS))
+    by_hash = match_keys(shards.cogroup(by_anchor.groupBy("host", "shard")).applyInArrow(list_hashes, LISTED_KEYS))
+    both = by_anchor.withColumn("of_anchors", F.lit(True)).union(by_hash.withColumn("of_anchors", F.lit(False)))
     sums = ", ".join(f"{name} long" for name in _SLOT_SUMS)
     schema = f"host string, shard long, slot long, is_covered array<boolean>, {sums}"
-    slots = shards.cogroup(shared.groupBy("host", "shard")).applyInArrow(count_slots, schema)
+    slots = shards.cogroup(both.groupBy("host", "shard")).applyInArrow(count_slots, schema)
     totals = slots.withColumns({name: F.sum(name).over(Window.partitionBy("host", "slot")) for name in _SLOT_SUMS})
     judged = shards.cogroup(totals.groupBy("host", "shard"))
-    return judged.applyInArrow(extract, "host string, digest binary, text string")
+    id_type = pages.schema["page_id"].dataType.simpleString()
+    return judged.applyInArrow(extract, f"host string, page_id {id_type}, url string, digest binary, text string")
+
+
+def _parse(pages: pa.Array) -> pa.Array:
+    """Each page's blocks and token stream, compressed. A hash keeps pages apart that differ only in other markup."""
+    reader, compress, distinct = PageReader(), zstandard.ZstdCompressor().compress, pages.dictionary_encode()
 
+    def parse(page: str) -> bytes:
+        stream, blocks = reader.read(page)
+        numbers: dict[Container, int] = {}
+        fields = [
+            (one.first_token, one.tokens, one.slot, one.zone, one.is_link, one.is_title)
+            + (numbers.setdefault(one.container, len(numbers)), min(one.container.end, 2**32 - 1))
+            for one in blocks
+        ]
+        # Most bytes of these numbers are zero, and stand together once the table is transposed.
+        table = compress(np.array(fields, "<u4").view(np.uint8).T.tobytes())
+        header = struct.pack(_PAGE_HEADER, xxhash.xxh3_64_intdigest(page.encode()), len(table))
+        return header + table + compress(stream.encode())
 
-def _hashes(rows: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
+    return pa.array(map(parse, distinct.dictionary.to_pylist()), pa.binary()).take(distinct.indices)
+
+
+def _streams(parsed: list[bytes]) -> list[str]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return [decompress(page[_end_of_blocks(page) :]).decode() for page in parsed]
+
+
+def _blocks(parsed: list[bytes], streams: list[str]) -> Iterator[list[Block]]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for page, stream in zip(parsed, streams):
+        table = np.frombuffer(decompress(page[struct.calcsize(_PAGE_HEADER) : _end_of_blocks(page)]), np.uint8)
+        fields = np.frombuffer(table.reshape(4 * _BLOCK_FIELDS, -1).T.tobytes(), "<u4").reshape(-1, _BLOCK_FIELDS)
+        tokens, containers, blocks = stream.split(" "), {}, []
+        for first, size, slot, zone, is_link, is_title, number, end in fields.tolist():
+            text, container = " ".join(tokens[first : first + size]), containers.setdefault(number, Container(end))
+            blocks.append(Block(text, first, size, slot, zone, container, bool(is_link), bool(is_title)))
+        yield blocks
+
+
+def _end_of_blocks(page: bytes) -> int:
+    return struct.calcsize(_PAGE_HEADER) + struct.unpack_from(_PAGE_HEADER, page)[1]
+
+
+def _windows(tokens: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of `length` tokens of one page starts, its hash and its anchor. Both depend on its tokens alone.
+
+    The anchor is the least hash among the runs of just over half that length inside it.
+    """
+    words = tokens.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    symbols = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[tokens.codes]
+    last_owners = tokens.owners[length - 1 :]
+    starts = np.flatnonzero(tokens.owners[: len(last_owners)] == last_owners)
+
+    def extended(hashes: np.ndarray, place: int) -> np.ndarray:
+        return scramble(hashes[:-1] + symbols[place:])
+
+    inner = length // 2 + 1
+    parts = reduce(extended, range(1, inner), scramble(symbols))
+    hashes = reduce(extended, range(inner, length), parts)
+    anchors = reduce(np.minimum, (parts[place : place + len(hashes)] for place in range(length - inner + 1)))
+    return starts, hashes[starts], anchors[starts]
 
 
 def main_texts(pages: list[str], repeat_tokens: int) -> list[str]:
     """The main text of each of the distinct pages of one host."""
-    host = _Shard(pages)
+    host = _Shard(map(PageReader().read, pages))
     return host.texts(host.slots(repeated_across_pages(host.tokens.codes, host.tokens.owners, repeat_tokens)))
 
 
@@ -201,8 +301,8 @@ def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
 class _Shard:
     """The tokens and blocks of some or all of a host's distinct pages."""
 
-    def __init__(self, pages: Iterable[str]) -> None:
-        self._streams, self._blocks_by_page = zip(*map(PageReader().read, pages))
+    def __init__(self, pages: Iterable[tuple[str, list[Block]]]) -> None:
+        self._streams, self._blocks_by_page = zip(*pages)
         self._blocks = [block for of_page in self._blocks_by_page for block in of_page]
         self._zone = np.array([block.zone for block in self._blocks], np.int64)
         slots = np.array([block.slot for block in self._blocks], np.int64)
@@ -213,17 +313,6 @@ class _Shard:
     def tokens(self) -> Words:
         return split_words(pa.array(self._streams, pa.string()))
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each run of `length` tokens of one page starts, and its hash, which is the same in every shard."""
-        words, owners = self.tokens.distinct.cast(pa.binary()).to_pylist(), self.tokens.owners
-        tokens = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.tokens.codes]
-        last_owners = owners[length - 1 :]
-        starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
-        hashes = np.zeros(len(starts), np.uint64)
-        for place in range(length):
-            hashes = scramble(hashes + tokens[starts + place])
-        return starts, hashes
-
     def slots(self, is_repeated: np.ndarray) -> pa.Table:
         """For each slot, which of its blocks the repeated tokens cover, and `_SLOT_SUMS`, which add up over shards."""
         blocks, zone, slot = self._blocks, self._zone, self._slot

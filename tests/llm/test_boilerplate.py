@@ -1,11 +1,13 @@
 """The main text of web pages. All sites and pages are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from ledgerflow.llm.boilerplate import extract_main_text, main_texts, repeated_across_pages
+from ledgerflow.llm.joins import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -72,6 +74,59 @@ def test_rare_templates_go_however_a_host_is_sharded(spark, no_broadcast, shard_
     assert_same_rows(extract_main_text(table(spark, PAGES, rows), shard_bytes=shard_bytes), expected)
 
 
+def test_a_sharded_host_shuffles_less_than_its_html(spark):
+    generator = random.Random(18)
+    articles = [[paragraph(generator) for _ in range(10)] for _ in range(600)]
+    rows = [(key, f"https://news.example/{key}", unmarked_page(*article)) for key, article in enumerate(articles)]
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, map(" ".join, articles))]
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    texts = extract_main_text(table(spark, PAGES, rows), shard_bytes=200_000)
+    assert sorted(map(tuple, texts.collect())) == expected
+    assert 0 < sum(file.stat().st_size for file in shuffle_files() - earlier) < 0.7 * sum(len(row[2]) for row in rows)
+
+
+@pytest.mark.parametrize("repeat_tokens", [1, 4, 8])
+def test_shards_agree_with_the_whole_host_on_blocks_that_are_partly_repeated(spark, repeat_tokens):
+    generator = random.Random(repeat_tokens)
+
+    def words(count):
+        return [f"w{generator.getrandbits(40)}é" for _ in range(count)]
+
+    notices, pages = [words(30) for _ in range(60)], []
+    for notice in notices * 2:
+        varied = " ".join([*notice[generator.randrange(6) :], *words(generator.randrange(12))])
+        title, tail, *body = words(52)
+        pages.append(f"<h1>{title}</h1><div class=a>{varied}</div><div><p>{' '.join(body)}</div>{tail}")
+    texts = main_texts(pages, repeat_tokens)
+    assert 20 < sum(len(text.split()) == 51 for text in texts) < 100
+    rows = [(key, f"https://news.example/{key}", page) for key, page in enumerate(pages)]
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    sharded = extract_main_text(table(spark, PAGES, rows), repeat_tokens=repeat_tokens, shard_bytes=3_000)
+    assert_same_rows(sharded, expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", ["0", "200000"])
+def test_few_and_many_copies_of_a_page_all_keep_their_rows(spark, no_broadcast, broadcast_rows):
+    generator = random.Random(19)
+    cases = []
+    for copies in (1, 2, 16, 17, 40):
+        first, second = paragraph(generator), paragraph(generator)
+        cases += [((key, f"//news.example/{key}", unmarked_page(first)), first) for key in range(copies)]
+        cases += [((None, None, unmarked_page(second)), second)] * copies
+    cases += [((8, "//news.example", None), "")] * 20
+    spark.conf.set(BROADCAST_ROWS_SETTING, broadcast_rows)
+    try:
+        texts = extract_main_text(table(spark, PAGES, [row for row, _ in cases]), shard_bytes=5_000)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
+    assert_same_rows(texts, [(*row[:2], text, len(text)) for row, text in cases])
+
+
 def test_a_notice_inside_every_article_goes_but_near_copies_stay():
     generator = random.Random(14)
     texts = [paragraph(generator) for _ in range(5)]
